@@ -62,8 +62,10 @@ def quality_start_forecast(spark: SparkSession, source_dir: str, *, target: str
     """
     lines, players = (read_source(spark, source_dir, table) for table in ("raw_game_stats", "raw_players"))
     training, latest = backtest.hold_out_latest_year(materialize(outings_with_history(lines, players)))
-    share = training.selectExpr("coalesce(avg(quality_start), 0.5D)").first()[0]
-    chance = backtest.fit_chance(training, _FEATURES, "quality_start") if 0 < share < 1 else F.lit(share)
+    share, can_learn = training.selectExpr(
+        "coalesce(avg(quality_start), 0.5D)", "min(quality_start) < max(quality_start)"
+    ).first()
+    chance = backtest.fit_chance(training, _FEATURES, "quality_start") if can_learn else F.lit(share)
     scored = latest.select("player_id", "game_date", "quality_start", chance.alias("probability"))
 
     actual = F.col("quality_start")

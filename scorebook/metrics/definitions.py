@@ -30,6 +30,8 @@ PLAYER_SEASONS = Fact("player_performance_analysis", "player_season", ("full_nam
 FACTS = (CONTRACTS, PLAYER_SEASONS)
 
 ROSTER = "dim_roster"
+MART_MODELS = (ROSTER, *(fact.model for fact in FACTS))
+
 PLAYER = "player"
 _ROSTER_ATTRIBUTES = ("full_name", "position", "position_abbreviation", "is_pitcher", "team_name", "league", "division")
 

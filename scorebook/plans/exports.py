@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.metrics.definitions import FACTS, ROSTER
+from scorebook.metrics.definitions import MART_MODELS
 from scorebook.metrics.reports import SAVED_REPORTS, export_report
 from scorebook.metrics.request import check_names
 from scorebook.models.registry import upstream_of
@@ -24,7 +24,7 @@ def export_reports(build: Build, reports: Sequence[str] = ()) -> DataFrame:
     check_names("report", reports, SAVED_REPORTS)
     names = list(reports or SAVED_REPORTS)
     warehouse = build.warehouse
-    marts = build.run(upstream_of([ROSTER, *(fact.model for fact in FACTS)]))
+    marts = build.run(upstream_of(MART_MODELS))
     exported = run_concurrently(warehouse.spark, partial(export_report, warehouse, marts), names)
     return union_all(
         table.select(

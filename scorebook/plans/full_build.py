@@ -24,31 +24,24 @@ def warehouse_build(
     environment: str = PRODUCTION,
     personal_schema: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
-    resume: bool = False,
 ) -> DataFrame:
-    """Publish all eleven models, run their 51 data tests as warnings, and summarize what was published.
+    """Publish all eleven models, run their 51 data tests as warnings, and summarize what was published."""
+    return build_everything(Build(Warehouse(spark, target, environment, personal_schema), source_dir, settings))
 
-    With ``resume``, tables that the target's latest build finished for the same settings are kept.
-    """
-    warehouse = Warehouse(spark, target, environment, personal_schema)
-    log = BuildLog(warehouse, settings, resume=resume)
-    kept = [table for table in MART_TABLES if table.stored_name in log.finished]
+
+def build_everything(build: Build, *, resume: bool = False) -> DataFrame:
+    """Replace and test every model. With ``resume``, the tables that the target's latest build finished are kept."""
+    log = BuildLog(build.warehouse, build.settings, resume=resume)
+    models = [model for model in MODELS.values() if model.stored_name not in log.finished]
     log.begin()
-    published = Build(warehouse, source_dir, settings).run(
-        [model for model in MODELS.values() if model not in kept], log.record
-    )
-    published |= {table.name: warehouse.reopen(table.layer, table.stored_name) for table in kept}
-    return check_and_summarize(warehouse, published, list(MODELS.values()))
+    published = build.run(models, also_needed=MODELS, on_table_published=log.record)
+    return _check_and_summarize(build.warehouse, published, list(MODELS.values()))
 
 
-def check_and_summarize(warehouse: Warehouse, published: Mapping[str, DataFrame], models: Sequence[Model]) -> DataFrame:
-    """Run the models' data tests. Returns one row per model: where it is, its rows and players, and its test counts."""
-    results = run_data_tests(warehouse, published, declared_tests([model.name for model in models]))
-    tested = results.groupBy("model_name").agg(
-        F.count("*").alias("tests_run"), F.count_if(F.col("status") == "warn").alias("tests_warned")
-    )
-    sizes = union_all(_size(warehouse, model, published[model.name]) for model in models)
-    return sizes.join(tested, "model_name", "left").fillna(0, ["tests_run", "tests_warned"])
+def build_some(build: Build, models: Sequence[Model]) -> DataFrame:
+    """Replace, test and summarize only the given models."""
+    parents = {test.parent for test in declared_tests([model.name for model in models]) if test.parent}
+    return _check_and_summarize(build.warehouse, build.run(models, also_needed=parents), models)
 
 
 def continue_marts(build: Build, max_tables: int | None = None) -> None:
@@ -60,7 +53,7 @@ def continue_marts(build: Build, max_tables: int | None = None) -> None:
     log = BuildLog(build.warehouse, build.settings, resume=True)
     if tables := [table for table in MART_TABLES if table.stored_name not in log.finished][:max_tables]:
         log.begin()
-        build.run(tables, log.record)
+        build.run(tables, on_table_published=log.record)
 
 
 def warehouse_build_resume(
@@ -82,6 +75,18 @@ def warehouse_build_resume(
     return attempts.join(union_all(_contents(build.warehouse, table) for table in MART_TABLES), "model_name")
 
 
+def _check_and_summarize(
+    warehouse: Warehouse, published: Mapping[str, DataFrame], models: Sequence[Model]
+) -> DataFrame:
+    """Run the models' data tests. Returns one row per model: where it is, its rows and players, and its test counts."""
+    results = run_data_tests(warehouse, published, declared_tests([model.name for model in models]))
+    tested = results.groupBy("model_name").agg(
+        F.count("*").alias("tests_run"), F.count_if(F.col("status") == "warn").alias("tests_warned")
+    )
+    sizes = union_all(_size(warehouse, model, published[model.name]) for model in models)
+    return sizes.join(tested, "model_name", "left").fillna(0, ["tests_run", "tests_warned"])
+
+
 def _size(warehouse: Warehouse, model: Model, rows: DataFrame) -> DataFrame:
     players = F.countDistinct("player_id") if "player_id" in rows.columns else F.lit(None).cast("bigint")
     return rows.select(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from scorebook.operators.frames import cached
-from scorebook.sinks.folders import NULL_PARTITION, find, partition_name, partitions_in
+from scorebook.sinks.folders import BATCH, NULL_PARTITION, REVISION, partition_name, partitions_in
 from scorebook.sinks.warehouse import Warehouse
 
 SEASON = "year"
@@ -21,10 +21,10 @@ Seasons = Collection[int | None]
 class BatchTable:
     """The folder, the schema and the record of applied batches."""
 
-    def __init__(self, warehouse: Warehouse, layer: str, name: str, columns: str):
+    def __init__(self, warehouse: Warehouse, layer: str, name: str, columns: str, kind: str):
         self.spark = warehouse.spark
         self.schema = StructType.fromDDL(columns)
-        self._folder = warehouse.folder(layer, name)
+        self._folder = warehouse.folder(layer, name, kind)
         self._finished = self._folder.finished()
 
     @property
@@ -32,21 +32,15 @@ class BatchTable:
         """The numbers of the batches that the table holds."""
         return self._finished.keys()
 
-    def _season_folders(self) -> list[str]:
-        """The season partitions of all finished batches, oldest batch first."""
-        numbers = {folder: number for number, folder in self._finished.items()}
-        found = ((path.rpartition("/")[0], path) for path in find(self.spark, f"{self._folder.root}/*/{SEASON}=*"))
-        return [path for _, path in sorted((numbers[batch], path) for batch, path in found if batch in numbers)]
-
 
 class AppendTable(BatchTable):
     """A table to which each batch adds rows exactly once, stored by batch and season."""
 
     def __init__(self, warehouse: Warehouse, layer: str, name: str, columns: str):
-        super().__init__(warehouse, layer, name, columns)
-        with_batch = StructType.fromDDL(f"{columns}, batch string")
-        self._entry = warehouse.register(layer, name, with_batch, self._folder.root, ["batch", SEASON])
-        partitions = self._by_name(self._season_folders())
+        super().__init__(warehouse, layer, name, columns, BATCH)
+        with_batch = StructType.fromDDL(f"{columns}, {BATCH} string")
+        self._entry = warehouse.register(layer, name, with_batch, self._folder.root, [BATCH, SEASON])
+        partitions = self._by_name(self._folder.finished_partitions())
         self._entry.keep_partitions(partitions)
         self._entry.add_partitions(partitions)
 
@@ -74,8 +68,8 @@ class SeasonTable(BatchTable):
     """
 
     def __init__(self, warehouse: Warehouse, layer: str, name: str, columns: str):
-        super().__init__(warehouse, layer, name, columns)
-        self._current = {folder.rpartition("/")[2]: folder for folder in self._season_folders()}
+        super().__init__(warehouse, layer, name, columns, REVISION)
+        self._current = self._folder.current_partitions()
         self._entry = warehouse.register(layer, name, self.schema, self._folder.root, [SEASON])
         self._entry.keep_partitions(self._current)
         self._entry.move_partitions(self._current)

@@ -15,6 +15,11 @@ from scorebook.session import literal_rows
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The kinds of write: a version replaces a whole table, a revision replaces some partitions, and a batch adds rows.
+VERSION = "version"
+REVISION = "revision"
+BATCH = "batch"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -55,9 +60,9 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.getFileStatus(path).isDirectory()
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, sorted."""
-    file_system, path = _resolve(spark, pattern)
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths inside a folder that match a glob, sorted."""
+    file_system, path = _resolve(spark, f"{folder}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
@@ -68,25 +73,43 @@ def partition_name(column: str, value: object) -> str:
 
 def partitions_in(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
     """The partitions directly inside a folder: their paths by their names."""
-    return {path.rpartition("/")[2]: path for path in find(spark, f"{folder}/{column}=*")}
+    return {path.rpartition("/")[2]: path for path in find(spark, folder, f"{column}=*")}
 
 
-class BatchFolder:
-    """A table's folder, with one sub-folder ``batch=<number>-<token>`` for each attempt at a write."""
+class TableFolder:
+    """A table's folder, with one sub-folder ``<kind>=<number>-<token>`` for each attempt at a write."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, kind: str = VERSION):
         self.spark = spark
         self.root = root
+        self.kind = kind
 
     def finished(self) -> dict[int, str]:
-        """The sub-folder of each finished batch, in ascending order of their numbers."""
-        folders = [marker.removesuffix("/_SUCCESS") for marker in find(self.spark, f"{self.root}/batch=*/_SUCCESS")]
+        """The sub-folder of each finished write, in ascending order of their numbers."""
+        markers = find(self.spark, self.root, f"{self.kind}=*/_SUCCESS")
+        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         return dict(sorted((int(folder.rpartition("=")[2].partition("-")[0]), folder) for folder in folders))
 
     def latest(self) -> str | None:
-        """The sub-folder of the finished batch with the greatest number."""
+        """The sub-folder of the finished write with the greatest number."""
         return next(reversed(self.finished().values()), None)
 
+    def finished_partitions(self) -> list[str]:
+        """The partitions of all finished writes, oldest write first."""
+        numbers = {folder: number for number, folder in self.finished().items()}
+        found = ((path.rpartition("/")[0], path) for path in find(self.spark, self.root, f"{self.kind}=*/*=*"))
+        return [path for _, path in sorted((numbers[folder], path) for folder, path in found if folder in numbers)]
+
+    def current_partitions(self) -> dict[str, str]:
+        """The newest finished copy of each partition: its path by its name."""
+        return {path.rpartition("/")[2]: path for path in self.finished_partitions()}
+
+    def superseded(self) -> list[str]:
+        """The finished folders that later writes have replaced."""
+        if self.kind == REVISION:
+            return sorted(set(self.finished_partitions()).difference(self.current_partitions().values()))
+        return list(self.finished().values())[:-1] if self.kind == VERSION else []
+
     def write(
         self,
         rows: DataFrame,
@@ -94,13 +117,13 @@ class BatchFolder:
         partition_by: Sequence[str] = (),
         partitions: Iterable[str] = (),
     ) -> str:
-        """Write a batch, by default the next one, and return its sub-folder.
+        """Store rows under a number, by default the next one, and return their sub-folder.
 
         The named ``partitions`` exist afterwards even if no row falls into them.
         """
         if number is None:
             number = max(self.finished(), default=0) + 1
-        folder = f"{self.root}/batch={number:06d}-{uuid4().hex[:12]}"
+        folder = f"{self.root}/{self.kind}={number:06d}-{uuid4().hex[:12]}"
         for partition in partitions:
             file_system, path = _resolve(self.spark, f"{folder}/{partition}")
             file_system.mkdirs(path)
@@ -109,12 +132,18 @@ class BatchFolder:
         return folder
 
     def read(self, schema: StructType, folders: Collection[str]) -> DataFrame:
-        """The rows in some batches' sub-folders, or in single partitions of them."""
+        """The rows in some writes' sub-folders, or in single partitions of them."""
         if not folders:
             return literal_rows(self.spark, [], schema.toDDL())
         return self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders).select(*schema.names)
 
 
+def superseded_folders(spark: SparkSession, target: str) -> list[str]:
+    """The folders in a target that no table reads any more. Removing them is left to the operator's retention rule."""
+    tables = (TableFolder(spark, root, kind) for root in find(spark, target, "*/*") for kind in (VERSION, REVISION))
+    return [path for table in tables for path in table.superseded()]
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

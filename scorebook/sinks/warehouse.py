@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from scorebook.functions.text import quoted
 from scorebook.sinks.catalog import CatalogTable
-from scorebook.sinks.folders import BatchFolder, absolute, new_folder, partition_name, partitions_in
+from scorebook.sinks.folders import VERSION, TableFolder, absolute, new_folder, partition_name, partitions_in
 
 PRODUCTION = "prod"
 
@@ -48,7 +48,7 @@ class Warehouse:
             if personal_schema.lower() in (RAW, LANDING, STAGING, INTERMEDIATE, MART, AUDIT):
                 raise ValueError(f"Schema {personal_schema!r} belongs to production.")
         self.spark = spark
-        self.target = absolute(spark, target or new_folder(spark, "warehouse"))
+        self.target = absolute(spark, str(target) if target else new_folder(spark, "warehouse"))
         self._personal_schema = None if environment == PRODUCTION else _plain_name(personal_schema)
 
     def schema(self, layer: str) -> str:
@@ -59,9 +59,9 @@ class Warehouse:
         """The catalog name of a table or view."""
         return f"{self.schema(layer)}.{_plain_name(table)}"
 
-    def folder(self, layer: str, table: str) -> BatchFolder:
+    def folder(self, layer: str, table: str, kind: str = VERSION) -> TableFolder:
         """Where a table's files are."""
-        return BatchFolder(self.spark, f"{self.target}/{self.schema(layer)}/{_plain_name(table)}")
+        return TableFolder(self.spark, f"{self.target}/{self.schema(layer)}/{_plain_name(table)}", kind)
 
     def read(self, layer: str, table: str) -> DataFrame:
         """A published table or view."""

@@ -99,16 +99,11 @@ def parse_lines(lines: DataFrame, table: str, *, trim: bool = False) -> DataFram
     )
 
 
-def landed_name(table: str) -> str:
-    """The landing table with a source's typed rows. The name differs so that both can share a personal schema."""
-    return f"{table}_loaded"
-
-
 def load_delivery(warehouse: Warehouse, lines: DataFrame, table: str, *, trim: bool = False) -> DataFrame:
     """Replace a source's three landing tables, and return the stored result of ``parse_lines``."""
     routed = parse_lines(lines, table, trim=trim).withColumn(DESTINATION, F.concat(F.lit(f"{table}_"), "outcome"))
     tables = {
-        landed_name(table): list(DELIVERED_COLUMNS[table]),
+        f"{table}_loaded": list(DELIVERED_COLUMNS[table]),
         f"{table}_rejected": [*_LINE_COLUMNS, "line_text", "reason"],
         f"{table}_skipped": _LINE_COLUMNS,
     }

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from scorebook.operators.frames import cached
-from scorebook.sinks.folders import BatchFolder, is_folder
+from scorebook.sinks.folders import TableFolder, is_folder
 from scorebook.sinks.warehouse import INTERMEDIATE, Warehouse
 from scorebook.sources.tables import read_source, source_path
 
@@ -49,7 +49,7 @@ class StreamJob:
         folder = source_path(source_dir, table)
         files_per_batch = min(max(len(source.inputFiles()) // self._pace.batches, 1), MAX_FILES_PER_BATCH)
         if not is_folder(spark, folder):
-            deliveries = BatchFolder(spark, f"{self._home}/deliveries")
+            deliveries = TableFolder(spark, f"{self._home}/deliveries")
             folder = deliveries.latest() or deliveries.write(source.repartitionByRange(self._pace.batches, "loaded_at"))
         # By default a file stream ignores a file that is a week older than the newest that it has seen.
         reader = spark.readStream.schema(source.schema).option("maxFileAge", "36500d")
