@@ -1,4 +1,4 @@
-"""Batting analyses: leaders, streaks, ageing, the daily calendar and the strength of opponents."""
+"""Batting analyses: leaders, streaks, ageing and the daily calendar."""
 
 from datetime import date, timedelta
 
@@ -9,8 +9,7 @@ from scorebook.analysis.common import PLAYER_SEASON, dated_lines, season_sums, w
 from scorebook.functions.aggregates import sum_or_zero
 from scorebook.functions.text import FULL_NAME
 from scorebook.models.spine import Spine
-from scorebook.operators.frames import materialize, shared, union_all
-from scorebook.operators.joins import fits_broadcast, hot_keys, salted_join
+from scorebook.operators.frames import shared, union_all
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 from scorebook.sources.tables import read_source
 
@@ -18,11 +17,6 @@ LEADER_CATEGORIES = ("hits", "home_runs", "rbi", "stolen_bases", "win", "save",
 AGING_MIN_AT_BATS = 30
 TRAILING_DAYS = 30
 
-# Made-up hits and chances that are added to each side, so that a thin record stays near the usual value.
-_SKILL_PRIOR = (5, 20)
-_EASE_PRIOR = (50, 50)
-_SWEEPS_PER_STORED_STEP = 3
-
 
 def season_leaderboards(spark: SparkSession, source_dir: str, *, places: int = 10) -> DataFrame:
     """Each season's leaders in seven categories. Players who tie share a place, and all of them appear.
@@ -122,36 +116,6 @@ def daily_batting_on_spine(spark: SparkSession, source_dir: str, *, settings: Se
     return on_spine.groupBy("date_day").agg(*map(sum_or_zero, contributions.columns[1:]))
 
 
-def opponent_adjusted_batting(spark: SparkSession, source_dir: str, *, sweeps: int = 10) -> DataFrame:
-    """Each player-season's batting average net of how easy its opponents were to hit against.
-
-    A hit's chance is modelled as the batter's skill times the opponent's ease. Starting from an ease of 1, each sweep
-    fits the skills to the eases and then the eases to the skills. Lines with impossible counts are left out.
-    """
-    lines = dated_lines(read_source(spark, source_dir, "raw_game_stats"))
-    plausible = lines.where("opponent_team_id IS NOT NULL AND at_bats > 0 AND hits BETWEEN 0 AND at_bats")
-    opponent = ["opponent_team_id", "year"]
-    counts = [sum_or_zero("at_bats"), sum_or_zero("hits")]
-    matchups = materialize(plausible.groupBy("player_id", *opponent).agg(*counts))
-    small = fits_broadcast(matchups)
-    hot = {side[0]: [] if small else hot_keys(matchups, side) for side in (PLAYER_SEASON, opponent)}
-
-    def against(factors: DataFrame, side: list[str]) -> DataFrame:
-        return salted_join(matchups, factors.select(*side, "factor"), side, hot_left=hot[side[0]])
-
-    def fit(weighted: DataFrame, side: list[str], prior: tuple[int, int]) -> DataFrame:
-        factor = F.expr(f"(sum(hits) + {prior[0]}) / (sum(at_bats * factor) + {prior[1]}) AS factor")
-        return weighted.groupBy(*side).agg(*counts, factor)
-
-    skills = fit(matchups.withColumn("factor", F.lit(1.0)), PLAYER_SEASON, _SKILL_PRIOR)
-    for sweep in range(1, sweeps):
-        eases = fit(against(skills, PLAYER_SEASON), opponent, _EASE_PRIOR)
-        if sweep % _SWEEPS_PER_STORED_STEP == 0:
-            eases = materialize(eases)
-        skills = fit(against(eases, opponent), PLAYER_SEASON, _SKILL_PRIOR)
-    return skills.withColumnRenamed("factor", "adjusted_average")
-
-
 def _recently_active(lines: DataFrame) -> DataFrame:
     """Parts of ``players_30d`` by day: the exact number of players with a game in the trailing period.
 

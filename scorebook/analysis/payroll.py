@@ -7,7 +7,7 @@ from scorebook.analysis.common import PLAYER_SEASON, pitcher_ids, season_sums
 from scorebook.functions.aggregates import sum_or_zero
 from scorebook.functions.rates import ratio
 from scorebook.operators.frames import greatest_per_key, materialize, shared, union_all
-from scorebook.operators.joins import balanced_join
+from scorebook.operators.joins import balanced_join, hot_keys, salted_join
 from scorebook.operators.ordered import with_share_at_most
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 from scorebook.sources.tables import read_source
@@ -31,12 +31,12 @@ def team_payroll_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
     A traded player's results count in full for each team that paid them.
     """
     salaries = read_source(spark, source_dir, "raw_salaries").where("team_id IS NOT NULL AND year IS NOT NULL")
-    paid = salaries.groupBy("team_id", *PLAYER_SEASON).agg(sum_or_zero("salary"))
     results = season_sums(read_source(spark, source_dir, "raw_game_stats"), ["win", "home_runs"])
     pitchers = pitcher_ids(read_source(spark, source_dir, "raw_players")).withColumn("is_pitcher", F.lit(True))
-    with_results = balanced_join(paid, results, PLAYER_SEASON, "left")
+    flagged = balanced_join(salaries, pitchers, ["player_id"], "left")
+    paid = flagged.groupBy("team_id", *PLAYER_SEASON, "is_pitcher").agg(sum_or_zero("salary"))
     return (
-        with_results.join(pitchers, "player_id", "left")
+        salted_join(paid, results, PLAYER_SEASON, "left", hot_left=hot_keys(salaries, PLAYER_SEASON))
         .groupBy("team_id", "year")
         .agg(
             sum_or_zero("salary", "payroll"),

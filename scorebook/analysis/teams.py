@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.aggregates import sum_or_zero
-from scorebook.operators.frames import materialize
+from scorebook.operators.frames import materialize, numbered
+from scorebook.operators.joins import balanced_join
 from scorebook.operators.linked_values import solve_linked_values
 from scorebook.sources.tables import read_source
 
@@ -65,12 +66,12 @@ def team_strength_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
         game_results(read_source(spark, source_dir, "raw_game_stats"))
         .groupBy("year", "team_id", "opponent_id")
         .agg(F.count("*").alias("weight"), F.expr("sum(signum(scored - conceded)) AS net_wins"))
-        .selectExpr(
-            "struct(year, team_id) AS node", "struct(year, opponent_id AS team_id) AS other", "weight", "net_wins"
-        )
-    )
-    teams = pairings.groupBy("node").agg(
-        F.sum("weight").alias("degree"), (PRIOR_GAMES * AVERAGE_RATING + F.sum("net_wins") / 2).alias("constant")
     )
-    ratings = solve_linked_values(teams, pairings, anchor=PRIOR_GAMES, start=AVERAGE_RATING, tolerance=RATING_TOLERANCE)
-    return ratings.selectExpr("node.*", "degree AS games", "value AS rating")
+    constant = PRIOR_GAMES * AVERAGE_RATING + F.sum("net_wins") / 2
+    records = pairings.groupBy("year", "team_id").agg(F.sum("weight").alias("degree"), constant.alias("constant"))
+    teams = numbered(records, "node")
+    links = pairings
+    for team, number in (("team_id", "node"), ("opponent_id", "other")):
+        links = balanced_join(links, teams.selectExpr("year", f"team_id AS {team}", f"node AS {number}"), ["year", team])
+    ratings = solve_linked_values(teams, links, anchor=PRIOR_GAMES, start=AVERAGE_RATING, tolerance=RATING_TOLERANCE)
+    return teams.join(ratings, "node").selectExpr("year", "team_id", "degree AS games", "value AS rating")

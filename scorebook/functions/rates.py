@@ -10,6 +10,10 @@ _ALMOST_HALF = "0.49999999999999994D"
 QUALITY_START = "(innings_pitched >= 6 AND earned_runs <= 3)"
 INNINGS_IN_THIRDS = "(abs(innings_pitched) % 1 <= 0.2)"
 
+# An outing starts at 50 points. Innings and strikeouts add to that; runners and earned runs take away.
+_WHOLE_POINTS = "50 + strikeouts_pitched - 2 * (hits_allowed + walks_allowed) - 4 * earned_runs"
+GAME_SCORE = f"CAST(2 * innings_pitched + CAST({_WHOLE_POINTS} AS decimal(16,0)) AS decimal(18,1))"
+
 
 def whole(value: str) -> str:
     """Round a double half away from zero. Unlike ``round``, this builds no BigDecimal per row."""

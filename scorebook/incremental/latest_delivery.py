@@ -17,19 +17,19 @@ def mark_superseded(lines: DataFrame) -> DataFrame:
 
     A later load for the same game and player supersedes a line. One that lacks either id is never superseded.
     """
-    # Few keys are delivered more than once, so this narrow aggregate usually spares the full rows a shuffle.
-    redelivered = (
+    contested = (
         lines.dropna(subset=LINE_KEY)
         .groupBy(*LINE_KEY)
-        .agg(F.min("loaded_at").alias("oldest"), F.max("loaded_at").alias("newest"))
-        .where("oldest < newest")
-        .drop("oldest")
-    )
-    return (
-        balanced_join(lines, measured(redelivered), LINE_KEY, "left")
-        .groupBy(*lines.columns, F.expr("(loaded_at < newest) IS TRUE AS superseded"))
-        .agg(F.count("*").alias("copies"))
+        .agg(F.count("*").alias("lines"), F.max("loaded_at").alias("newest"))
+        .where("lines > 1")
+        .drop("lines")
     )
+    newest = F.expr("if(game_id IS NULL OR player_id IS NULL, loaded_at, newest)")
+    marked = balanced_join(lines, measured(contested), LINE_KEY, "left").withColumn("newest", newest)
+    # Nearly every line is the only one of its key. Only the others are compared column by column.
+    alone = marked.where("newest IS NULL").selectExpr(*lines.columns, "false AS superseded", "1L AS copies")
+    others = marked.where("newest IS NOT NULL").groupBy(*lines.columns, F.expr("loaded_at < newest AS superseded"))
+    return alone.unionByName(others.agg(F.count("*").alias("copies")))
 
 
 def publish_latest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -48,6 +48,7 @@ def publish_latest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         )
         .withColumn(DESTINATION, F.explode(F.lit([KEPT_TABLE, DROPPED_TABLE])))
         .where(f"if({DESTINATION} = '{KEPT_TABLE}', NOT superseded, dropped_copies > 0)")
+        .drop("superseded", "copies")
     )
     kept = [*lines.columns, "year"]
     tables = {KEPT_TABLE: kept, DROPPED_TABLE: [*kept, "reason", "dropped_copies"]}

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from scorebook.analysis import batting, estimates, payroll, pitching, teams
+from scorebook.analysis import batting, estimates, opponents, payroll, pitching, teams
 from scorebook.incremental import contracts, history, latest_delivery, player_seasons
 from scorebook.learning import fair_salary, home_runs, profiles, quality_starts
 from scorebook.metrics import questions, reports
@@ -66,7 +66,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         batting.season_leaderboards,
         batting.hitting_streaks,
         batting.batting_aging_curve,
-        batting.opponent_adjusted_batting,
+        opponents.opponent_adjusted_batting,
         latest_delivery.game_stats_latest_delivery,
         player_seasons.player_seasons_incremental_merge,
         contracts.salaries_upsert,

@@ -17,6 +17,7 @@ logger = logging.getLogger(__name__)
 
 # A light penalty keeps the fit well defined when a feature is constant or repeats another.
 RIDGE_PENALTY = 1e-3
+MAX_PASSES = 25
 
 # Features from the register, centred on a typical player. A missing or implausible value counts as typical.
 AGE = "if(year - year(birth_date) BETWEEN 15 AND 50, (year - year(birth_date) - 28) / 10, 0)"
@@ -44,7 +45,7 @@ def fit_amount(training: DataFrame, features: Sequence[str], label: str) -> Colu
 
 def fit_chance(training: DataFrame, features: Sequence[str], label: str) -> Column:
     """Fit a logistic regression to a label that takes both 0 and 1, and return the predicted chance of a 1."""
-    learner = LogisticRegression(family="binomial", regParam=RIDGE_PENALTY, tol=1e-4)
+    learner = LogisticRegression(family="binomial", regParam=RIDGE_PENALTY, maxIter=MAX_PASSES)
     return 1 / (1 + F.exp(-_linear_score(learner.fit(_examples(training, features, label)), features)))
 
 

@@ -29,7 +29,12 @@ PITCHER_TRENDS = f"""
         )
     ),
     pitcher_seasons AS (
-        SELECT season_sums.*, full_name, if(season IS NULL, NULL, entries) AS weight
+        SELECT player_id, season, full_name, if(season IS NULL, NULL, entries) AS weight,
+               CAST(weight * innings AS {INNINGS_TOTAL_TYPE}) AS season_innings,
+               weight * earned AS season_earned_runs,
+               weight * struck_out AS season_strikeouts,
+               weight * quality_starts AS season_quality_starts,
+               {rates.over_nine_innings("weight * earned", "weight * innings")} AS season_era
         FROM season_sums
         JOIN (SELECT player_id, count(*) AS entries FROM pitchers GROUP BY player_id) USING (player_id)
         JOIN pitchers USING (player_id)
@@ -41,15 +46,10 @@ PITCHER_TRENDS = f"""
            {rates.per_inning_times_nine("walks_allowed", "innings_pitched")} AS bb_per_9,
            {rates.per_inning_times_nine("hits_allowed", "innings_pitched")} AS h_per_9,
            if({rates.QUALITY_START}, 1, 0) AS quality_start,
-           CAST(2 * innings_pitched + (50 + strikeouts_pitched - 2 * (hits_allowed + walks_allowed) - 4 * earned_runs)
-                AS decimal(18,1)) AS game_score,
-           CAST(weight * innings AS {INNINGS_TOTAL_TYPE}) AS season_innings,
-           weight * earned AS season_earned_runs,
-           weight * struck_out AS season_strikeouts,
-           weight * quality_starts AS season_quality_starts,
-           {rates.over_nine_innings("season_earned_runs", "season_innings")} AS season_era
+           {rates.GAME_SCORE} AS game_score,
+           season_innings, season_earned_runs, season_strikeouts, season_quality_starts, season_era
     FROM outings_salted AS o
-    JOIN pitcher_seasons_salted AS s ON o.player_id = s.player_id AND o.season <=> s.season AND o.salt = s.salt
+    JOIN pitcher_seasons_salted AS s ON o.salt = s.salt AND o.player_id = s.player_id AND o.season <=> s.season
 """
 
 _VALUED_FIGURES = [name for name in BOX_SCORE_FIGURES if name not in ("runs", "hits_allowed", "walks_allowed")]
@@ -115,7 +115,7 @@ PLAYER_VALUE = f"""
            if({IS_PITCHER}, bigint(round({_PITCHER_SCORE})), {_BATTER_SCORE}) AS value_score,
            {rates.whole(rates.ratio("value_score", "salary_millions"))} AS value_efficiency
     FROM seasons_salted
-    LEFT JOIN (SELECT *, true AS is_paid FROM pay_salted) USING (player_id, year, salt)
+    LEFT JOIN (SELECT *, true AS is_paid FROM pay_salted) USING (salt, player_id, year)
     LEFT JOIN (SELECT /*+ REBALANCE */ * FROM peers) USING (year, position)
     WHERE is_paid OR NOT is_copy
 """

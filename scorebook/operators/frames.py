@@ -47,6 +47,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def numbered(frame: DataFrame, name: str) -> DataFrame:
+    """Store a frame with a unique number on each row. Iterative jobs join on that much faster than on text keys."""
+    return materialize(frame.withColumn(name, F.monotonically_increasing_id()))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in executor storage for the length of a block. Its lineage stays, so lost parts are recomputed."""

@@ -5,7 +5,8 @@ keys are salted: their rows are spread over many tasks, and their partners are c
 is the number of the input partition, which spreads even identical rows and is the same when a task is run again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Row
@@ -28,8 +29,7 @@ _MATCHED = "_matched"
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for the frame is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(frame)
 
 
 def measured(frame: DataFrame) -> DataFrame:
@@ -43,6 +43,8 @@ def measured(frame: DataFrame) -> DataFrame:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
     """The keys that dominate a sample of the rows. The sample steers only where rows go, never a result."""
+    if _input_bytes(rows) <= _broadcast_threshold(rows):
+        return []
     counts = (
         rows.select(F.struct(*keys).alias("key"))
         .sample(SAMPLE_FRACTION, seed=0)
@@ -100,15 +102,28 @@ def salted_join(
     return joined.drop(_SALT, _MATCHED)
 
 
+def repeated_join(rows: DataFrame, key: str, like: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """For an iterative job: a function that inner-joins the same stored ``rows`` to one small frame after another.
+
+    ``like`` is a stored frame at least as large as any of those. Its size and the hot keys are looked at only once.
+    """
+    if fits_broadcast(like):
+        return lambda values: rows.join(F.broadcast(values), key)
+    return partial(salted_join, rows, keys=[key], hot_left=hot_keys(rows, [key]))
+
+
 def attach_to_all(rows: DataFrame, few: DataFrame, spread_by: str) -> DataFrame:
     """Give every row the columns of each row of ``few``, or nulls if ``few`` is empty.
 
-    ``few`` is copied to every shard of the rows, which makes this an equi-join: Spark broadcasts the copies if their
-    measured size allows it, and shuffles evenly otherwise.
+    This is an equi-join on a shard number. If ``few`` is measured to be small, there is one shard and it is broadcast.
+    Otherwise the rows are spread over as many shards as a shuffle has tasks, and ``few`` is copied to each.
     """
-    shards = shuffle_partitions(rows.sparkSession)
-    copies = measured(few).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    return rows.withColumn(_SALT, F.pmod(F.hash(spread_by), shards)).join(copies, _SALT, "left").drop(_SALT)
+    few = measured(few)
+    small = fits_broadcast(few)
+    shards = 1 if small else shuffle_partitions(rows.sparkSession)
+    copies = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    sharded = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), shards))
+    return sharded.join(F.broadcast(copies) if small else copies, _SALT, "left").drop(_SALT)
 
 
 def flag_unknown(rows: DataFrame, register: DataFrame, key: str, flag: str) -> DataFrame:
@@ -129,29 +144,41 @@ def flag_unknown(rows: DataFrame, register: DataFrame, key: str, flag: str) -> D
 def salting_sql(many: str, few: str, sizes: str, keys: Sequence[str], spread_by: str) -> str:
     """Salting for a view, which cannot sample ahead of time: the CTEs ``<many>_salted`` and ``<few>_salted``.
 
-    Join the two on the keys and ``salt``. ``sizes`` is a relation with the keys and their ``row_count`` in ``many``;
-    ``spread_by`` is a whole-number expression over ``many``. ``<few>_salted.is_copy`` marks the rows of hot keys. The
-    broadcast list holds at most MAX_HOT_KEYS keys; any further key is joined unsalted.
+    ``sizes`` is a relation with the keys and their ``row_count`` in ``many``; ``spread_by`` is a whole-number
+    expression over ``many``. ``<few>_salted.is_copy`` marks the rows of hot keys. The broadcast list holds at most
+    MAX_HOT_KEYS keys; any further key is joined unsalted.
+
+    Join the two on ``salt`` and then the keys. The salt is hashed with the keys, so the join sorts by one number.
     """
     key_list = ", ".join(keys)
+    own_keys = ", ".join(f"side.{key}" for key in keys)
     same_key = " AND ".join(f"side.{key} <=> hot.{key}" for key in keys)
     return f"""
         hot AS (
-            SELECT {key_list}, int(least(row_count DIV {ROWS_PER_SALT} + 1, {MAX_SALTS})) AS salts
+            SELECT {key_list}, least(row_count DIV {ROWS_PER_SALT} + 1, {MAX_SALTS}) AS salts
             FROM {sizes} WHERE row_count > {ROWS_PER_SALT}
             ORDER BY row_count DESC, {key_list} LIMIT {MAX_HOT_KEYS}
         ),
         {many}_salted AS (
-            SELECT /*+ BROADCAST(hot) */ side.*, int(pmod({spread_by}, coalesce(hot.salts, 1))) AS salt
+            SELECT /*+ BROADCAST(hot) */ side.*, xxhash64({own_keys}, pmod({spread_by}, coalesce(salts, 1))) AS salt
             FROM {many} AS side LEFT JOIN hot ON {same_key}
         ),
         {few}_salted AS (
-            SELECT /*+ BROADCAST(hot) */ side.*, hot.salts IS NOT NULL AS is_copy,
-                   explode(sequence(0, coalesce(hot.salts, 1) - 1)) AS salt
+            SELECT /*+ BROADCAST(hot) */ side.*, xxhash64({own_keys}, copy) AS salt, salts IS NOT NULL AS is_copy
             FROM {few} AS side LEFT JOIN hot ON {same_key}
+            LATERAL VIEW explode(sequence(0, coalesce(salts, 1) - 1)) copies AS copy
         )"""
 
 
+def _broadcast_threshold(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _input_bytes(frame: DataFrame) -> int:
+    inputs = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
 def _with_salt(side: DataFrame, keys: Sequence[str], spread: Sequence[Row], copied: Sequence[Row]) -> DataFrame:
     salts = shuffle_partitions(side.sparkSession)
     salt = F.lit(0)

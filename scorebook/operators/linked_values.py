@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.frames import union_all
-from scorebook.operators.joins import fits_broadcast, hot_keys, salted_join
+from scorebook.operators.frames import materialize, union_all
+from scorebook.operators.joins import repeated_join
 from scorebook.sinks.folders import shared_folder
 
 MAX_ITERATIONS = 500
@@ -23,17 +23,16 @@ def solve_linked_values(
 
     Args:
         nodes: ``node``, ``constant``, and ``degree``: the sum of the node's weights.
-        links: ``node``, ``other`` and a positive ``weight``; every link in both directions. They are read in
-            every iteration, so they should be stored.
+        links: ``node``, ``other`` and a positive ``weight``; every link in both directions.
         anchor: A positive number.
         start: The first guess for every value.
         tolerance: The greatest relative error allowed in any value.
 
     Returns:
-        ``node``, ``degree`` and ``value``.
+        ``node`` and ``value``.
     """
     shared_folder(nodes.sparkSession)
-    hubs = [] if fits_broadcast(links) else hot_keys(links, ["other"])
+    along_links = repeated_join(materialize(links.select("node", "other", "weight")), "other", like=nodes)
     residual = F.col("residual")
     correction = residual / (F.col("degree") + anchor)
     state = nodes.select(
@@ -47,7 +46,7 @@ def solve_linked_values(
     last_energy = step = None
     for _ in range(MAX_ITERATIONS):
         offered = state.select(F.col("node").alias("other"), correction.alias("offer"))
-        pulls = salted_join(links, offered, ["other"], hot_left=hubs).selectExpr("node", "weight * offer AS pull")
+        pulls = along_links(offered).selectExpr("node", "weight * offer AS pull")
         # ``effect`` is the left-hand side applied to the corrections. Each node has exactly one state row.
         effect = F.max("residual") - F.coalesce(F.sum("pull"), F.lit(0.0))
         kept = (F.max(name).alias(name) for name in state.columns if name != "node")
@@ -59,7 +58,7 @@ def solve_linked_values(
             F.min(F.abs("value")),
         ).first()
         if not energy or worst_residual / anchor <= tolerance * max(smallest_value, _NEGLIGIBLE):
-            return state.select("node", "degree", "value")
+            return state.select("node", "value")
         carry = energy / last_energy if last_energy else 0.0
         step = energy / (curvature - (carry * energy / step if step else 0.0))
         last_energy = energy

@@ -7,23 +7,27 @@
 Cells follow the density of the data, so the work per point does not grow with the size of its group.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from math import inf
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from scorebook.operators.frames import materialize
 from scorebook.operators.joins import balanced_join, measured
+from scorebook.session import shuffle_partitions
 
 CELL_SIZE = 1024
 # The most parts that a cell is cut into at once. A power of two.
 FAN_OUT = 8
+
+_QUANTILE_ACCURACY = 200
 # Widens a radius just enough that rounding cannot shut out a point on its edge.
 _ROUNDING_MARGIN = 1 + 1e-9
+# Distances are worked out for this many points at a time, which keeps the matrix in the processor's cache.
+_BLOCK_ROWS = 32
 
 
 def nearest_neighbours(
@@ -54,110 +58,122 @@ def nearest_neighbours(
 
 
 def _place_in_cells(points: DataFrame, axes: Sequence[str], cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Give each point a ``cell`` and a first ``radius``. Also returns the cuts, one table per level."""
+    """Give each point a ``cell`` and a first ``radius``. Also returns how cells were cut, one table per level."""
     placed = materialize(points.withColumns({"cell": F.col("group").cast("string"), "radius": F.lit(inf)}))
-    part = F.expr(f"size(filter(cuts, cut -> cut <= {_on_cut_axis(axes)}))")
+    along = _along_cut_axis(axes)
     levels = []
     while not placed.groupBy("cell").count().where(F.col("count") > cell_size).isEmpty():
-        levels.append(materialize(_cuts(placed, axes, cell_size)))
-        # Near the root the cuts are few enough to broadcast. Further down, the cells are too small to be skewed.
-        moved = placed.join(levels[-1], "cell", "left").withColumns(
-            {
-                "cell": F.concat_ws("/", "cell", F.when(F.col("cuts").isNotNull(), part)),
-                "radius": F.least("radius", "diameter"),
-            }
+        levels.append(materialize(_parts_of_overfull_cells(placed, axes, cell_size)))
+        # Near the root the parts are few enough to broadcast. Further down, the cells are too small to be skewed.
+        moved = (
+            placed.join(levels[-1], "cell", "left")
+            .where(f"part IS NULL OR (low <= {along} AND {along} < high)")
+            .withColumns({"cell": F.coalesce("part", "cell"), "radius": F.least("radius", "diameter")})
         )
         placed = materialize(moved.select(*placed.columns))
     return placed, levels
 
 
-def _cuts(placed: DataFrame, axes: Sequence[str], cell_size: int) -> DataFrame:
-    """For each overfull cell: the ``axis`` along which it is widest, the ``cuts`` on it, and its ``diameter``."""
-    shares = ", ".join(f"{step / FAN_OUT}D" for step in range(1, FAN_OUT))
-    extents = [
-        F.expr(
-            f"struct(max({x}) > min({x}) AS varies, stddev_pop({x}) AS spread, {axis} AS axis, min({x}) AS low, "
-            f"max({x}) AS high, avg({x}) AS mean, approx_percentile({x}, array({shares}), 200) AS quantiles) AS {x}"
-        )
+def _parts_of_overfull_cells(placed: DataFrame, axes: Sequence[str], cell_size: int) -> DataFrame:
+    """Cut each overfull cell along its widest ``axis``: one row per ``part``, which spans ``low`` to ``high`` on it.
+
+    The cell's ``diameter`` is a safe radius for points that end up in a part with too few others.
+    """
+    shares = [step / FAN_OUT for step in range(1, FAN_OUT)]
+    extents = (
+        F.struct(
+            F.stddev_pop(x).alias("spread"),
+            (F.max(x) - F.min(x)).alias("width"),
+            F.lit(axis).alias("axis"),
+            F.min(x).alias("least"),
+            F.max(x).alias("most"),
+            F.avg(x).alias("mean"),
+            F.percentile_approx(x, shares, _QUANTILE_ACCURACY).alias("quantiles"),
+        ).alias(x)
         for axis, x in enumerate(axes)
-    ]
+    )
     overfull = placed.groupBy("cell").agg(F.count("*").alias("points"), *extents).where(F.col("points") > cell_size)
-    return overfull.selectExpr(
+    widest = overfull.selectExpr(
         "cell",
-        f"sqrt({' + '.join(f'pow({x}.high - {x}.low, 2)' for x in axes)}) AS diameter",
-        f"array_max(array({', '.join(axes)})) AS widest",
+        f"{_length(f'{x}.width' for x in axes)} AS diameter",
+        f"inline(array(array_max(array({', '.join(axes)}))))",
         # A cell that is only a little too full uses every second or fourth quantile.
-        f"greatest(shiftright({FAN_OUT}, int(ceil(log2(1.1 * points / {cell_size})))), 1) AS stride",
-    ).selectExpr(
+        f"greatest(shiftright({FAN_OUT}L, int(ceil(log2(1.1 * points / {cell_size})))), 1) AS stride",
+    )
+    useful = "array_distinct(filter(quantiles, (cut, index) -> cut > least AND (index + 1) % stride = 0))"
+    # Where most points share the least value, no quantile separates anything.
+    fallback = "array(if(mean > least AND mean < most, mean, most))"
+    cuts = widest.withColumn("cuts", F.expr(f"if(size({useful}) > 0, {useful}, {fallback})"))
+    return cuts.selectExpr("*", "posexplode(array_append(cuts, double('inf'))) AS (index, high)").selectExpr(
         "cell",
+        "cell || '/' || index AS part",
+        "axis",
+        "coalesce(get(cuts, index - 1), double('-inf')) AS low",
+        "high",
         "diameter",
-        "widest.axis",
-        "array_distinct(filter(widest.quantiles, (cut, i) -> cut > widest.low AND (i + 1) % stride = 0)) AS useful",
-        # Where most points share the lowest value, no quantile separates anything.
-        "if(size(useful) > 0, useful, array(if(widest.mean > widest.low, least(widest.mean, widest.high), "
-        "widest.high))) AS cuts",
-    ).drop("useful")
+    )
 
 
 def _search(placed: DataFrame, levels: Sequence[DataFrame], axes: Sequence[str], k: int) -> DataFrame:
     """Pairs of a point and a neighbour, among which are the point's true ``k`` nearest."""
+
+    def by_cell(rows: DataFrame) -> GroupedData:
+        # The rows are narrow but costly, so adaptive execution must not merge their partitions.
+        return rows.repartition(shuffle_partitions(rows.sparkSession), "cell").groupBy("cell")
+
     tighten, look_around = _cell_functions(axes, k)
     residents = placed.select("cell", "group", "point", *axes, "radius")
-    bounded = residents.groupBy("cell").applyInArrow(tighten, residents.schema)
-    visitors = _visits(bounded, levels, axes).select(*residents.columns)
+    visitors = _visits(by_cell(residents).applyInArrow(tighten, residents.schema), levels, axes)
+    hosts = placed.select(*(F.col(name).alias(name) for name in ("cell", "point", *axes)))
     found = placed.selectExpr("group", "point", "point AS neighbour", "radius AS distance").schema
-    hosts = placed.select("cell", "point", *axes).toDF("cell", "point", *axes)
-    return visitors.groupBy("cell").cogroup(hosts.groupBy("cell")).applyInArrow(look_around, found)
+    return by_cell(visitors).cogroup(by_cell(hosts)).applyInArrow(look_around, found).where("point != neighbour")
 
 
 def _visits(points: DataFrame, levels: Sequence[DataFrame], axes: Sequence[str]) -> DataFrame:
     """Each point once for every cell within its radius. ``gap_*`` is how far the cell lies off along each axis."""
     visits = points.withColumns({"cell": F.col("group").cast("string"), **{f"gap_{x}": F.lit(0.0) for x in axes}})
-    gap = f"greatest(get(cuts, part - 1) - {_on_cut_axis(axes)}, {_on_cut_axis(axes)} - get(cuts, part))"
-    gaps = {f"gap_{x}": F.expr(f"greatest(gap_{x}, if(axis = {axis}, {gap}, 0D))") for axis, x in enumerate(axes)}
-    for cuts in levels:
-        visits = (
-            visits.join(cuts, "cell", "left")
-            .withColumn("part", F.explode_outer(F.sequence(F.lit(0), F.array_size("cuts"))))
-            .withColumns({"cell": F.concat_ws("/", "cell", "part"), **gaps})
-            .where(f"sqrt({' + '.join(f'{name} * {name}' for name in gaps)}) <= radius")
-            .select(*visits.columns)
-        )
-    return visits
+    gaps = {
+        f"gap_{x}": F.expr(f"if(axis = {axis}, greatest(gap_{x}, low - {x}, {x} - high), gap_{x})")
+        for axis, x in enumerate(axes)
+    }
+    for parts in levels:
+        descended = visits.join(parts, "cell", "left").withColumns({"cell": F.coalesce("part", "cell"), **gaps})
+        visits = descended.where(f"{_length(gaps)} <= radius").select(*visits.columns)
+    return visits.drop(*gaps)
+
+
+def _along_cut_axis(axes: Sequence[str]) -> str:
+    return f"decode(axis, {', '.join(f'{axis}, {x}' for axis, x in enumerate(axes))})"
 
 
-def _on_cut_axis(axes: Sequence[str]) -> str:
-    return f"array({', '.join(axes)})[axis]"
+def _length(components: Iterable[str]) -> str:
+    return f"sqrt({' + '.join(f'pow({component}, 2)' for component in components)})"
 
 
 def _cell_functions(axes: Sequence[str], k: int) -> tuple[Callable, Callable]:
     """The arithmetic within one cell. Closures travel to the executors whole, so those need not have this package."""
 
-    def distances(origins: pa.Table, targets: pa.Table) -> np.ndarray:
-        squares = np.zeros((origins.num_rows, targets.num_rows))
-        for x in axes:
-            squares += np.subtract.outer(origins[x].to_numpy(), targets[x].to_numpy()) ** 2
-        return np.sqrt(squares)
+    def nearest_of(origins: pa.Table, targets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """For each origin: the rows of the nearest targets, and their distances. One more than k, for itself."""
+        wanted = min(k + 1, targets.num_rows)
+        rows, distances = np.empty((origins.num_rows, wanted), dtype=int), np.empty((origins.num_rows, wanted))
+        columns = [(origins[x].to_numpy(), targets[x].to_numpy()) for x in axes]
+        for first in range(0, origins.num_rows, _BLOCK_ROWS):
+            block = slice(first, first + _BLOCK_ROWS)
+            squares = sum(np.subtract.outer(own[block], other) ** 2 for own, other in columns)
+            rows[block] = np.argpartition(squares, wanted - 1, axis=1)[:, :wanted]
+            distances[block] = np.sqrt(np.take_along_axis(squares, rows[block], axis=1))
+        return rows, distances
 
     def tighten(cell: pa.Table) -> pa.Table:
-        radius = cell["radius"].to_numpy()
-        if cell.num_rows > k:
-            radius = np.partition(distances(cell, cell), k, axis=1)[:, k]
+        radius = nearest_of(cell, cell)[1].max(axis=1) if cell.num_rows > k else cell["radius"].to_numpy()
         return cell.set_column(cell.column_names.index("radius"), "radius", pa.array(radius * _ROUNDING_MARGIN))
 
     def look_around(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        finds = []
-        # One more than k, since a point that visits its own cell finds itself.
-        wanted = min(k + 1, hosts.num_rows)
-        for first in range(0, max(visitors.num_rows, 1), CELL_SIZE):
-            block = visitors.slice(first, CELL_SIZE)
-            apart = distances(block, hosts)
-            nearest = np.argpartition(apart, wanted - 1, axis=1)[:, :wanted]
-            distance = np.take_along_axis(apart, nearest, axis=1)
-            visitor, rank = np.nonzero(distance <= block["radius"].to_numpy()[:, None])
-            pairs = block.select(["group", "point"]).take(visitor)
-            pairs = pairs.append_column("neighbour", hosts["point"].take(nearest[visitor, rank]))
-            finds.append(pairs.append_column("distance", pa.array(distance[visitor, rank])))
-        return pa.concat_tables(finds).filter(pc.field("point") != pc.field("neighbour"))
+        rows, distances = nearest_of(visitors, hosts)
+        within = np.nonzero(distances <= visitors["radius"].to_numpy()[:, None])
+        pairs = visitors.select(["group", "point"]).take(within[0])
+        pairs = pairs.append_column("neighbour", hosts["point"].take(rows[within]))
+        return pairs.append_column("distance", pa.array(distances[within]))
 
     return tighten, look_around

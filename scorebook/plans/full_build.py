@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.models.registry import MODELS, Model, Table
-from scorebook.operators.frames import union_all
+from scorebook.operators.frames import materialize, union_all
 from scorebook.plans.build import Build
 from scorebook.plans.build_log import LOG_TABLE, BuildLog
 from scorebook.quality.runs import declared_tests, run_data_tests
@@ -79,11 +79,14 @@ def _check_and_summarize(
     warehouse: Warehouse, published: Mapping[str, DataFrame], models: Sequence[Model]
 ) -> DataFrame:
     """Run the models' data tests. Returns one row per model: where it is, its rows and players, and its test counts."""
-    results = run_data_tests(warehouse, published, declared_tests([model.name for model in models]))
+    steps = [
+        lambda: run_data_tests(warehouse, published, declared_tests([model.name for model in models])),
+        lambda: materialize(union_all(_size(warehouse, model, published[model.name]) for model in models)),
+    ]
+    results, sizes = run_concurrently(warehouse.spark, lambda step: step(), steps)
     tested = results.groupBy("model_name").agg(
         F.count("*").alias("tests_run"), F.count_if(F.col("status") == "warn").alias("tests_warned")
     )
-    sizes = union_all(_size(warehouse, model, published[model.name]) for model in models)
     return sizes.join(tested, "model_name", "left").fillna(0, ["tests_run", "tests_warned"])
 
 

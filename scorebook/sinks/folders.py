@@ -5,7 +5,9 @@ marker there. A stopped job therefore leaves at most a folder that nobody reads.
 """
 
 import tempfile
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ VERSION = "version"
 REVISION = "revision"
 BATCH = "batch"
 
+_scratch_of_block: ContextVar[list[str]] = ContextVar("scratch_of_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -40,14 +44,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path for an intermediate result, in a folder that is made here and goes when the application ends."""
+    """An unused path for an intermediate result, inside a folder that is made here.
+
+    That folder is removed at the end of the enclosing ``short_lived_scratch`` block, or else of the application.
+    """
     folder = new_folder(spark, "scratch")
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _scratch_of_block.get([]).append(folder)
     return f"{folder}/rows"
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block made when it ends, so that a long-running job does not pile them up."""
+    made: list[str] = []
+    token = _scratch_of_block.set(made)
+    try:
+        yield
+    finally:
+        _scratch_of_block.reset(token)
+        for folder in made:
+            file_system, path = _resolve(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def absolute(spark: SparkSession, folder: str) -> str:
     """The path with its scheme and authority, as the catalog needs it."""
     file_system, path = _resolve(spark, folder)
@@ -116,6 +139,7 @@ class TableFolder:
         number: int | None = None,
         partition_by: Sequence[str] = (),
         partitions: Iterable[str] = (),
+        rows_per_file: int | None = None,
     ) -> str:
         """Store rows under a number, by default the next one, and return their sub-folder.
 
@@ -128,6 +152,8 @@ class TableFolder:
             file_system, path = _resolve(self.spark, f"{folder}/{partition}")
             file_system.mkdirs(path)
         writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.partitionBy(*partition_by).parquet(folder)
         return folder
 

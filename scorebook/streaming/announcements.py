@@ -14,6 +14,7 @@ from scorebook.sources.tables import read_source
 from scorebook.streaming.feed import CATCH_UP, Pace, StreamJob, computed
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_START_KEY = ["game_id", "player_id", "game_date"]
 _COLUMNS = "game_id string, player_id string, game_date date, full_name string, year int"
 
 
@@ -25,7 +26,7 @@ def announce_quality_starts(job: StreamJob, lines: DataFrame, players: DataFrame
     """
     announced = AppendTable(job.warehouse, MART, "quality_starts", _COLUMNS)
     pitchers = measured(players.where(IS_PITCHER).groupBy("player_id").agg(F.expr(f"min({FULL_NAME}) AS full_name")))
-    starts = lines.where(f"{QUALITY_START} AND NOT {LACKS_LINE_KEY}").select("game_id", "player_id", "game_date")
+    starts = lines.where(f"{QUALITY_START} AND NOT {LACKS_LINE_KEY}").select(*_START_KEY)
 
     def announce(batch: DataFrame, number: int) -> None:
         with computed(batch) as new_starts:
@@ -42,5 +43,5 @@ def stream_quality_starts(
 ) -> DataFrame:
     """Follow the box-score feed, and return every announced start of six or more innings with at most three runs."""
     job = StreamJob(Warehouse(spark, target), "quality_starts", pace)
-    players = read_source(spark, source_dir, "raw_players")
-    return announce_quality_starts(job, job.read(source_dir, "raw_game_stats"), players)
+    lines = job.read(source_dir, "raw_game_stats", [*_START_KEY, "innings_pitched", "earned_runs"])
+    return announce_quality_starts(job, lines, read_source(spark, source_dir, "raw_players"))

@@ -1,17 +1,19 @@
 """Reading a source table as a stream, and running a stream from a checkpoint in the warehouse."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 
 from scorebook.operators.frames import cached
-from scorebook.sinks.folders import TableFolder, is_folder
+from scorebook.sinks.folders import TableFolder, is_folder, short_lived_scratch
 from scorebook.sinks.warehouse import INTERMEDIATE, Warehouse
 from scorebook.sources.tables import read_source, source_path
 
 MAX_FILES_PER_BATCH = 2000
+MAX_ROWS_PER_PIECE = 200_000
 
 
 @dataclass(frozen=True)
@@ -19,7 +21,7 @@ class Pace:
     """How a stream takes its input.
 
     Attributes:
-        batches: The waiting files are taken in at least this many batches, as far as there are that many.
+        batches: The waiting files are taken in about this many batches; in more if they are very many.
         poll_seconds: Keep running and look for new files this often. By default the stream stops once it has caught up.
     """
 
@@ -38,34 +40,44 @@ class StreamJob:
         self._pace = pace
         self._home = warehouse.folder(INTERMEDIATE, f"{name}_stream").root
 
-    def read(self, source_dir: str, table: str) -> DataFrame:
-        """A source as a stream with its declared schema.
+    def read(self, source_dir: str, table: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """Some columns of a source as a stream with their declared types.
 
-        A folder is streamed in place, and files that are added to it are picked up. A single file is a closed archive:
-        it is cut into deliveries by load time, once, because a file stream cannot take less than a file at a time.
+        A folder is streamed in place, and files that are added to it are picked up. A single file is a closed archive.
+        It is cut into smaller ones, once, because a file stream cannot take less than a file at a time.
         """
         spark = self.warehouse.spark
-        source = read_source(spark, source_dir, table)
+        source = read_source(spark, source_dir, table).select(*columns)
         folder = source_path(source_dir, table)
-        files_per_batch = min(max(len(source.inputFiles()) // self._pace.batches, 1), MAX_FILES_PER_BATCH)
         if not is_folder(spark, folder):
-            deliveries = TableFolder(spark, f"{self._home}/deliveries")
-            folder = deliveries.latest() or deliveries.write(source.repartitionByRange(self._pace.batches, "loaded_at"))
+            folder = self._cut_up(source)
+        waiting = len(spark.read.schema(source.schema).parquet(folder).inputFiles())
+        files_per_batch = min(max(ceil(waiting / self._pace.batches), 1), MAX_FILES_PER_BATCH)
         # By default a file stream ignores a file that is a week older than the newest that it has seen.
         reader = spark.readStream.schema(source.schema).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
     def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
         """Hand each batch and its number to ``apply``. After a stop, the last batch may be handed over again."""
+
+        def apply_and_tidy(batch: DataFrame, number: int) -> None:
+            with short_lived_scratch(batch.sparkSession):
+                apply(batch, number)
+
         seconds = self._pace.poll_seconds
         trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_and_tidy).trigger(**trigger)
         query = writer.option("checkpointLocation", f"{self._home}/checkpoint").start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _cut_up(self, archive: DataFrame) -> str:
+        pieces = TableFolder(archive.sparkSession, f"{self._home}/archive")
+        rows_per_file = min(ceil(archive.count() / self._pace.batches), MAX_ROWS_PER_PIECE)
+        return pieces.latest() or pieces.write(archive, rows_per_file=rows_per_file)
+
 
 @contextmanager
 def computed(batch: DataFrame) -> Iterator[DataFrame]:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from scorebook.incremental.latest_delivery import LINE_KEY
 from scorebook.models.totals import total_type
-from scorebook.operators.frames import materialize
-from scorebook.operators.joins import balanced_join
+from scorebook.operators.frames import materialize, union_all
+from scorebook.operators.joins import balanced_join, measured
 from scorebook.sinks.batch_tables import AppendTable, SeasonTable
 from scorebook.sinks.warehouse import INTERMEDIATE, MART, Warehouse
 from scorebook.sources.schemas import COLUMNS, LACKS_LINE_KEY, ddl
@@ -48,24 +48,36 @@ def stream_player_season_totals(
 
 
 def _lines_with_the_same_keys(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    # The range lets Parquet skip the files of games that are long past.
-    first, last = arrived.select(F.min("game_id"), F.max("game_id")).first()
-    in_range = history.where(F.col("game_id").between(F.lit(first), F.lit(last)))
-    return materialize(in_range.join(arrived.select(*LINE_KEY).distinct(), LINE_KEY, "left_semi"))
+    # The range lets Parquet skip the files of games that are long past. A batch's games are far fewer than its lines,
+    # so they can usually be broadcast, and only their part of the history is shuffled.
+    games = materialize(arrived.select("game_id").distinct())
+    first, last = games.select(F.min("game_id"), F.max("game_id")).first()
+    same_games = history.where(F.col("game_id").between(F.lit(first), F.lit(last))).join(games, "game_id", "left_semi")
+    return materialize(balanced_join(same_games, arrived.select(*LINE_KEY).distinct(), LINE_KEY))
 
 
 def _differences(involved: DataFrame) -> DataFrame:
     """The figures of the lines that begin to count, and the negated figures of those that cease to."""
-    newest = involved.groupBy(*LINE_KEY).agg(
-        F.max("loaded_at").alias("newest"), F.expr("max(loaded_at) FILTER (WHERE was_known) AS newest_known")
+    contested = (
+        involved.groupBy(*LINE_KEY)
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("loaded_at").alias("newest"),
+            F.expr("max(loaded_at) FILTER (WHERE was_known) AS newest_known"),
+        )
+        .where("lines > 1")
     )
-    distinct = (
-        balanced_join(involved, newest, LINE_KEY)
+    marked = balanced_join(involved, measured(contested), LINE_KEY, "left")
+    # Nearly every line is the first of its key and simply counts. Only the others are compared column by column.
+    first_of_key = marked.where("newest IS NULL").withColumn("change", F.lit(1))
+    compared = (
+        marked.where("newest IS NOT NULL")
         .groupBy(*COLUMNS["raw_game_stats"], "year")
-        .agg(F.expr("int(any(loaded_at = newest)) - int(any(was_known AND loaded_at <=> newest_known)) AS game_lines"))
+        .agg(F.expr("int(any(loaded_at = newest)) - int(any(was_known AND loaded_at <=> newest_known)) AS change"))
+        .where("change != 0")
     )
-    return distinct.where("game_lines != 0").selectExpr(
-        "player_id", "year", "game_lines", *(f"tinyint(game_lines) * {figure} AS {figure}" for figure in _FIGURES)
+    return union_all([first_of_key, compared]).selectExpr(
+        "player_id", "year", "change AS game_lines", *(f"if(change > 0, {name}, -{name}) AS {name}" for name in _FIGURES)
     )
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from scorebook.analysis import estimates
-from scorebook.analysis.batting import opponent_adjusted_batting
+from scorebook.analysis.opponents import opponent_adjusted_batting
 from scorebook.analysis.teams import team_strength_ratings
 from scorebook.plain_sql import plain_sql
 from tests.support import NO_BROADCAST, assert_same_rows, configured, duck
