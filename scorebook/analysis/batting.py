@@ -100,7 +100,7 @@ def daily_batting_on_spine(spark: SparkSession, source_dir: str, *, settings: Se
     spine = Spine.around(settings.run_date)
     earliest = min(date(spine.first_day.year, 1, 1), spine.first_day - timedelta(days=TRAILING_DAYS))
     lines = read_source(spark, source_dir, "raw_game_stats").where(F.col("game_date").between(earliest, spine.last_day))
-    game_days = lines.groupBy("game_date").agg(F.count("*").alias("lines"), sum_or_zero("hits"), sum_or_zero("home_runs"))
+    game_days = lines.groupBy("game_date").agg(F.count("*").alias("lines"), *map(sum_or_zero, ("hits", "home_runs")))
 
     # Each game day is added to all the days that it counts towards: a calendar's worth of rows, whatever the input.
     reached = game_days.withColumn("later_by", F.explode(F.sequence(F.lit(0), F.lit(365)))).selectExpr(

@@ -7,7 +7,6 @@ from scorebook.analysis.common import PLAYER_SEASON, dated_lines
 from scorebook.functions.aggregates import sum_or_zero
 from scorebook.operators.frames import materialize, numbered
 from scorebook.operators.joins import balanced_join, repeated_join
-from scorebook.session import run_concurrently
 from scorebook.sources.tables import read_source
 
 OPPONENT_SEASON = ["opponent_team_id", "year"]
@@ -30,11 +29,11 @@ def opponent_adjusted_batting(spark: SparkSession, source_dir: str, *, sweeps: i
         "opponent_team_id IS NOT NULL AND at_bats > 0 AND hits BETWEEN 0 AND at_bats"
     )
     counts = [sum_or_zero("at_bats"), sum_or_zero("hits")]
-    sides = {"batter": PLAYER_SEASON, "opponent": OPPONENT_SEASON}
-    batters, opponents = run_concurrently(spark, lambda side: numbered(lines.groupBy(sides[side]).agg(*counts), side), sides)
-    for side, seasons in zip(sides, (batters, opponents), strict=True):
-        lines = balanced_join(lines, seasons.select(*sides[side], side), sides[side])
-    matchups = materialize(lines.groupBy(*sides).agg(*counts))
+    batters = numbered(lines.groupBy(*PLAYER_SEASON).agg(*counts), "batter")
+    opponents = numbered(lines.groupBy(*OPPONENT_SEASON).agg(*counts), "opponent")
+    lines = balanced_join(lines, batters.select(*PLAYER_SEASON, "batter"), PLAYER_SEASON)
+    lines = balanced_join(lines, opponents.select(*OPPONENT_SEASON, "opponent"), OPPONENT_SEASON)
+    matchups = materialize(lines.groupBy("batter", "opponent").agg(*counts))
 
     with_skills = repeated_join(matchups, "batter", like=batters)
     with_eases = repeated_join(matchups, "opponent", like=opponents)

@@ -70,8 +70,8 @@ def team_strength_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     constant = PRIOR_GAMES * AVERAGE_RATING + F.sum("net_wins") / 2
     records = pairings.groupBy("year", "team_id").agg(F.sum("weight").alias("degree"), constant.alias("constant"))
     teams = numbered(records, "node")
-    links = pairings
-    for team, number in (("team_id", "node"), ("opponent_id", "other")):
-        links = balanced_join(links, teams.selectExpr("year", f"team_id AS {team}", f"node AS {number}"), ["year", team])
+    own = teams.select("year", "team_id", "node")
+    other = own.toDF("year", "opponent_id", "other")
+    links = balanced_join(balanced_join(pairings, own, ["year", "team_id"]), other, ["year", "opponent_id"])
     ratings = solve_linked_values(teams, links, anchor=PRIOR_GAMES, start=AVERAGE_RATING, tolerance=RATING_TOLERANCE)
     return teams.join(ratings, "node").selectExpr("year", "team_id", "degree AS games", "value AS rating")

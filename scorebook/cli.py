@@ -17,7 +17,7 @@ from scorebook.metrics.request import OPERATORS, Filter, MetricRequest, check_na
 from scorebook.models.registry import MODELS, ModelFrames, downstream_of, upstream_of
 from scorebook.plans.build import Build
 from scorebook.plans.exports import export_reports
-from scorebook.plans.full_build import build_everything, build_some
+from scorebook.plans.full_build import build_everything, build_some, check_models
 from scorebook.session import create_session
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 from scorebook.sinks.folders import superseded_folders
@@ -46,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def build(options: Options) -> None:
     """Build the warehouse, or a part of it, and run the data tests."""
-    plan = Build(_warehouse(options), options.source, _settings(options))
+    plan = _build(options)
     if options.changed or options.select:
         models = downstream_of(options.changed) if options.changed else upstream_of(options.select)
         _deliver(build_some(plan, models), options)
@@ -54,9 +54,14 @@ def build(options: Options) -> None:
         _deliver(build_everything(plan, resume=options.resume), options)
 
 
+def run_tests(options: Options) -> None:
+    """Run the data tests on the warehouse as it stands, and list each test's failures."""
+    _deliver(check_models(_build(options), options.select), options)
+
+
 def export(options: Options) -> None:
     """Build the marts once and export the saved reports as tables."""
-    _deliver(export_reports(Build(_warehouse(options), options.source, _settings(options)), options.reports), options)
+    _deliver(export_reports(_build(options), options.reports), options)
 
 
 def query(options: Options) -> None:
@@ -124,6 +129,10 @@ def superseded(options: Options) -> None:
         print(folder)
 
 
+def _build(options: Options) -> Build:
+    return Build(_warehouse(options), options.source, _settings(options))
+
+
 def _warehouse(options: Options) -> Warehouse:
     return Warehouse(create_session(), options.target, options.environment, options.personal_schema)
 
@@ -170,6 +179,9 @@ def _parser() -> argparse.ArgumentParser:
     part.add_argument("--changed", nargs="+", metavar="NAME", help="only what depends on these sources or models")
     part.add_argument("--resume", action="store_true", help="keep the tables that a stopped build finished")
 
+    sub = add("test", run_tests, source, target, environment, settings, result)
+    sub.add_argument("--select", nargs="+", choices=MODELS, default=list(MODELS), metavar="MODEL")
+
     sub = add("export", export, source, target, environment, settings, result)
     sub.add_argument("reports", nargs="*", help="default: all")
 

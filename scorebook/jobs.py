@@ -9,7 +9,7 @@ from scorebook.incremental import contracts, history, latest_delivery, player_se
 from scorebook.learning import fair_salary, home_runs, profiles, quality_starts
 from scorebook.metrics import questions, reports
 from scorebook.plans import exports, full_build, rebuild, single_models
-from scorebook.quality import audits, runs
+from scorebook.quality import audits, repairs, runs
 from scorebook.sources import csv_deliveries, freshness
 from scorebook.streaming import announcements, ingest, load_monitor, season_totals, team_payroll
 
@@ -53,6 +53,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         audits.dq_source_profile,
         audits.dq_mart_reconciliation,
         audits.dq_namesake_collisions,
+        repairs.dq_orphan_matches,
+        repairs.dq_redelivery_impact,
+        repairs.dq_register_drift,
+        questions.metric_dimension_values,
         questions.adhoc_metric_query,
         questions.salary_metrics_by_team,
         questions.pitching_metrics_filtered,

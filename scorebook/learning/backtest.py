@@ -49,7 +49,9 @@ def fit_chance(training: DataFrame, features: Sequence[str], label: str) -> Colu
     return 1 / (1 + F.exp(-_linear_score(learner.fit(_examples(training, features, label)), features)))
 
 
-def report_errors(warehouse: Warehouse, name: str, scored: DataFrame, model_miss: Column, baseline_miss: Column) -> None:
+def report_errors(
+    warehouse: Warehouse, name: str, scored: DataFrame, model_miss: Column, baseline_miss: Column
+) -> None:
     """Log a forecast's errors beside its baseline's, and store them in the audit table ``<name>_errors``."""
     errors = scored.select(
         F.count("*").alias("predictions"),

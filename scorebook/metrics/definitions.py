@@ -33,7 +33,7 @@ ROSTER = "dim_roster"
 MART_MODELS = (ROSTER, *(fact.model for fact in FACTS))
 
 PLAYER = "player"
-_ROSTER_ATTRIBUTES = ("full_name", "position", "position_abbreviation", "is_pitcher", "team_name", "league", "division")
+ROSTER_ATTRIBUTES = ("full_name", "position", "position_abbreviation", "is_pitcher", "team_name", "league", "division")
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ DIMENSIONS = {
         Dimension("metric_time", "season_date"),
         Dimension("metric_time__year", "season_date"),
         Dimension(PLAYER, "player_id"),
-        *(Dimension(f"{PLAYER}__{column}", column, on_roster=True) for column in _ROSTER_ATTRIBUTES),
+        *(Dimension(f"{PLAYER}__{column}", column, on_roster=True) for column in ROSTER_ATTRIBUTES),
         *_own_dimensions(CONTRACTS),
         *_own_dimensions(PLAYER_SEASONS),
     )

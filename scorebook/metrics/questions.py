@@ -1,11 +1,13 @@
 """Metric requests that are answered straight from a source folder, without storing anything."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorebook.metrics.definitions import METRICS, Cumulative
+from scorebook.metrics.definitions import FACTS, METRICS, PLAYER, ROSTER, ROSTER_ATTRIBUTES, Cumulative
 from scorebook.metrics.query import query_metrics
 from scorebook.metrics.request import Filter, MetricRequest
 from scorebook.models.registry import ModelFrames
+from scorebook.operators.frames import union_all
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 
 # What is answered when nothing else is asked: pitchers against everyone else, season by season.
@@ -22,6 +24,19 @@ def adhoc_metric_query(
     return query_metrics(ModelFrames(spark, source_dir, settings), request, settings)
 
 
+def metric_dimension_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The values that each categorical dimension takes, as text, with their mart rows: what a filter can ask for."""
+    frames = ModelFrames(spark, source_dir)
+    owners = [(ROSTER, PLAYER, ROSTER_ATTRIBUTES), *((fact.model, fact.entity, fact.attributes) for fact in FACTS)]
+    cells = union_all(
+        frames[model]
+        .selectExpr(*(f"string({column}) AS {entity}__{column}" for column in columns))
+        .unpivot([], None, "dimension", "value")
+        for model, entity, columns in owners
+    )
+    return cells.groupBy("dimension", "value").agg(F.count("*").alias("row_count"))
+
+
 def salary_metrics_by_team(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total, mean and highest pay and the number of contracts by team name, league, division and season."""
     request = MetricRequest(

@@ -17,15 +17,15 @@ from scorebook.sources.schemas import BOX_SCORE_FIGURES
 
 FIRST_PITCHER_SALARY_YEAR = 2019
 
+_PLAYER_DETAILS = ("player_id", "full_name", "position", "position_abbreviation")
+
 
 def roster(players: DataFrame, teams: DataFrame, run_date: date, featured_team: str) -> DataFrame:
     """Every register entry with its age in the run year, a pitcher flag and the details of the featured team."""
     featured = teams.where(F.col("team_id") == featured_team).selectExpr(
         "team_name", "city AS team_city", "state AS team_state", "league", "division"
     )
-    biographies = players.select(
-        "player_id", "full_name", "position", "position_abbreviation", "birth_date", "height", "weight", "throws", "bats"
-    )
+    biographies = players.select(*_PLAYER_DETAILS, "birth_date", "height", "weight", "throws", "bats")
     return attach_to_all(biographies, featured, spread_by="player_id").withColumns(
         {"age": run_date.year - F.year("birth_date"), "is_pitcher": F.expr(IS_PITCHER)}
     )
@@ -33,12 +33,11 @@ def roster(players: DataFrame, teams: DataFrame, run_date: date, featured_team:
 
 def contracts(salaries: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """Every salary row with the attributes of its player and its team, which are null where an id is unknown."""
-    player_details = players.select("player_id", "full_name", "position", "position_abbreviation")
     team_details = teams.select("team_id", "team_name", "league", "division")
-    with_player = balanced_join(salaries, player_details, ["player_id"], "left", uneven="both")
+    with_player = balanced_join(salaries, players.select(*_PLAYER_DETAILS), ["player_id"], "left", uneven="both")
     return balanced_join(with_player, team_details, ["team_id"], "left", uneven="both").selectExpr(
         f"{PLAYER_YEAR_KEY} AS player_salary_id",
-        *player_details.columns,
+        *_PLAYER_DETAILS,
         "year",
         "salary",
         "salary_millions",

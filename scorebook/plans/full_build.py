@@ -9,7 +9,9 @@ from scorebook.models.registry import MODELS, Model, Table
 from scorebook.operators.frames import materialize, union_all
 from scorebook.plans.build import Build
 from scorebook.plans.build_log import LOG_TABLE, BuildLog
-from scorebook.quality.runs import declared_tests, run_data_tests
+from scorebook.quality.runs import run_data_tests
+from scorebook.quality.suites import declared_tests, models_read_by
+from scorebook.session import run_concurrently
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 from scorebook.sinks.warehouse import AUDIT, PRODUCTION, Warehouse
 
@@ -40,8 +42,14 @@ def build_everything(build: Build, *, resume: bool = False) -> DataFrame:
 
 def build_some(build: Build, models: Sequence[Model]) -> DataFrame:
     """Replace, test and summarize only the given models."""
-    parents = {test.parent for test in declared_tests([model.name for model in models]) if test.parent}
-    return _check_and_summarize(build.warehouse, build.run(models, also_needed=parents), models)
+    tested = models_read_by(declared_tests([model.name for model in models]))
+    return _check_and_summarize(build.warehouse, build.run(models, also_needed=tested), models)
+
+
+def check_models(build: Build, names: Sequence[str]) -> DataFrame:
+    """Run the named models' data tests on what is published, building only what is missing. One row per test."""
+    tests = declared_tests(names)
+    return run_data_tests(build.warehouse, build.run([], also_needed=models_read_by(tests)), tests)
 
 
 def continue_marts(build: Build, max_tables: int | None = None) -> None:

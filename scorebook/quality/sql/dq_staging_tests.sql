@@ -9,7 +9,8 @@ results(model_name, tests) AS (
         ('accepted_values', 'position',
          count(DISTINCT position) FILTER (position NOT IN (SELECT position FROM {position_codes}))),
         ('accepted_values', 'position_abbreviation',
-         count(DISTINCT position_abbreviation) FILTER (position_abbreviation NOT IN (SELECT code FROM {position_codes})))
+         count(DISTINCT position_abbreviation)
+                 FILTER (position_abbreviation NOT IN (SELECT code FROM {position_codes})))
     ] FROM (SELECT *, count(*) OVER (PARTITION BY player_id) AS uses FROM {stg_players})
     UNION ALL
     SELECT 'stg_salaries', [

@@ -1,6 +1,6 @@
 """The 51 data tests of the warehouse."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from scorebook.functions.text import LEAGUE_CODES, POSITION_CODES
 from scorebook.quality.checks import ACCEPTED_VALUES, NOT_NULL, RELATIONSHIPS, UNIQUE, DataTest
@@ -53,3 +53,13 @@ DATA_TESTS = (
     *_suite("player_performance_analysis", key="player_season_id", players_in="dim_roster", filled=["year"]),
     *_suite("pitcher_salary_analysis", players_in="dim_roster", filled=["year", "salary"]),
 )
+
+
+def declared_tests(models: Collection[str]) -> list[DataTest]:
+    """The data tests of the named models."""
+    return [test for test in DATA_TESTS if test.model in models]
+
+
+def models_read_by(tests: Iterable[DataTest]) -> set[str]:
+    """The tested models, and the parents that their keys are looked up in."""
+    return {name for test in tests for name in (test.model, test.parent) if name}

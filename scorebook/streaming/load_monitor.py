@@ -43,4 +43,5 @@ def stream_load_monitor(
 ) -> DataFrame:
     """Follow the box-score feed, and return the figures of every UTC day on which lines were loaded."""
     job = StreamJob(Warehouse(spark, target), "load_monitor", pace)
-    return monitor_loads(job, job.read(source_dir, "raw_game_stats", ["game_id", "player_id", "game_date", "loaded_at"]))
+    lines = job.read(source_dir, "raw_game_stats", ["game_id", "player_id", "game_date", "loaded_at"])
+    return monitor_loads(job, lines)

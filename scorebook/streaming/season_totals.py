@@ -76,9 +76,8 @@ def _differences(involved: DataFrame) -> DataFrame:
         .agg(F.expr("int(any(loaded_at = newest)) - int(any(was_known AND loaded_at <=> newest_known)) AS change"))
         .where("change != 0")
     )
-    return union_all([first_of_key, compared]).selectExpr(
-        "player_id", "year", "change AS game_lines", *(f"if(change > 0, {name}, -{name}) AS {name}" for name in _FIGURES)
-    )
+    signed = (f"if(change > 0, {name}, -{name}) AS {name}" for name in _FIGURES)
+    return union_all([first_of_key, compared]).selectExpr("player_id", "year", "change AS game_lines", *signed)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

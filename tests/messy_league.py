@@ -65,7 +65,8 @@ def write_messy_league(folder: Path, seed: int = 7) -> str:
         }
 
     def game(number: int) -> list[dict]:
-        day, teams = pick(FIRST_DAYS) + timedelta(days=chance.randrange(45)), chance.sample(TEAMS, pick([2, 2, 2, 1, 3]))
+        day = pick(FIRST_DAYS) + timedelta(days=chance.randrange(45))
+        teams = chance.sample(TEAMS, pick([2, 2, 2, 1, 3]))
         loads = [moment(), moment()]
         return [
             line(

@@ -144,7 +144,7 @@ def stopped_at(table: str, number: int, *, after_writing: bool = False):
         yield
 
 
-def final_plan(frame: DataFrame) -> str:
-    """Run a frame and return the physical plan that adaptive execution settled on."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def physical_plan(frame: DataFrame) -> str:
+    """A frame's plan as it stands before adaptive execution trims it to the rows at hand."""
+    with configured(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return frame._jdf.queryExecution().executedPlan().toString()

@@ -29,6 +29,9 @@ def test_built_marts_can_be_queried_and_rebuilt(spark, league, target, tmp_path,
     printed = capsys.readouterr().out
     assert "pitcher_salary_analysis" in printed and "dim_roster" not in printed
 
+    assert main(["test", "--source", league, "--select", "pitcher_salary_analysis", *where]) == 0
+    assert capsys.readouterr().out.count("pass") == 4
+
     assert main(["superseded", "--target", target]) == 0
     assert "fct_player_salaries/version=000001" in capsys.readouterr().out
 

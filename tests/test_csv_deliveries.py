@@ -16,8 +16,8 @@ from tests.support import configured, duck, in_order, rows_of, write_sources
 # These lines are made up for the test, and most are corrupted on purpose.
 _NUMBERS = ["", '""', '"7"', "-0", "007", "+1", " 1", '" 1 "', " ", "1.0", "1e3", "٣", "-", "n/a", '"4,000"', "1\n"]
 _LIMITS = [str(number) for power in (31, 63) for number in (2**power - 1, 2**power, -(2**power), -(2**power) - 1)]
-_TEXTS = ['"a,b"', '"a""b"', '""""', 'a"b', '"a"b', ' "a"', '"a', " a ", "\ta", "\\", '"\\"', "#a", "null", "Zoë ヴ𝐏"]
-_DATES = ["2024-02-29", "2023-02-29", "2023-2-3", "03/15/2023", "0000-01-01", "0001-01-01", "2023-01-01T00", "12023-01-01"]
+_TEXTS = ['"a,b"', '"a""b"', '""""', 'a"b', '"a"b', ' "a"', '"a', " a ", "\ta", "\\", '"\\"', "#a", "null", "ëヴ𝐏"]
+_DATES = "2024-02-29 2023-02-29 2023-2-3 03/15/2023 0000-01-01 0001-01-01 2023-01-01T00 12023-01-01".split()
 _INNINGS = ["6", "6.2", "-0.1", "6.", ".2", "6.25", "99999.9", "100000", "0000006.2"]
 ODD_LINES = {
     "raw_salaries": [

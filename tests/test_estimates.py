@@ -50,11 +50,13 @@ def test_adjusted_batting_equals_ten_plain_sweeps(spark, league):
 
 
 def test_active_players_are_within_five_percent(spark, league):
+    starts = {"month": "date_trunc('month', game_date)", "year": "date_trunc('year', game_date)", "all": "NULL"}
     periods = " UNION ALL ".join(
         f"SELECT '{grain}', {start}::DATE, count(*), count(DISTINCT player_id) FROM lines GROUP BY ALL"
-        for grain, start in [*((unit, f"date_trunc('{unit}', game_date)") for unit in ("month", "year")), ("all", "NULL")]
+        for grain, start in starts.items()
     )
-    exact = {row[:2]: row[2:] for row in duck(league, f"WITH lines AS ({plain_sql('dated_lines')}) {periods}").fetchall()}
+    counted = duck(league, f"WITH lines AS ({plain_sql('dated_lines')}) {periods}").fetchall()
+    exact = {row[:2]: row[2:] for row in counted}
     estimated = estimates.approx_active_players(spark, league).collect()
     assert len(estimated) == len(exact)
     for grain, start, lines, players in estimated:

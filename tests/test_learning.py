@@ -130,7 +130,9 @@ def test_quality_start_forecasts_beat_the_overall_share(spark, league, medium_le
         ),
     ],
 )
-def test_outcomes_do_not_leak_into_predictions(spark, small_league, tmp_path, name, prediction, compared, table, altered):
+def test_outcomes_do_not_leak_into_predictions(
+    spark, small_league, tmp_path, name, prediction, compared, table, altered
+):
     for source in RAW_TABLES:
         rows = duck(small_league, f"SELECT * {f'REPLACE ({altered})' if source == table else ''} FROM {source}")
         rows.write_parquet(str(Path(tmp_path) / f"{source}.parquet"))

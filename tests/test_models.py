@@ -82,7 +82,8 @@ def test_roster_follows_the_run_date_and_the_featured_team(spark, season):
 
 def test_listings_put_nulls_first(spark, sources):
     pay = [salary(amount=5, year=2019), salary(amount=1), salary(amount=None), salary(amount=2), salary(year=2018)]
-    listed = single_models.pitcher_salary_analysis(spark, sources(raw_players=[player("P1", "Pitcher")], raw_salaries=pay))
+    folder = sources(raw_players=[player("P1", "Pitcher")], raw_salaries=pay)
+    listed = single_models.pitcher_salary_analysis(spark, folder)
     assert [(row.year, row.salary) for row in listed.collect()] == [(2024, None), (2024, 2), (2024, 1), (2019, 5)]
 
 

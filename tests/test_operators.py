@@ -10,7 +10,7 @@ from scorebook.operators.joins import attach_to_all, balanced_join, flag_unknown
 from scorebook.operators.linked_values import solve_linked_values
 from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.session import literal_rows
-from tests.support import NO_BROADCAST, assert_same_rows, configured, final_plan, rows_of
+from tests.support import NO_BROADCAST, assert_same_rows, configured, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -26,8 +26,10 @@ def lookup(spark):
     return spark.range(6000).selectExpr("CASE WHEN id < 2 THEN 0 WHEN id > 50 THEN id END AS key", "id AS detail")
 
 
-def test_hot_keys_are_found(skewed):
-    assert {row.key for row in hot_keys(skewed, ["key"])} == {0, None}
+def test_hot_keys_are_found_unless_the_input_is_too_small_to_matter(spark, skewed):
+    assert hot_keys(skewed, ["key"]) == []
+    with configured(spark, NO_BROADCAST):
+        assert {row.key for row in hot_keys(skewed, ["key"])} == {0, None}
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -48,9 +50,9 @@ def test_even_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, skewed, l
 
 
 def test_a_side_is_broadcast_only_within_the_threshold(spark, skewed, lookup):
-    assert "BroadcastHashJoin" in final_plan(balanced_join(skewed, lookup, ["key"]))
+    assert "BroadcastHashJoin" in physical_plan(balanced_join(skewed, lookup, ["key"]))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
-        assert "Broadcast" not in final_plan(balanced_join(skewed, lookup, ["key"]))
+        assert "Broadcast" not in physical_plan(balanced_join(skewed, lookup, ["key"]))
 
 
 @pytest.mark.parametrize("count", [0, 1, 2])
@@ -71,7 +73,8 @@ def test_unknown_keys_are_flagged_without_multiplying_rows(spark, settings):
 def test_neighbouring_rows_are_found_across_ranges(skewed):
     ranged = ordered.with_ranges(skewed.dropna(), F.col("id"))
     assert ranged.where("key = 0").select(ordered.RANGE).distinct().count() == 8
-    found = ordered.with_next(ordered.with_previous(ranged, ["key"], "id", "id", "before"), ["key"], "id", "id", "after")
+    found = ordered.with_previous(ranged, ["key"], "id", "id", "before")
+    found = ordered.with_next(found, ["key"], "id", "id", "after")
     window = Window.partitionBy("key").orderBy("id")
     assert rows_of(found) == rows_of(ranged.select("*", F.lag("id").over(window), F.lead("id").over(window)))
 
@@ -104,8 +107,9 @@ def test_linked_values_converge_with_a_hub_and_a_very_heavy_link(spark):
 
 def test_nearest_neighbours_are_exact_on_clustered_repeated_and_lonely_points(spark):
     chance = np.random.default_rng(2)
+    cloud, one_spot, far_cluster = chance.normal(size=(700, 3)), np.zeros((400, 3)), chance.normal(50, 1e-3, (90, 3))
     groups = {
-        1: np.vstack([chance.normal(size=(700, 3)), np.zeros((400, 3)), chance.normal(50, 1e-3, (90, 3)), [[1e6, 0, 0]]]),
+        1: np.vstack([cloud, one_spot, far_cluster, [[1e6, 0, 0]]]),
         2: chance.integers(0, 4, (300, 3)) * [1.0, 0.0, 0.1],
         3: np.vstack([chance.random((200, 3)) * [0, 1e-6, 1e-6], [[5, 0, 0], [9, 0, 0]]]),
         4: chance.random((3, 3)),

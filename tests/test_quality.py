@@ -33,7 +33,8 @@ def test_each_test_stores_its_own_failures_and_a_clean_run_clears_them(spark, so
 
 def test_callers_supply_rules_and_an_unknown_outcome_passes(spark, sources, target):
     folder = sources(raw_game_stats=[line("P1", runs=9, rbi=9), line("P2", runs=None, rbi=9), line("P3")])
-    broken = dq_box_score_rules(spark, folder, rules={"few_runs": "runs < 5", "few_rbi": F.col("rbi") < 5}, target=target)
+    rules = {"few_runs": "runs < 5", "few_rbi": F.col("rbi") < 5}
+    broken = dq_box_score_rules(spark, folder, rules=rules, target=target)
     assert rows_of(broken, "rule_name", "player_id") == [("few_rbi", "P1"), ("few_rbi", "P2"), ("few_runs", "P1")]
     stored = spark.table("audit.rule_box_score_few_runs")
     assert len(stored.columns) == 21 and rows_of(stored, "player_id", "runs") == [("P1", 9)]

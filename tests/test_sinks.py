@@ -2,12 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from scorebook.operators.frames import materialize
 from scorebook.session import literal_rows
 from scorebook.sinks.batch_tables import AppendTable, SeasonTable
-from scorebook.sinks.folders import shared_folder, superseded_folders
+from scorebook.sinks.folders import shared_folder, short_lived_scratch, superseded_folders
 from scorebook.sinks.warehouse import MART, Warehouse
 from tests.support import rows_of
 
@@ -114,6 +116,14 @@ def test_only_replaced_folders_are_reported_as_superseded(spark, warehouse, amou
     assert superseded_folders(spark, target) == [f"file:{folder}" for folder in replaced]
 
 
+def test_a_block_removes_its_own_scratch_and_no_other(spark, amounts):
+    kept = materialize(amounts((2024, 1)))
+    with short_lived_scratch(spark):
+        files = materialize(amounts((2024, 2))).inputFiles()
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert rows_of(kept) == [(2024, 1)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -68,7 +68,8 @@ def test_a_line_lands_once_even_if_the_register_changes_during_a_stop(spark, sou
 
 
 def test_a_moved_contract_leaves_its_old_team_and_a_season_can_end_up_empty(spark, sources, target):
-    changes = [salary_change(1, LOADED, amount=9, team_id="TEAM2"), salary_change(2, LOADED, year=2023, is_deleted=True)]
+    moved = salary_change(1, LOADED, amount=9, team_id="TEAM2")
+    changes = [moved, salary_change(2, LOADED, year=2023, is_deleted=True)]
     folder = sources(raw_salaries=[salary("P1", 8), salary("P2", 3), salary(year=2023)], salary_changes=changes)
     JOBS["stream_team_payroll"](spark, folder, target=target)
     payroll = rows_of(spark.table("mart.team_payroll"), "team_id", "year", "contracts", "max_salary")
