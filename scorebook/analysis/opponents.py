@@ -31,9 +31,10 @@ def opponent_adjusted_batting(spark: SparkSession, source_dir: str, *, sweeps: i
     counts = [sum_or_zero("at_bats"), sum_or_zero("hits")]
     batters = numbered(lines.groupBy(*PLAYER_SEASON).agg(*counts), "batter")
     opponents = numbered(lines.groupBy(*OPPONENT_SEASON).agg(*counts), "opponent")
-    lines = balanced_join(lines, batters.select(*PLAYER_SEASON, "batter"), PLAYER_SEASON)
-    lines = balanced_join(lines, opponents.select(*OPPONENT_SEASON, "opponent"), OPPONENT_SEASON)
-    matchups = materialize(lines.groupBy("batter", "opponent").agg(*counts))
+    labelled = lines
+    for numbers, keys in ((batters, PLAYER_SEASON), (opponents, OPPONENT_SEASON)):
+        labelled = balanced_join(labelled, numbers.drop("at_bats", "hits"), keys, left_keys_from=lines)
+    matchups = materialize(labelled.groupBy("batter", "opponent").agg(*counts))
 
     with_skills = repeated_join(matchups, "batter", like=batters)
     with_eases = repeated_join(matchups, "opponent", like=opponents)

@@ -7,7 +7,7 @@ from scorebook.analysis.common import PLAYER_SEASON, pitcher_ids, season_sums
 from scorebook.functions.aggregates import sum_or_zero
 from scorebook.functions.rates import ratio
 from scorebook.operators.frames import greatest_per_key, materialize, shared, union_all
-from scorebook.operators.joins import balanced_join, hot_keys, salted_join
+from scorebook.operators.joins import balanced_join
 from scorebook.operators.ordered import with_share_at_most
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 from scorebook.sources.tables import read_source
@@ -36,7 +36,7 @@ def team_payroll_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
     flagged = balanced_join(salaries, pitchers, ["player_id"], "left")
     paid = flagged.groupBy("team_id", *PLAYER_SEASON, "is_pitcher").agg(sum_or_zero("salary"))
     return (
-        salted_join(paid, results, PLAYER_SEASON, "left", hot_left=hot_keys(salaries, PLAYER_SEASON))
+        balanced_join(paid, results, PLAYER_SEASON, "left", left_keys_from=salaries)
         .groupBy("team_id", "year")
         .agg(
             sum_or_zero("salary", "payroll"),

@@ -72,6 +72,7 @@ def team_strength_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     teams = numbered(records, "node")
     own = teams.select("year", "team_id", "node")
     other = own.toDF("year", "opponent_id", "other")
-    links = balanced_join(balanced_join(pairings, own, ["year", "team_id"]), other, ["year", "opponent_id"])
+    links = balanced_join(pairings, own, ["year", "team_id"])
+    links = balanced_join(links, other, ["year", "opponent_id"], left_keys_from=pairings)
     ratings = solve_linked_values(teams, links, anchor=PRIOR_GAMES, start=AVERAGE_RATING, tolerance=RATING_TOLERANCE)
     return teams.join(ratings, "node").selectExpr("year", "team_id", "degree AS games", "value AS rating")

@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from scorebook.jobs import JOBS
@@ -39,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("scorebook").setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except (ValueError, FileNotFoundError) as problem:
+    except (ValueError, FileNotFoundError, AnalysisException) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return EXIT_BAD_INPUT
 

@@ -34,8 +34,11 @@ def roster(players: DataFrame, teams: DataFrame, run_date: date, featured_team:
 def contracts(salaries: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """Every salary row with the attributes of its player and its team, which are null where an id is unknown."""
     team_details = teams.select("team_id", "team_name", "league", "division")
-    with_player = balanced_join(salaries, players.select(*_PLAYER_DETAILS), ["player_id"], "left", uneven="both")
-    return balanced_join(with_player, team_details, ["team_id"], "left", uneven="both").selectExpr(
+    with_team = balanced_join(salaries, team_details, ["team_id"], "left", uneven="both")
+    with_player = balanced_join(
+        with_team, players.select(*_PLAYER_DETAILS), ["player_id"], "left", uneven="both", left_keys_from=salaries
+    )
+    return with_player.selectExpr(
         f"{PLAYER_YEAR_KEY} AS player_salary_id",
         *_PLAYER_DETAILS,
         "year",
@@ -56,8 +59,9 @@ def player_seasons(game_stats: DataFrame, players: DataFrame, salaries: DataFram
     )
     names = players.select("player_id", "full_name", "position")
     pay = salaries.select("player_id", "year", "salary", "salary_millions")
-    named = balanced_join(totals, names, ["player_id"], "left", uneven="right")
-    return balanced_join(named, pay, ["player_id", "year"], "left", uneven="right").selectExpr(
+    # Salaries come first because the totals are already partitioned by their key.
+    with_pay = balanced_join(totals, pay, ["player_id", "year"], "left", uneven="right")
+    return balanced_join(with_pay, names, ["player_id"], "left", uneven="right").selectExpr(
         f"{PLAYER_YEAR_KEY} AS player_season_id",
         *names.columns,
         "year",

@@ -1,12 +1,13 @@
 """Combining DataFrames, and computing one only once when several branches of a job read it."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.session import run_concurrently
 from scorebook.sinks.folders import scratch_folder
 
 # A select list that returns each row unchanged but that no filter or column pruning is pushed through.
@@ -47,6 +48,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def materialize_each(spark: SparkSession, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``materialize`` several named frames side by side."""
+    return dict(zip(frames, run_concurrently(spark, materialize, frames.values()), strict=True))
+
+
 def numbered(frame: DataFrame, name: str) -> DataFrame:
     """Store a frame with a unique number on each row. Iterative jobs join on that much faster than on text keys."""
     return materialize(frame.withColumn(name, F.monotonically_increasing_id()))

@@ -66,14 +66,16 @@ def balanced_join(
     how: Literal["inner", "left"] = "inner",
     *,
     uneven: Literal["left", "right", "both"] = "left",
+    left_keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, how)``: broadcast if ``right`` is small, else with the hot keys salted.
 
-    ``uneven`` names the side on which a key may repeat without bound. Only that side is sampled.
+    ``uneven`` names the side on which a key may repeat without bound. Only that side is sampled. If ``left`` is costly
+    to compute, ``left_keys_from`` gives an earlier frame with the same keys to sample instead.
     """
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys), how)
-    hot_left = hot_keys(left, keys) if uneven != "right" else []
+    hot_left = hot_keys(left_keys_from or left, keys) if uneven != "right" else []
     hot_right = hot_keys(right.dropna(subset=list(keys)), keys) if uneven != "left" else []
     return salted_join(left, right, keys, how, hot_left=hot_left, hot_right=hot_right)
 

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.models.registry import MODELS, Model, Table
-from scorebook.operators.frames import materialize, union_all
+from scorebook.operators.frames import materialize_each, union_all
 from scorebook.plans.build import Build
 from scorebook.plans.build_log import LOG_TABLE, BuildLog
 from scorebook.quality.runs import run_data_tests
 from scorebook.quality.suites import declared_tests, models_read_by
-from scorebook.session import run_concurrently
 from scorebook.settings import DEFAULT_SETTINGS, Settings
-from scorebook.sinks.warehouse import AUDIT, PRODUCTION, Warehouse
+from scorebook.sinks.warehouse import AUDIT, INTERMEDIATE, PRODUCTION, Warehouse
 
 MART_TABLES = [model for model in MODELS.values() if isinstance(model, Table)]
 
@@ -87,11 +86,11 @@ def _check_and_summarize(
     warehouse: Warehouse, published: Mapping[str, DataFrame], models: Sequence[Model]
 ) -> DataFrame:
     """Run the models' data tests. Returns one row per model: where it is, its rows and players, and its test counts."""
-    steps = [
-        lambda: run_data_tests(warehouse, published, declared_tests([model.name for model in models])),
-        lambda: materialize(union_all(_size(warehouse, model, published[model.name]) for model in models)),
-    ]
-    results, sizes = run_concurrently(warehouse.spark, lambda step: step(), steps)
+    # The tests and the counts read each model several times, which for these views would repeat their joins.
+    costly = {model.name: published[model.name] for model in models if model.layer == INTERMEDIATE}
+    frames = {**published, **materialize_each(warehouse.spark, costly)}
+    results = run_data_tests(warehouse, frames, declared_tests([model.name for model in models]))
+    sizes = union_all(_size(warehouse, model, frames[model.name]) for model in models)
     tested = results.groupBy("model_name").agg(
         F.count("*").alias("tests_run"), F.count_if(F.col("status") == "warn").alias("tests_warned")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.rates import INNINGS_IN_THIRDS
 from scorebook.models.registry import MODELS, ModelFrames
-from scorebook.operators.frames import union_all
+from scorebook.operators.frames import materialize_each, union_all
 from scorebook.quality.checks import ACCEPTED_VALUES, UNIQUE, DataTest, failures, repeated_values, route_failures
 from scorebook.quality.suites import DATA_TESTS
 from scorebook.session import literal_rows, run_concurrently
@@ -131,7 +131,11 @@ def dq_box_score_rules(
 
 def _test_layer(spark: SparkSession, source_dir: str, target: str | None, layer: str) -> DataFrame:
     tests = [test for test in DATA_TESTS if MODELS[test.model].layer == layer]
-    return run_data_tests(Warehouse(spark, target), ModelFrames(spark, source_dir), tests)
+    frames = ModelFrames(spark, source_dir)
+    if layer != STAGING:
+        # The tests may read a model several times, and these models are joins over all box scores.
+        frames.update(materialize_each(spark, {test.model: frames[test.model] for test in tests}))
+    return run_data_tests(Warehouse(spark, target), frames, tests)
 
 
 def _store_failures(

@@ -27,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Box scores compress to a few bytes a row, so even a small file is worth splitting over the cores.
     "spark.sql.files.openCostInBytes": "512k",
+    # A build runs a few hundred distinct stages, and a stream repeats its own in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -13,7 +13,7 @@ from scorebook.sinks.warehouse import INTERMEDIATE, Warehouse
 from scorebook.sources.tables import read_source, source_path
 
 MAX_FILES_PER_BATCH = 2000
-MAX_ROWS_PER_PIECE = 200_000
+MAX_ROWS_PER_PIECE = 100_000
 
 
 @dataclass(frozen=True)
@@ -21,13 +21,22 @@ class Pace:
     """How a stream takes its input.
 
     Attributes:
-        batches: The waiting files are taken in about this many batches; in more if they are very many.
-        poll_seconds: Keep running and look for new files this often. By default the stream stops once it has caught up.
+        batches: Take the files in at least this many batches, as far as there are that many, and then stop.
+        poll_seconds: Instead keep running, and take whatever has arrived this often.
     """
 
     batches: int = 3
     poll_seconds: int | None = None
 
+    def files_per_batch(self, waiting: int) -> int:
+        """An even share of the waiting files, or one less where that would make too few batches."""
+        if self.poll_seconds is not None:
+            return MAX_FILES_PER_BATCH
+        share = ceil(waiting / self.batches)
+        if share * (self.batches - 1) >= waiting:
+            share -= 1
+        return min(max(share, 1), MAX_FILES_PER_BATCH)
+
 
 CATCH_UP = Pace()
 
@@ -52,10 +61,9 @@ class StreamJob:
         if not is_folder(spark, folder):
             folder = self._cut_up(source)
         waiting = len(spark.read.schema(source.schema).parquet(folder).inputFiles())
-        files_per_batch = min(max(ceil(waiting / self._pace.batches), 1), MAX_FILES_PER_BATCH)
         # By default a file stream ignores a file that is a week older than the newest that it has seen.
         reader = spark.readStream.schema(source.schema).option("maxFileAge", "36500d")
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        return reader.option("maxFilesPerTrigger", self._pace.files_per_batch(waiting)).parquet(folder)
 
     def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
         """Hand each batch and its number to ``apply``. After a stop, the last batch may be handed over again."""
@@ -75,8 +83,9 @@ class StreamJob:
 
     def _cut_up(self, archive: DataFrame) -> str:
         pieces = TableFolder(archive.sparkSession, f"{self._home}/archive")
-        rows_per_file = min(ceil(archive.count() / self._pace.batches), MAX_ROWS_PER_PIECE)
-        return pieces.latest() or pieces.write(archive, rows_per_file=rows_per_file)
+        if folder := pieces.latest():
+            return folder
+        return pieces.write(archive, rows_per_file=min(ceil(archive.count() / self._pace.batches), MAX_ROWS_PER_PIECE))
 
 
 @contextmanager

@@ -20,7 +20,7 @@ def keep_season_totals(job: StreamJob, lines: DataFrame) -> DataFrame:
     """Keep the mart table ``live_season_totals``, in which the distinct lines of a key's latest load count.
 
     A correction may come a year late, so no watermark could ever release a line. The lines seen are therefore kept in
-    a table instead of in executor state. Each batch looks up its own keys there, and upserts the difference it makes.
+    a table instead of in executor state. Each batch looks up its own games there, and upserts the difference it makes.
     """
     seen = AppendTable(job.warehouse, INTERMEDIATE, "lines_seen", f"{ddl(COLUMNS['raw_game_stats'])}, year int")
     totals = SeasonTable(job.warehouse, MART, "live_season_totals", f"player_id string, year int, {ddl(_TOTALS)}")
@@ -31,7 +31,7 @@ def keep_season_totals(job: StreamJob, lines: DataFrame) -> DataFrame:
         seen.append(number, batch.withColumn("year", F.year("game_date")))
         involved = seen.read([number]).withColumn("was_known", F.lit(False))
         if number > 0:
-            earlier = _lines_with_the_same_keys(seen.read(range(number)), involved)
+            earlier = _lines_of_the_same_games(seen.read(range(number)), involved)
             involved = involved.unionByName(earlier.withColumn("was_known", F.lit(True)))
         totals.merge(number, _add_up(_differences(involved)), lambda rows: _add_up(rows).where("game_lines > 0"))
 
@@ -47,13 +47,13 @@ def stream_player_season_totals(
     return keep_season_totals(job, job.read(source_dir, "raw_game_stats"))
 
 
-def _lines_with_the_same_keys(history: DataFrame, arrived: DataFrame) -> DataFrame:
+def _lines_of_the_same_games(history: DataFrame, arrived: DataFrame) -> DataFrame:
     # The range lets Parquet skip the files of games that are long past. A batch's games are far fewer than its lines,
-    # so they can usually be broadcast, and only their part of the history is shuffled.
+    # so their measured size usually allows a broadcast, and the history is filtered where it lies.
     games = materialize(arrived.select("game_id").distinct())
     first, last = games.select(F.min("game_id"), F.max("game_id")).first()
-    same_games = history.where(F.col("game_id").between(F.lit(first), F.lit(last))).join(games, "game_id", "left_semi")
-    return materialize(balanced_join(same_games, arrived.select(*LINE_KEY).distinct(), LINE_KEY))
+    in_range = history.where(F.col("game_id").between(F.lit(first), F.lit(last)))
+    return materialize(in_range.join(games, "game_id", "left_semi"))
 
 
 def _differences(involved: DataFrame) -> DataFrame:
@@ -68,16 +68,16 @@ def _differences(involved: DataFrame) -> DataFrame:
         .where("lines > 1")
     )
     marked = balanced_join(involved, measured(contested), LINE_KEY, "left")
-    # Nearly every line is the first of its key and simply counts. Only the others are compared column by column.
-    first_of_key = marked.where("newest IS NULL").withColumn("change", F.lit(1))
+    # Nearly every line is alone with its key and counts if it is new. Only the others are compared column by column.
+    alone = marked.where("newest IS NULL").withColumn("change", F.expr("int(NOT was_known)"))
     compared = (
         marked.where("newest IS NOT NULL")
         .groupBy(*COLUMNS["raw_game_stats"], "year")
         .agg(F.expr("int(any(loaded_at = newest)) - int(any(was_known AND loaded_at <=> newest_known)) AS change"))
-        .where("change != 0")
     )
     signed = (f"if(change > 0, {name}, -{name}) AS {name}" for name in _FIGURES)
-    return union_all([first_of_key, compared]).selectExpr("player_id", "year", "change AS game_lines", *signed)
+    changed = union_all([alone, compared]).where("change != 0")
+    return changed.selectExpr("player_id", "year", "change AS game_lines", *signed)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
