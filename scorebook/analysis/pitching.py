@@ -16,9 +16,10 @@ RECENT_OUTINGS = 5
 def season_rates_precise(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each player-season's rates as a scorer would state them: unrounded, and with innings read as thirds.
 
-    A line whose innings are negative or not in thirds is left out of the pitching figures only.
+    Null figures are 0, innings included, so runs allowed in unrecorded innings count. A line whose innings are
+    negative or not in thirds is left out of the pitching figures only.
     """
-    readable = f"innings_pitched >= 0 AND {INNINGS_IN_THIRDS}"
+    readable = f"(innings_pitched >= 0 AND {INNINGS_IN_THIRDS}) IS NOT FALSE"
     pitching = {
         "outs": outs("innings_pitched"),
         "earned": "earned_runs",

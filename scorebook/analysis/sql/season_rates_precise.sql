@@ -1,10 +1,11 @@
 WITH lines AS (
-    SELECT *, innings_pitched >= 0 AND innings_pitched % 1 IN (0, 0.1, 0.2) AS readable FROM {dated_lines}
+    SELECT *, coalesce(innings_pitched, 0) AS innings, innings >= 0 AND innings % 1 IN (0, 0.1, 0.2) AS readable
+    FROM {dated_lines}
 ),
 sums AS (
     SELECT player_id, year, coalesce(sum(COLUMNS('^(at_bats|hits|walks)$')), 0) AS '\1',
            coalesce(sum(if(readable, COLUMNS('^(earned_runs|.*_allowed|strikeouts_pitched)$'), 0)), 0) AS '\1',
-           sum(if(readable, 3 * floor(innings_pitched) + innings_pitched % 1 * 10, 0))::BIGINT AS outs
+           sum(if(readable, 3 * floor(innings) + innings % 1 * 10, 0))::BIGINT AS outs
     FROM lines GROUP BY player_id, year
 )
 SELECT player_id, year, if(at_bats > 0, hits / at_bats, NULL) AS batting_average,

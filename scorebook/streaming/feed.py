@@ -28,6 +28,10 @@ class Pace:
     batches: int = 3
     poll_seconds: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.batches < 1:
+            raise ValueError("A stream needs at least one batch.")
+
     def files_per_batch(self, waiting: int) -> int:
         """An even share of the waiting files, or one less where that would make too few batches."""
         if self.poll_seconds is not None:
