@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from scorebook.functions.rates import QUALITY_START
 from scorebook.functions.text import FULL_NAME, IS_PITCHER
 from scorebook.operators.joins import balanced_join, measured
-from scorebook.session import session_setting
 from scorebook.sinks.batch_tables import AppendTable
 from scorebook.sinks.warehouse import MART, Warehouse
 from scorebook.sources.schemas import LACKS_LINE_KEY
 from scorebook.sources.tables import read_source
 from scorebook.streaming.feed import CATCH_UP, Pace, StreamJob, computed
 
+_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _START_KEY = ["game_id", "player_id", "game_date"]
 _COLUMNS = "game_id string, player_id string, game_date date, full_name string, year int"
@@ -22,7 +22,7 @@ def announce_quality_starts(job: StreamJob, lines: DataFrame, players: DataFrame
     """Append to the mart table ``quality_starts`` whenever a registered pitcher's start first qualifies.
 
     A later correction does not withdraw it. A start may be sent again at any time, so the announced keys never
-    expire; they are held in RocksDB, off the executors' heap.
+    expire; they are held off the executors' heap, in RocksDB, unless the session names another store.
     """
     announced = AppendTable(job.warehouse, MART, "quality_starts", _COLUMNS)
     pitchers = measured(players.where(IS_PITCHER).groupBy("player_id").agg(F.expr(f"min({FULL_NAME}) AS full_name")))
@@ -33,8 +33,7 @@ def announce_quality_starts(job: StreamJob, lines: DataFrame, players: DataFrame
             named = balanced_join(new_starts, pitchers, ["player_id"])
             announced.append(number, named.withColumn("year", F.year("game_date")).hint("rebalance", "year"))
 
-    with session_setting(lines.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
-        job.run(starts.dropDuplicates(), announce)
+    job.run(starts.dropDuplicates(), announce, settings={_STORE: lines.sparkSession.conf.get(_STORE, _ROCKSDB)})
     return announced.read().drop("year")
 
 

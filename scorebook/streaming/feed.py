@@ -1,6 +1,6 @@
 """Reading a source table as a stream, and running a stream from a checkpoint in the warehouse."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
@@ -8,6 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 
 from scorebook.operators.frames import cached
+from scorebook.session import configured
 from scorebook.sinks.folders import TableFolder, is_folder, short_lived_scratch
 from scorebook.sinks.warehouse import INTERMEDIATE, Warehouse
 from scorebook.sources.tables import read_source, source_path
@@ -69,8 +70,18 @@ class StreamJob:
         reader = spark.readStream.schema(source.schema).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", self._pace.files_per_batch(waiting)).parquet(folder)
 
-    def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
-        """Hand each batch and its number to ``apply``. After a stop, the last batch may be handed over again."""
+    def run(
+        self,
+        stream: DataFrame,
+        apply: Callable[[DataFrame, int], None],
+        *,
+        output_mode: str = "append",
+        settings: Mapping[str, str] | None = None,
+    ) -> None:
+        """Hand each batch and its number to ``apply``. After a stop, the last batch may be handed over again.
+
+        ``settings`` are Spark settings for this stream alone, which copies the session when it starts.
+        """
 
         def apply_and_tidy(batch: DataFrame, number: int) -> None:
             with short_lived_scratch(batch.sparkSession):
@@ -79,7 +90,8 @@ class StreamJob:
         seconds = self._pace.poll_seconds
         trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_and_tidy).trigger(**trigger)
-        query = writer.option("checkpointLocation", f"{self._home}/checkpoint").start()
+        with configured(stream.sparkSession, settings or {}):
+            query = writer.option("checkpointLocation", f"{self._home}/checkpoint").start()
         try:
             query.awaitTermination()
         finally:

@@ -10,6 +10,8 @@ from scorebook.sources.schemas import LACKS_LINE_KEY, ddl
 from scorebook.streaming.feed import CATCH_UP, Pace, StreamJob, computed
 
 LATE_AFTER_DAYS = 2
+# The state is as small as the calendar, however wide the cluster's shuffles are.
+STATE_PARTITIONS = 4
 
 _FIGURES = {"game_lines": "bigint", "late_lines": "bigint", "missing_key_lines": "bigint", "max_delay_days": "int"}
 
@@ -34,7 +36,7 @@ def monitor_loads(job: StreamJob, lines: DataFrame) -> DataFrame:
         with computed(batch.withColumn("year", F.year("load_date"))) as updated:
             table.merge(number, updated, lambda rows: greatest_per_key(rows, ["year", "load_date"], list(_FIGURES)))
 
-    job.run(daily, store, output_mode="update")
+    job.run(daily, store, output_mode="update", settings={"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
     return table.read().drop("year")
 
 

@@ -53,7 +53,7 @@ def _lines_of_the_same_games(history: DataFrame, arrived: DataFrame) -> DataFram
     games = materialize(arrived.select("game_id").distinct())
     first, last = games.select(F.min("game_id"), F.max("game_id")).first()
     in_range = history.where(F.col("game_id").between(F.lit(first), F.lit(last)))
-    return materialize(in_range.join(games, "game_id", "left_semi"))
+    return materialize(balanced_join(in_range, games, ["game_id"]))
 
 
 def _differences(involved: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from scorebook.plain_sql import plain_sql
+from scorebook.session import configured
 from scorebook.sinks.folders import TableFolder
 from scorebook.sources.schemas import BOX_SCORE_FIGURES, COLUMNS
 
@@ -112,22 +113,6 @@ def assert_matches_sql(result: DataFrame, source_dir: str, name: str) -> None:
     assert_same_rows(result.collect(), expected.fetchall())
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def stopped_at(table: str, number: int, *, after_writing: bool = False):
     """Make the job in the block fail just before, or just after, one numbered write to a table."""

@@ -8,10 +8,11 @@ from decimal import Decimal
 
 import pytest
 
+from scorebook.session import configured
 from scorebook.sinks.warehouse import Warehouse
 from scorebook.sources import csv_deliveries
 from scorebook.sources.schemas import DELIVERED_COLUMNS
-from tests.support import configured, duck, in_order, rows_of, write_sources
+from tests.support import duck, in_order, rows_of, write_sources
 
 # These lines are made up for the test, and most are corrupted on purpose.
 _NUMBERS = ["", '""', '"7"', "-0", "007", "+1", " 1", '" 1 "', " ", "1.0", "1e3", "٣", "-", "n/a", '"4,000"', "1\n"]

@@ -10,7 +10,8 @@ from scorebook.analysis import estimates
 from scorebook.analysis.opponents import opponent_adjusted_batting
 from scorebook.analysis.teams import team_strength_ratings
 from scorebook.plain_sql import plain_sql
-from tests.support import NO_BROADCAST, assert_same_rows, configured, duck
+from scorebook.session import configured
+from tests.support import NO_BROADCAST, assert_same_rows, duck
 
 
 @pytest.fixture(params=["medium_league", "messy_league"])

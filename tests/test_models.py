@@ -10,8 +10,9 @@ from scorebook.models.registry import MODELS, ModelFrames, downstream_of, upstre
 from scorebook.models.spine import Spine
 from scorebook.operators.joins import ROWS_PER_SALT
 from scorebook.plans import single_models
+from scorebook.session import configured
 from scorebook.settings import Settings
-from tests.support import NO_BROADCAST, assert_matches_sql, configured, line, player, rows_of, salary
+from tests.support import NO_BROADCAST, assert_matches_sql, line, player, rows_of, salary
 
 
 def outing(day, innings, earned, hits, walks, struck_out, **others):

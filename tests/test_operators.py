@@ -9,8 +9,8 @@ from scorebook.operators import ordered
 from scorebook.operators.joins import attach_to_all, balanced_join, flag_unknown, hot_keys
 from scorebook.operators.linked_values import solve_linked_values
 from scorebook.operators.neighbours import nearest_neighbours
-from scorebook.session import literal_rows
-from tests.support import NO_BROADCAST, assert_same_rows, configured, physical_plan, rows_of
+from scorebook.session import configured, literal_rows
+from tests.support import NO_BROADCAST, assert_same_rows, physical_plan, rows_of
 
 
 @pytest.fixture

@@ -6,7 +6,8 @@ import pytest
 
 from scorebook.jobs import JOBS
 from scorebook.models.registry import MODELS, ModelFrames
-from tests.support import NO_BROADCAST, configured, physical_plan
+from scorebook.session import configured
+from tests.support import NO_BROADCAST, physical_plan
 
 
 @pytest.fixture(autouse=True)

@@ -1,11 +1,15 @@
 """Streams that are stopped and started again, and that receive late files."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from math import ceil
 from pathlib import Path
+from time import monotonic, sleep
 
 import pytest
 
 from scorebook.jobs import JOBS
+from scorebook.streaming.feed import Pace
 from tests.support import LOADED, assert_matches_sql, deliver, line, player, rows_of, salary, salary_change, stopped_at
 
 A_YEAR_LATER = datetime(2025, 5, 2)
@@ -35,6 +39,34 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, small
     assert_matches_sql(result, small_league, "stream_load_monitor")
 
 
+@pytest.mark.parametrize("waiting", range(1, 12))
+def test_files_are_taken_in_at_least_the_requested_number_of_batches(waiting):
+    assert min(waiting, 3) <= ceil(waiting / Pace(batches=3).files_per_batch(waiting)) <= 4
+
+
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, sources, target):
+    def wait_for_batch(number):
+        deadline = monotonic() + 120
+        while not list(Path(target).glob(f"*/*/checkpoint/commits/{number}")):
+            assert monotonic() < deadline and not running.done()
+            sleep(0.1)
+
+    folder = sources(raw_game_stats=[line()])
+    late_file = Path(sources(raw_game_stats=[line(None)])) / "raw_game_stats.parquet" / "part-0.parquet"
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(JOBS["stream_load_monitor"], spark, folder, target=target, pace=Pace(poll_seconds=1))
+        try:
+            wait_for_batch(0)
+            # A link makes the file appear whole, as a loader's would.
+            (Path(folder) / "raw_game_stats.parquet" / "late.parquet").hardlink_to(late_file)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "game_lines", "missing_key_lines") == [(2, 1)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_late_correction_can_move_a_line_to_another_season(spark, sources, target):
     folder = sources(raw_game_stats=[line(hits=1)])
 
