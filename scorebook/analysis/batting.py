@@ -11,7 +11,7 @@ from scorebook.functions.text import FULL_NAME
 from scorebook.models.spine import Spine
 from scorebook.operators.frames import shared, union_all
 from scorebook.settings import DEFAULT_SETTINGS, Settings
-from scorebook.sources.tables import read_source
+from scorebook.sources.tables import read_source, read_sources
 
 LEADER_CATEGORIES = ("hits", "home_runs", "rbi", "stolen_bases", "win", "save", "strikeouts_pitched")
 AGING_MIN_AT_BATS = 30
@@ -23,8 +23,8 @@ def season_leaderboards(spark: SparkSession, source_dir: str, *, places: int = 1
 
     Places are worked out on a count of players per total, which is tiny, so no season is sorted in one task.
     """
-    lines = without_stand_in(read_source(spark, source_dir, "raw_game_stats"))
-    seasons = shared(season_sums(lines, LEADER_CATEGORIES))
+    lines, players = read_sources(spark, source_dir, "raw_game_stats", "raw_players")
+    seasons = shared(season_sums(without_stand_in(lines), LEADER_CATEGORIES))
     totals = seasons.unpivot(PLAYER_SEASON, list(LEADER_CATEGORIES), "category", "total").where("total > 0")
     at_least = F.sum("count").over(Window.partitionBy("year", "category").orderBy(F.desc("total")))
     top_totals = (
@@ -33,7 +33,7 @@ def season_leaderboards(spark: SparkSession, source_dir: str, *, places: int = 1
         .select("year", "category", "total", (at_least - F.col("count") + 1).alias("place"))
         .where(F.col("place") <= places)
     )
-    names = read_source(spark, source_dir, "raw_players").groupBy("player_id").agg(F.expr(f"min({FULL_NAME}) AS name"))
+    names = players.groupBy("player_id").agg(F.expr(f"min({FULL_NAME}) AS name"))
     # At most ``places`` totals for each category and calendar year.
     leaders = totals.join(F.broadcast(top_totals), ["year", "category", "total"])
     return leaders.join(names, "player_id", "left").selectExpr(
@@ -69,14 +69,14 @@ def hitting_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def batting_aging_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the same batters hit in two consecutive seasons of at least 30 at bats, by their age in the later one."""
+    lines, players = read_sources(spark, source_dir, "raw_game_stats", "raw_players")
     seasons = (
-        season_sums(read_source(spark, source_dir, "raw_game_stats"), ["at_bats", "hits", "home_runs"])
+        season_sums(lines, ["at_bats", "hits", "home_runs"])
         .where(F.col("at_bats") >= AGING_MIN_AT_BATS)
         .selectExpr(*PLAYER_SEASON, "hits / at_bats AS batting", "home_runs / at_bats AS home_run_rate")
     )
     before = F.lag(F.struct("year", "batting", "home_run_rate")).over(Window.partitionBy("player_id").orderBy("year"))
-    players = read_source(spark, source_dir, "raw_players").where("birth_date IS NOT NULL")
-    births = players.groupBy("player_id").agg(F.year(F.max("birth_date")).alias("birth_year"))
+    births = players.groupBy("player_id").agg(F.year(F.max("birth_date")).alias("birth_year")).dropna()
     return (
         seasons.withColumn("before", before)
         .where("before.year = year - 1")

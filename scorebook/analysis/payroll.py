@@ -10,17 +10,18 @@ from scorebook.operators.frames import greatest_per_key, materialize, shared, un
 from scorebook.operators.joins import balanced_join
 from scorebook.operators.ordered import with_share_at_most
 from scorebook.settings import DEFAULT_SETTINGS, Settings
-from scorebook.sources.tables import read_source
+from scorebook.sources.tables import read_source, read_sources
 
 
 def roster_current_team(spark: SparkSession, source_dir: str, *, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Every registered player once, with their latest contract up to the run year and that team's latest entry."""
-    salaries = read_source(spark, source_dir, "raw_salaries").where(F.col("year") <= settings.run_date.year)
-    contracts = greatest_per_key(salaries, ["player_id"], ["year", "loaded_at", "salary", "team_id"])
-    entries = read_source(spark, source_dir, "raw_teams")
-    teams = greatest_per_key(entries, ["team_id"], ["loaded_at", "team_name", "league"]).drop("loaded_at")
-    players = read_source(spark, source_dir, "raw_players").select("player_id").dropna().distinct()
-    return players.join(balanced_join(contracts, teams, ["team_id"], "left"), "player_id", "left").selectExpr(
+    players, salaries, teams = read_sources(spark, source_dir, "raw_players", "raw_salaries", "raw_teams")
+    so_far = salaries.where(F.col("year") <= settings.run_date.year)
+    contracts = greatest_per_key(so_far, ["player_id"], ["year", "loaded_at", "salary", "team_id"])
+    entries = greatest_per_key(teams, ["team_id"], ["loaded_at", "team_name", "league"]).drop("loaded_at")
+    with_team = balanced_join(contracts, entries, ["team_id"], "left", left_keys_from=so_far)
+    registered = players.select("player_id").dropna().distinct()
+    return registered.join(with_team, "player_id", "left").selectExpr(
         "player_id", "year AS contract_year", "salary", "team_id", "team_name", "league"
     )
 
@@ -30,13 +31,14 @@ def team_payroll_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A traded player's results count in full for each team that paid them.
     """
-    salaries = read_source(spark, source_dir, "raw_salaries").where("team_id IS NOT NULL AND year IS NOT NULL")
-    results = season_sums(read_source(spark, source_dir, "raw_game_stats"), ["win", "home_runs"])
-    pitchers = pitcher_ids(read_source(spark, source_dir, "raw_players")).withColumn("is_pitcher", F.lit(True))
-    flagged = balanced_join(salaries, pitchers, ["player_id"], "left")
+    lines, players, salaries = read_sources(spark, source_dir, "raw_game_stats", "raw_players", "raw_salaries")
+    contracts = salaries.where("team_id IS NOT NULL AND year IS NOT NULL")
+    results = season_sums(lines, ["win", "home_runs"])
+    pitchers = pitcher_ids(players).withColumn("is_pitcher", F.lit(True))
+    flagged = balanced_join(contracts, pitchers, ["player_id"], "left")
     paid = flagged.groupBy("team_id", *PLAYER_SEASON, "is_pitcher").agg(sum_or_zero("salary"))
     return (
-        balanced_join(paid, results, PLAYER_SEASON, "left", left_keys_from=salaries)
+        balanced_join(paid, results, PLAYER_SEASON, "left", left_keys_from=contracts)
         .groupBy("team_id", "year")
         .agg(
             sum_or_zero("salary", "payroll"),
@@ -54,9 +56,10 @@ def payroll_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
     ``depth`` is the number of those columns that a row is grouped by; it tells a subtotal from a real null.
     """
+    salaries, teams = read_sources(spark, source_dir, "raw_salaries", "raw_teams")
     levels = ["year", "league", "division", "team_id"]
-    teams = read_source(spark, source_dir, "raw_teams").select("team_id", "league", "division")
-    contracts = balanced_join(read_source(spark, source_dir, "raw_salaries"), teams, ["team_id"], "left", uneven="both")
+    divisions = teams.select("team_id", "league", "division")
+    contracts = balanced_join(salaries, divisions, ["team_id"], "left", uneven="both")
     totals = contracts.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
         F.count("*").alias("contracts"),
@@ -83,11 +86,12 @@ def salary_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def contract_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Players who were paid but never played, or played without a contract, in each year that had games."""
-    lines = read_source(spark, source_dir, "raw_game_stats").where("game_date IS NOT NULL")
-    played = shared(lines.groupBy("player_id", F.year("game_date").alias("year")).agg(F.count("*").alias("game_lines")))
+    lines, salaries = read_sources(spark, source_dir, "raw_game_stats", "raw_salaries")
+    dated = lines.where("game_date IS NOT NULL")
+    played = shared(dated.groupBy("player_id", F.year("game_date").alias("year")).agg(F.count("*").alias("game_lines")))
     # One row per calendar year.
     seasons = F.broadcast(played.select("year").distinct())
-    paid = read_source(spark, source_dir, "raw_salaries").join(seasons, "year", "left_semi")
+    paid = salaries.join(seasons, "year", "left_semi")
     return (
         union_all([played, paid.select(*PLAYER_SEASON, "salary", F.lit(True).alias("is_contract"))])
         .where("player_id IS NOT NULL")

@@ -7,7 +7,7 @@ from scorebook.analysis.common import PLAYER_SEASON, dated_lines, pitcher_ids, s
 from scorebook.functions.aggregates import sum_or_zero
 from scorebook.functions.rates import INNINGS_IN_THIRDS, outs, ratio
 from scorebook.models.totals import INNINGS_TOTAL_TYPE
-from scorebook.sources.tables import read_source
+from scorebook.sources.tables import read_source, read_sources
 
 OUTS_PER_GAME = 27
 RECENT_OUTINGS = 5
@@ -45,12 +45,13 @@ def pitcher_season_to_date_form(spark: SparkSession, source_dir: str) -> DataFra
 
     Innings add as plain decimals. Lines are reduced to days first, so a window holds a year at most.
     """
+    lines, players = read_sources(spark, source_dir, "raw_game_stats", "raw_players")
     days = (
-        dated_lines(read_source(spark, source_dir, "raw_game_stats"))
+        dated_lines(lines)
         .where("innings_pitched > 0")
         .groupBy(*PLAYER_SEASON, "game_date")
         .agg(F.sum("innings_pitched").alias("innings"), sum_or_zero("earned_runs"))
-        .join(pitcher_ids(read_source(spark, source_dir, "raw_players")), "player_id")
+        .join(pitcher_ids(players), "player_id")
     )
     season = Window.partitionBy(*PLAYER_SEASON).orderBy("game_date")
     recent = season.rowsBetween(1 - RECENT_OUTINGS, Window.currentRow)

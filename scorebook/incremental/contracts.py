@@ -8,7 +8,7 @@ from scorebook.operators.frames import greatest_per_key
 from scorebook.sinks.batch_tables import AppendTable, SeasonTable
 from scorebook.sinks.warehouse import AUDIT, INTERMEDIATE, MART, Warehouse
 from scorebook.sources.schemas import COLUMNS, ddl
-from scorebook.sources.tables import read_source
+from scorebook.sources.tables import read_sources
 
 CONTRACT_KEY = ["player_id", "year"]
 CHANGE_COLUMNS = ddl(COLUMNS["salary_changes"])
@@ -69,5 +69,5 @@ def upsert_contracts(warehouse: Warehouse, salaries: DataFrame, changes: DataFra
 
 def salaries_upsert(spark: SparkSession, source_dir: str, *, loads: int = 3, target: str | None = None) -> DataFrame:
     """Merge ``salary_changes`` into ``raw_salaries`` in several loads. ``change_id`` is null for an untouched key."""
-    salaries, changes = (read_source(spark, source_dir, table) for table in ("raw_salaries", "salary_changes"))
+    salaries, changes = read_sources(spark, source_dir, "raw_salaries", "salary_changes")
     return upsert_contracts(Warehouse(spark, target), salaries, changes, loads)

@@ -7,7 +7,7 @@ from scorebook.functions.aggregates import sum_or_zero
 from scorebook.operators.frames import greatest_per_key, materialize, shared, union_all
 from scorebook.operators.ordered import RANGE, with_next, with_previous, with_ranges
 from scorebook.sinks.warehouse import MART, Warehouse
-from scorebook.sources.tables import read_source
+from scorebook.sources.tables import read_source, read_sources
 
 _BATTING = ("at_bats", "hits", "home_runs")
 
@@ -62,5 +62,5 @@ def roster_position_history(spark: SparkSession, source_dir: str, *, target: str
 
 def batting_by_position_at_game_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batting by the position each player held on the day. ``has_record`` is false where no version applied yet."""
-    lines, changes = (read_source(spark, source_dir, table) for table in ("raw_game_stats", "player_changes"))
+    lines, changes = read_sources(spark, source_dir, "raw_game_stats", "player_changes")
     return batting_by_position_held(lines, changes)

@@ -9,7 +9,7 @@ from scorebook.analysis.common import PLAYER_SEASON, season_sums, without_stand_
 from scorebook.learning import backtest
 from scorebook.operators.frames import materialize
 from scorebook.sinks.warehouse import Warehouse
-from scorebook.sources.tables import read_source
+from scorebook.sources.tables import read_sources
 
 # Predicted for everybody when there is no earlier season to learn from.
 DEFAULT_SALARY = 1_000_000
@@ -41,14 +41,13 @@ def fair_salary_model(spark: SparkSession, source_dir: str, *, target: str | Non
     The logarithm of pay is regressed on earlier seasons only. The error is reported beside that of paying everybody
     those seasons' geometric mean.
     """
-    lines = without_stand_in(read_source(spark, source_dir, "raw_game_stats"))
+    lines, players, salaries = read_sources(spark, source_dir, "raw_game_stats", "raw_players", "raw_salaries")
     to_date = Window.partitionBy("player_id").orderBy("year")
-    careers = season_sums(lines, _FIGURES).withColumns(
+    careers = season_sums(without_stand_in(lines), _FIGURES).withColumns(
         {f"career_{figure}": F.sum(F.col(figure).cast("double")).over(to_date) for figure in _FIGURES}
     )
-    salaries = read_source(spark, source_dir, "raw_salaries").where("salary > 0")
-    pay = salaries.groupBy(*PLAYER_SEASON).agg(F.max("salary").alias("salary"))
-    described = backtest.with_player_attributes(careers, read_source(spark, source_dir, "raw_players"))
+    pay = salaries.where("salary > 0").groupBy(*PLAYER_SEASON).agg(F.max("salary").alias("salary"))
+    described = backtest.with_player_attributes(careers, players)
     training, latest = backtest.hold_out_latest_year(materialize(described.join(pay, PLAYER_SEASON)))
 
     usual, lowest, highest = training.selectExpr("avg(ln(salary))", "min(ln(salary))", "max(ln(salary))").first()

@@ -7,7 +7,7 @@ from scorebook.analysis.common import PLAYER_SEASON, season_sums, without_stand_
 from scorebook.learning import backtest
 from scorebook.operators.frames import materialize
 from scorebook.sinks.warehouse import Warehouse
-from scorebook.sources.tables import read_source
+from scorebook.sources.tables import read_sources
 
 MIN_AT_BATS = 30
 # With this many earlier at bats, a batter's own record and what is usual for their kind count equally.
@@ -29,16 +29,16 @@ def home_run_projection(spark: SparkSession, source_dir: str, *, target: str | N
     The projection blends a batter's own record with what their build and position suggest, in a mix that is learned
     from earlier seasons only. The error is reported beside that of predicting the mean past rate for everybody.
     """
-    lines = without_stand_in(read_source(spark, source_dir, "raw_game_stats"))
+    lines, players = read_sources(spark, source_dir, "raw_game_stats", "raw_players")
     earlier = Window.partitionBy("player_id").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    seasons = season_sums(lines, ["at_bats", "home_runs"]).withColumns(
+    seasons = season_sums(without_stand_in(lines), ["at_bats", "home_runs"]).withColumns(
         {
             "past_at_bats": F.sum("at_bats").over(earlier),
             "past_rate": F.try_divide(F.sum("home_runs").over(earlier), F.sum("at_bats").over(earlier)),
             "actual_rate": F.try_divide("home_runs", "at_bats"),
         }
     )
-    described = materialize(backtest.with_player_attributes(seasons, read_source(spark, source_dir, "raw_players")))
+    described = materialize(backtest.with_player_attributes(seasons, players))
     qualified = f"at_bats >= {MIN_AT_BATS} AND past_at_bats >= {MIN_AT_BATS}"
     training, latest = (part.where(qualified) for part in backtest.hold_out_latest_year(described))
 

@@ -9,7 +9,7 @@ from scorebook.functions.rates import QUALITY_START
 from scorebook.learning import backtest
 from scorebook.operators.frames import materialize
 from scorebook.sinks.warehouse import Warehouse
-from scorebook.sources.tables import read_source
+from scorebook.sources.tables import read_sources
 
 # An outing of this many innings is taken to be a start rather than relief work.
 STARTER_INNINGS = 4
@@ -60,7 +60,7 @@ def quality_start_forecast(spark: SparkSession, source_dir: str, *, target: str
     The model is learned from earlier seasons only. The error is reported beside that of always predicting those
     seasons' share of quality starts.
     """
-    lines, players = (read_source(spark, source_dir, table) for table in ("raw_game_stats", "raw_players"))
+    lines, players = read_sources(spark, source_dir, "raw_game_stats", "raw_players")
     training, latest = backtest.hold_out_latest_year(materialize(outings_with_history(lines, players)))
     share, can_learn = training.selectExpr(
         "coalesce(avg(quality_start), 0.5D)", "min(quality_start) < max(quality_start)"

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from scorebook.models import intermediate, marts, staging
 from scorebook.models.spine import Spine
 from scorebook.settings import DEFAULT_SETTINGS, Settings
-from scorebook.sinks.warehouse import INTERMEDIATE, MART, STAGING
+from scorebook.sinks.warehouse import INTERMEDIATE, MART, STAGING, Warehouse
 from scorebook.sources.schemas import RAW_TABLES
-from scorebook.sources.tables import read_source
+from scorebook.sources.tables import read_source, read_sources
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,11 @@ class Table:
     def stored_name(self) -> str:
         return self.alias or self.name
 
+    def store(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        """Replace the table. Each file is ordered by year, so that a reader of some seasons can skip the others."""
+        ordered = rows.sortWithinPartitions("year") if "year" in rows.columns else rows
+        return warehouse.replace_table(self.layer, self.stored_name, ordered)
+
 
 Model = View | Table
 
@@ -127,6 +132,12 @@ def upstream_of(wanted: Iterable[str]) -> list[Model]:
     return [model for model in MODELS.values() if model.name in needed]
 
 
+def sources_of(models: Iterable[Model]) -> list[str]:
+    """The source tables that the models read directly."""
+    inputs = {name for model in models for name in model.inputs}
+    return [table for table in RAW_TABLES if table in inputs]
+
+
 class ModelFrames(dict[str, DataFrame]):
     """Sources and models by name, as lazy DataFrames straight over a source folder. Nothing is published."""
 
@@ -143,6 +154,8 @@ class ModelFrames(dict[str, DataFrame]):
     def _derive(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
             return read_source(self._spark, self._source_dir, name)
+        unread = [table for table in sources_of(upstream_of([name])) if table not in self]
+        self.update(zip(unread, read_sources(self._spark, self._source_dir, *unread), strict=True))
         model = MODELS[name]
         inputs = {parent: self[parent] for parent in model.inputs}
         if isinstance(model, View):

@@ -72,9 +72,8 @@ def time_spine_daily(
     """Replace the daily calendar. The run date defaults to the day of the newest box-score load; no load, no days."""
     if run_date is None:
         run_date = read_source(spark, source_dir, "raw_game_stats").select(F.max("loaded_at").cast("date")).first()[0]
-    model = MODELS["time_spine"]
     days = Spine.around(run_date).days(spark) if run_date else literal_rows(spark, [], "date_day date")
-    return Warehouse(spark, target).replace_table(model.layer, model.stored_name, days)
+    return MODELS["time_spine"].store(Warehouse(spark, target), days)
 
 
 def _publish_view(spark: SparkSession, source_dir: str, target: str | None, name: str) -> DataFrame:
@@ -87,4 +86,4 @@ def _publish_table(
 ) -> DataFrame:
     model = MODELS[name]
     rows = ModelFrames(spark, source_dir, settings)[name]
-    return listing(model, Warehouse(spark, target).replace_table(model.layer, model.stored_name, rows))
+    return listing(model, model.store(Warehouse(spark, target), rows))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.aggregates import sum_or_zero
 from scorebook.incremental.latest_delivery import mark_superseded
 from scorebook.operators.frames import greatest_per_key, shared
-from scorebook.sources.tables import read_source
+from scorebook.sources.tables import read_source, read_sources
 
 _COMPARED = ("first_name", "last_name", "position", "birth_date", "height", "weight", "throws", "bats")
 
@@ -18,10 +18,8 @@ def dq_orphan_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     set if there is exactly one; with none, the register is probably missing the player.
     """
     tidy = F.upper(F.trim("player_id"))
-    played, paid, listed = (
-        read_source(spark, source_dir, table).select("player_id").dropna()
-        for table in ("raw_game_stats", "raw_salaries", "raw_players")
-    )
+    sources = read_sources(spark, source_dir, "raw_game_stats", "raw_salaries", "raw_players")
+    played, paid, listed = (source.select("player_id").dropna() for source in sources)
     registered = shared(listed.distinct())
     counted = played.union(paid).groupBy("player_id").agg(F.count("*").alias("source_rows"))
     matches = registered.groupBy(tidy.alias("tidy_id")).agg(
@@ -58,7 +56,7 @@ def dq_register_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The roster is built from the first and the position history from the second, so the two differ for these players.
     """
-    entries, versions = (read_source(spark, source_dir, table) for table in ("raw_players", "player_changes"))
+    entries, versions = read_sources(spark, source_dir, "raw_players", "player_changes")
     registered = greatest_per_key(entries, ["player_id"], ["loaded_at", *_COMPARED]).alias("registered")
     saved = greatest_per_key(versions, ["player_id"], ["changed_at", "change_id", *_COMPARED]).alias("saved")
     pairs = ", ".join(f"'{name}', string(registered.{name}), string(saved.{name})" for name in _COMPARED)

@@ -60,6 +60,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``job`` on independent items side by side, so that a small job does not leave the cluster idle."""
+    items = list(items)
+    if len(items) == 1:
+        return [job(items[0])]
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Wrapped once per item: every thread needs its own copy of the caller's job group and local properties.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

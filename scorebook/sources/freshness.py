@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.dates import moment
 from scorebook.operators.frames import union_all
 from scorebook.sources.schemas import RAW_TABLES
-from scorebook.sources.tables import read_source
+from scorebook.sources.tables import read_sources
 
 DEFAULT_CHECK_TIME = datetime(2024, 10, 1, 12)
 WARN_AFTER_HOURS = 24.0
@@ -31,10 +31,8 @@ def source_freshness(
     if warn_after_hours > error_after_hours:
         raise ValueError("The warning limit must not exceed the error limit.")
     newest = union_all(
-        read_source(spark, source_dir, table).select(
-            F.lit(table).alias("source_table"), F.max("loaded_at").alias("max_loaded_at")
-        )
-        for table in RAW_TABLES
+        source.select(F.lit(table).alias("source_table"), F.max("loaded_at").alias("max_loaded_at"))
+        for table, source in zip(RAW_TABLES, read_sources(spark, source_dir, *RAW_TABLES), strict=True)
     )
     seconds = (F.expr(moment(check_time)) - F.col("max_loaded_at")).cast("decimal(20,6)").cast("double")
     age = F.col("age_hours")

@@ -1,7 +1,10 @@
 """Reading the source tables: one Parquet file or folder ``<table>.parquet`` each, in a source folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.session import run_concurrently
 from scorebook.sources.schemas import COLUMNS, ddl
 
 # Stored types that the Parquet reader turns into a declared type without loss.
@@ -37,3 +40,8 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     if problems:
         raise SourceSchemaError(f"{table}: {'; '.join(problems)}")
     return spark.read.schema(ddl(COLUMNS[table])).parquet(path)
+
+
+def read_sources(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:
+    """``read_source`` for several tables, whose files are listed and checked side by side."""
+    return run_concurrently(spark, partial(read_source, spark, source_dir), tables)

@@ -27,6 +27,14 @@ def test_dropped_lines_are_audited_and_the_output_is_stable(spark, sources, targ
     assert spark.table("mart.game_stats_dropped").isEmpty()
 
 
+def test_one_season_of_the_latest_lines_can_be_replaced_alone(spark, sources, target):
+    folder = sources(raw_game_stats=[line("P1", date(2023, 5, 1)), line("P2")])
+    kept = game_stats_latest_delivery(spark, folder, target=target)
+    restated = kept.where("year = 2023").drop("year").replace("P1", "P3")
+    spark.sql("INSERT OVERWRITE mart.game_stats_latest PARTITION (year = 2024) TABLE {restated}", restated=restated)
+    assert rows_of(spark.table("mart.game_stats_latest"), "player_id", "year") == [("P1", 2023), ("P3", 2024)]
+
+
 def test_season_totals_resume_after_a_stop(spark, messy_league, target):
     with stopped_at("player_season_totals", 2):
         player_seasons_incremental_merge(spark, messy_league, target=target)
