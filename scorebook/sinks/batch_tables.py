@@ -18,6 +18,11 @@ SEASON = "year"
 Seasons = Collection[int | None]
 
 
+def seasons_of(rows: DataFrame) -> Seasons:
+    """The distinct years of some rows, null among them."""
+    return [row[SEASON] for row in rows.select(SEASON).distinct().collect()]
+
+
 class BatchTable:
     """The folder, the schema and the record of applied batches."""
 
@@ -38,22 +43,30 @@ class AppendTable(BatchTable):
 
     def __init__(self, warehouse: Warehouse, layer: str, name: str, columns: str):
         super().__init__(warehouse, layer, name, columns, BATCH)
+        self._partitions = self._by_name(self._folder.finished_partitions())
         with_batch = StructType.fromDDL(f"{columns}, {BATCH} string")
         self._entry = warehouse.register(layer, name, with_batch, self._folder.root, [BATCH, SEASON])
-        partitions = self._by_name(self._folder.finished_partitions())
-        self._entry.keep_partitions(partitions)
-        self._entry.add_partitions(partitions)
+        self._entry.keep_partitions(self._partitions)
+        self._entry.add_partitions(self._partitions)
 
     def append(self, number: int, rows: DataFrame) -> None:
         """Add a batch, unless the table has it already."""
         if number in self.applied:
             return
         self._finished[number] = self._folder.write(rows.to(self.schema), number, [SEASON])
-        self._entry.add_partitions(self._by_name(partitions_in(self.spark, self._finished[number], SEASON).values()))
+        written = self._by_name(partitions_in(self.spark, self._finished[number], SEASON).values())
+        self._partitions |= written
+        self._entry.add_partitions(written)
 
-    def read(self, batches: Collection[int] | None = None) -> DataFrame:
-        """The rows of some applied batches, by default of all."""
-        numbers = self.applied if batches is None else batches
+    def read(self, seasons: Seasons | None = None) -> DataFrame:
+        """The rows of some seasons, by default of all."""
+        if seasons is None:
+            return self.read_batches(self.applied)
+        endings = tuple(f"/{partition_name(SEASON, season)}" for season in seasons)
+        return self._folder.read(self.schema, [path for path in self._partitions.values() if path.endswith(endings)])
+
+    def read_batches(self, numbers: Collection[int]) -> DataFrame:
+        """The rows of some applied batches."""
         return self._folder.read(self.schema, [self._finished[number] for number in numbers])
 
     @staticmethod
@@ -105,5 +118,5 @@ class SeasonTable(BatchTable):
         if number in self.applied:
             return
         with cached(changes.to(self.schema)) as batch:
-            seasons = [row[SEASON] for row in batch.select(SEASON).distinct().collect()]
+            seasons = seasons_of(batch)
             self.replace_seasons(number, combine(self.read(seasons).unionByName(batch)), seasons)

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.rates import QUALITY_START
 from scorebook.functions.text import FULL_NAME, IS_PITCHER
+from scorebook.operators.frames import materialize
 from scorebook.operators.joins import balanced_join, measured
-from scorebook.sinks.batch_tables import AppendTable
+from scorebook.sinks.batch_tables import AppendTable, seasons_of
 from scorebook.sinks.warehouse import MART, Warehouse
 from scorebook.sources.schemas import LACKS_LINE_KEY
 from scorebook.sources.tables import read_source
-from scorebook.streaming.feed import CATCH_UP, Pace, StreamJob, computed
+from scorebook.streaming.feed import CATCH_UP, Pace, StreamJob
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _START_KEY = ["game_id", "player_id", "game_date"]
 _COLUMNS = "game_id string, player_id string, game_date date, full_name string, year int"
 
@@ -21,19 +20,22 @@ _COLUMNS = "game_id string, player_id string, game_date date, full_name string,
 def announce_quality_starts(job: StreamJob, lines: DataFrame, players: DataFrame) -> DataFrame:
     """Append to the mart table ``quality_starts`` whenever a registered pitcher's start first qualifies.
 
-    A later correction does not withdraw it. A start may be sent again at any time, so the announced keys never
-    expire; they are held off the executors' heap, in RocksDB, unless the session names another store.
+    A later correction does not withdraw it. A start may be sent again at any time, so deduplicating in executor state
+    would hold every start for ever. Each batch is instead checked against the table's own rows of the same seasons.
     """
     announced = AppendTable(job.warehouse, MART, "quality_starts", _COLUMNS)
     pitchers = measured(players.where(IS_PITCHER).groupBy("player_id").agg(F.expr(f"min({FULL_NAME}) AS full_name")))
-    starts = lines.where(f"{QUALITY_START} AND NOT {LACKS_LINE_KEY}").select(*_START_KEY)
+    qualifying = lines.where(f"{QUALITY_START} AND NOT {LACKS_LINE_KEY}")
 
     def announce(batch: DataFrame, number: int) -> None:
-        with computed(batch) as new_starts:
-            named = balanced_join(new_starts, pitchers, ["player_id"])
-            announced.append(number, named.withColumn("year", F.year("game_date")).hint("rebalance", "year"))
-
-    job.run(starts.dropDuplicates(), announce, settings={_STORE: lines.sparkSession.conf.get(_STORE, _ROCKSDB)})
+        if number in announced.applied:
+            return
+        starts = materialize(batch.distinct())
+        new = starts.join(announced.read(seasons_of(starts)), _START_KEY, "left_anti")
+        named = balanced_join(new, pitchers, ["player_id"], left_keys_from=starts)
+        announced.append(number, named.hint("rebalance", "year"))
+
+    job.run(qualifying.select(*_START_KEY, F.year("game_date").alias("year")), announce)
     return announced.read().drop("year")
 
 

@@ -32,7 +32,7 @@ def ingest_lines(job: StreamJob, lines: DataFrame, players: DataFrame) -> DataFr
             quarantine.append(number, tested.dropna(subset=["outcome"]).hint("rebalance", "year"))
         # What is accepted follows from the stored quarantine. So the two tables complement each other even if the job
         # stopped between them and the register has changed since.
-        refused = quarantine.read([number]).where("outcome = 'unknown_player'").select("player_id").distinct()
+        refused = quarantine.read_batches([number]).where("outcome = 'unknown_player'").select("player_id").distinct()
         complete = dated.where(f"NOT {LACKS_LINE_KEY}")
         marked = balanced_join(complete, measured(refused.withColumn("refused", F.lit(True))), ["player_id"], "left")
         accepted.append(number, marked.where("refused IS NULL"))

@@ -7,7 +7,7 @@ from scorebook.operators.frames import greatest_per_key
 from scorebook.sinks.batch_tables import SeasonTable
 from scorebook.sinks.warehouse import AUDIT, Warehouse
 from scorebook.sources.schemas import LACKS_LINE_KEY, ddl
-from scorebook.streaming.feed import CATCH_UP, Pace, StreamJob, computed
+from scorebook.streaming.feed import CATCH_UP, Pace, StreamJob
 
 LATE_AFTER_DAYS = 2
 # The state is as small as the calendar, however wide the cluster's shuffles are.
@@ -32,9 +32,13 @@ def monitor_loads(job: StreamJob, lines: DataFrame) -> DataFrame:
     )
 
     def store(batch: DataFrame, number: int) -> None:
+        if number in table.applied:
+            # The figures are stored already, but Spark saves a batch's state only if the batch is run.
+            batch.write.format("noop").mode("append").save()
+            return
         # A day's count of lines only grows, so the row with the most is the newest.
-        with computed(batch.withColumn("year", F.year("load_date"))) as updated:
-            table.merge(number, updated, lambda rows: greatest_per_key(rows, ["year", "load_date"], list(_FIGURES)))
+        updated = batch.withColumn("year", F.year("load_date"))
+        table.merge(number, updated, lambda rows: greatest_per_key(rows, ["year", "load_date"], list(_FIGURES)))
 
     job.run(daily, store, output_mode="update", settings={"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
     return table.read().drop("year")

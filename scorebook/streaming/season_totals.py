@@ -29,9 +29,9 @@ def keep_season_totals(job: StreamJob, lines: DataFrame) -> DataFrame:
         if number in totals.applied:
             return
         seen.append(number, batch.withColumn("year", F.year("game_date")))
-        involved = seen.read([number]).withColumn("was_known", F.lit(False))
+        involved = seen.read_batches([number]).withColumn("was_known", F.lit(False))
         if number > 0:
-            earlier = _lines_of_the_same_games(seen.read(range(number)), involved)
+            earlier = _lines_of_the_same_games(seen.read_batches(range(number)), involved)
             involved = involved.unionByName(earlier.withColumn("was_known", F.lit(True)))
         totals.merge(number, _add_up(_differences(involved)), lambda rows: _add_up(rows).where("game_lines > 0"))
 

@@ -38,6 +38,7 @@ def test_a_batch_is_appended_once(spark, warehouse, amounts):
     reopened.append(2, amounts())
     assert rows_of(reopened.read()) == [(None, 2), (2023, 1), (2023, 3)]
     assert rows_of(spark.table("mart.appended"), "year", "amount") == rows_of(reopened.read())
+    assert rows_of(reopened.read([2023, 23])) == [(2023, 1), (2023, 3)]
 
 
 def test_a_merge_rewrites_only_the_seasons_that_it_touches(spark, warehouse, amounts):
@@ -90,6 +91,16 @@ def test_a_table_is_found_again_after_the_catalog_forgot_it(spark, warehouse, am
         warehouse.reopen(MART, "never_built")
 
 
+def test_names_whose_folders_are_gone_can_be_published_again(spark, warehouse, amounts, target):
+    rows = amounts((2024, 1))
+    warehouse.register(MART, "stale", rows.schema, f"{target}/gone")
+    entry = warehouse.register(MART, "stale_seasons", rows.schema, f"{target}/gone", ["year"])
+    entry.add_partitions({"year=2023": f"{target}/gone/year=2023"})
+    warehouse.replace_table(MART, "stale", rows)
+    SeasonTable(warehouse, MART, "stale_seasons", COLUMNS).replace_seasons(1, rows)
+    assert rows_of(spark.table("mart.stale"), "year") == rows_of(spark.table("mart.stale_seasons"), "year") == [(2024,)]
+
+
 def test_somebody_elses_managed_table_is_left_alone(spark, target, amounts):
     amounts((2024, 1)).write.saveAsTable("default.hand_made")
     with pytest.raises(ValueError, match="not an external table"):
