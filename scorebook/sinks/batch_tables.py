@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from scorebook.operators.frames import cached
-from scorebook.sinks.folders import BATCH, NULL_PARTITION, REVISION, partition_name, partitions_in
+from scorebook.sinks.folders import BATCH, NULL_PARTITION, REVISION, make_folder, partition_name, partitions_in
 from scorebook.sinks.warehouse import Warehouse
 
 SEASON = "year"
@@ -30,6 +30,7 @@ class BatchTable:
         self.spark = warehouse.spark
         self.schema = StructType.fromDDL(columns)
         self._folder = warehouse.folder(layer, name, kind)
+        make_folder(self.spark, self._folder.root)
         self._finished = self._folder.finished()
 
     @property

@@ -77,6 +77,12 @@ def absolute(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether an existing path is a folder rather than a single file."""
     file_system, path = _resolve(spark, location)
@@ -149,8 +155,7 @@ class TableFolder:
             number = max(self.finished(), default=0) + 1
         folder = f"{self.root}/{self.kind}={number:06d}-{uuid4().hex[:12]}"
         for partition in partitions:
-            file_system, path = _resolve(self.spark, f"{folder}/{partition}")
-            file_system.mkdirs(path)
+            make_folder(self.spark, f"{folder}/{partition}")
         writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)

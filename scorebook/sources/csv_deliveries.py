@@ -77,6 +77,7 @@ def parse_lines(lines: DataFrame, table: str, *, trim: bool = False) -> DataFram
 
     written = {name: F.col("fields")[name] for name in columns}
     values = {name: F.nullif(F.trim(value), F.lit("")) if trim else value for name, value in written.items()}
+    padded = reduce(or_, (~F.trim(value).eqNullSafe(value) for value in written.values()))
     typed = {name: values[name].try_cast(kind) for name, kind in columns.items()}
     in_range = reduce(and_, (values[name].isNull() | F.col(name).isNotNull() for name in columns))
     outcome = F.when(skipped, "skipped").when(F.col("fields").isNotNull() & in_range, "loaded").otherwise("rejected")
@@ -92,7 +93,7 @@ def parse_lines(lines: DataFrame, table: str, *, trim: bool = False) -> DataFram
             "source_table",
             "outcome",
             *(F.when(loaded, F.col(name)).alias(name) for name in columns),
-            reduce(or_, (~values[name].eqNullSafe(written[name]) for name in columns)).alias("was_trimmed"),
+            (padded & trim).alias("was_trimmed"),
             F.when(rejected, text).alias("line_text"),
             F.when(rejected, _rejection_reason(text, len(columns))).alias("reason"),
         )
