@@ -15,6 +15,7 @@ def not_yet_in(table: AppendTable | SeasonTable, feed: DataFrame, loaded_at_colu
     """The rows of a feed that arrived after the newest one that went into the table.
 
     That high-water mark is a column of the table, so it is stored in the same write as the rows that it stands for.
+    It relies on the loader giving each new delivery a later ``loaded_at`` than all before it.
     """
     mark = table.read().select(F.max(loaded_at_column)).first()[0] if table.applied else None
     return feed if mark is None else feed.where(f"loaded_at > {moment(mark)}")

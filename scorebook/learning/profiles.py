@@ -50,7 +50,8 @@ def batter_archetypes(spark: SparkSession, source_dir: str, *, target: str | Non
     )
     if any(deviation for _, deviation in moments):
         points = scaled.withColumn("features", array_to_vector(F.array(*_SCALED)))
-        clustering = KMeans(k=ARCHETYPES, seed=seed, maxIter=100, tol=0.01, predictionCol="archetype")
+        # The default solver, which works on blocks, fails when there are fewer distinct profiles than groups.
+        clustering = KMeans(k=ARCHETYPES, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="archetype")
         grouped = clustering.fit(points).transform(points)
     else:
         grouped = scaled.withColumn("archetype", F.lit(0))

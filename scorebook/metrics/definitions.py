@@ -128,7 +128,10 @@ class Ratio:
 
 @dataclass(frozen=True)
 class Cumulative:
-    """A metric taken over a season and all before it, for each year of the calendar from the first with data."""
+    """A metric taken over a season and all before it, for each year of the calendar from the first with data.
+
+    In a request that does not group by season it is simply its base metric, over the rows that the filters keep.
+    """
 
     name: str
     base: Simple

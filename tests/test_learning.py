@@ -1,6 +1,6 @@
 """Learned results: brute-force checks, held-out accuracy, and that nothing leaks from the season to predict."""
 
-from pathlib import Path
+from datetime import date
 
 import numpy as np
 import pytest
@@ -135,7 +135,7 @@ def test_outcomes_do_not_leak_into_predictions(
 ):
     for source in RAW_TABLES:
         rows = duck(small_league, f"SELECT * {f'REPLACE ({altered})' if source == table else ''} FROM {source}")
-        rows.write_parquet(str(Path(tmp_path) / f"{source}.parquet"))
+        rows.write_parquet(str(tmp_path / f"{source}.parquet"))
     before, after = (JOBS[name](spark, folder).where(compared) for folder in (small_league, str(tmp_path)))
     columns = [*before.columns[:2], prediction]
     assert not before.isEmpty()
@@ -151,3 +151,22 @@ def test_a_single_season_still_gets_an_answer(spark, sources, name):
     )
     (row,) = JOBS[name](spark, folder).collect()
     assert np.isfinite(row[-1])
+
+
+@pytest.mark.parametrize("seasons", [2, 3])
+@pytest.mark.parametrize(
+    "name",
+    ["fair_salary_model", "home_run_projection", "quality_start_forecast", "batter_archetypes", "comparable_batters"],
+)
+def test_two_players_are_enough_to_learn_from(spark, sources, name, seasons):
+    careers = [(f"P{number}", number, 2024 - back) for number in (1, 2) for back in range(seasons)]
+    folder = sources(
+        raw_game_stats=[
+            line(player_id, date(year, 5, 1), at_bats=60, home_runs=number, innings_pitched=3 * number)
+            for player_id, number, year in careers
+        ],
+        raw_players=[player("P1", "Pitcher"), player("P2", "Pitcher")],
+        raw_salaries=[salary(player_id, number * 10**6, year) for player_id, number, year in careers],
+    )
+    rows = JOBS[name](spark, folder).collect()
+    assert {row.player_id for row in rows} == {"P1", "P2"} and np.isfinite([row[-1] for row in rows]).all()
