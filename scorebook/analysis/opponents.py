@@ -34,7 +34,8 @@ def opponent_adjusted_batting(spark: SparkSession, source_dir: str, *, sweeps: i
     labelled = lines
     for numbers, keys in ((batters, PLAYER_SEASON), (opponents, OPPONENT_SEASON)):
         labelled = balanced_join(labelled, numbers.drop("at_bats", "hits"), keys, left_keys_from=lines)
-    matchups = materialize(labelled.groupBy("batter", "opponent").agg(*counts))
+    # Stored in order, a batter's matchups lie together, so every sweep adds them up before its shuffle.
+    matchups = materialize(labelled.groupBy("batter", "opponent").agg(*counts).orderBy("batter", "opponent"))
 
     with_skills = repeated_join(matchups, "batter", like=batters)
     with_eases = repeated_join(matchups, "opponent", like=opponents)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import balanced_join, measured
+from scorebook.operators.joins import balanced_join
+from scorebook.operators.sizes import measured
+from scorebook.session import UNSORTED_WRITES, configured
 from scorebook.sinks.warehouse import DESTINATION, MART, Warehouse
 from scorebook.sources.tables import read_source
 
@@ -38,6 +40,11 @@ def publish_latest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     Both are stored by season. The audit table has each dropped line once, with the reason and the number of copies
     that were dropped.
     """
+    destinations = (
+        F.when(F.col("superseded"), F.lit([DROPPED_TABLE]))
+        .when(F.col("copies") > 1, F.lit([KEPT_TABLE, DROPPED_TABLE]))
+        .otherwise(F.lit([KEPT_TABLE]))
+    )
     routed = (
         mark_superseded(lines)
         .selectExpr(
@@ -46,13 +53,13 @@ def publish_latest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
             "if(superseded, 'superseded', 'repeated') AS reason",
             "if(superseded, copies, copies - 1) AS dropped_copies",
         )
-        .withColumn(DESTINATION, F.explode(F.lit([KEPT_TABLE, DROPPED_TABLE])))
-        .where(f"if({DESTINATION} = '{KEPT_TABLE}', NOT superseded, dropped_copies > 0)")
+        .withColumn(DESTINATION, F.explode(destinations))
         .drop("superseded", "copies")
     )
     kept = [*lines.columns, "year"]
     tables = {KEPT_TABLE: kept, DROPPED_TABLE: [*kept, "reason", "dropped_copies"]}
-    stored = warehouse.replace_tables(MART, "game_stats_deliveries", routed, tables, partition_by="year")
+    with configured(warehouse.spark, UNSORTED_WRITES):
+        stored = warehouse.replace_tables(MART, "game_stats_deliveries", routed, tables, partition_by="year")
     return stored.where(F.col(DESTINATION) == KEPT_TABLE).select(*kept)
 
 

@@ -12,7 +12,8 @@ from scorebook.functions import rates
 from scorebook.functions.dates import season_date
 from scorebook.functions.text import IS_PITCHER, PLAYER_YEAR_KEY
 from scorebook.models.totals import as_total, total_name
-from scorebook.operators.joins import attach_to_all, balanced_join, measured
+from scorebook.operators.joins import attach_to_all, balanced_join
+from scorebook.operators.sizes import measured
 from scorebook.sources.schemas import BOX_SCORE_FIGURES
 
 FIRST_PITCHER_SALARY_YEAR = 2019

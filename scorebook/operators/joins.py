@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorebook.operators.frames import materialize
+from scorebook.operators.sizes import fits_broadcast, measured, reads_little
 from scorebook.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
@@ -27,23 +28,9 @@ _SALT = "_salt"
 _MATCHED = "_matched"
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate for the frame is within the session's broadcast threshold."""
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(frame)
-
-
-def measured(frame: DataFrame) -> DataFrame:
-    """A frame that is expected to be small, with a size that can be checked.
-
-    Spark estimates a filter or an aggregate at about the size of its input. Unless that is small already, the frame
-    is stored, so that the join that follows goes by its true size.
-    """
-    return frame if fits_broadcast(frame) else materialize(frame)
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
     """The keys that dominate a sample of the rows. The sample steers only where rows go, never a result."""
-    if _input_bytes(rows) <= _broadcast_threshold(rows):
+    if reads_little(rows):
         return []
     counts = (
         rows.select(F.struct(*keys).alias("key"))
@@ -172,15 +159,6 @@ def salting_sql(many: str, few: str, sizes: str, keys: Sequence[str], spread_by:
         )"""
 
 
-def _broadcast_threshold(frame: DataFrame) -> int:
-    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _input_bytes(frame: DataFrame) -> int:
-    inputs = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-
-
 def _with_salt(side: DataFrame, keys: Sequence[str], spread: Sequence[Row], copied: Sequence[Row]) -> DataFrame:
     salts = shuffle_partitions(side.sparkSession)
     salt = F.lit(0)

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from scorebook.operators.frames import materialize
-from scorebook.operators.joins import balanced_join, measured
+from scorebook.operators.joins import balanced_join
+from scorebook.operators.sizes import measured
 from scorebook.session import shuffle_partitions
 
 CELL_SIZE = 1024

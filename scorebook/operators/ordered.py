@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.operators.frames import shared
-from scorebook.operators.joins import balanced_join, measured
+from scorebook.operators.joins import balanced_join
+from scorebook.operators.sizes import measured
 from scorebook.session import shuffle_partitions
 
 RANGE = "value_range"

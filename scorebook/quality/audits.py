@@ -13,6 +13,7 @@ from scorebook.sources.tables import read_source
 
 # How a value of each type is told apart from the others as a whole number.
 _AS_NUMBER = {"int": "{}", "bigint": "{}", "date": "unix_date({})", "decimal(6,1)": "{} * 10"}
+_CELL = ("column_id", "is_text", "is_null", "text", "number")
 
 
 def dq_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,15 +25,15 @@ def dq_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     columns = [(table, name) for table in RAW_TABLES for name in DELIVERED_COLUMNS[table]]
     cells = union_all(_cells(read_source(spark, source_dir, table), table, columns) for table in RAW_TABLES)
     figures = (
-        cells.groupBy("column_id", "text", "number")
+        cells.groupBy(*_CELL)
         .count()
         .groupBy("column_id")
         .agg(
             F.expr("sum(count) AS row_count"),
-            F.expr("sum(count) FILTER (WHERE text IS NULL AND number IS NULL) AS null_count"),
-            F.expr("sum(count) FILTER (WHERE text = '') AS empty_count"),
+            F.expr("sum(count) FILTER (WHERE is_null) AS null_count"),
+            F.expr("sum(count) FILTER (WHERE is_text AND NOT is_null AND text = '') AS empty_count"),
             F.expr("sum(count) FILTER (WHERE text != trim(text)) AS padded_count"),
-            F.expr("count(text) + count(number) AS distinct_count"),
+            F.expr("count_if(NOT is_null) AS distinct_count"),
         )
     )
     names = literal_rows(
@@ -100,9 +101,20 @@ def dq_namesake_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cells(rows: DataFrame, table: str, columns: list[tuple[str, str]]) -> DataFrame:
-    """One narrow row per cell: the column's place in ``columns``, and the value as either text or number."""
-    cells = []
+    """One narrow row per cell: the column's place in ``columns``, and the value as either text or number.
+
+    No part of a cell is null, because Spark aggregates keys without nulls in a much faster hash map.
+    """
+    parts, cells = [], []
     for name, kind in DELIVERED_COLUMNS[table].items():
-        text, number = (name, "NULL") if kind == "string" else ("NULL", _AS_NUMBER[kind].format(name))
-        cells.append(f"{columns.index((table, name))}, string({text}), bigint({number})")
-    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_id, text, number)")
+        is_text = kind == "string"
+        text = f"coalesce({name}, '')" if is_text else "''"
+        number = "0L" if is_text else f"coalesce(bigint({_AS_NUMBER[kind].format(name)}), 0)"
+        values = (columns.index((table, name)), is_text, f"{name} IS NULL", text, number)
+        parts += [f"{value} AS {name}_{part}" for part, value in zip(_CELL, values, strict=True)]
+        cells.append(f"({', '.join(f'{name}_{part}' for part in _CELL)})")
+    cell = ", ".join(_CELL)
+    return rows.sparkSession.sql(
+        f"SELECT {cell} FROM {{rows}} UNPIVOT INCLUDE NULLS (({cell}) FOR column_name IN ({', '.join(cells)}))",
+        rows=rows.selectExpr(*parts),
+    )

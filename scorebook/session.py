@@ -14,7 +14,10 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 4
+CONCURRENT_JOBS = 8
+
+# Keep a file open for each season instead of sorting the rows by season first. Beyond this many, Spark sorts the rest.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "20"}
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,6 +32,10 @@ SESSION_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A build runs a few hundred distinct stages, and a stream repeats its own in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream runs in a copy of the session. Isolated copies would each compile the same stages again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line behind every column costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

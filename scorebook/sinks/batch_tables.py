@@ -4,7 +4,7 @@ A batch's rows and the record that it was applied are one and the same finished
 is therefore skipped, and a batch that was cut short is simply done again.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -38,6 +38,11 @@ class BatchTable:
         """The numbers of the batches that the table holds."""
         return self._finished.keys()
 
+    def seasons_in(self, number: int) -> Seasons:
+        """The seasons that an applied batch wrote to."""
+        values = (name.partition("=")[2] for name in partitions_in(self.spark, self._finished[number], SEASON))
+        return [None if value == NULL_PARTITION else int(value) for value in values]
+
 
 class AppendTable(BatchTable):
     """A table to which each batch adds rows exactly once, stored by batch and season."""
@@ -70,6 +75,11 @@ class AppendTable(BatchTable):
         """The rows of some applied batches."""
         return self._folder.read(self.schema, [self._finished[number] for number in numbers])
 
+    def read_parts(self, parts: Iterable[tuple[int, int | None]]) -> DataFrame:
+        """The rows of some pairs of an applied batch and one of its seasons."""
+        folders = [f"{self._finished[number]}/{partition_name(SEASON, season)}" for number, season in parts]
+        return self._folder.read(self.schema, folders)
+
     @staticmethod
     def _by_name(folders: Collection[str]) -> dict[str, str]:
         return {"/".join(folder.split("/")[-2:]): folder for folder in folders}
@@ -93,11 +103,6 @@ class SeasonTable(BatchTable):
         names = self._current if seasons is None else [partition_name(SEASON, season) for season in seasons]
         return self._folder.read(self.schema, [self._current[name] for name in names if name in self._current])
 
-    def seasons_in(self, number: int) -> Seasons:
-        """The seasons that an applied batch rewrote."""
-        values = (name.partition("=")[2] for name in partitions_in(self.spark, self._finished[number], SEASON))
-        return [None if value == NULL_PARTITION else int(value) for value in values]
-
     def replace_seasons(self, number: int, rows: DataFrame, seasons: Seasons = ()) -> None:
         """Make ``rows`` the whole content of their seasons. A season that is only named in ``seasons`` is emptied."""
         if number in self.applied:

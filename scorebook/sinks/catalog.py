@@ -1,6 +1,7 @@
 """Catalog entries for Parquet files. They are all external tables, so no statement here touches a file."""
 
 from collections.abc import Collection, Mapping, Sequence
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -22,9 +23,10 @@ class CatalogTable:
         order = [*(column for column in types if column not in partition_by), *partition_by]
         columns = [(column, types[column]) for column in order]
         if self.spark.catalog.tableExists(self.name):
-            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            table_type, listed_columns = self._describe()
+            if table_type != "EXTERNAL":
                 raise ValueError(f"{self.name} exists and is not an external table, so it is left as it is.")
-            if self.spark.table(self.name).dtypes == columns:
+            if listed_columns == columns:
                 self._alter(f"SET LOCATION {quoted(location)}")
                 return
             self.spark.sql(f"DROP TABLE {self.name}")
@@ -53,6 +55,11 @@ class CatalogTable:
         if stale := self.partitions().difference(names):
             self._alter(f"DROP {', '.join(map(_partition_clause, stale))}")
 
+    def _describe(self) -> tuple[str | None, list[tuple[str, str]]]:
+        """The entry's type and columns. Reading them from the table instead would list all of its files."""
+        facts = [row[:2] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()]
+        return dict(facts).get("Type"), list(takewhile(lambda fact: fact[0] and not fact[0].startswith("#"), facts))
+
     def _alter(self, action: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {action}")
 

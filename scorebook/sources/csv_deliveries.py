@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorebook.operators.frames import materialize, union_all
-from scorebook.operators.joins import balanced_join, flag_unknown, measured
+from scorebook.operators.joins import balanced_join, flag_unknown
+from scorebook.operators.sizes import measured
 from scorebook.session import run_concurrently
 from scorebook.sinks.warehouse import DESTINATION, LANDING, Warehouse
 from scorebook.sources.schemas import DELIVERED_COLUMNS, RAW_TABLES, ddl

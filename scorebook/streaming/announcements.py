@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from scorebook.functions.rates import QUALITY_START
 from scorebook.functions.text import FULL_NAME, IS_PITCHER
 from scorebook.operators.frames import materialize
-from scorebook.operators.joins import balanced_join, measured
+from scorebook.operators.joins import balanced_join
+from scorebook.operators.sizes import measured
 from scorebook.sinks.batch_tables import AppendTable, seasons_of
 from scorebook.sinks.warehouse import MART, Warehouse
 from scorebook.sources.schemas import LACKS_LINE_KEY

@@ -6,7 +6,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-from scorebook.session import configured
+from scorebook.session import UNSORTED_WRITES, configured
 from scorebook.sinks.folders import TableFolder, is_folder, short_lived_scratch
 from scorebook.sinks.warehouse import INTERMEDIATE, Warehouse
 from scorebook.sources.tables import read_source, source_path
@@ -88,7 +88,7 @@ class StreamJob:
         seconds = self._pace.poll_seconds
         trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_and_tidy).trigger(**trigger)
-        with configured(stream.sparkSession, settings or {}):
+        with configured(stream.sparkSession, {**UNSORTED_WRITES, **(settings or {})}):
             query = writer.option("checkpointLocation", f"{self._home}/checkpoint").start()
         try:
             query.awaitTermination()

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.aggregates import sum_or_zero
-from scorebook.operators.joins import balanced_join, flag_unknown, measured
+from scorebook.operators.joins import balanced_join, flag_unknown
+from scorebook.operators.sizes import measured
 from scorebook.sinks.batch_tables import AppendTable
 from scorebook.sinks.warehouse import AUDIT, LANDING, Warehouse
 from scorebook.sources.schemas import COLUMNS, LACKS_LINE_KEY, ddl

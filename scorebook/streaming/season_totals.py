@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from scorebook.incremental.latest_delivery import LINE_KEY
 from scorebook.models.totals import total_type
-from scorebook.operators.frames import materialize, union_all
-from scorebook.operators.joins import balanced_join, measured
-from scorebook.sinks.batch_tables import AppendTable, SeasonTable
-from scorebook.sinks.warehouse import INTERMEDIATE, MART, Warehouse
+from scorebook.operators.frames import union_all
+from scorebook.operators.joins import balanced_join
+from scorebook.operators.sizes import measured
+from scorebook.sinks.batch_tables import SeasonTable
+from scorebook.sinks.warehouse import MART, Warehouse
 from scorebook.sources.schemas import COLUMNS, LACKS_LINE_KEY, ddl
 from scorebook.streaming.feed import CATCH_UP, Pace, StreamJob
+from scorebook.streaming.line_history import LineHistory
 
 _FIGURES = ("at_bats", "hits", "home_runs", "earned_runs", "innings_pitched")
 _TOTALS = {name: total_type(name) for name in ("game_lines", *_FIGURES)}
@@ -22,18 +24,16 @@ def keep_season_totals(job: StreamJob, lines: DataFrame) -> DataFrame:
     A correction may come a year late, so no watermark could ever release a line. The lines seen are therefore kept in
     a table instead of in executor state. Each batch looks up its own games there, and upserts the difference it makes.
     """
-    seen = AppendTable(job.warehouse, INTERMEDIATE, "lines_seen", f"{ddl(COLUMNS['raw_game_stats'])}, year int")
+    history = LineHistory(job.warehouse)
     totals = SeasonTable(job.warehouse, MART, "live_season_totals", f"player_id string, year int, {ddl(_TOTALS)}")
 
     def update(batch: DataFrame, number: int) -> None:
         if number in totals.applied:
             return
-        seen.append(number, batch.withColumn("year", F.year("game_date")))
-        involved = seen.read_batches([number]).withColumn("was_known", F.lit(False))
-        if number > 0:
-            earlier = _lines_of_the_same_games(seen.read_batches(range(number)), involved)
-            involved = involved.unionByName(earlier.withColumn("was_known", F.lit(True)))
-        totals.merge(number, _add_up(_differences(involved)), lambda rows: _add_up(rows).where("game_lines > 0"))
+        history.record(number, batch)
+        involved, seasons = history.games_of(number)
+        updated = _add_up(totals.read(seasons).unionByName(_add_up(_differences(involved))))
+        totals.replace_seasons(number, updated.where("game_lines > 0"), seasons)
 
     job.run(lines.where(f"NOT {LACKS_LINE_KEY}"), update)
     return totals.read()
@@ -47,15 +47,6 @@ def stream_player_season_totals(
     return keep_season_totals(job, job.read(source_dir, "raw_game_stats"))
 
 
-def _lines_of_the_same_games(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    # The range lets Parquet skip the files of games that are long past. A batch's games are far fewer than its lines,
-    # so their measured size usually allows a broadcast, and the history is filtered where it lies.
-    games = materialize(arrived.select("game_id").distinct())
-    first, last = games.select(F.min("game_id"), F.max("game_id")).first()
-    in_range = history.where(F.col("game_id").between(F.lit(first), F.lit(last)))
-    return materialize(balanced_join(in_range, games, ["game_id"]))
-
-
 def _differences(involved: DataFrame) -> DataFrame:
     """The figures of the lines that begin to count, and the negated figures of those that cease to."""
     contested = (

@@ -9,7 +9,10 @@ from time import monotonic, sleep
 import pytest
 
 from scorebook.jobs import JOBS
+from scorebook.sinks.warehouse import Warehouse
+from scorebook.sources.tables import read_source
 from scorebook.streaming.feed import Pace
+from scorebook.streaming.line_history import LineHistory
 from tests.support import LOADED, assert_matches_sql, deliver, line, player, rows_of, salary, salary_change, stopped_at
 
 A_YEAR_LATER = datetime(2025, 5, 2)
@@ -81,6 +84,24 @@ def test_a_late_correction_can_move_a_line_to_another_season(spark, sources, tar
     assert totals() == [(2023, 2, 12)]
 
 
+def test_a_batch_reads_only_the_stored_lines_of_its_own_games(spark, sources, target):
+    history = LineHistory(Warehouse(spark, target))
+    batches = [
+        [line(game_id="G1", game_date=date(2023, 5, 1)), line(game_id="G2", game_date=date(2023, 5, 1))],
+        [line(game_id="G3", game_date=date(2022, 5, 1))],
+        [line(game_id="G1"), line(game_id="G4")],
+    ]
+    for number, lines in enumerate(batches):
+        history.record(number, read_source(spark, sources(raw_game_stats=lines), "raw_game_stats"))
+    # Made-up damage: reading the unrelated batch would now fail.
+    (unrelated,) = Path(target).glob("*/lines_seen/batch=000001-*/*/*.parquet")
+    unrelated.write_bytes(b"not a Parquet file")
+
+    involved, seasons = history.games_of(2)
+    assert rows_of(involved, "game_id", "was_known") == [("G1", False), ("G1", True), ("G4", False)]
+    assert seasons == {2023, 2024}
+
+
 def test_a_start_is_announced_once_and_never_withdrawn(spark, sources, target):
     start = line(innings_pitched=6, earned_runs=3)
     folder = sources(raw_game_stats=[start], raw_players=[player("P1", "Pitcher")] * 2)
