@@ -19,6 +19,8 @@ from scorebook.models.registry import MODELS, ModelFrames, downstream_of, upstre
 from scorebook.plans.build import Build
 from scorebook.plans.exports import export_reports
 from scorebook.plans.full_build import build_everything, build_some, check_models
+from scorebook.plans.refresh import refresh_marts
+from scorebook.quality.changes import GRAINS, compare_warehouses
 from scorebook.session import create_session
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 from scorebook.sinks.folders import superseded_folders
@@ -55,6 +57,18 @@ def build(options: Options) -> None:
         _deliver(build_everything(plan, resume=options.resume), options)
 
 
+def refresh(options: Options) -> None:
+    """Rebuild only the mart tables whose sources or settings have changed."""
+    _deliver(refresh_marts(_build(options), options.now), options)
+
+
+def compare(options: Options) -> None:
+    """List the rows in which the marts of a personal schema differ from production."""
+    production = Warehouse(create_session(), options.target)
+    personal = Warehouse(production.spark, options.target, "dev", options.personal_schema)
+    _deliver(compare_warehouses(production, personal, options.select), options)
+
+
 def run_tests(options: Options) -> None:
     """Run the data tests on the warehouse as it stands, and list each test's failures."""
     _deliver(check_models(_build(options), options.select), options)
@@ -180,6 +194,13 @@ def _parser() -> argparse.ArgumentParser:
     part.add_argument("--changed", nargs="+", metavar="NAME", help="only what depends on these sources or models")
     part.add_argument("--resume", action="store_true", help="keep the tables that a stopped build finished")
 
+    sub = add("refresh", refresh, source, target, environment, settings, result)
+    sub.add_argument("--now", type=datetime.fromisoformat, default=now, help="UTC; default: now")
+
+    sub = add("compare", compare, target, result)
+    sub.add_argument("--personal-schema", required=True)
+    sub.add_argument("--select", nargs="+", choices=GRAINS, default=list(GRAINS), metavar="MODEL")
+
     sub = add("test", run_tests, source, target, environment, settings, result)
     sub.add_argument("--select", nargs="+", choices=MODELS, default=list(MODELS), metavar="MODEL")
 

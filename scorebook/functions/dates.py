@@ -8,8 +8,11 @@ def season_date(year: str) -> str:
     return f"if({year} BETWEEN 1 AND 9999, make_date({year}, 1, 1), NULL)"
 
 
+def in_utc(value: datetime) -> datetime:
+    """A moment without a zone. A value with one is converted to UTC; one without is taken as UTC."""
+    return value if value.tzinfo is None else value.astimezone(UTC).replace(tzinfo=None)
+
+
 def moment(value: datetime) -> str:
-    """A ``timestamp_ntz`` literal. A value with a zone is converted to UTC; one without is taken as UTC."""
-    if value.tzinfo is not None:
-        value = value.astimezone(UTC).replace(tzinfo=None)
-    return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    """A ``timestamp_ntz`` literal, in UTC."""
+    return f"TIMESTAMP_NTZ '{in_utc(value).isoformat(sep=' ')}'"

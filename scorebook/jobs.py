@@ -4,12 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from scorebook.analysis import batting, estimates, opponents, payroll, pitching, teams
+from scorebook.analysis import batting, careers, estimates, opponents, payroll, pitching, teams
 from scorebook.incremental import contracts, history, latest_delivery, player_seasons
 from scorebook.learning import fair_salary, home_runs, profiles, quality_starts
 from scorebook.metrics import questions, reports
-from scorebook.plans import exports, full_build, rebuild, single_models
-from scorebook.quality import audits, repairs, runs
+from scorebook.plans import exports, full_build, rebuild, refresh, single_models
+from scorebook.quality import audits, changes, repairs, runs
 from scorebook.sources import csv_deliveries, freshness
 from scorebook.streaming import announcements, ingest, load_monitor, season_totals, team_payroll
 
@@ -18,6 +18,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for job in (
         full_build.warehouse_build,
         full_build.warehouse_build_resume,
+        refresh.warehouse_refresh,
         rebuild.salary_models_rebuild_dev,
         exports.saved_reports_export,
         freshness.source_freshness,
@@ -56,6 +57,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         repairs.dq_orphan_matches,
         repairs.dq_redelivery_impact,
         repairs.dq_register_drift,
+        changes.mart_changes_since_load,
         questions.metric_dimension_values,
         questions.adhoc_metric_query,
         questions.salary_metrics_by_team,
@@ -88,6 +90,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         payroll.payroll_rollup,
         payroll.salary_year_over_year,
         payroll.contract_coverage_gaps,
+        careers.debut_cohort_retention,
+        careers.team_roster_turnover,
         teams.team_standings,
         teams.team_strength_ratings,
         estimates.approx_active_players,

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import timedelta
 from string import Formatter
 from typing import ClassVar
 
@@ -36,6 +37,21 @@ class View:
         return tuple(dict.fromkeys(field for _, field, _, _ in Formatter().parse(self.select) if field))
 
 
+@dataclass(frozen=True)
+class RefreshRule:
+    """When a refresh rebuilds a table; by default, as soon as one of its sources has changed.
+
+    Attributes:
+        min_age: Changed sources wait until the table is this old.
+        needs_all_sources: They also wait until every source of the table has changed.
+        settings_used: What the table takes from the settings, in words. A change in that never waits.
+    """
+
+    min_age: timedelta | None = None
+    needs_all_sources: bool = False
+    settings_used: Callable[[Settings], str] = lambda settings: ""
+
+
 @dataclass(frozen=True)
 class Table:
     """A model whose rows are stored in the mart.
@@ -52,6 +68,7 @@ class Table:
     transform: Callable[..., DataFrame]
     alias: str | None = None
     listed_by: tuple[str, ...] = ()
+    refresh: RefreshRule = RefreshRule()
 
     @property
     def stored_name(self) -> str:
@@ -79,6 +96,11 @@ MODELS: dict[str, Model] = {
             "dim_roster",
             ("stg_players", "stg_teams"),
             lambda spark, settings, *inputs: marts.roster(*inputs, settings.run_date, settings.featured_team),
+            refresh=RefreshRule(
+                min_age=timedelta(hours=12),
+                needs_all_sources=True,
+                settings_used=lambda settings: f"run year {settings.run_date.year}, team {settings.featured_team}",
+            ),
         ),
         Table(
             "fct_player_salaries",
@@ -101,17 +123,23 @@ MODELS: dict[str, Model] = {
             (),
             lambda spark, settings: Spine.around(settings.run_date).days(spark),
             alias="time_spine_daily",
+            refresh=RefreshRule(settings_used=lambda settings: f"run date {settings.run_date}"),
         ),
     )
 }
 
+MART_TABLES = [model for model in MODELS.values() if isinstance(model, Table)]
+
 
 def listing(model: Model, rows: DataFrame) -> DataFrame:
     """A model's rows in the order in which they are presented: descending, nulls first.
 
-    The order is not part of the stored model, so no model or test that reads it pays for a sort.
+    The order is not part of the stored model, so no model or test that reads it pays for a sort. Ties go by input
+    partition, or else all rows with one value would be sorted in one task.
     """
-    return rows.orderBy(*map(F.desc_nulls_first, model.listed_by)) if model.listed_by else rows
+    if not model.listed_by:
+        return rows
+    return rows.orderBy(*map(F.desc_nulls_first, model.listed_by), F.spark_partition_id())
 
 
 def downstream_of(changed: Iterable[str]) -> list[Model]:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.models.registry import MODELS, Model, Table
+from scorebook.models.registry import MART_TABLES, MODELS, Model, Table
 from scorebook.operators.frames import materialize_each, union_all
 from scorebook.plans.build import Build
 from scorebook.plans.build_log import LOG_TABLE, BuildLog
@@ -14,8 +14,6 @@ from scorebook.quality.suites import declared_tests, models_read_by
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 from scorebook.sinks.warehouse import AUDIT, INTERMEDIATE, PRODUCTION, Warehouse
 
-MART_TABLES = [model for model in MODELS.values() if isinstance(model, Table)]
-
 
 def warehouse_build(
     spark: SparkSession,

@@ -3,10 +3,11 @@
 from datetime import date, datetime, timedelta
 
 from scorebook.analysis.batting import daily_batting_on_spine, hitting_streaks, season_leaderboards
+from scorebook.analysis.careers import debut_cohort_retention, team_roster_turnover
 from scorebook.analysis.pitching import season_rates_precise
 from scorebook.analysis.teams import team_standings
 from scorebook.incremental.history import batting_by_position_at_game_time
-from tests.support import line, rows_of
+from tests.support import line, rows_of, salary
 
 
 def may(day):
@@ -53,3 +54,21 @@ def test_a_position_saved_after_midnight_applies_from_the_next_day(spark, source
     folder = sources(raw_game_stats=[line(game_date=may(day)) for day in (1, 2, 3, 4)], player_changes=changes)
     batting = batting_by_position_at_game_time(spark, folder)
     assert rows_of(batting, "position", "game_lines") == [(None, 1), ("Catcher", 2), ("Shortstop", 1)]
+
+
+def test_a_cohort_starts_with_its_first_game_and_counts_a_comeback(spark, sources):
+    seasons = [("P1", 2021), ("P1", 2021), ("P2", 2021), ("P1", 2023), ("P3", 2023)]
+    lines = [line(player_id, date(year, 5, 1)) for player_id, year in seasons]
+    salaries = [salary("P1", 10, 2021), salary("P1", 30, 2021), salary("P2", 7, 2022), salary("P3", 5, 2020)]
+    cohorts = debut_cohort_retention(spark, sources(raw_game_stats=lines, raw_salaries=salaries))
+    assert rows_of(cohorts) == [(2021, 2021, 2, 30.0, 1.0), (2021, 2023, 1, None, 0.5), (2023, 2023, 1, None, 1.0)]
+
+
+def test_a_traded_player_is_lost_by_one_team_and_signed_by_the_other(spark, sources):
+    salaries = [salary("P1", 10, 2023), salary("P1", 12), salary("P2", 5, 2023), salary("P2", 8, team_id="TEAM2")]
+    turnover = team_roster_turnover(spark, sources(raw_salaries=[*salaries, salary("P1", 99, 2025)]))
+    assert rows_of(turnover, "team_id", "year", "kept", "signed", "lost", "payroll_change", "kept_share") == [
+        ("TEAM1", 2023, 0, 2, 0, 15, None),
+        ("TEAM1", 2024, 1, 0, 1, -3, 0.5),
+        ("TEAM2", 2024, 0, 1, 0, 8, None),
+    ]

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from scorebook.metrics.request import InvalidRequest
 from scorebook.models import marts
-from scorebook.models.registry import MODELS
+from scorebook.models.registry import MART_TABLES, MODELS
 from scorebook.plans.build import Build
 from scorebook.plans.build_log import BuildLog
 from scorebook.plans.exports import saved_reports_export
-from scorebook.plans.full_build import MART_TABLES, continue_marts, warehouse_build
+from scorebook.plans.full_build import continue_marts, warehouse_build
 from scorebook.plans.rebuild import rebuild_dependents
 from scorebook.quality.suites import DATA_TESTS
 from scorebook.settings import DEFAULT_SETTINGS, Settings

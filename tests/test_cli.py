@@ -3,7 +3,7 @@
 import pytest
 
 from scorebook.cli import main
-from tests.support import line, player, rows_of, salary
+from tests.support import deliver, line, player, rows_of, salary
 
 
 @pytest.fixture
@@ -42,6 +42,17 @@ def test_one_model_can_be_built_in_a_new_target(league, target, capsys):
     assert "fct_player_salaries" in printed and "stg_game_stats" not in printed
 
 
+def test_a_development_build_is_compared_with_production(spark, league, target, tmp_path):
+    refresh = ["refresh", "--source", league, "--target", target, "--run-date", "2024-10-01"]
+    assert main(refresh) == 0
+    deliver(league, "raw_game_stats", [line(runs=2)])
+    assert main([*refresh, "--environment", "dev", "--personal-schema", "dev_compared"]) == 0
+    listed = str(tmp_path / "changes")
+    assert main(["compare", "--target", target, "--personal-schema", "dev_compared", "--output", listed]) == 0
+    changes = rows_of(spark.read.parquet(listed))
+    assert changes == [("player_performance_analysis", "P1", 2024, "changed", 1, 1, "total_runs")]
+
+
 def test_the_exit_status_tells_a_stale_source(league):
     check = ["freshness", "--source", league, "--check-time"]
     assert main([*check, "2024-05-03T12:00"]) == 0

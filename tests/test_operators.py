@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scorebook.operators import ordered
+from scorebook.operators.differences import changed_keys
 from scorebook.operators.joins import attach_to_all, balanced_join, flag_unknown, hot_keys
 from scorebook.operators.linked_values import solve_linked_values
 from scorebook.operators.neighbours import nearest_neighbours
@@ -70,6 +71,18 @@ def test_unknown_keys_are_flagged_without_multiplying_rows(spark, settings):
         assert rows_of(flagged) == [(None, False), (1, False), (2, True), (2, True)]
 
 
+def test_versions_are_compared_with_copies_null_keys_and_null_values(spark):
+    columns = "key int, name string, size int"
+    before = [(1, "same", None), (2, "copied", 1), (3, "gone", 1), (None, None, 1), (5, "a", 1), (5, "b", 1)]
+    after = [(1, "same", None), *[(2, "copied", 1)] * 3, (None, "named", 1), (5, "a", 1), (5, "c", 2)]
+    assert rows_of(changed_keys(*(literal_rows(spark, rows, columns) for rows in (before, after)), ["key"])) == [
+        (None, "changed", 1, 1, "name"),
+        (2, "added", 0, 2, None),
+        (3, "removed", 1, 0, None),
+        (5, "changed", 1, 1, "name,size"),
+    ]
+
+
 def test_neighbouring_rows_are_found_across_ranges(skewed):
     ranged = ordered.with_ranges(skewed.dropna(), F.col("id"))
     assert ranged.where("key = 0").select(ordered.RANGE).distinct().count() == 8

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from scorebook.jobs import JOBS
-from scorebook.models.registry import MODELS, ModelFrames
+from scorebook.models.registry import MODELS, ModelFrames, listing
 from scorebook.session import configured
 from tests.support import NO_BROADCAST, physical_plan
 
@@ -49,3 +49,11 @@ def test_a_metric_reads_only_the_columns_that_it_needs(spark, small_league):
 def test_the_filter_on_innings_reaches_the_files(spark, small_league):
     scans = box_score_scans(physical_plan(ModelFrames(spark, small_league)["int_pitcher_performance_trends"]))
     assert scans and all("GreaterThan(innings_pitched,0.0)" in scan for scan in scans)
+
+
+def test_rows_that_tie_in_a_listing_are_sorted_by_several_tasks(spark):
+    tied = spark.range(4000, numPartitions=8).selectExpr("2024 AS year", "if(id = 1, NULL, 90000) AS salary")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        listed = listing(MODELS["pitcher_salary_analysis"], tied).selectExpr("salary", "spark_partition_id()").collect()
+    assert listed[0].salary is None
+    assert len({task for _, task in listed}) >= 4
