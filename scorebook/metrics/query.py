@@ -1,17 +1,20 @@
 """Answering a metric request with one lazy DataFrame."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.metrics.definitions import DIMENSIONS, METRICS, PLAYER, ROSTER, Cumulative, Fact
-from scorebook.metrics.request import Filter, MetricRequest
+from scorebook.metrics.definitions import DIMENSIONS, METRICS, PLAYER, ROSTER, Cumulative, Dimension, Fact
+from scorebook.metrics.request import CareerFilter, Condition, MetricRequest
 from scorebook.models.spine import Spine
 from scorebook.operators.frames import union_all
 from scorebook.operators.joins import balanced_join
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 
+# Marks the rows that hold parts of running totals.
+_RUNNING = "is_running"
+
 
 def query_metrics(
     marts: Mapping[str, DataFrame], request: MetricRequest, settings: Settings = DEFAULT_SETTINGS
@@ -19,25 +22,13 @@ def query_metrics(
     """One row per group of the request, with its dimensions and then its metrics.
 
     Each fact is reduced on its own; the reduced rows are stacked and aggregated once more. So neither fact multiplies
-    the other, and the null groups of both meet in one row without an outer join.
+    the other, the null groups of both meet in one row without an outer join, and the roster is joined only once.
 
     Args:
         marts: The roster and the fact tables by model name. Only those that the request needs are looked up.
     """
-    metrics = [METRICS[name] for name in request.metrics]
-    by_season = any(DIMENSIONS[name].is_time for name in request.group_by)
-    branches: dict[tuple[Fact, bool], dict[str, Column]] = {}
-    for metric in metrics:
-        running = by_season and isinstance(metric, Cumulative)
-        branches.setdefault((metric.fact, running), {}).update(metric.parts())
-
-    stacked = union_all(
-        _running_parts(marts, fact, parts, request, Spine.around(settings.run_date))
-        if running
-        else _parts(marts, fact, parts, request.group_by, request.where)
-        for (fact, running), parts in branches.items()
-    )
-    result = stacked.groupBy(*request.group_by).agg(*(metric.value().alias(metric.name) for metric in metrics))
+    parts = _parts(marts, request, Spine.around(settings.run_date))
+    result = parts.groupBy(*request.group_by).agg(*(METRICS[name].value().alias(name) for name in request.metrics))
     if request.order_by:
         result = result.orderBy(*map(_sort_order, [*request.order_by, *request.group_by]))
     if request.limit is not None:
@@ -45,49 +36,79 @@ def query_metrics(
     return result.toDF(*request.headings.values(), *request.metrics)
 
 
-def _parts(
-    marts: Mapping[str, DataFrame],
-    fact: Fact,
-    parts: Mapping[str, Column],
-    group_by: Sequence[str],
-    where: Sequence[Filter],
-) -> DataFrame:
-    """A fact's filtered parts with the grouping dimensions. The roster is joined after reducing to players."""
-    used = [*(DIMENSIONS[name] for name in group_by), *(condition.dimension for condition in where)]
-    from_roster = {dimension.name: F.col(dimension.column) for dimension in used if dimension.on_roster}
-    own = {dimension.name: F.col(dimension.column) for dimension in used if not dimension.on_roster}
-    keys = {name for name in group_by if name in own} | ({PLAYER} if from_roster else set())
-
-    rows = marts[fact.model].withColumns({PLAYER: F.col("player_id"), **own})
-    rows = _filtered(rows, [condition for condition in where if not condition.dimension.on_roster])
-    reduced = rows.groupBy(*sorted(keys)).agg(*(part.alias(name) for name, part in parts.items()))
-    if not from_roster:
-        return reduced
-    roster = marts[ROSTER].withColumns({PLAYER: F.col("player_id"), **from_roster}).select(PLAYER, *from_roster)
-    joined = balanced_join(reduced, roster, [PLAYER], "left", uneven="right")
-    return _filtered(joined, [condition for condition in where if condition.dimension.on_roster])
-
-
-def _running_parts(
-    marts: Mapping[str, DataFrame], fact: Fact, parts: Mapping[str, Column], request: MetricRequest, spine: Spine
+def _parts(marts: Mapping[str, DataFrame], request: MetricRequest, spine: Spine) -> DataFrame:
+    """The parts of all requested metrics, filtered, with a column for each grouping dimension."""
+    branches = _parts_by_fact(request)
+    accumulates = any(running for _, running in branches)
+
+    def must_wait(condition: Condition) -> bool:
+        """A filter on time chooses which years of a running total are shown. It does not cut off what came before."""
+        return any(dimension.on_roster or (accumulates and dimension.is_time) for dimension in condition.dimensions)
+
+    early = [condition for condition in request.where if not must_wait(condition)]
+    late = [condition for condition in request.where if must_wait(condition)]
+    needed = list(dict.fromkeys([*(DIMENSIONS[name] for name in request.group_by), *_dimensions_of(late)]))
+    from_roster = [dimension for dimension in needed if dimension.on_roster]
+    keys = [dimension for dimension in needed if not dimension.on_roster]
+    if (from_roster or request.careers) and DIMENSIONS[PLAYER] not in keys:
+        keys.append(DIMENSIONS[PLAYER])
+
+    rows = union_all(
+        _reduced(marts[fact.model], parts, keys, early).withColumn(_RUNNING, F.lit(running))
+        for (fact, running), parts in branches.items()
+    )
+    for career in request.careers:
+        rows = rows.join(_players_who_pass(marts, career), PLAYER, "left_semi")
+    if from_roster:
+        roster = marts[ROSTER].select(*_columns([DIMENSIONS[PLAYER], *from_roster]))
+        rows = balanced_join(rows, roster, [PLAYER], "left", uneven="right")
+    if accumulates:
+        rows = _carried_forward(rows, [dimension.name for dimension in keys if dimension.is_time], spine)
+    return _filtered(rows, late)
+
+
+def _parts_by_fact(request: MetricRequest) -> dict[tuple[Fact, bool], dict[str, Column]]:
+    """The aggregates to take from each fact, with those of running totals set apart."""
+    by_season = any(DIMENSIONS[name].is_time for name in request.group_by)
+    branches: dict[tuple[Fact, bool], dict[str, Column]] = {}
+    for metric in (METRICS[name] for name in request.metrics):
+        running = by_season and isinstance(metric, Cumulative)
+        branches.setdefault((metric.fact, running), {}).update(metric.parts())
+    return branches
+
+
+def _reduced(
+    fact: DataFrame, parts: Mapping[str, Column], keys: Sequence[Dimension], where: Sequence[Condition]
 ) -> DataFrame:
-    """Each season's parts, repeated for every spine year that they count towards: twelve at most.
+    rows = _filtered(fact.select("*", *_columns([*keys, *_dimensions_of(where)])), where)
+    return rows.groupBy(*(key.name for key in keys)).agg(*(part.alias(name) for name, part in parts.items()))
 
-    Filters on time choose which years are shown. They do not cut off what has accumulated before.
-    """
-    on_time = [condition for condition in request.where if condition.dimension.is_time]
-    others = [condition for condition in request.where if not condition.dimension.is_time]
-    seasons = [name for name in request.group_by if DIMENSIONS[name].is_time]
-    carried = (
-        _parts(marts, fact, parts, request.group_by, others)
-        .withColumn("spine_year", F.explode(F.lit(spine.season_dates()).cast("array<date>")))
-        .where(F.col(seasons[0]) <= F.col("spine_year"))
-        .withColumns({name: F.col("spine_year") for name in request.dimensions if DIMENSIONS[name].is_time})
+
+def _players_who_pass(marts: Mapping[str, DataFrame], career: CareerFilter) -> DataFrame:
+    per_player = query_metrics(marts, MetricRequest([career.metric], [PLAYER]))
+    return per_player.where(career.condition()).select(*_columns([DIMENSIONS[PLAYER]]))
+
+
+def _carried_forward(rows: DataFrame, seasons: Sequence[str], spine: Spine) -> DataFrame:
+    """Repeat the parts of running totals for every spine year that they count towards: twelve at most."""
+    running, own_season = F.col(_RUNNING), F.col(seasons[0])
+    years = F.when(running, F.lit(spine.season_dates()).cast("array<date>")).otherwise(F.array(own_season))
+    return (
+        rows.withColumn("counted_in", F.explode(years))
+        .where(~running | (own_season <= F.col("counted_in")))
+        .withColumns(dict.fromkeys(seasons, F.col("counted_in")))
     )
-    return _filtered(carried, on_time)
 
 
-def _filtered(rows: DataFrame, where: Sequence[Filter]) -> DataFrame:
+def _columns(dimensions: Iterable[Dimension]) -> list[Column]:
+    return [F.col(dimension.column).alias(dimension.name) for dimension in dict.fromkeys(dimensions)]
+
+
+def _dimensions_of(where: Iterable[Condition]) -> list[Dimension]:
+    return [dimension for condition in where for dimension in condition.dimensions]
+
+
+def _filtered(rows: DataFrame, where: Iterable[Condition]) -> DataFrame:
     for condition in where:
         rows = rows.where(condition.condition())
     return rows

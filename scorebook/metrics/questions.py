@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.metrics.definitions import FACTS, METRICS, PLAYER, ROSTER, ROSTER_ATTRIBUTES, Cumulative
 from scorebook.metrics.query import query_metrics
-from scorebook.metrics.request import Filter, MetricRequest
+from scorebook.metrics.request import CareerFilter, Filter, MetricRequest
 from scorebook.models.registry import ModelFrames
 from scorebook.operators.frames import union_all
 from scorebook.settings import DEFAULT_SETTINGS, Settings
@@ -64,6 +64,16 @@ def pay_and_output_by_roster_position(spark: SparkSession, source_dir: str) -> D
     return adhoc_metric_query(spark, source_dir, request)
 
 
+def power_hitter_pay_by_league(spark: SparkSession, source_dir: str, *, career_home_runs: int = 10) -> DataFrame:
+    """Contracts and pay by league and season, of the players who hit at least so many home runs in their career."""
+    request = MetricRequest(
+        ["contract_count", "total_salary", "average_salary"],
+        ["player_salary__league", "metric_time"],
+        careers=[CareerFilter("total_home_runs", ">=", career_home_runs)],
+    )
+    return adhoc_metric_query(spark, source_dir, request)
+
+
 def career_metrics_by_player(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pay and production over all seasons for every player id in either fact."""
     pay = ["total_salary", "max_salary"]

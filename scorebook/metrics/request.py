@@ -5,11 +5,12 @@ from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from difflib import get_close_matches
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scorebook.metrics.definitions import DIMENSIONS, METRICS
+from scorebook.metrics.definitions import DIMENSIONS, METRICS, Dimension
 
 _COMPARISONS: dict[str, Callable[..., Column]] = {
     "=": operator.eq,
@@ -18,15 +19,15 @@ _COMPARISONS: dict[str, Callable[..., Column]] = {
     "<=": operator.le,
     ">": operator.gt,
     ">=": operator.ge,
-    "like": lambda column, pattern: column.like(pattern),
 }
+_TEXT_TESTS: dict[str, Callable[..., Column]] = {"like": lambda column, pattern: column.like(pattern)}
 _LIST_TESTS: dict[str, Callable[..., Column]] = {
     "in": lambda column, *values: column.isin(*values),
     "not_in": lambda column, *values: ~column.isin(*values),
 }
 _NULL_TESTS: dict[str, Callable[..., Column]] = {"is_null": F.isnull, "is_not_null": F.isnotnull}
 
-OPERATORS = _COMPARISONS | _LIST_TESTS | _NULL_TESTS
+OPERATORS = _COMPARISONS | _TEXT_TESTS | _LIST_TESTS | _NULL_TESTS
 
 
 class InvalidRequest(ValueError):
@@ -50,14 +51,60 @@ class Filter:
             raise InvalidRequest(f"Test {test!r} cannot take {len(values)} values.")
         if not all(isinstance(value, self.dimension.value_type) for value in values):
             raise InvalidRequest(f"Values of {dimension!r} must be of type {self.dimension.value_type.__name__}.")
-        if test == "like" and self.dimension.value_type is not str:
+        if test in _TEXT_TESTS and self.dimension.value_type is not str:
             raise InvalidRequest(f"{dimension!r} is not text, so it cannot be matched with a pattern.")
 
+    @property
+    def dimensions(self) -> list[Dimension]:
+        return [self.dimension]
+
     def condition(self) -> Column:
         """The filter over a column that bears the dimension's name."""
         return OPERATORS[self.test](F.col(self.dimension.name), *self.values)
 
 
+class AnyOf:
+    """Filters of which at least one must hold."""
+
+    def __init__(self, *filters: Filter):
+        if not filters:
+            raise InvalidRequest("Give at least one filter to choose from.")
+        self.filters = filters
+
+    @property
+    def dimensions(self) -> list[Dimension]:
+        return [choice.dimension for choice in self.filters]
+
+    def condition(self) -> Column:
+        """The filters over columns that bear their dimensions' names."""
+        return reduce(operator.or_, (choice.condition() for choice in self.filters))
+
+
+Condition = Filter | AnyOf
+
+
+@dataclass(frozen=True)
+class CareerFilter:
+    """A condition on a player's metric over all seasons, such as ``CareerFilter("total_home_runs", ">=", 10)``.
+
+    The request's other filters do not narrow the career. A player with no row in the metric's fact never passes.
+    """
+
+    metric: str
+    test: str
+    value: float
+
+    def __post_init__(self) -> None:
+        check_names("metric", [self.metric], METRICS)
+        check_names("comparison", [self.test], _COMPARISONS)
+        if isinstance(self.value, bool) or not isinstance(self.value, int | float):
+            raise InvalidRequest(f"Metric {self.metric!r} can only be compared with a number.")
+
+    def condition(self) -> Column:
+        """The filter over a column that bears the metric's name."""
+        return _COMPARISONS[self.test](F.col(self.metric), self.value)
+
+
 @dataclass(frozen=True)
 class MetricRequest:
     """Metrics by dimensions.
@@ -66,6 +113,7 @@ class MetricRequest:
         where: Filters that must all hold.
         order_by: Requested metrics or dimensions; a leading minus sorts descending. Nulls come last.
         limit: Keep only this many of the ordered rows.
+        careers: Count only the players who pass all of these.
 
     Raises:
         InvalidRequest: If a name is unknown or repeated, or a dimension cannot be reached from one of the metrics.
@@ -73,9 +121,10 @@ class MetricRequest:
 
     metrics: Sequence[str]
     group_by: Sequence[str] = ()
-    where: Sequence[Filter] = ()
+    where: Sequence[Condition] = ()
     order_by: Sequence[str] = ()
     limit: int | None = None
+    careers: Sequence[CareerFilter] = ()
 
     def __post_init__(self) -> None:
         if not self.metrics:
@@ -93,7 +142,8 @@ class MetricRequest:
     @property
     def dimensions(self) -> list[str]:
         """All dimensions in use, for grouping or for filtering."""
-        return list(dict.fromkeys([*self.group_by, *(condition.dimension.name for condition in self.where)]))
+        filtered = (dimension.name for condition in self.where for dimension in condition.dimensions)
+        return list(dict.fromkeys([*self.group_by, *filtered]))
 
     @property
     def headings(self) -> dict[str, str]:

@@ -6,7 +6,7 @@ import pytest
 
 from scorebook.metrics.definitions import DIMENSIONS, FACTS, MART_MODELS, METRICS
 from scorebook.metrics.query import query_metrics
-from scorebook.metrics.request import Filter, InvalidRequest, MetricRequest, reachable_dimensions
+from scorebook.metrics.request import AnyOf, CareerFilter, Filter, InvalidRequest, MetricRequest, reachable_dimensions
 from scorebook.models.registry import ModelFrames
 from scorebook.operators.frames import materialize
 from tests.support import line, player, rows_of, salary, write_sources
@@ -55,12 +55,31 @@ def test_a_group_missing_from_a_fact_has_zero_totals_and_null_means(ask):
         (Filter("player", "in", "P2", "P9"), 1100),
         (Filter("player_salary__league", "not_in", "National"), 0),
         (Filter("metric_time", ">=", season(2022)), 110),
+        (AnyOf(Filter("player", "=", "P2"), Filter("metric_time", "is_null")), 1100),
+        (AnyOf(Filter("player__position", "=", "Catcher"), Filter("metric_time", "<", season(2022))), 101),
     ],
 )
 def test_filters(ask, condition, total):
     assert rows_of(ask(["total_salary"], where=[condition])) == [(total,)]
 
 
+@pytest.mark.parametrize(
+    ("careers", "totals"),
+    [
+        ([CareerFilter("total_home_runs", ">=", 4)], (100, 1)),
+        ([CareerFilter("total_home_runs", "=", 0)], (11, 3)),
+        ([CareerFilter("total_home_runs", ">=", 4), CareerFilter("max_salary", ">", 0)], (100, 0)),
+    ],
+)
+def test_career_filters_reach_across_facts(ask, careers, totals):
+    assert rows_of(ask(["total_salary", "total_wins"], careers=careers)) == [totals]
+
+
+def test_other_filters_do_not_narrow_a_career(ask):
+    early = Filter("metric_time", "<", season(2022))
+    assert rows_of(ask(["total_salary"], where=[early], careers=[CareerFilter("total_wins", ">", 0)])) == [(1,)]
+
+
 def test_a_time_filter_picks_years_without_cutting_off_the_running_total(ask):
     recent = Filter("metric_time__year", ">=", season(2021))
     result = ask(["total_salary", "cumulative_salary", "cumulative_home_runs"], ["metric_time"], [recent])
@@ -116,6 +135,10 @@ def test_the_definitions_are_complete():
         (lambda: Filter("player", "=", "P1", "P2"), "cannot take 2"),
         (lambda: Filter("player__is_pitcher", "=", "yes"), "type bool"),
         (lambda: Filter("player__is_pitcher", "like", True), "not text"),
+        (AnyOf, "at least one filter"),
+        (lambda: MetricRequest(["total_hits"], where=[AnyOf(Filter("player_salary", "is_null"))]), "be reached"),
+        (lambda: CareerFilter("total_hits", "like", 1), "Unknown comparison"),
+        (lambda: CareerFilter("total_hits", ">", "1"), "with a number"),
     ],
 )
 def test_invalid_requests_are_refused(make, message):
