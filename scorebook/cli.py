@@ -14,8 +14,17 @@ from scorebook.jobs import JOBS
 from scorebook.metrics.definitions import DIMENSIONS, MART_MODELS, METRICS
 from scorebook.metrics.query import query_metrics
 from scorebook.metrics.reports import SAVED_REPORTS
-from scorebook.metrics.request import OPERATORS, Filter, MetricRequest, check_names, reachable_dimensions
+from scorebook.metrics.request import (
+    OPERATORS,
+    AnyOf,
+    CareerFilter,
+    Filter,
+    MetricRequest,
+    check_names,
+    reachable_dimensions,
+)
 from scorebook.models.registry import MODELS, ModelFrames, downstream_of, upstream_of
+from scorebook.operators.frames import cached
 from scorebook.plans.build import Build
 from scorebook.plans.exports import export_reports
 from scorebook.plans.full_build import build_everything, build_some, check_models
@@ -26,10 +35,10 @@ from scorebook.settings import DEFAULT_SETTINGS, Settings
 from scorebook.sinks.folders import superseded_folders
 from scorebook.sinks.warehouse import MART, PRODUCTION, Warehouse
 from scorebook.sources import freshness
-from scorebook.sources.csv_deliveries import load_deliveries, read_csv_files
+from scorebook.sources.csv_deliveries import load_deliveries, read_csv_files, write_as_sources
 from scorebook.streaming.feed import CATCH_UP, Pace
 
-EXIT_STALE_SOURCE = 1
+EXIT_CHECK_FAILED = 1
 EXIT_BAD_INPUT = 2
 
 Options = argparse.Namespace
@@ -69,9 +78,11 @@ def compare(options: Options) -> None:
     _deliver(compare_warehouses(production, personal, options.select), options)
 
 
-def run_tests(options: Options) -> None:
+def run_tests(options: Options) -> int:
     """Run the data tests on the warehouse as it stands, and list each test's failures."""
-    _deliver(check_models(_build(options), options.select), options)
+    with cached(check_models(_build(options), options.select)) as results:
+        _deliver(results, options)
+        return EXIT_CHECK_FAILED if options.strict and not results.where("status = 'warn'").isEmpty() else 0
 
 
 def export(options: Options) -> None:
@@ -81,9 +92,7 @@ def export(options: Options) -> None:
 
 def query(options: Options) -> None:
     """Answer a request for metrics, from the sources or from built marts."""
-    filters = [_filter(*words) for words in options.where]
-    order = [f"-{key.removesuffix(':desc')}" if key.endswith(":desc") else key for key in options.order_by]
-    request = MetricRequest(options.metrics, options.group_by, filters, order, options.limit)
+    request = _request(options)
     settings = _settings(options)
     if options.source:
         marts = ModelFrames(create_session(), options.source, settings)
@@ -101,15 +110,18 @@ def check_freshness(options: Options) -> int:
         check_time=options.check_time,
         warn_after_hours=options.warn_after,
         error_after_hours=options.error_after,
-    ).cache()
-    _deliver(report, options)
-    return 0 if report.where("status = 'error'").isEmpty() else EXIT_STALE_SOURCE
+    )
+    with cached(report):
+        _deliver(report, options)
+        return 0 if report.where("status = 'error'").isEmpty() else EXIT_CHECK_FAILED
 
 
 def load_csv(options: Options) -> None:
     """Load a folder of CSV deliveries into typed tables and account for every line."""
     warehouse = _warehouse(options)
     _deliver(load_deliveries(warehouse, read_csv_files(warehouse.spark, options.folder), trim=options.trim), options)
+    if options.as_source:
+        write_as_sources(warehouse, options.as_source, options.loaded_at)
 
 
 def run(options: Options) -> None:
@@ -156,6 +168,15 @@ def _settings(options: Options) -> Settings:
     return Settings(options.run_date, options.featured_team)
 
 
+def _request(options: Options) -> MetricRequest:
+    filters = [_filter(*words) for words in options.where]
+    if options.where_any:
+        filters.append(AnyOf(*(_filter(*words) for words in options.where_any)))
+    careers = [CareerFilter(metric, test, float(value)) for metric, test, value in options.career]
+    order = [f"-{key.removesuffix(':desc')}" if key.endswith(":desc") else key for key in options.order_by]
+    return MetricRequest(options.metrics, options.group_by, filters, order, options.limit, careers)
+
+
 def _filter(dimension: str, test: str = "", *values: str) -> Filter:
     readers = {str: str, date: date.fromisoformat, bool: lambda text: {"true": True, "false": False}.get(text.lower())}
     check_names("dimension", [dimension], DIMENSIONS)
@@ -203,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = add("test", run_tests, source, target, environment, settings, result)
     sub.add_argument("--select", nargs="+", choices=MODELS, default=list(MODELS), metavar="MODEL")
+    sub.add_argument("--strict", action="store_true", help="exit with status 1 if a test has failures")
 
     sub = add("export", export, source, target, environment, settings, result)
     sub.add_argument("reports", nargs="*", help="default: all")
@@ -215,6 +237,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--group-by", nargs="+", default=[], metavar="DIMENSION")
     tests = f"DIMENSION TEST [VALUE ...], where TEST is one of: {' '.join(OPERATORS)}; may be repeated"
     sub.add_argument("--where", nargs="+", action="append", default=[], metavar="WORD", help=tests)
+    choices = "like --where, but only one of these must hold"
+    sub.add_argument("--where-any", nargs="+", action="append", default=[], metavar="WORD", help=choices)
+    career = "METRIC TEST NUMBER: count only the players whose career passes; may be repeated"
+    sub.add_argument("--career", nargs=3, action="append", default=[], metavar="WORD", help=career)
     sub.add_argument("--order-by", nargs="+", default=[], metavar="NAME[:desc]")
     sub.add_argument("--limit", type=int)
 
@@ -226,6 +252,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = add("load-csv", load_csv, target, environment, result)
     sub.add_argument("folder", help="folder with files named <source>*.csv")
     sub.add_argument("--trim", action="store_true", help="strip spaces from both ends of each value")
+    sub.add_argument("--as-source", metavar="FOLDER", help="also write the loaded rows as a new source folder")
+    sub.add_argument("--loaded-at", type=datetime.fromisoformat, default=now, help="for --as-source; default: now")
 
     sub = add("run", run, source, settings, result)
     sub.add_argument("job", choices=JOBS, metavar="job", help="see: list jobs")

@@ -9,7 +9,7 @@ from scorebook.incremental import contracts, history, latest_delivery, player_se
 from scorebook.learning import fair_salary, home_runs, profiles, quality_starts
 from scorebook.metrics import questions, reports
 from scorebook.plans import exports, full_build, rebuild, refresh, single_models
-from scorebook.quality import audits, changes, repairs, runs
+from scorebook.quality import audits, changes, drift, repairs, runs
 from scorebook.sources import csv_deliveries, freshness
 from scorebook.streaming import announcements, ingest, load_monitor, season_totals, team_payroll
 
@@ -54,6 +54,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         audits.dq_source_profile,
         audits.dq_mart_reconciliation,
         audits.dq_namesake_collisions,
+        drift.dq_null_rate_drift,
         repairs.dq_orphan_matches,
         repairs.dq_redelivery_impact,
         repairs.dq_register_drift,
@@ -63,6 +64,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         questions.salary_metrics_by_team,
         questions.pitching_metrics_filtered,
         questions.pay_and_output_by_roster_position,
+        questions.power_hitter_pay_by_league,
         questions.career_metrics_by_player,
         questions.all_metrics_overall,
         questions.cumulative_salary_by_season,

@@ -5,6 +5,7 @@ keys are salted: their rows are spread over many tasks, and their partners are c
 is the number of the input partition, which spreads even identical rows and is the same when a task is run again.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Literal
@@ -16,6 +17,8 @@ from scorebook.operators.frames import materialize
 from scorebook.operators.sizes import fits_broadcast, measured, reads_little
 from scorebook.session import shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 # A key is hot if it holds at least 1 / MAX_HOT_KEYS of the rows. Milder skew is left to adaptive execution.
@@ -80,6 +83,7 @@ def salted_join(
     hot_right = [key for key in hot_right if key not in hot_left]
     if not hot_left and not hot_right:
         return left.join(right, list(keys), how)
+    logger.info("Salting %d hot values of %s", len(hot_left) + len(hot_right), ", ".join(keys))
     joined = _with_salt(left, keys, spread=hot_left, copied=hot_right).join(
         _with_salt(right, keys, spread=hot_right, copied=hot_left).withColumn(_MATCHED, F.lit(True)),
         [*keys, _SALT],

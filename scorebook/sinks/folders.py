@@ -4,6 +4,7 @@ Nothing is ever written over. Every write goes to a new folder, and counts only
 marker there. A stopped job therefore leaves at most a folder that nobody reads.
 """
 
+import logging
 import tempfile
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -15,12 +16,15 @@ from pyspark.sql.types import StructType
 
 from scorebook.session import literal_rows
 
+logger = logging.getLogger(__name__)
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # The kinds of write: a version replaces a whole table, a revision replaces some partitions, and a batch adds rows.
 VERSION = "version"
 REVISION = "revision"
 BATCH = "batch"
+KINDS = (VERSION, REVISION, BATCH)
 
 _scratch_of_block: ContextVar[list[str]] = ContextVar("scratch_of_block")
 
@@ -117,7 +121,7 @@ class TableFolder:
         """The sub-folder of each finished write, in ascending order of their numbers."""
         markers = find(self.spark, self.root, f"{self.kind}=*/_SUCCESS")
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        return dict(sorted((int(folder.rpartition("=")[2].partition("-")[0]), folder) for folder in folders))
+        return dict(sorted((_write_number(folder), folder) for folder in folders))
 
     def latest(self) -> str | None:
         """The sub-folder of the finished write with the greatest number."""
@@ -134,10 +138,16 @@ class TableFolder:
         return {path.rpartition("/")[2]: path for path in self.finished_partitions()}
 
     def superseded(self) -> list[str]:
-        """The finished folders that later writes have replaced."""
+        """The folders that later writes have replaced, and the unfinished attempts that they have overtaken."""
+        finished = self.finished()
+        complete, newest = set(finished.values()), max(finished, default=-1)
+        attempts = find(self.spark, self.root, f"{self.kind}=*")
+        unread = {folder for folder in attempts if folder not in complete and _write_number(folder) <= newest}
         if self.kind == REVISION:
-            return sorted(set(self.finished_partitions()).difference(self.current_partitions().values()))
-        return list(self.finished().values())[:-1] if self.kind == VERSION else []
+            unread.update(set(self.finished_partitions()).difference(self.current_partitions().values()))
+        elif self.kind == VERSION:
+            unread.update(folder for number, folder in finished.items() if number < newest)
+        return sorted(unread)
 
     def write(
         self,
@@ -160,6 +170,7 @@ class TableFolder:
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.partitionBy(*partition_by).parquet(folder)
+        logger.info("Wrote %s", folder)
         return folder
 
     def read(self, schema: StructType, folders: Collection[str]) -> DataFrame:
@@ -171,10 +182,14 @@ class TableFolder:
 
 def superseded_folders(spark: SparkSession, target: str) -> list[str]:
     """The folders in a target that no table reads any more. Removing them is left to the operator's retention rule."""
-    tables = (TableFolder(spark, root, kind) for root in find(spark, target, "*/*") for kind in (VERSION, REVISION))
+    tables = (TableFolder(spark, root, kind) for root in find(spark, target, "*/*") for kind in KINDS)
     return [path for table in tables for path in table.superseded()]
 
 
+def _write_number(folder: str) -> int:
+    return int(folder.rpartition("=")[2].partition("-")[0])
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

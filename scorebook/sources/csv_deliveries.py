@@ -6,19 +6,21 @@ large file is parsed by many tasks. In the landing layer each source gets three
 """
 
 from collections.abc import Iterable
+from datetime import datetime
 from functools import partial, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorebook.functions.dates import moment
 from scorebook.operators.frames import materialize, union_all
 from scorebook.operators.joins import balanced_join, flag_unknown
 from scorebook.operators.sizes import measured
 from scorebook.session import run_concurrently
 from scorebook.sinks.warehouse import DESTINATION, LANDING, Warehouse
 from scorebook.sources.schemas import DELIVERED_COLUMNS, RAW_TABLES, ddl
-from scorebook.sources.tables import read_source
+from scorebook.sources.tables import read_source, source_path
 
 # Spark's CSV parser and its casts forgive stray quotes, blanks, plus signs and short dates. These patterns do not:
 # one RFC 4180 field, and the spelling of each type.
@@ -120,6 +122,16 @@ def load_deliveries(warehouse: Warehouse, lines: DataFrame, *, trim: bool = Fals
     return outcomes.groupBy("source_table", "file_name").agg(*counts)
 
 
+def write_as_sources(warehouse: Warehouse, source_dir: str, loaded_at: datetime) -> None:
+    """Make a new source folder from the loaded rows, so that a build can read them. An existing table is refused."""
+
+    def write(table: str) -> None:
+        rows = warehouse.read(LANDING, f"{table}_loaded").withColumn("loaded_at", F.expr(moment(loaded_at)))
+        rows.write.mode("errorifexists").parquet(source_path(source_dir, table))
+
+    run_concurrently(warehouse.spark, write, RAW_TABLES)
+
+
 def csv_load_sources(spark: SparkSession, source_dir: str, *, target: str | None = None) -> DataFrame:
     """Load every delivery and account for each file's lines. Loading again replaces the tables and adds nothing."""
     return load_deliveries(Warehouse(spark, target), read_source(spark, source_dir, "csv_lines"))

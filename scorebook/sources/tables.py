@@ -32,6 +32,8 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """
     path = source_path(source_dir, table)
     stored = dict(spark.read.parquet(path).dtypes)
+    if spark.conf.get("spark.sql.caseSensitive") == "false":
+        stored = {name.lower(): kind for name, kind in stored.items()}
     problems = [
         f"{name} is {stored[name]}, not {kind}" if name in stored else f"{name} is missing"
         for name, kind in COLUMNS[table].items()

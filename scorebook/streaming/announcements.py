@@ -8,7 +8,7 @@ from scorebook.functions.text import FULL_NAME, IS_PITCHER
 from scorebook.operators.frames import materialize
 from scorebook.operators.joins import balanced_join
 from scorebook.operators.sizes import measured
-from scorebook.sinks.batch_tables import AppendTable, seasons_of
+from scorebook.sinks.batch_tables import AppendTable
 from scorebook.sinks.warehouse import MART, Warehouse
 from scorebook.sources.schemas import LACKS_LINE_KEY
 from scorebook.sources.tables import read_source
@@ -22,7 +22,7 @@ def announce_quality_starts(job: StreamJob, lines: DataFrame, players: DataFrame
     """Append to the mart table ``quality_starts`` whenever a registered pitcher's start first qualifies.
 
     A later correction does not withdraw it. A start may be sent again at any time, so deduplicating in executor state
-    would hold every start for ever. Each batch is instead checked against the table's own rows of the same seasons.
+    would hold every start for ever. Each batch is instead checked against the table's own rows of the same days.
     """
     announced = AppendTable(job.warehouse, MART, "quality_starts", _COLUMNS)
     pitchers = measured(players.where(IS_PITCHER).groupBy("player_id").agg(F.expr(f"min({FULL_NAME}) AS full_name")))
@@ -32,7 +32,7 @@ def announce_quality_starts(job: StreamJob, lines: DataFrame, players: DataFrame
         if number in announced.applied:
             return
         starts = materialize(batch.distinct())
-        new = starts.join(announced.read(seasons_of(starts)), _START_KEY, "left_anti")
+        new = starts.join(_of_the_same_days(announced, starts), _START_KEY, "left_anti")
         named = balanced_join(new, pitchers, ["player_id"], left_keys_from=starts)
         announced.append(number, named.hint("rebalance", "year"))
 
@@ -47,3 +47,11 @@ def stream_quality_starts(
     job = StreamJob(Warehouse(spark, target), "quality_starts", pace)
     lines = job.read(source_dir, "raw_game_stats", [*_START_KEY, "innings_pitched", "earned_runs"])
     return announce_quality_starts(job, lines, read_source(spark, source_dir, "raw_players"))
+
+
+def _of_the_same_days(announced: AppendTable, starts: DataFrame) -> DataFrame:
+    """The announcements from the first to the last game day that a batch has in each season. Parquet skips the rest."""
+    day = F.unix_date("game_date")
+    spans = starts.groupBy("year").agg(F.min(day), F.max(day)).collect()
+    within = [f"game_date BETWEEN date_from_unix_date({low}) AND date_from_unix_date({high})" for _, low, high in spans]
+    return announced.read([span.year for span in spans]).where(" OR ".join(within) or "false")

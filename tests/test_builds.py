@@ -19,7 +19,7 @@ from scorebook.plans.rebuild import rebuild_dependents
 from scorebook.quality.suites import DATA_TESTS
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 from scorebook.sinks.warehouse import MART, Warehouse
-from scorebook.sources.tables import SourceSchemaError
+from scorebook.sources.tables import SourceSchemaError, read_source
 from tests.support import assert_matches_sql, deliver, line, player, rows_of, salary
 
 
@@ -58,6 +58,13 @@ def test_a_bad_source_stops_the_build_before_any_model_is_published(spark, leagu
     assert not any(spark.catalog.tableExists(f"dev_bad_source.{model.stored_name}") for model in MODELS.values())
 
 
+def test_source_columns_may_be_in_upper_case(spark, league):
+    path = f"{league}/raw_salaries.parquet/part-0.parquet"
+    salaries = pq.read_table(path)
+    pq.write_table(salaries.rename_columns([name.upper() for name in salaries.column_names]), path)
+    assert rows_of(read_source(spark, league, "raw_salaries"), "player_id", "year") == [("P1", 2024)]
+
+
 def test_a_build_that_fails_while_writing_is_resumed(spark, league, target, monkeypatch):
     build = Build(Warehouse(spark, target, "dev", "dev_resume"), league)
     with monkeypatch.context() as patch:

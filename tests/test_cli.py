@@ -70,6 +70,29 @@ def test_csv_files_are_loaded(spark, tmp_path, target):
     assert rows_of(spark.table("landing.raw_salaries_loaded")) == [("P1", 2024, 5, "TEAM1")]
 
 
+def test_loaded_csv_files_can_serve_as_sources(spark, tmp_path, target, capsys):
+    (tmp_path / "raw_salaries.csv").write_text("player_id,year,salary,team_id\nP1,2024,700,TEAM1\nP2,2024,77,TEAM1\n")
+    load = ["load-csv", str(tmp_path), "--target", target, "--as-source", str(tmp_path / "raw")]
+    assert main(load) == 0
+    assert main(["query", "total_salary", "total_hits", "--source", str(tmp_path / "raw")]) == 0
+    assert "777" in capsys.readouterr().out
+    assert main(load) == 2
+
+
+def test_alternative_and_career_filters(league, capsys):
+    either = "--where-any player__position = Catcher --where-any metric_time < 2024-01-01"
+    assert main(["query", "total_salary", *either.split(), "--source", league]) == 0
+    assert "666" in capsys.readouterr().out
+    assert main(["query", "total_salary", "--career", "contract_count", ">", "1", "--source", league]) == 0
+    assert "555" in capsys.readouterr().out
+
+
+def test_failed_tests_change_the_exit_status_only_on_request(spark, sources, target):
+    check = ["test", "--source", sources(raw_players=[player(None)]), "--target", target, "--select", "stg_players"]
+    assert main(check) == 0
+    assert main([*check, "--strict"]) == 1
+
+
 def test_jobs_run_by_name(league, capsys):
     assert main(["run", "roster_current_team", "--source", league, "--run-date", "2023-12-31"]) == 0
     assert "444" in capsys.readouterr().out

@@ -1,11 +1,12 @@
 """What the data tests and rules store, and how freshness is judged."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from scorebook.quality.audits import dq_orphan_players
+from scorebook.quality.drift import dq_null_rate_drift
 from scorebook.quality.runs import dq_box_score_rules, dq_staging_tests
 from scorebook.sources.freshness import source_freshness
 from tests.support import line, player, rows_of, salary
@@ -63,3 +64,10 @@ def test_freshness_limits_are_inclusive_and_an_empty_source_is_an_error(spark, s
     assert [status for _, status in rows_of(report, "source_table", "status")] == ["pass", "warn", "error", "error"]
     with pytest.raises(ValueError):
         source_freshness(spark, folder, warn_after_hours=4, error_after_hours=3)
+
+
+def test_a_column_that_empties_is_a_warning_and_a_stray_null_is_not(spark, sources):
+    june = line(rbi=None, loaded_at=datetime(2024, 6, 1))
+    drift = dq_null_rate_drift(spark, sources(raw_game_stats=[line()] * 50 + [june] * 20 + [june | {"hits": None}]))
+    warned = rows_of(drift.where("status = 'warn'"), "column_name", "load_month", "null_count", "expected_nulls")
+    assert warned == [("rbi", date(2024, 6, 1), 21, 0.0)]

@@ -73,8 +73,10 @@ def test_a_write_without_its_marker_is_invisible_and_is_done_again(spark, wareho
     unmarked.partitionBy("year").parquet(f"{target}/mart/cut_short/revision=000001-abc")
     table = SeasonTable(warehouse, MART, "cut_short", COLUMNS)
     assert not table.applied and table.read().isEmpty() and spark.table("mart.cut_short").isEmpty()
+    assert superseded_folders(spark, target) == []
     table.merge(1, amounts((2024, 1)), add_up)
     assert rows_of(table.read()) == [(2024, 1)]
+    assert superseded_folders(spark, target) == [f"file:{target}/mart/cut_short/revision=000001-abc"]
 
 
 def test_a_replaced_table_may_change_its_columns(spark, warehouse, amounts):
