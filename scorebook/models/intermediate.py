@@ -12,13 +12,13 @@ from scorebook.operators.joins import salting_sql
 from scorebook.sources.schemas import BOX_SCORE_FIGURES
 
 # A window per pitcher and season would put all of the stand-in's outings of a year in one task. The totals are
-# therefore aggregated apart and attached by one salted join, which brings the pitcher's name along.
+# therefore aggregated apart, joined to the register and then attached to the outings. Both joins are salted.
 PITCHER_TRENDS = f"""
     WITH outings AS (
         SELECT *, year(game_date) AS season FROM {{stg_game_stats}} WHERE innings_pitched > 0
     ),
     pitchers AS (
-        SELECT player_id, full_name FROM {{stg_players}} WHERE {IS_PITCHER}
+        SELECT player_id, full_name FROM {{stg_players}} WHERE {IS_PITCHER} AND player_id IS NOT NULL
     ),
     season_sums AS (
         SELECT {EVERY_COLUMN_FENCED} FROM (
@@ -28,18 +28,24 @@ PITCHER_TRENDS = f"""
             FROM outings GROUP BY player_id, season
         )
     ),
+    entries AS (
+        SELECT player_id, count(*) AS row_count FROM pitchers GROUP BY player_id
+    ),
+    weighted_sums AS (
+        SELECT season_sums.*, if(season IS NULL, NULL, entries.row_count) AS weight
+        FROM season_sums JOIN entries ON season_sums.player_id = entries.player_id
+    ),
+    {salting_sql("pitchers", "weighted_sums", "entries", ["player_id"], ["full_name"])},
     pitcher_seasons AS (
-        SELECT player_id, season, full_name, if(season IS NULL, NULL, entries) AS weight,
+        SELECT player_id, season, full_name,
                CAST(weight * innings AS {INNINGS_TOTAL_TYPE}) AS season_innings,
                weight * earned AS season_earned_runs,
                weight * struck_out AS season_strikeouts,
                weight * quality_starts AS season_quality_starts,
                {rates.over_nine_innings("weight * earned", "weight * innings")} AS season_era
-        FROM season_sums
-        JOIN (SELECT player_id, count(*) AS entries FROM pitchers GROUP BY player_id) USING (player_id)
-        JOIN pitchers USING (player_id)
+        FROM weighted_sums_salted JOIN pitchers_salted USING (salt, player_id)
     ),
-    {salting_sql("outings", "pitcher_seasons", "season_sums", ["player_id", "season"], "hash(game_id, game_date)")}
+    {salting_sql("outings", "pitcher_seasons", "season_sums", ["player_id", "season"], ["game_id"])}
     SELECT o.player_id, full_name, game_date, innings_pitched, earned_runs, hits_allowed, walks_allowed,
            strikeouts_pitched, win, loss, save,
            {rates.per_inning_times_nine("strikeouts_pitched", "innings_pitched")} AS k_per_9,
@@ -106,7 +112,7 @@ PLAYER_VALUE = f"""
     pay_sizes AS (
         SELECT player_id, year, count(*) AS row_count FROM pay GROUP BY ALL
     ),
-    {salting_sql("pay", "seasons", "pay_sizes", ["player_id", "year"], "spark_partition_id()")}
+    {salting_sql("pay", "seasons", "pay_sizes", ["player_id", "year"], ["salary"])}
     SELECT player_id, full_name, position, year, {", ".join(map(total_name, _VALUED_FIGURES))}, batting_average, era,
            salary, salary_millions, {", ".join(_PEER_AVERAGES)},
            {_against_peers("batting_average - league_avg_batting", "league_avg_batting")} AS batting_avg_vs_league_pct,

@@ -8,6 +8,7 @@ Cells follow the density of the data, so the work per point does not grow with t
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from math import inf
 
 import numpy as np
@@ -30,6 +31,9 @@ _ROUNDING_MARGIN = 1 + 1e-9
 # Distances are worked out for this many points at a time, which keeps the matrix in the processor's cache.
 _BLOCK_ROWS = 32
 
+# One level of cuts: left-joins rows, by their ``cell``, to the parts that it was cut into.
+Level = Callable[[DataFrame], DataFrame]
+
 
 def nearest_neighbours(
     rows: DataFrame, group: str, key: str, coordinates: Sequence[str], k: int, cell_size: int = CELL_SIZE
@@ -58,16 +62,16 @@ def nearest_neighbours(
     return nearest.toDF(group, key, "neighbour", "distance", "place")
 
 
-def _place_in_cells(points: DataFrame, axes: Sequence[str], cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Give each point a ``cell`` and a first ``radius``. Also returns how cells were cut, one table per level."""
+def _place_in_cells(points: DataFrame, axes: Sequence[str], cell_size: int) -> tuple[DataFrame, list[Level]]:
+    """Give each point a ``cell`` and a first ``radius``. Also returns how the cells were cut, level by level."""
     placed = materialize(points.withColumns({"cell": F.col("group").cast("string"), "radius": F.lit(inf)}))
     along = _along_cut_axis(axes)
     levels = []
     while not placed.groupBy("cell").count().where(F.col("count") > cell_size).isEmpty():
-        levels.append(materialize(_parts_of_overfull_cells(placed, axes, cell_size)))
-        # Near the root the parts are few enough to broadcast. Further down, the cells are too small to be skewed.
+        parts = materialize(_parts_of_overfull_cells(placed, axes, cell_size))
+        levels.append(partial(balanced_join, right=parts, keys=["cell"], how="left", left_keys_from=placed))
         moved = (
-            placed.join(levels[-1], "cell", "left")
+            levels[-1](placed)
             .where(f"part IS NULL OR (low <= {along} AND {along} < high)")
             .withColumns({"cell": F.coalesce("part", "cell"), "radius": F.least("radius", "diameter")})
         )
@@ -115,7 +119,7 @@ def _parts_of_overfull_cells(placed: DataFrame, axes: Sequence[str], cell_size:
     )
 
 
-def _search(placed: DataFrame, levels: Sequence[DataFrame], axes: Sequence[str], k: int) -> DataFrame:
+def _search(placed: DataFrame, levels: Sequence[Level], axes: Sequence[str], k: int) -> DataFrame:
     """Pairs of a point and a neighbour, among which are the point's true ``k`` nearest."""
 
     def by_cell(rows: DataFrame) -> GroupedData:
@@ -130,15 +134,15 @@ def _search(placed: DataFrame, levels: Sequence[DataFrame], axes: Sequence[str],
     return by_cell(visitors).cogroup(by_cell(hosts)).applyInArrow(look_around, found).where("point != neighbour")
 
 
-def _visits(points: DataFrame, levels: Sequence[DataFrame], axes: Sequence[str]) -> DataFrame:
+def _visits(points: DataFrame, levels: Sequence[Level], axes: Sequence[str]) -> DataFrame:
     """Each point once for every cell within its radius. ``gap_*`` is how far the cell lies off along each axis."""
     visits = points.withColumns({"cell": F.col("group").cast("string"), **{f"gap_{x}": F.lit(0.0) for x in axes}})
     gaps = {
         f"gap_{x}": F.expr(f"if(axis = {axis}, greatest(gap_{x}, low - {x}, {x} - high), gap_{x})")
         for axis, x in enumerate(axes)
     }
-    for parts in levels:
-        descended = visits.join(parts, "cell", "left").withColumns({"cell": F.coalesce("part", "cell"), **gaps})
+    for with_parts in levels:
+        descended = with_parts(visits).withColumns({"cell": F.coalesce("part", "cell"), **gaps})
         visits = descended.where(f"{_length(gaps)} <= radius").select(*visits.columns)
     return visits.drop(*gaps)
 

@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorebook.jobs import JOBS
 from scorebook.models.registry import MODELS, ModelFrames, listing
+from scorebook.operators.frames import materialize
 from scorebook.session import configured
-from tests.support import NO_BROADCAST, physical_plan
+from tests.support import NO_BROADCAST, line, physical_plan, player, salary
 
 
 @pytest.fixture(autouse=True)
@@ -57,3 +59,25 @@ def test_rows_that_tie_in_a_listing_are_sorted_by_several_tasks(spark):
         listed = listing(MODELS["pitcher_salary_analysis"], tied).selectExpr("salary", "spark_partition_id()").collect()
     assert listed[0].salary is None
     assert len({task for _, task in listed}) >= 4
+
+
+@pytest.mark.parametrize(
+    ("name", "repeated"),
+    [
+        ("int_pitcher_performance_trends", "raw_game_stats"),
+        ("dim_roster", "raw_players"),
+        ("fct_player_salaries", "raw_salaries"),
+    ],
+)
+def test_copies_of_one_source_row_are_spread_over_tasks(spark, sources, name, repeated):
+    folder = sources(
+        raw_game_stats=[line(innings_pitched=7)], raw_players=[player("P1", "Pitcher")], raw_salaries=[salary()]
+    )
+    frames = ModelFrames(spark, folder)
+    row = frames[repeated].first()
+    values = (F.lit(row[column]).cast(kind).alias(column) for column, kind in frames[repeated].dtypes)
+    frames[repeated] = materialize(spark.range(160_000, numPartitions=16).select(*values))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.files.minPartitionNum": "32"}):
+        tasks = frames[name].withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    assert sum(task["count"] for task in tasks) == 160_000
+    assert len(tasks) >= 4
