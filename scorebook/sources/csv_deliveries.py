@@ -41,7 +41,7 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     A line's number is its place in its input split plus the lines of the file's earlier splits, so no file has to
     pass through one task.
     """
-    files = spark.read.option("pathGlobFilter", f"{{{','.join(RAW_TABLES)}}}*.csv").text(folder)
+    files = spark.read.text(f"{folder}/{{{','.join(RAW_TABLES)}}}*.csv")
     lines = materialize(
         files.select(
             F.monotonically_increasing_id().alias("line_id"),
