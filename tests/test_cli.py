@@ -1,8 +1,12 @@
 """The command line, from arguments to printed results and exit statuses."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from scorebook.cli import main
+from scorebook.jobs import JOBS
 from tests.support import deliver, line, player, rows_of, salary
 
 
@@ -102,3 +106,8 @@ def test_jobs_run_by_name(league, capsys):
 def test_listings(kind, capsys):
     assert main(["list", kind]) == 0
     assert len(capsys.readouterr().out.splitlines()) >= 7
+
+
+def test_the_job_list_names_every_job():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == set(JOBS)
