@@ -104,6 +104,15 @@ def test_views_stay_exact_when_they_salt_a_key(spark, sources, name):
         assert_matches_sql(ModelFrames(spark, folder)[name], folder, name)
 
 
+def test_pitcher_trends_stay_exact_when_one_id_fills_the_register(spark, sources):
+    entries = [player("P1", "Pitcher", last_name=str(number % 50)) for number in range(2 * ROWS_PER_SALT)]
+    outings = [line(innings_pitched=7), line(game_date=None, innings_pitched=2), line("P2", innings_pitched=3)]
+    folder = sources(raw_game_stats=outings, raw_players=[*entries, player("P2", "Pitcher")])
+    name = "int_pitcher_performance_trends"
+    with configured(spark, NO_BROADCAST):
+        assert_matches_sql(ModelFrames(spark, folder)[name], folder, name)
+
+
 @pytest.mark.parametrize(
     ("run_date", "first_day", "last_day"),
     [
