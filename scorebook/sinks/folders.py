@@ -7,7 +7,7 @@ marker there. A stopped job therefore leaves at most a folder that nobody reads.
 import logging
 import tempfile
 from collections.abc import Collection, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -47,16 +47,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/scorebook-{purpose}-{uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
     """An unused path for an intermediate result, inside a folder that is made here.
 
-    That folder is removed at the end of the enclosing ``short_lived_scratch`` block, or else of the application.
+    That folder is removed at the end of the enclosing ``short_lived_scratch`` block. Outside such a block, or if it is
+    ``lasting``, it is removed at the end of the application.
     """
     folder = new_folder(spark, "scratch")
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    _scratch_of_block.get([]).append(folder)
+    if not lasting:
+        _scratch_of_block.get([]).append(folder)
     return f"{folder}/rows"
 
 
@@ -87,6 +89,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that must not exist yet."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether an existing path is a folder rather than a single file."""
     file_system, path = _resolve(spark, location)
