@@ -2,7 +2,8 @@
 
 A side is broadcast only if its estimated size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that, hot
 keys are salted: their rows are spread over many tasks, and their partners are copied to each of those tasks. The salt
-is the number of the input partition, which spreads even identical rows and is the same when a task is run again.
+comes from a row's content and its input partition. The one spreads a key that lies in a single partition, the other
+spreads identical rows, and both are the same when a task is run again.
 """
 
 import logging
@@ -171,7 +172,7 @@ def _with_salt(side: DataFrame, keys: Sequence[str], spread: Sequence[Row], copi
     salts = shuffle_partitions(side.sparkSession)
     salt = F.lit(0)
     if spread:
-        salt = F.when(_is_among(side, keys, spread), F.spark_partition_id() % salts).otherwise(0)
+        salt = F.when(_is_among(side, keys, spread), F.pmod(_row_spread(side), salts).cast("int")).otherwise(0)
     salted = side.withColumn(_SALT, salt)
     if not copied:
         return salted
@@ -181,6 +182,11 @@ def _with_salt(side: DataFrame, keys: Sequence[str], spread: Sequence[Row], copi
     )
 
 
+def _row_spread(side: DataFrame) -> Column:
+    hashable = (side[index] for index, (_, kind) in enumerate(side.dtypes) if "map<" not in kind)
+    return F.hash(*hashable).cast("bigint") + F.spark_partition_id()
+
+
 def _is_among(side: DataFrame, keys: Sequence[str], listed: Sequence[Row]) -> Column:
     schema = side.schema
     literals = [F.struct(*(F.lit(row[key]).cast(schema[key].dataType).alias(key) for key in keys)) for row in listed]
