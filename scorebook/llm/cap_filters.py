@@ -1,89 +1,100 @@
 """Spherical-cap filters from a random product code (Becker, Ducas, Gama and Laarhoven, 2016).
 
-A filter is a direction, and a unit vector passes it if their inner product reaches a level. Close vectors are likely
-to pass a common filter. Each direction joins one codeword from each of a few orthogonal blocks of the space, so a
-vector's filters among billions are listed from a few thousand inner products.
+A filter is a direction, and a unit vector passes all that lie in a cap around it. Close vectors are likely to pass a
+common filter. Each direction joins one codeword from each of a few orthogonal blocks of the space, so a vector's
+filters among billions are listed from a few thousand inner products.
+
+A product code covers the sphere unevenly. One level for all vectors would have to be low enough for those in its gaps,
+and would give the others thousands of filters. Each cap's level is therefore measured from the vector's best direction,
+which reaches the same recall with a quarter of the filters or fewer.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from math import ceil, log, sqrt
 
 import numpy as np
 
 _MIN_CODEWORDS = 32
-_MAX_CODEWORDS = 1024
+_MAX_CODEWORDS = 4096
 _TRIAL_PAIRS = 2000
-_LEVEL_STEP = 0.97
-_VECTORS_PER_DECODING = 256
+_LEAST_DEPTH = 1e-4
+_BISECTIONS = 4
+_VECTORS_PER_DECODING = 128
 
 
 @dataclass(frozen=True)
 class CapFilters:
-    """All directions of a product code, and the level that they share.
+    """All directions of a product code, and the size of the caps.
 
     Attributes:
         codewords: By block and codeword, a vector of the full dimension. One from each block add up to a unit vector.
-        level: The inner product that a vector must reach.
+        depth: A vector passes the directions whose inner product with it is at most this far below the greatest.
     """
 
     codewords: np.ndarray
-    level: float
+    depth: float
 
     @classmethod
     def design(cls, dimension: int, filters: int, min_cosine: float, recall: float, seed: int = 0) -> "CapFilters":
-        """About so many filters, with the highest level at which pairs at ``min_cosine`` share one with ``recall``.
+        """About so many filters, with the smallest caps in which pairs at ``min_cosine`` share one with ``recall``.
 
-        The level is found on random pairs. That holds for any data, since the code itself is randomly rotated. Closer
+        The depth is found on random pairs. That holds for any data, since the code itself is randomly rotated. Closer
         pairs share a filter more often.
         """
         random = np.random.default_rng([seed, dimension])
-        blocks = min(max(ceil(log(max(filters, 2)) / log(_MAX_CODEWORDS)), 2), dimension)
-        size = min(max(ceil(filters ** (1 / blocks)), _MIN_CODEWORDS), _MAX_CODEWORDS)
-        rotation = np.linalg.qr(random.standard_normal((dimension, dimension)))[0]
-        codewords = [
-            unit(random.standard_normal((size, len(axes)))) @ axes for axes in np.array_split(rotation, blocks)
-        ]
-        code = cls((np.stack(codewords) / sqrt(blocks)).astype(np.float32), level=1.0)
-
-        vectors = unit(random.standard_normal((_TRIAL_PAIRS, dimension)))
-        aside = random.standard_normal(vectors.shape)
-        aside -= vectors * (aside * vectors).sum(axis=1, keepdims=True)
-        partners = min_cosine * vectors + sqrt(1 - min_cosine**2) * unit(aside) if dimension > 1 else vectors
-        products = code._products(vectors), code._products(partners)
-        while code._share_meeting(*products) < recall:
-            code = replace(code, level=code.level * _LEVEL_STEP - 1e-3)
-        return code
+        codewords = _product_code(random, dimension, filters)
+        pairs = _pairs_at(random, dimension, min_cosine)
+
+        def suffices(depth: float) -> bool:
+            listed = map(cls(codewords, depth).decode, pairs)
+            common = np.intersect1d(*(numbers * _TRIAL_PAIRS + places for places, numbers in listed))
+            return len(np.unique(common % _TRIAL_PAIRS)) >= recall * _TRIAL_PAIRS
+
+        too_shallow, enough = _LEAST_DEPTH, 2 * _LEAST_DEPTH
+        while not suffices(enough):
+            too_shallow, enough = enough, 1.5 * enough
+        for _ in range(_BISECTIONS):
+            middle = (too_shallow + enough) / 2
+            too_shallow, enough = (too_shallow, middle) if suffices(middle) else (middle, enough)
+        return cls(codewords, enough)
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every filter that each unit vector passes, as the vector's place and the filter's number, both ascending."""
         passed = [np.empty((2, 0), np.int64)]
         for first in range(0, len(vectors), _VECTORS_PER_DECODING):
-            places, filters = self._list(self._products(vectors[first : first + _VECTORS_PER_DECODING]))
+            places, filters = self._list(vectors[first : first + _VECTORS_PER_DECODING])
             passed.append(np.stack([places + first, filters]))
         return tuple(np.hstack(passed))
 
-    def _products(self, vectors: np.ndarray) -> np.ndarray:
-        """Inner products by block, vector and codeword."""
-        return vectors.astype(np.float32) @ self.codewords.transpose(0, 2, 1)
-
-    def _list(self, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Extend, block by block, just those prefixes that the best codewords of the other blocks lift to the level."""
-        _, count, size = products.shape
-        best = products.max(axis=2)
-        places, filters, totals = np.arange(count), np.zeros(count, np.int64), np.zeros(count, np.float32)
-        for block, own in enumerate(products):
-            needed = self.level - totals - best[block + 1 :].sum(axis=0)[places]
-            prefixes, codewords = np.nonzero(own[places] >= needed[:, None])
-            places = places[prefixes]
-            filters, totals = filters[prefixes] * size + codewords, totals[prefixes] + own[places, codewords]
+    def _list(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Choose codewords block by block. Each uses up as much of the depth as it falls short of its block's best."""
+        products = vectors.astype(np.float32) @ self.codewords.transpose(0, 2, 1)
+        places, filters = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
+        depth_left = np.full(len(vectors), self.depth, np.float32)
+        for shortfalls in products.max(axis=2, keepdims=True) - products:
+            prefixes, codewords = np.nonzero(shortfalls[places] <= depth_left[:, None])
+            places, filters = places[prefixes], filters[prefixes] * shortfalls.shape[1] + codewords
+            depth_left = depth_left[prefixes] - shortfalls[places, codewords]
         return places, filters
 
-    def _share_meeting(self, products: np.ndarray, partner_products: np.ndarray) -> float:
-        listed = map(self._list, (products, partner_products))
-        common = np.intersect1d(*(filters * _TRIAL_PAIRS + places for places, filters in listed))
-        return len(np.unique(common % _TRIAL_PAIRS)) / _TRIAL_PAIRS
-
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     """Non-zero rows, scaled to length 1."""
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _product_code(random: np.random.Generator, dimension: int, filters: int) -> np.ndarray:
+    blocks = min(max(ceil(log(max(filters, 2)) / log(_MAX_CODEWORDS)), 2), dimension)
+    size = min(max(ceil(filters ** (1 / blocks)), _MIN_CODEWORDS), _MAX_CODEWORDS)
+    subspaces = np.array_split(np.linalg.qr(random.standard_normal((dimension, dimension)))[0], blocks)
+    codewords = np.stack([unit(random.standard_normal((size, len(axes)))) @ axes for axes in subspaces])
+    return (codewords / sqrt(blocks)).astype(np.float32)
+
+
+def _pairs_at(random: np.random.Generator, dimension: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    vectors, aside = random.standard_normal((2, _TRIAL_PAIRS, dimension))
+    vectors = unit(vectors)
+    if dimension == 1:
+        return vectors, vectors
+    aside = unit(aside - vectors * (aside * vectors).sum(axis=1, keepdims=True))
+    return vectors, cosine * vectors + sqrt(1 - cosine**2) * aside

@@ -26,8 +26,8 @@ from scorebook.sinks.folders import short_lived_scratch
 MIN_COSINE = 0.9
 RECALL = 0.99
 BLOCK_VECTORS = 1024
-# The code grows with the data, so that a filter holds about a hundred vectors at any size.
-_VECTORS_PER_FILTER = 4
+# The code grows with the data. As each vector passes some dozens of filters, a filter holds a few hundred at any size.
+_VECTORS_PER_FILTER = 8
 
 _CONTENT = ["hash", "second_hash"]
 
