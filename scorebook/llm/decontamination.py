@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.ragged import covered, owners_of, ranges
+from scorebook.llm.ragged import covered, distinct_pairs, owners_of, ranges
 from scorebook.llm.steps import stored
 from scorebook.llm.tasks import Columns, unused_name, with_text_columns
 from scorebook.llm.words import ALPHANUMERIC, WORD_SPANS, Words, window_hashes
@@ -82,12 +82,11 @@ class NgramSet:
 
         order = np.argsort(hashes)
         windows = words.joined(firsts[order], lengths[order]).dictionary_encode()
-        codes = windows.indices.to_numpy().astype(np.int64)
+        codes = windows.indices.to_numpy()
         self._phrases = windows.dictionary
         self._hashes = hashes[order][np.unique(codes, return_index=True)[1]]
-        uses = np.unique(codes << 32 | items[order])
-        self._items = (uses & 0xFFFFFFFF).astype(np.int32)
-        self._item_offsets = np.searchsorted(uses >> 32, np.arange(len(self._hashes) + 1))
+        used, self._items = distinct_pairs(codes, items[order])
+        self._item_offsets = np.searchsorted(used, np.arange(len(self._hashes) + 1))
         # One look at this table, of which at most a sixteenth is taken, turns away nearly every window of a document.
         slot_bits = max(len(self._hashes).bit_length() + 4, 20)
         self._shift = np.uint64(64 - slot_bits)
@@ -108,12 +107,11 @@ class NgramSet:
 
     def items_of(self, texts: np.ndarray, windows: np.ndarray, text_count: int) -> pa.Array:
         """For each text, the ids of the items whose windows were found in it."""
-        found = np.unique(texts << 32 | windows)
-        starts = self._item_offsets[found & 0xFFFFFFFF]
-        counts = self._item_offsets[(found & 0xFFFFFFFF) + 1] - starts
-        pairs = np.unique(np.repeat(found >> 32, counts) << 32 | self._items[ranges(starts, counts)])
-        offsets = np.searchsorted(pairs >> 32, np.arange(text_count + 1))
-        return pa.ListArray.from_arrays(offsets, self.item_ids.take(pairs & 0xFFFFFFFF))
+        texts, windows = distinct_pairs(texts, windows)
+        starts = self._item_offsets[windows]
+        counts = self._item_offsets[windows + 1] - starts
+        texts, items = distinct_pairs(np.repeat(texts, counts), self._items[ranges(starts, counts)])
+        return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(text_count + 1)), self.item_ids.take(items))
 
 
 def _with_findings(docs: DataFrame, benchmark: DataFrame, window_words: int, shard_bytes: int, found: str) -> DataFrame:

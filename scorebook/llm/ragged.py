@@ -43,6 +43,13 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of numbers below 2**31, in ascending order."""
+    pairs = np.sort(firsts.astype(np.int64) << 32 | seconds, axis=None)
+    pairs = pairs[run_starts(pairs)]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def portions(sizes: np.ndarray, limit: int) -> list[slice]:
     """At least one consecutive range of items. Without its last item, none has a total size above ``limit``."""
     starts = run_starts(offsets_of(sizes)[:-1] // limit).tolist() or [0]

@@ -1,7 +1,8 @@
 """Finding toxic passages as maximal-scoring segments of word log-odds.
 
 An average over a document hides a few abusive sentences in a long text. Here every word has the log-odds of toxic
-against clean documents, under a Dirichlet prior, and a linear scan finds all segments in which those add up.
+against clean documents, under a Dirichlet prior, and a linear scan finds all segments in which those add up. A word
+scores by the strongest of its terms, which are itself and its stems, so an inflection that was never seen counts too.
 
 In clean text, segments above a score S number about ``rate * words * exp(-decay * S)`` (Karlin and Altschul, 1990).
 That law, fitted on the clean examples, gives each passage an E-value that allows for the length of its document. The
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.logistic import fit_logistic, sigmoid, with_intercept
-from scorebook.llm.ragged import run_starts, struct_lists
+from scorebook.llm.ragged import distinct_pairs, run_starts, struct_lists
 from scorebook.llm.segments import maximal_segments
 from scorebook.llm.steps import bounded_sample, stored
 from scorebook.llm.tasks import Columns, map_texts, with_text_columns
@@ -29,13 +30,14 @@ from scorebook.sinks.folders import short_lived_scratch
 
 MAX_EXAMPLES = 200_000
 MAX_TERMS = 200_000
-# The weight of the Dirichlet prior, in documents per word. It draws the log-odds of a rare word towards 0.
+# The weight of the Dirichlet prior, in documents per term. It draws the log-odds of a rare term towards 0.
 PRIOR_DOCUMENTS = 2.0
 # Taken from every word's score, so that clean text drifts downwards and a passage ends where its evidence does.
 WORD_COST = 0.1
 # A passage is reported if clean text of its document's length would hold at most this many as strong.
 MAX_E_VALUE = 0.05
 
+_STEM_BYTES = (4, 5, 6, 7, 8)
 _MAX_EVIDENCE = 30.0
 _SLOT_BITS = 22
 
@@ -44,11 +46,11 @@ _PASSAGE = "start: bigint, end: bigint, log_odds: double, e_value: double"
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The words that lean towards toxic documents. Any other word has the log-odds 0.
+    """The terms that lean towards toxic documents. Any other term has the log-odds 0.
 
     Attributes:
-        hashes: The words' hashes, ascending.
-        toxic, clean: In how many documents of each class a word counts.
+        hashes: The terms' hashes, ascending.
+        toxic, clean: In how many documents of each class a term counts.
         toxic_share: The toxic documents' share of all such counts, on which the prior is centred.
     """
 
@@ -66,11 +68,12 @@ class Lexicon:
         return np.log((toxic / share + PRIOR_DOCUMENTS) / (clean / (1 - share) + PRIOR_DOCUMENTS))
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the words that are in the lexicon, and their terms."""
-        places = np.flatnonzero(self._taken[_slots(words.hashes)])
-        terms = np.searchsorted(self.hashes, words.hashes[places], side="right") - 1
-        known = self.hashes[terms] == words.hashes[places]
-        return places[known], terms[known]
+        """Each pair of a word's place and one of its terms that is in the lexicon."""
+        hashes = _term_hashes(words).ravel()
+        candidates = np.flatnonzero(self._taken[_slots(hashes)])
+        terms = np.searchsorted(self.hashes, hashes[candidates], side="right") - 1
+        known = self.hashes[terms] == hashes[candidates]
+        return candidates[known] % len(words), terms[known]
 
     @cached_property
     def _taken(self) -> np.ndarray:
@@ -99,7 +102,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     texts = docs.select("doc_id", "text").join(drawn, "doc_id").select(F.make_valid_utf8("text").alias("text"), "toxic")
     with short_lived_scratch(docs.sparkSession):
         examples = stored(texts.distinct())
-        return _calibrate(examples, _explain_away(examples, _count_words(examples)))
+        return _calibrate(examples, _explain_away(examples, _count_terms(examples)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, max_e_value: float = MAX_E_VALUE) -> DataFrame:
@@ -120,16 +123,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_e_value: float = M
     )
 
 
-def _count_words(examples: DataFrame) -> Lexicon:
-    """Count each word once per document, and keep those whose lean towards toxic documents is the most significant."""
+def _count_terms(examples: DataFrame) -> Lexicon:
+    """Count each term once per document, and keep those whose lean towards toxic documents is the most significant."""
 
     def count(rows: pa.RecordBatch) -> Columns:
         words = _words(rows["text"])
         owners, codes, _ = words.bags()
-        hashes = np.empty(len(words.vocabulary), np.uint64)
-        hashes[words.codes] = words.hashes
+        samples = np.empty(len(words.vocabulary), np.int64)
+        samples[words.codes] = np.arange(len(words))
+        hashes, terms = np.unique(_term_hashes(words)[:, samples], return_inverse=True)
+        owners, terms = distinct_pairs(owners, terms[:, codes])
         is_toxic = rows["toxic"].to_numpy()[owners] == 1
-        return hashes.view(np.int64), *(np.bincount(codes[own], minlength=len(hashes)) for own in (is_toxic, ~is_toxic))
+        return hashes.view(np.int64), *(np.bincount(terms[own], minlength=len(hashes)) for own in (is_toxic, ~is_toxic))
 
     totals = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     counts = stored(map_texts(examples, count, "hash bigint, toxic bigint, clean bigint").groupBy("hash").agg(*totals))
@@ -144,7 +149,7 @@ def _count_words(examples: DataFrame) -> Lexicon:
 
 
 def _explain_away(examples: DataFrame, lexicon: Lexicon) -> Lexicon:
-    """Recount the toxic documents, crediting each word by its odds relative to the document's strongest word.
+    """Recount the toxic documents, crediting each term by its squared odds relative to the document's strongest.
 
     Otherwise harmless words that happen to stand in a few toxic documents, or in many near copies of one, would score.
     """
@@ -152,12 +157,11 @@ def _explain_away(examples: DataFrame, lexicon: Lexicon) -> Lexicon:
     def credit(rows: pa.RecordBatch, lexicon: Lexicon) -> Columns:
         words = _words(rows["text"])
         places, terms = lexicon.find(words)
-        pairs = np.unique(words.owners[places] << 32 | terms)
-        owners, terms = pairs >> 32, pairs & 0xFFFFFFFF
+        owners, terms = distinct_pairs(words.owners[places], terms)
         log_odds, strongest = lexicon.log_odds(terms), np.zeros(len(rows))
         np.maximum.at(strongest, owners, log_odds)
         # Whole millionths add up alike in any order.
-        return terms, np.rint(1e6 * np.exp(log_odds - strongest[owners])).astype(np.int64)
+        return terms, np.rint(1e6 * np.exp(2 * (log_odds - strongest[owners]))).astype(np.int64)
 
     credits = _map_with(lexicon, examples.where("toxic = 1"), credit, "term bigint, credit bigint")
     totals = credits.groupBy("term").agg(F.sum("credit").alias("credit")).toArrow()
@@ -206,10 +210,12 @@ def _score(texts: pa.Array, model: ToxicityModel, max_e_value: float) -> Columns
 
 
 def _segments(words: Words, lexicon: Lexicon, labels: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """The first word, last word and score of every maximal segment. The words between two terms are one step."""
+    """The first word, last word and score of every maximal segment. A run of neutral words is one step."""
     places, terms = lexicon.find(words)
-    owners = words.owners[places]
-    scores = lexicon.log_odds(terms, None if labels is None else labels[owners]).clip(min=0) - WORD_COST
+    log_odds = np.zeros(len(words))
+    np.maximum.at(log_odds, places, lexicon.log_odds(terms, None if labels is None else labels[words.owners[places]]))
+    places = np.flatnonzero(log_odds)
+    owners, scores = words.owners[places], log_odds[places] - WORD_COST
     steps = np.column_stack([scores, -WORD_COST * (np.diff(places, append=len(words)) - 1)]).ravel().tolist()
     found = [
         (head + start // 2, head + (end - 1) // 2, score)
@@ -231,5 +237,9 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
+def _term_hashes(words: Words) -> np.ndarray:
+    return np.stack([words.hashes, *map(words.stem_hashes, _STEM_BYTES)])
+
+
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)

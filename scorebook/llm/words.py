@@ -98,10 +98,12 @@ class Words:
         shifts = ranges(np.zeros_like(self.starts), chunk_counts) << 3
         places = np.repeat(self.starts, chunk_counts) + shifts
         remaining = np.repeat(self.ends, chunk_counts) - places
-        padded = np.append(self.data, np.zeros(8, np.uint8))
-        chunks = np.ndarray(len(self.data), "<u8", padded, strides=(1,))[places]
-        chunks <<= (np.maximum(8 - remaining, 0) << 3).view(np.uint64)
-        return sums(_scrambled(_scrambled(chunks) + remaining.view(np.uint64) * _STEP), offsets_of(chunk_counts))
+        scrambled = _scrambled(self._chunks(places, remaining) + remaining.view(np.uint64) * _STEP)
+        return sums(scrambled, offsets_of(chunk_counts))
+
+    def stem_hashes(self, length: int) -> np.ndarray:
+        """A hash of the first ``length`` bytes of each word, for a length of at most 8."""
+        return self._chunks(self.starts, np.minimum(self.ends - self.starts, length))
 
     def bags(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct words of each text: the text, the word's code and how often it occurs, ordered by text."""
@@ -155,6 +157,12 @@ class Words:
         left = byte_strings(self._original[kept], offsets_of(np.diff(self.text_offsets) - 1 - removed))
         return pc.if_else(self.texts.is_valid(), left.view(pa.large_string()), None)
 
+    def _chunks(self, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The bytes from each place on, up to its length or 8, as one scrambled number."""
+        padded = np.append(self.data, np.zeros(8, np.uint8))
+        chunks = np.ndarray(len(self.data), "<u8", padded, strides=(1,))[places]
+        return _scrambled(chunks << (np.maximum(8 - lengths, 0) << 3).view(np.uint64))
+
 
 def translated(data: np.ndarray, table: bytes) -> np.ndarray:
     """Each byte replaced by its entry in a table of 256."""
