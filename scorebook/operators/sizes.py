@@ -20,6 +20,11 @@ def reads_little(frame: DataFrame) -> bool:
     return total <= _broadcast_threshold(frame)
 
 
+def file_count(frame: DataFrame) -> int:
+    """How many files the frame reads."""
+    return len(frame._jdf.inputFiles())
+
+
 def measured(frame: DataFrame) -> DataFrame:
     """A frame that is expected to be small, with a size that can be checked.
 

@@ -1,10 +1,13 @@
 """Reading the source tables: one Parquet file or folder ``<table>.parquet`` each, in a source folder."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.operators.sizes import file_count
 from scorebook.session import run_concurrently
+from scorebook.sources.files import file_digests, one_file_per_layout
 from scorebook.sources.schemas import COLUMNS, ddl
 
 # Stored types that the Parquet reader turns into a declared type without loss.
@@ -28,11 +31,31 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read a source with its declared schema; further columns are ignored.
 
     Raises:
-        SourceSchemaError: If a column is missing or mistyped. Spark alone would read a missing column as nulls.
+        SourceSchemaError: If any file lacks or mistypes a column. Spark alone would read a missing column as nulls.
     """
     path = source_path(source_dir, table)
-    stored = dict(spark.read.parquet(path).dtypes)
-    if spark.conf.get("spark.sql.caseSensitive") == "false":
+    source = spark.read.schema(ddl(COLUMNS[table])).parquet(path)
+    if file_count(source) <= 1:
+        _check_columns(table, path, spark.read.parquet(path))
+    else:
+        for file in one_file_per_layout(spark, path):
+            _check_columns(table, file, spark.read.option("basePath", path).parquet(file))
+    return source
+
+
+def read_sources(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:
+    """``read_source`` for several tables, whose files are listed and checked side by side."""
+    return run_concurrently(spark, partial(read_source, spark, source_dir), tables)
+
+
+def source_states(spark: SparkSession, source_dir: str, tables: Iterable[str]) -> dict[str, str]:
+    """For each of some sources, a text that changes whenever its files do."""
+    return file_digests(spark, {table: source_path(source_dir, table) for table in tables})
+
+
+def _check_columns(table: str, path: str, as_stored: DataFrame) -> None:
+    stored = dict(as_stored.dtypes)
+    if as_stored.sparkSession.conf.get("spark.sql.caseSensitive") == "false":
         stored = {name.lower(): kind for name, kind in stored.items()}
     problems = [
         f"{name} is {stored[name]}, not {kind}" if name in stored else f"{name} is missing"
@@ -40,10 +63,4 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
         if stored.get(name) not in {kind, *_READABLE_AS.get(kind, ())}
     ]
     if problems:
-        raise SourceSchemaError(f"{table}: {'; '.join(problems)}")
-    return spark.read.schema(ddl(COLUMNS[table])).parquet(path)
-
-
-def read_sources(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:
-    """``read_source`` for several tables, whose files are listed and checked side by side."""
-    return run_concurrently(spark, partial(read_source, spark, source_dir), tables)
+        raise SourceSchemaError(f"{table}: {'; '.join(problems)} (in {path})")
