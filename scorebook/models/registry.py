@@ -75,9 +75,10 @@ class Table:
         return self.alias or self.name
 
     def store(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """Replace the table. Each file is ordered by year, so that a reader of some seasons can skip the others."""
-        ordered = rows.sortWithinPartitions("year") if "year" in rows.columns else rows
-        return warehouse.replace_table(self.layer, self.stored_name, ordered)
+        """Replace the table. One with a year is stored by season, so that a reader of some seasons skips the others."""
+        if "year" not in rows.columns:
+            return warehouse.replace_table(self.layer, self.stored_name, rows)
+        return warehouse.replace_table(self.layer, self.stored_name, rows.hint("rebalance", "year"), ["year"])
 
 
 Model = View | Table

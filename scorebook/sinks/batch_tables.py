@@ -6,7 +6,8 @@ is therefore skipped, and a batch that was cut short is simply done again.
 
 from collections.abc import Callable, Collection, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebook.operators.frames import cached
@@ -14,13 +15,11 @@ from scorebook.sinks.folders import BATCH, NULL_PARTITION, REVISION, make_folder
 from scorebook.sinks.warehouse import Warehouse
 
 SEASON = "year"
+BUCKET = "bucket"
 
 Seasons = Collection[int | None]
-
-
-def seasons_of(rows: DataFrame) -> Seasons:
-    """The distinct years of some rows, null among them."""
-    return [row[SEASON] for row in rows.select(SEASON).distinct().collect()]
+# The values that name some of a table's partitions.
+Partitions = Collection[int | str | None]
 
 
 class BatchTable:
@@ -44,11 +43,32 @@ class BatchTable:
         return [None if value == NULL_PARTITION else int(value) for value in values]
 
 
-class AppendTable(BatchTable):
-    """A table to which each batch adds rows exactly once, stored by batch and season."""
+class BatchLog(BatchTable):
+    """Rows that a job keeps for itself, stored once by batch and season. They are not listed in the catalog."""
 
     def __init__(self, warehouse: Warehouse, layer: str, name: str, columns: str):
         super().__init__(warehouse, layer, name, columns, BATCH)
+
+    def append(self, number: int, rows: DataFrame) -> None:
+        """Add a batch, unless it is there already."""
+        if number not in self.applied:
+            self._finished[number] = self._folder.write(rows.to(self.schema), number, [SEASON])
+
+    def read_batches(self, numbers: Collection[int]) -> DataFrame:
+        """The rows of some applied batches."""
+        return self._folder.read(self.schema, [self._finished[number] for number in numbers])
+
+    def read_parts(self, parts: Iterable[tuple[int, int | None]]) -> DataFrame:
+        """The rows of some pairs of an applied batch and one of its seasons."""
+        folders = [f"{self._finished[number]}/{partition_name(SEASON, season)}" for number, season in parts]
+        return self._folder.read(self.schema, folders)
+
+
+class AppendTable(BatchLog):
+    """A table in the catalog to which each batch adds rows exactly once."""
+
+    def __init__(self, warehouse: Warehouse, layer: str, name: str, columns: str):
+        super().__init__(warehouse, layer, name, columns)
         self._partitions = self._by_name(self._folder.finished_partitions())
         with_batch = StructType.fromDDL(f"{columns}, {BATCH} string")
         self._entry = warehouse.register(layer, name, with_batch, self._folder.root, [BATCH, SEASON])
@@ -57,9 +77,7 @@ class AppendTable(BatchTable):
 
     def append(self, number: int, rows: DataFrame) -> None:
         """Add a batch, unless the table has it already."""
-        if number in self.applied:
-            return
-        self._finished[number] = self._folder.write(rows.to(self.schema), number, [SEASON])
+        super().append(number, rows)
         written = self._by_name(partitions_in(self.spark, self._finished[number], SEASON).values())
         self._partitions |= written
         self._entry.add_partitions(written)
@@ -71,58 +89,92 @@ class AppendTable(BatchTable):
         endings = tuple(f"/{partition_name(SEASON, season)}" for season in seasons)
         return self._folder.read(self.schema, [path for path in self._partitions.values() if path.endswith(endings)])
 
-    def read_batches(self, numbers: Collection[int]) -> DataFrame:
-        """The rows of some applied batches."""
-        return self._folder.read(self.schema, [self._finished[number] for number in numbers])
-
-    def read_parts(self, parts: Iterable[tuple[int, int | None]]) -> DataFrame:
-        """The rows of some pairs of an applied batch and one of its seasons."""
-        folders = [f"{self._finished[number]}/{partition_name(SEASON, season)}" for number, season in parts]
-        return self._folder.read(self.schema, folders)
-
     @staticmethod
     def _by_name(folders: Collection[str]) -> dict[str, str]:
         return {"/".join(folder.split("/")[-2:]): folder for folder in folders}
 
 
 class SeasonTable(BatchTable):
-    """A table stored by season, in which each batch rewrites only the seasons that it touches.
+    """A table with one partition per season, in which each batch rewrites only the partitions that it touches.
 
-    A season's current rows are those of the newest batch that has it, so batches must come in ascending order.
+    A partition's current rows are those of the newest batch that has it, so batches must come in ascending order.
     """
 
-    def __init__(self, warehouse: Warehouse, layer: str, name: str, columns: str):
+    _partition_column = SEASON
+
+    def __init__(self, warehouse: Warehouse, layer: str, name: str, columns: str, in_catalog: bool = True):
         super().__init__(warehouse, layer, name, columns, REVISION)
         self._current = self._folder.current_partitions()
-        self._entry = warehouse.register(layer, name, self.schema, self._folder.root, [SEASON])
-        self._entry.keep_partitions(self._current)
-        self._entry.move_partitions(self._current)
-
-    def read(self, seasons: Seasons | None = None) -> DataFrame:
-        """The current rows of some seasons, by default of all."""
-        names = self._current if seasons is None else [partition_name(SEASON, season) for season in seasons]
+        self._entry = None
+        if in_catalog:
+            stored = self._arranged(self.read([])).schema
+            self._entry = warehouse.register(layer, name, stored, self._folder.root, [self._partition_column])
+            self._entry.keep_partitions(self._current)
+            self._entry.move_partitions(self._current)
+
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions that some rows belong to."""
+        return [value for (value,) in rows.select(self._partition()).distinct().collect()]
+
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The current rows of some partitions, by default of all."""
+        names = self._current if partitions is None else self._names(partitions)
         return self._folder.read(self.schema, [self._current[name] for name in names if name in self._current])
 
-    def replace_seasons(self, number: int, rows: DataFrame, seasons: Seasons = ()) -> None:
-        """Make ``rows`` the whole content of their seasons. A season that is only named in ``seasons`` is emptied."""
+    def replace(self, number: int, rows: DataFrame, emptied: Partitions | None = ()) -> None:
+        """Make ``rows`` the whole content of their partitions. The others in ``emptied`` are emptied; all, if None."""
         if number in self.applied:
             return
         if number < max(self.applied, default=number):
             raise ValueError(f"Batch {number} cannot be applied after batch {max(self.applied)}.")
-        named = [partition_name(SEASON, season) for season in seasons]
-        self._finished[number] = self._folder.write(rows.to(self.schema), number, [SEASON], named)
-        written = partitions_in(self.spark, self._finished[number], SEASON)
+        named = list(self._current) if emptied is None else self._names(emptied)
+        arranged = self._arranged(rows.to(self.schema))
+        self._finished[number] = self._folder.write(arranged, number, [self._partition_column], named)
+        written = partitions_in(self.spark, self._finished[number], self._partition_column)
         self._current |= written
-        self._entry.move_partitions(written)
+        if self._entry:
+            self._entry.move_partitions(written)
 
     def merge(self, number: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert a batch of rows in the table's own shape.
 
-        ``combine`` receives the changes stacked on the stored rows of the same seasons, and returns what those seasons
+        ``combine`` receives the changes stacked on the stored rows of the same partitions, and returns what those
         shall hold. As an aggregate it needs no join and shrinks a hot key before the shuffle.
         """
         if number in self.applied:
             return
         with cached(changes.to(self.schema)) as batch:
-            seasons = seasons_of(batch)
-            self.replace_seasons(number, combine(self.read(seasons).unionByName(batch)), seasons)
+            touched = self.partitions_of(batch)
+            self.replace(number, combine(self.read(touched).unionByName(batch)), touched)
+
+    def _partition(self) -> Column:
+        return F.col(SEASON)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _names(self, partitions: Partitions) -> list[str]:
+        return [partition_name(self._partition_column, value) for value in partitions]
+
+
+class BucketTable(SeasonTable):
+    """A SeasonTable whose seasons are cut into buckets by a key, so that a small batch rewrites only a few of those.
+
+    A bucket is named like ``2024-3of8``. A table that has rows keeps the number of buckets that it began with.
+    """
+
+    _partition_column = BUCKET
+
+    def __init__(
+        self, warehouse: Warehouse, layer: str, name: str, columns: str, key: str, buckets: int, in_catalog: bool = True
+    ):
+        self._key, self._buckets = key, buckets
+        super().__init__(warehouse, layer, name, columns, in_catalog)
+
+    def _partition(self) -> Column:
+        buckets = next((int(name.rpartition("of")[2]) for name in self._current), self._buckets)
+        season, bucket = f"coalesce(string({SEASON}), 'none')", f"pmod(xxhash64({self._key}), {buckets})"
+        return F.expr(f"concat({season}, '-', {bucket}, 'of{buckets}')")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, self._partition()).hint("rebalance", BUCKET)

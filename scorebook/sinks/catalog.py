@@ -2,13 +2,19 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from itertools import takewhile
+from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from scorebook.functions.text import quoted
+from scorebook.session import configured
 from scorebook.sinks.folders import NULL_PARTITION
 
+# Whether the catalog lists a table's partitions is a session setting at the moment of its creation.
+_LISTS_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+_creation = Lock()
+
 
 class CatalogTable:
     """A name in the catalog. Partitions are named like their folders, such as ``year=2024``."""
@@ -17,8 +23,13 @@ class CatalogTable:
         self.spark = spark
         self.name = name
 
-    def point_at(self, location: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Create the entry or move it to ``location``. Unless the columns change, it is never missing in between."""
+    def point_at(
+        self, location: str, schema: StructType, partition_by: Sequence[str] = (), list_partitions: bool = True
+    ) -> None:
+        """Create the entry or move it to ``location``. Unless the columns change, it is never missing in between.
+
+        Without ``list_partitions``, readers find the partitions in the folder, so all of them move in one step.
+        """
         types = {field.name: field.dataType.simpleString() for field in schema}
         order = [*(column for column in types if column not in partition_by), *partition_by]
         columns = [(column, types[column]) for column in order]
@@ -32,7 +43,9 @@ class CatalogTable:
             self.spark.sql(f"DROP TABLE {self.name}")
         definition = ", ".join(f"`{column}` {kind}" for column, kind in columns)
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {self.name} ({definition}) USING parquet {layout} LOCATION {quoted(location)}")
+        create = f"CREATE TABLE {self.name} ({definition}) USING parquet {layout} LOCATION {quoted(location)}"
+        with _creation, configured(self.spark, {} if list_partitions else {_LISTS_PARTITIONS: "false"}):
+            self.spark.sql(create)
 
     def partitions(self) -> set[str]:
         """The partitions that the catalog lists."""

@@ -4,6 +4,7 @@ Nothing is ever written over. Every write goes to a new folder, and counts only
 marker there. A stopped job therefore leaves at most a folder that nobody reads.
 """
 
+import json
 import logging
 import tempfile
 from collections.abc import Collection, Iterable, Iterator, Sequence
@@ -26,6 +27,9 @@ REVISION = "revision"
 BATCH = "batch"
 KINDS = (VERSION, REVISION, BATCH)
 
+# Parquet files tell neither the place of a partition column nor, if there are none, any column at all.
+_SCHEMA_FILE = "_schema.json"
+
 _scratch_of_block: ContextVar[list[str]] = ContextVar("scratch_of_block")
 
 
@@ -96,6 +100,13 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether an existing path is a folder rather than a single file."""
     file_system, path = _resolve(spark, location)
@@ -173,6 +184,7 @@ class TableFolder:
         if number is None:
             number = max(self.finished(), default=0) + 1
         folder = f"{self.root}/{self.kind}={number:06d}-{uuid4().hex[:12]}"
+        write_bytes(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.json().encode())
         for partition in partitions:
             make_folder(self.spark, f"{folder}/{partition}")
         writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -182,6 +194,12 @@ class TableFolder:
         logger.info("Wrote %s", folder)
         return folder
 
+    def schema_of(self, folder: str) -> StructType:
+        """The columns that a write was given."""
+        if not find(self.spark, folder, _SCHEMA_FILE):
+            return self.spark.read.parquet(folder).schema
+        return StructType.fromJson(json.loads(read_bytes(self.spark, f"{folder}/{_SCHEMA_FILE}")))
+
     def read(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         """The rows in some writes' sub-folders, or in single partitions of them."""
         if not folders:

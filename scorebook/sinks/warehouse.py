@@ -2,13 +2,14 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scorebook.functions.text import quoted
 from scorebook.sinks.catalog import CatalogTable
-from scorebook.sinks.folders import VERSION, TableFolder, absolute, new_folder, partition_name, partitions_in
+from scorebook.sinks.folders import VERSION, TableFolder, absolute, find, new_folder, partition_name
 
 PRODUCTION = "prod"
 
@@ -20,6 +21,10 @@ INTERMEDIATE = "intermediate"
 MART = "mart"
 AUDIT = "audit"
 
+# A view in the audit layer that names the target from which an environment's schemas are served.
+TARGET_VIEW = "published_target"
+SCRATCH_PREFIX = "scratch_"
+
 # The column by which ``Warehouse.replace_tables`` routes rows.
 DESTINATION = "destination"
 
@@ -31,7 +36,8 @@ class Warehouse:
     or the new ones, never a mixture, and a query that is under way keeps its files.
 
     Args:
-        target: The folder for all tables. By default a new one in the shared folder.
+        target: The folder for all tables. By default a new one in the shared folder. Once a named target has published
+            in the environment's schemas, such a scratch run leaves them alone and uses ``scratch_<schema>`` instead.
         environment: Outside ``prod``, every layer goes to ``personal_schema`` instead of its own schema.
     """
 
@@ -50,10 +56,13 @@ class Warehouse:
         self.spark = spark
         self.target = absolute(spark, str(target) if target else new_folder(spark, "warehouse"))
         self._personal_schema = None if environment == PRODUCTION else _plain_name(personal_schema)
+        self._must_claim, self._claiming = bool(target), Lock()
+        is_claimed = not target and spark.catalog.tableExists(f"{self._personal_schema or AUDIT}.{TARGET_VIEW}")
+        self._prefix = SCRATCH_PREFIX if is_claimed else ""
 
     def schema(self, layer: str) -> str:
         """The schema that holds a layer in this environment."""
-        return self._personal_schema or layer
+        return self._prefix + (self._personal_schema or layer)
 
     def name(self, layer: str, table: str) -> str:
         """The catalog name of a table or view."""
@@ -63,66 +72,72 @@ class Warehouse:
         """Where a table's files are."""
         return TableFolder(self.spark, f"{self.target}/{self.schema(layer)}/{_plain_name(table)}", kind)
 
+    def has_table(self, layer: str, table: str) -> bool:
+        """Whether ``replace_table`` has stored the table in the target."""
+        return self.folder(layer, table).latest() is not None
+
     def read(self, layer: str, table: str) -> DataFrame:
         """A published table or view."""
         return self.spark.table(self.name(layer, table))
 
     def replace_view(self, layer: str, view: str, select: str) -> DataFrame:
         """Publish a view over other catalog objects and return it."""
-        self._create_schema(layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {select}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._prepared_name(layer, view)} AS {select}")
         return self.read(layer, view)
 
-    def replace_table(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table in full and return what was stored."""
-        location = self.folder(layer, table).write(rows)
-        self.register(layer, table, rows.schema, location)
-        return self.spark.read.schema(rows.schema).parquet(location)
+    def replace_table(self, layer: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace a table in full and return what was stored. The catalog lists a partition column last."""
+        location = self.folder(layer, table).write(rows, None, partition_by)
+        return self._publish(layer, table, rows.schema, location, partition_by)
 
-    def replace_tables(
-        self,
-        layer: str,
-        group: str,
-        rows: DataFrame,
-        tables: Mapping[str, Sequence[str]],
-        partition_by: str | None = None,
-    ) -> DataFrame:
+    def replace_tables(self, layer: str, group: str, rows: DataFrame, tables: Mapping[str, Sequence[str]]) -> DataFrame:
         """Replace several tables in one pass over ``rows``, and return all that was stored.
 
         Each row goes to the table that its DESTINATION column names. ``tables`` gives every table's columns; a table
         without rows is published empty. ``group`` names the folder that the tables share.
         """
-        layout = [partition_by] if partition_by else []
         homes = {table: partition_name(DESTINATION, _plain_name(table)) for table in tables}
-        location = self.folder(layer, group).write(rows, None, [DESTINATION, *layout], homes.values())
+        location = self.folder(layer, group).write(rows, None, [DESTINATION], homes.values())
         schema = rows.schema
         for table, columns in tables.items():
-            home = f"{location}/{homes[table]}"
-            entry = self.register(layer, table, StructType([schema[column] for column in columns]), home, layout)
-            if partition_by:
-                partitions = partitions_in(self.spark, home, partition_by)
-                entry.move_partitions(partitions)
-                entry.keep_partitions(partitions)
+            self.register(layer, table, StructType([schema[name] for name in columns]), f"{location}/{homes[table]}")
         return self.spark.read.schema(schema).parquet(location).select(*schema.names)
 
     def reopen(self, layer: str, table: str) -> DataFrame:
         """Publish and return the table that ``replace_table`` last stored in the target, perhaps in another session."""
-        location = self.folder(layer, table).latest()
+        folder = self.folder(layer, table)
+        location = folder.latest()
         if location is None:
             raise FileNotFoundError(f"{self.name(layer, table)} has not been built in {self.target}.")
-        rows = self.spark.read.parquet(location)
-        self.register(layer, table, rows.schema, location)
-        return rows
+        partition_by = {path.rpartition("/")[2].partition("=")[0] for path in find(self.spark, location, "*=*")}
+        return self._publish(layer, table, folder.schema_of(location), location, list(partition_by))
 
     def register(
         self, layer: str, table: str, schema: StructType, location: str, partition_by: Sequence[str] = ()
     ) -> CatalogTable:
-        """Publish existing Parquet files as a table."""
-        self._create_schema(layer)
-        entry = CatalogTable(self.spark, self.name(layer, table))
+        """Publish existing Parquet files as a table. Its partitions are left for the caller to list."""
+        entry = CatalogTable(self.spark, self._prepared_name(layer, table))
         entry.point_at(location, schema, partition_by)
         return entry
 
+    def _publish(
+        self, layer: str, table: str, schema: StructType, location: str, partition_by: Sequence[str]
+    ) -> DataFrame:
+        entry = CatalogTable(self.spark, self._prepared_name(layer, table))
+        entry.point_at(location, schema, partition_by, list_partitions=not partition_by)
+        return self.spark.read.schema(schema).parquet(location).select(*schema.names)
+
+    def _prepared_name(self, layer: str, table: str) -> str:
+        """The catalog name, in a schema that exists. A named target first claims its environment."""
+        with self._claiming:
+            if self._must_claim:
+                self._create_schema(AUDIT)
+                claim = f"SELECT {quoted(self.target)} AS target"
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(AUDIT, TARGET_VIEW)} AS {claim}")
+                self._must_claim = False
+        self._create_schema(layer)
+        return self.name(layer, table)
+
     def _create_schema(self, layer: str) -> None:
         schema = self.schema(layer)
         if not self.spark.catalog.databaseExists(schema):

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from scorebook.session import create_session
+from scorebook.sinks.warehouse import AUDIT, TARGET_VIEW
 from tests.messy_league import write_messy_league
 from tests.support import write_sources
 
@@ -26,14 +27,28 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def unclaimed_schemas(request):
+    """The tests share one catalog. Each begins as if no target had published in it."""
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").sql(f"DROP VIEW IF EXISTS {AUDIT}.{TARGET_VIEW}")
+
+
+@pytest.fixture(scope="session")
+def samples() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample sets sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
-def small_league() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def small_league(samples) -> str:
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_league() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def medium_league(samples) -> str:
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")

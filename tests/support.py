@@ -21,6 +21,13 @@ from scorebook.sources.schemas import BOX_SCORE_FIGURES, COLUMNS
 LOADED = datetime(2024, 5, 2, 6)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Adaptive execution as it acts on large tables, with its limits scaled down to the tests' few kilobytes.
+SPLIT_SKEW = NO_BROADCAST | {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.minPartitionNum": "32",
+}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -113,6 +120,13 @@ def assert_matches_sql(result: DataFrame, source_dir: str, name: str) -> None:
     assert_same_rows(result.collect(), expected.fetchall())
 
 
+def assert_published(table: DataFrame, source_dir: str, name: str) -> None:
+    """``assert_matches_sql`` for a catalog table, which lists a partition column last."""
+    columns = duck(source_dir, plain_sql(name)).columns
+    assert sorted(table.columns) == sorted(columns)
+    assert_matches_sql(table.select(*columns), source_dir, name)
+
+
 @contextmanager
 def stopped_at(table: str, number: int, *, after_writing: bool = False):
     """Make the job in the block fail just before, or just after, one numbered write to a table."""

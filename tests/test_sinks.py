@@ -5,10 +5,11 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorebook.operators.frames import materialize
 from scorebook.session import literal_rows
-from scorebook.sinks.batch_tables import AppendTable, SeasonTable
+from scorebook.sinks.batch_tables import AppendTable, BucketTable, SeasonTable
 from scorebook.sinks.folders import shared_folder, short_lived_scratch, superseded_folders
 from scorebook.sinks.warehouse import MART, Warehouse
 from tests.support import rows_of
@@ -54,10 +55,22 @@ def test_a_merge_rewrites_only_the_seasons_that_it_touches(spark, warehouse, amo
     assert rows_of(spark.table("mart.merged"), "year", "amount") == rows_of(table.read())
 
 
+def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, warehouse):
+    def merge(number, keys, buckets):
+        table = BucketTable(warehouse, MART, "bucketed", f"key int, {COLUMNS}", "key", buckets)
+        rows = literal_rows(spark, [(key, 2024, 1) for key in keys], f"key int, {COLUMNS}")
+        table.merge(number, rows, lambda both: both.groupBy("key", "year").agg(F.sum("amount").alias("amount")))
+        return set(table.read().inputFiles())
+
+    before, after = merge(1, range(100), buckets=8), merge(2, [7], buckets=3)
+    assert len(before) == len(after) == 8 and len(after - before) == 1
+    assert rows_of(spark.table("mart.bucketed"), "key", "amount") == [(key, 1 + (key == 7)) for key in range(100)]
+
+
 def test_a_season_can_be_emptied(warehouse, amounts):
     table = SeasonTable(warehouse, MART, "emptied", COLUMNS)
-    table.replace_seasons(1, amounts((2023, 1), (2024, 2)))
-    table.replace_seasons(2, amounts(), [2024])
+    table.replace(1, amounts((2023, 1), (2024, 2)))
+    table.replace(2, amounts(), [2024])
     assert rows_of(SeasonTable(warehouse, MART, "emptied", COLUMNS).read()) == [(2023, 1)]
 
 
@@ -93,13 +106,22 @@ def test_a_table_is_found_again_after_the_catalog_forgot_it(spark, warehouse, am
         warehouse.reopen(MART, "never_built")
 
 
+@pytest.mark.parametrize("rows", [[], [(None, 1)], [(2023, 1), (2024, 2)]])
+def test_a_partitioned_table_is_replaced_whole_and_reopened_with_its_columns(spark, warehouse, amounts, rows):
+    warehouse.replace_table(MART, "by_year", amounts((2022, 9)), ["year"])
+    warehouse.replace_table(MART, "by_year", amounts(*rows), ["year"])
+    assert rows_of(spark.table("mart.by_year"), "year", "amount") == rows
+    reopened = warehouse.reopen(MART, "by_year")
+    assert reopened.dtypes == amounts().dtypes and rows_of(reopened) == rows
+
+
 def test_names_whose_folders_are_gone_can_be_published_again(spark, warehouse, amounts, target):
     rows = amounts((2024, 1))
     warehouse.register(MART, "stale", rows.schema, f"{target}/gone")
     entry = warehouse.register(MART, "stale_seasons", rows.schema, f"{target}/gone", ["year"])
     entry.add_partitions({"year=2023": f"{target}/gone/year=2023"})
     warehouse.replace_table(MART, "stale", rows)
-    SeasonTable(warehouse, MART, "stale_seasons", COLUMNS).replace_seasons(1, rows)
+    SeasonTable(warehouse, MART, "stale_seasons", COLUMNS).replace(1, rows)
     assert rows_of(spark.table("mart.stale"), "year") == rows_of(spark.table("mart.stale_seasons"), "year") == [(2024,)]
 
 
