@@ -1,14 +1,15 @@
 """One contract per player and year, kept current from a feed of corrections, signings and deletions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.incremental.loads import not_yet_in, split_evenly
+from scorebook.incremental.loads import DeliveryLog, even_cutoffs
 from scorebook.operators.frames import greatest_per_key
 from scorebook.sinks.batch_tables import AppendTable, SeasonTable
 from scorebook.sinks.warehouse import AUDIT, INTERMEDIATE, MART, Warehouse
 from scorebook.sources.schemas import COLUMNS, ddl
-from scorebook.sources.tables import read_sources
 
 CONTRACT_KEY = ["player_id", "year"]
 CHANGE_COLUMNS = ddl(COLUMNS["salary_changes"])
@@ -20,54 +21,40 @@ _PUBLISHED = [*CONTRACT_KEY, "salary", "team_id", "change_id"]
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """The change that decides each contract: the last one made, whenever it arrived.
 
-    A deletion stays as a row, so that an older change cannot revive the contract. ``loaded_at`` is that of the
-    contract's last arrival.
-    """
-    return greatest_per_key(
-        changes.dropna(subset=CONTRACT_KEY),
-        CONTRACT_KEY,
-        ["changed_at", "change_id", "is_deleted", "salary", "team_id"],
-        F.max("loaded_at").alias("loaded_at"),
-    )
-
-
-def opening_contracts(salaries: DataFrame) -> DataFrame:
-    """One salary row per key, in the shape of a change that every real change outranks.
-
-    The latest load is taken, then the greatest salary, then the greatest team id.
+    A deletion stays as a row, so that an older change cannot revive the contract. Salary rows, which have no time of
+    change, lose to every change. Among them the latest load wins, then the greatest salary, then the greatest team id.
     """
-    chosen = greatest_per_key(salaries.dropna(subset=CONTRACT_KEY), CONTRACT_KEY, ["loaded_at", "salary", "team_id"])
-    never = F.lit(None).cast("timestamp_ntz")
-    return chosen.withColumns(
-        {"change_id": F.lit(None).cast("bigint"), "changed_at": never, "is_deleted": F.lit(False), "loaded_at": never}
-    )
+    ranked_by = ["changed_at", "change_id", "salary_loaded_at", "is_deleted", "salary", "team_id", "loaded_at"]
+    keyed = changes.dropna(subset=CONTRACT_KEY)
+    ranked = keyed.withColumn("salary_loaded_at", F.when(F.col("change_id").isNull(), F.col("loaded_at")))
+    return greatest_per_key(ranked, CONTRACT_KEY, ranked_by).drop("salary_loaded_at")
 
 
-def upsert_contracts(warehouse: Warehouse, salaries: DataFrame, changes: DataFrame, loads: int = 1) -> DataFrame:
-    """Apply the changes that the target lacks, in order of arrival, and return the contracts that exist.
+def salaries_upsert(spark: SparkSession, source_dir: str, *, loads: int = 3, target: str | None = None) -> DataFrame:
+    """Merge ``salary_changes`` into ``raw_salaries`` in several loads. ``change_id`` is null for an untouched key.
 
-    The first run starts the table from ``salaries``. The result is also the mart view ``current_contracts``. Rows
-    without a full key go to the audit tables ``keyless_salaries`` and ``keyless_salary_changes``.
+    A later run takes in the files that either source has gained. The result is also the mart view
+    ``current_contracts``. Rows without a full key go to the audit tables ``keyless_salaries`` and
+    ``keyless_salary_changes``.
     """
+    warehouse = Warehouse(spark, target)
     state = SeasonTable(warehouse, INTERMEDIATE, "contract_state", CHANGE_COLUMNS)
-    pending = not_yet_in(state, changes.dropna(subset=CONTRACT_KEY), "loaded_at")
-    if not state.applied:
-        warehouse.replace_table(AUDIT, "keyless_salaries", salaries.where(_LACKS_KEY))
-        state.replace_seasons(0, opening_contracts(salaries))
-    for load in split_evenly(pending, loads):
-        state.merge(max(state.applied) + 1, load, deciding_changes)
-
-    quarantine = AppendTable(warehouse, AUDIT, "keyless_salary_changes", CHANGE_COLUMNS)
-    keyless = not_yet_in(quarantine, changes.where(_LACKS_KEY), "loaded_at")
-    if not keyless.isEmpty():
-        quarantine.append(len(quarantine.applied), keyless)
+    for source, own_loads in (("raw_salaries", 1), ("salary_changes", loads)):
+        quarantine = AppendTable(warehouse, AUDIT, f"keyless_{source.removeprefix('raw_')}", ddl(COLUMNS[source]))
+        log = DeliveryLog(warehouse, "contracts", source_dir, source)
+        for delivery in log.pending(partial(even_cutoffs, loads=own_loads)):
+            # The quarantine is written last and so marks a delivery as done. Merging a load twice changes nothing.
+            if delivery.number not in quarantine.applied:
+                for load in delivery.loads.values():
+                    state.merge(len(state.applied), _as_changes(load), deciding_changes)
+                quarantine.append(delivery.number, delivery.rows.where(_LACKS_KEY))
 
     select = f"SELECT {', '.join(_PUBLISHED)} FROM {warehouse.name(INTERMEDIATE, 'contract_state')}"
     warehouse.replace_view(MART, "current_contracts", f"{select} WHERE NOT is_deleted")
     return state.read().where("NOT is_deleted").select(*_PUBLISHED)
 
 
-def salaries_upsert(spark: SparkSession, source_dir: str, *, loads: int = 3, target: str | None = None) -> DataFrame:
-    """Merge ``salary_changes`` into ``raw_salaries`` in several loads. ``change_id`` is null for an untouched key."""
-    salaries, changes = read_sources(spark, source_dir, "raw_salaries", "salary_changes")
-    return upsert_contracts(Warehouse(spark, target), salaries, changes, loads)
+def _as_changes(rows: DataFrame) -> DataFrame:
+    """Give salary rows the columns that only changes have."""
+    lacking = {"change_id": F.lit(None), "changed_at": F.lit(None), "is_deleted": F.lit(False)}
+    return rows.withColumns({name: value for name, value in lacking.items() if name not in rows.columns})

@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.joins import balanced_join
 from scorebook.operators.sizes import measured
-from scorebook.session import UNSORTED_WRITES, configured
-from scorebook.sinks.warehouse import DESTINATION, MART, Warehouse
+from scorebook.session import UNSORTED_WRITES, configured, run_concurrently
+from scorebook.sinks.batch_tables import Seasons, SeasonTable
+from scorebook.sinks.warehouse import AUDIT, MART, Warehouse
+from scorebook.sources.schemas import COLUMNS, ddl
 from scorebook.sources.tables import read_source
 
 LINE_KEY = ["game_id", "player_id"]
 KEPT_TABLE = "game_stats_latest"
 DROPPED_TABLE = "game_stats_dropped"
 
+_KEPT_COLUMNS = f"{ddl(COLUMNS['raw_game_stats'])}, year int"
+
 
 def mark_superseded(lines: DataFrame) -> DataFrame:
     """Each distinct line with its number of ``copies``, and whether it is ``superseded``.
@@ -34,35 +38,37 @@ def mark_superseded(lines: DataFrame) -> DataFrame:
     return alone.unionByName(others.agg(F.count("*").alias("copies")))
 
 
-def publish_latest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Replace the table of current lines and its audit table in one pass, and return the current lines.
+def publish_latest_lines(warehouse: Warehouse, lines: DataFrame, seasons: Seasons | None = None) -> DataFrame:
+    """Replace some seasons, by default all, in the table of current lines and its audit table. Returns the first.
 
-    Both are stored by season. The audit table has each dropped line once, with the reason and the number of copies
-    that were dropped.
+    The audit table has each dropped line once, with the reason and the number of copies that were dropped. ``lines``
+    are all delivered lines even if one season is replaced, since a correction may move a line to another.
     """
-    destinations = (
-        F.when(F.col("superseded"), F.lit([DROPPED_TABLE]))
-        .when(F.col("copies") > 1, F.lit([KEPT_TABLE, DROPPED_TABLE]))
-        .otherwise(F.lit([KEPT_TABLE]))
-    )
-    routed = (
-        mark_superseded(lines)
-        .selectExpr(
-            "*",
-            "year(game_date) AS year",
-            "if(superseded, 'superseded', 'repeated') AS reason",
-            "if(superseded, copies, copies - 1) AS dropped_copies",
-        )
-        .withColumn(DESTINATION, F.explode(destinations))
-        .drop("superseded", "copies")
+    marked = mark_superseded(lines).selectExpr(
+        "*",
+        "year(game_date) AS year",
+        "if(superseded, 'superseded', 'repeated') AS reason",
+        "if(superseded, copies, copies - 1) AS dropped_copies",
     )
-    kept = [*lines.columns, "year"]
-    tables = {KEPT_TABLE: kept, DROPPED_TABLE: [*kept, "reason", "dropped_copies"]}
+    if seasons is not None:
+        marked = marked.where(F.col("year").isin(*seasons) | (F.col("year").isNull() & F.lit(None in seasons)))
+    kept = SeasonTable(warehouse, MART, KEPT_TABLE, _KEPT_COLUMNS)
+    dropped = SeasonTable(warehouse, AUDIT, DROPPED_TABLE, f"{_KEPT_COLUMNS}, reason string, dropped_copies bigint")
+    contents = {kept: marked.where("NOT superseded"), dropped: marked.where("dropped_copies > 0")}
+
+    def publish(table: SeasonTable) -> None:
+        table.replace(len(table.applied), contents[table], emptied=seasons)
+
     with configured(warehouse.spark, UNSORTED_WRITES):
-        stored = warehouse.replace_tables(MART, "game_stats_deliveries", routed, tables, partition_by="year")
-    return stored.where(F.col(DESTINATION) == KEPT_TABLE).select(*kept)
+        run_concurrently(warehouse.spark, publish, contents)
+    return kept.read()
+
 
+def game_stats_latest_delivery(
+    spark: SparkSession, source_dir: str, *, target: str | None = None, seasons: Seasons | None = None
+) -> DataFrame:
+    """Publish the distinct lines of each game and player's latest load, with the game's year.
 
-def game_stats_latest_delivery(spark: SparkSession, source_dir: str, *, target: str | None = None) -> DataFrame:
-    """Publish the distinct lines of each game and player's latest load, with the game's year."""
-    return publish_latest_lines(Warehouse(spark, target), read_source(spark, source_dir, "raw_game_stats"))
+    With ``seasons``, only those are replaced, and the target keeps its others.
+    """
+    return publish_latest_lines(Warehouse(spark, target), read_source(spark, source_dir, "raw_game_stats"), seasons)

@@ -1,30 +1,117 @@
-"""Cutting a feed into loads by ``loaded_at``, which the loader sets when a row arrives."""
+"""Knowing which files of a feed a job has taken in, and cutting new ones into loads by ``loaded_at``.
 
-from collections.abc import Sequence
+Progress goes by files and not by time, because a file may land late with any ``loaded_at`` in it.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorebook.functions.dates import moment
-from scorebook.sinks.batch_tables import AppendTable, SeasonTable
+from scorebook.functions.text import quoted
+from scorebook.sinks.warehouse import AUDIT, Warehouse
+from scorebook.sources.files import FILE_COLUMNS, list_files
+from scorebook.sources.tables import read_source, source_path
+
+
+class SourceChangedError(ValueError):
+    """A file whose rows a job has taken in was rewritten or removed, so the job's state no longer matches its source."""
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The files that were new in one run.
+
+    Attributes:
+        number: Counts a job's deliveries, from 0.
+        loads: The ``rows`` in order of ``loaded_at``, under numbers that go on from those of the delivery before.
+    """
+
+    number: int
+    rows: DataFrame
+    loads: dict[int, DataFrame]
 
 
-def not_yet_in(table: AppendTable | SeasonTable, feed: DataFrame, loaded_at_column: str) -> DataFrame:
-    """The rows of a feed that arrived after the newest one that went into the table.
+class DeliveryLog:
+    """The audit table ``<job>_<source>_files``: every file that a job has taken, and the delivery that it came in.
 
-    That high-water mark is a column of the table, so it is stored in the same write as the rows that it stands for.
-    It relies on the loader giving each new delivery a later ``loaded_at`` than all before it.
+    A delivery and its cutoffs are logged before any of its rows is applied. After a stop it is therefore cut into the
+    same numbered loads again, and a table that applies each number once neither loses nor doubles a row.
     """
-    mark = table.read().select(F.max(loaded_at_column)).first()[0] if table.applied else None
-    return feed if mark is None else feed.where(f"loaded_at > {moment(mark)}")
+
+    def __init__(self, warehouse: Warehouse, job: str, source_dir: str, source: str):
+        self._warehouse = warehouse
+        self._name = f"{job}_{source}_files"
+        self._source = (source_dir, source)
+        self._files = warehouse.reopen(AUDIT, self._name) if warehouse.has_table(AUDIT, self._name) else None
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether nothing has been logged yet."""
+        return self._files is None
+
+    def pending(self, choose_cutoffs: Callable[[DataFrame], Sequence[datetime]]) -> Iterator[Delivery]:
+        """The last logged delivery, which a stop may have cut short, and then one of all new files if there are any."""
+        if not self.is_empty:
+            yield self._last_delivery()
+        if self.log_new_files(choose_cutoffs):
+            yield self._last_delivery()
+
+    def has_new_files(self) -> bool:
+        """Whether the source has files that are not logged. Raises SourceChangedError if a logged one has changed."""
+        return not self._new_files().isEmpty()
+
+    def log_new_files(self, choose_cutoffs: Callable[[DataFrame], Sequence[datetime]] | None = None) -> bool:
+        """Log the source's new files as the next delivery, and say whether there were any. Raises as ``has_new_files``."""
+        new = self._new_files()
+        if new.isEmpty():
+            return False
+        cutoffs = list(choose_cutoffs(self._rows_of(new))) if choose_cutoffs else []
+        if cutoffs != sorted(cutoffs):
+            raise ValueError("Cutoffs must be in ascending order.")
+        last = None if self.is_empty else self._last_entry()
+        logged = new.selectExpr(
+            *FILE_COLUMNS,
+            f"{last.delivery + 1 if last else 0} AS delivery",
+            f"{last.first_load + len(last.cutoffs) + 1 if last else 1} AS first_load",
+            f"CAST(array({', '.join(map(moment, cutoffs))}) AS array<timestamp_ntz>) AS cutoffs",
+        )
+        logged = logged if self.is_empty else logged.unionByName(self._files)
+        self._files = self._warehouse.replace_table(AUDIT, self._name, logged.hint("rebalance"))
+        return True
+
+    def _new_files(self) -> DataFrame:
+        listing = list_files(self._warehouse.spark, source_path(*self._source)).select(*FILE_COLUMNS)
+        if self.is_empty:
+            return listing
+        if changed := self._files.join(listing, FILE_COLUMNS, "left_anti").first():
+            raise SourceChangedError(
+                f"{changed.uri} was rewritten or removed after its rows went into {self._warehouse.target}. "
+                "Deliver changes as further files, or start again with an empty target."
+            )
+        return listing.join(self._files, "uri", "left_anti")
+
+    def _last_entry(self) -> Row:
+        return self._files.orderBy(F.desc("delivery")).first()
+
+    def _last_delivery(self) -> Delivery:
+        last = self._last_entry()
+        rows = self._rows_of(self._files.where(F.col("delivery") == last.delivery))
+        return Delivery(last.delivery, rows, dict(enumerate(split_at(rows, last.cutoffs), last.first_load)))
+
+    def _rows_of(self, files: DataFrame) -> DataFrame:
+        """Spark applies this filter to its own list of the source's files, so the others are not scanned."""
+        uris = ", ".join(quoted(row.uri) for row in files.select("uri").collect())
+        source = read_source(self._warehouse.spark, *self._source)
+        return source.where(f"_metadata.file_path IN ({uris})").select(*source.columns)
 
 
 def split_at(feed: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:
-    """The loads before the first cutoff, from each cutoff to the next, and from the last on."""
-    if list(cutoffs) != sorted(cutoffs):
-        raise ValueError("Cutoffs must be in ascending order.")
+    """The loads before the first of some ascending cutoffs, from each cutoff to the next, and from the last on."""
     loads = []
     for start, end in pairwise([None, *cutoffs, None]):
         load = feed if start is None else feed.where(f"loaded_at >= {moment(start)}")
@@ -32,9 +119,9 @@ def split_at(feed: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:
     return loads
 
 
-def split_evenly(feed: DataFrame, count: int) -> list[DataFrame]:
-    """``count`` loads that span equally long stretches of time; none if the feed is empty."""
-    first, last = feed.select(F.min("loaded_at"), F.max("loaded_at")).first()
-    if first is None:
+def even_cutoffs(feed: DataFrame, loads: int) -> list[datetime]:
+    """The cutoffs between so many loads that span equally long stretches of time; none if the feed is empty."""
+    if loads == 1:
         return []
-    return split_at(feed, [first + (last - first) / count * step for step in range(1, count)])
+    first, last = feed.select(F.min("loaded_at"), F.max("loaded_at")).first()
+    return [] if first is None else [first + (last - first) / loads * step for step in range(1, loads)]

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions import rates
-from scorebook.incremental.loads import not_yet_in, split_at
+from scorebook.functions.dates import moment
+from scorebook.incremental.loads import DeliveryLog
 from scorebook.models.totals import as_total, total_name, total_type
 from scorebook.sinks.batch_tables import SeasonTable
 from scorebook.sinks.warehouse import MART, Warehouse
-from scorebook.sources.tables import read_source
 
 LOAD_CUTOFFS = (datetime(2024, 1, 1), datetime(2024, 7, 1))
 
@@ -19,7 +19,7 @@ _FIGURES = ("at_bats", "hits", "home_runs", "earned_runs", "innings_pitched")
 _COLUMNS = f"""
     player_id string, year int, game_lines bigint,
     {", ".join(f"{total_name(figure)} {total_type(figure)}" for figure in _FIGURES)},
-    season_era bigint, last_load int, last_loaded_at timestamp_ntz
+    season_era bigint, last_load int
 """
 
 
@@ -28,40 +28,34 @@ def open_totals(warehouse: Warehouse) -> SeasonTable:
     return SeasonTable(warehouse, MART, "player_season_totals", _COLUMNS)
 
 
-def merge_load(totals: SeasonTable, number: int, lines: DataFrame) -> None:
+def merge_load(totals: SeasonTable, number: int, lines: DataFrame, cutoffs: Sequence[datetime]) -> None:
     """Add a load's lines to the totals, rewriting only the seasons that it touches. A known number is skipped."""
+    period = " + ".join(["1", *(f"int(loaded_at >= {moment(cutoff)})" for cutoff in cutoffs)])
     as_totals = lines.selectExpr(
         "player_id",
         "year(game_date) AS year",
         "1L AS game_lines",
         *(f"{figure} AS {total_name(figure)}" for figure in _FIGURES),
-        f"{number:d} AS last_load",
-        "loaded_at AS last_loaded_at",
+        f"{period} AS last_load",
     )
     totals.merge(number, _add_up(as_totals), _add_up)
 
 
-def pending_loads(totals: SeasonTable, lines: DataFrame, cutoffs: Sequence[datetime]) -> list[tuple[int, DataFrame]]:
-    """The numbered loads that the totals lack. Load n ends before the n-th cutoff; the last takes all that is left."""
-    done = max(totals.applied, default=0)
-    pending = not_yet_in(totals, lines, "last_loaded_at")
-    if done and pending.isEmpty():
-        return []
-    return list(enumerate(split_at(pending, cutoffs[done:]), start=done + 1))
-
-
 def player_seasons_incremental_merge(
     spark: SparkSession, source_dir: str, *, cutoffs: Sequence[datetime] = LOAD_CUTOFFS, target: str | None = None
 ) -> DataFrame:
-    """Merge every load that the target lacks, and return the totals with the last load that touched each.
+    """Merge the files that the target lacks, load by load, and return the totals with the last load that touched each.
 
-    The final load is offered twice, as a loader that delivers at least once may do. The second offer changes nothing.
+    Load n holds the lines loaded before the n-th cutoff, whenever their file lands, and the last holds the rest. The
+    final load is offered twice, as a loader that delivers at least once may do. The second offer changes nothing.
     """
-    totals = open_totals(Warehouse(spark, target))
-    loads = pending_loads(totals, read_source(spark, source_dir, "raw_game_stats"), cutoffs)
-    for number, lines in loads + loads[-1:]:
-        merge_load(totals, number, lines)
-    return totals.read().drop("last_loaded_at")
+    warehouse = Warehouse(spark, target)
+    totals = open_totals(warehouse)
+    for delivery in DeliveryLog(warehouse, "player_seasons", source_dir, "raw_game_stats").pending(lambda _: cutoffs):
+        loads = list(delivery.loads.items())
+        for number, lines in loads + loads[-1:]:
+            merge_load(totals, number, lines, cutoffs)
+    return totals.read()
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
@@ -69,7 +63,6 @@ def _add_up(rows: DataFrame) -> DataFrame:
         F.sum("game_lines").alias("game_lines"),
         *(F.expr(as_total(figure, f"sum({total_name(figure)})")) for figure in _FIGURES),
         F.max("last_load").alias("last_load"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
     )
     era = rates.over_nine_innings("total_earned_runs", "total_innings_pitched")
     return totals.withColumn("season_era", F.expr(era))

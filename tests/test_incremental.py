@@ -1,14 +1,27 @@
 """Jobs that merge loads: repeats, stops, and feeds that grow between runs."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from scorebook.incremental.contracts import salaries_upsert
 from scorebook.incremental.latest_delivery import game_stats_latest_delivery, publish_latest_lines
+from scorebook.incremental.loads import SourceChangedError
 from scorebook.incremental.player_seasons import open_totals, player_seasons_incremental_merge
 from scorebook.sinks.warehouse import Warehouse
-from tests.support import LOADED, assert_matches_sql, deliver, duck, line, rows_of, salary, salary_change, stopped_at
+from tests.support import (
+    LOADED,
+    assert_matches_sql,
+    deliver,
+    duck,
+    line,
+    rows_of,
+    salary,
+    salary_change,
+    stopped_at,
+    write_table,
+)
 
 LATER = datetime(2025, 1, 1)
 
@@ -20,19 +33,21 @@ def test_dropped_lines_are_audited_and_the_output_is_stable(spark, sources, targ
     kept = game_stats_latest_delivery(spark, folder, target=target)
     assert rows_of(spark.table("mart.game_stats_latest"), "hits", "year") == [(2, 2023), (3, 2024), (4, None)]
     assert all("year=2023" in row[0] for row in kept.where("year = 2023").selectExpr("input_file_name()").collect())
-    dropped = rows_of(spark.table("mart.game_stats_dropped"), "hits", "reason", "dropped_copies")
+    dropped = rows_of(spark.table("audit.game_stats_dropped"), "hits", "reason", "dropped_copies")
     assert dropped == [(1, "superseded", 2), (2, "repeated", 2)]
 
     assert rows_of(publish_latest_lines(Warehouse(spark, target), kept.drop("year"))) == rows_of(kept)
-    assert spark.table("mart.game_stats_dropped").isEmpty()
+    assert spark.table("audit.game_stats_dropped").isEmpty()
 
 
 def test_one_season_of_the_latest_lines_can_be_replaced_alone(spark, sources, target):
     folder = sources(raw_game_stats=[line("P1", date(2023, 5, 1)), line("P2")])
-    kept = game_stats_latest_delivery(spark, folder, target=target)
-    restated = kept.where("year = 2023").drop("year").replace("P1", "P3")
-    spark.sql("INSERT OVERWRITE mart.game_stats_latest PARTITION (year = 2024) TABLE {restated}", restated=restated)
-    assert rows_of(spark.table("mart.game_stats_latest"), "player_id", "year") == [("P1", 2023), ("P3", 2024)]
+    before = game_stats_latest_delivery(spark, folder, target=target)
+    deliver(folder, "raw_game_stats", [line("P3", date(2023, 5, 1)), line("P2", hits=4, loaded_at=LATER)])
+    game_stats_latest_delivery(spark, folder, target=target, seasons=[2024])
+    assert rows_of(spark.table("mart.game_stats_latest"), "player_id", "hits") == [("P1", 0), ("P2", 4)]
+    assert rows_of(spark.table("audit.game_stats_dropped"), "player_id", "hits") == [("P2", 0)]
+    assert rows_of(before, "player_id", "hits") == [("P1", 0), ("P2", 0)]
 
 
 def test_season_totals_resume_after_a_stop(spark, messy_league, target):
@@ -43,14 +58,50 @@ def test_season_totals_resume_after_a_stop(spark, messy_league, target):
     assert_matches_sql(result, messy_league, "player_seasons_incremental_merge")
 
 
-def test_lines_that_arrive_after_the_last_load_form_the_next(spark, sources, target):
-    folder = sources(raw_game_stats=[line(hits=1), line("P2", hits=5)])
+def test_late_files_count_once_whatever_their_load_times(spark, sources, target):
+    last_year = datetime(2023, 6, 1)
+    folder = sources(raw_game_stats=[line(hits=1, loaded_at=last_year)])
+    player_seasons_incremental_merge(spark, folder, target=target)
+    deliver(folder, "raw_game_stats", [line(hits=10, loaded_at=last_year), line("P2", hits=2)])
+    deliver(folder, "raw_game_stats", [line("P3", hits=3, loaded_at=datetime(2020, 1, 1)), line("P4", loaded_at=LATER)])
     player_seasons_incremental_merge(spark, folder, target=target)
-    deliver(folder, "raw_game_stats", [line(hits=2, loaded_at=LATER)])
+
+    files = sorted(Path(target).rglob("*"))
+    totals = player_seasons_incremental_merge(spark, folder, target=target)
+    assert sorted(Path(target).rglob("*")) == files
+    assert rows_of(totals, "total_hits", "last_load") == [(0, 3), (2, 2), (3, 1), (11, 1)]
+    assert_matches_sql(totals, folder, "player_seasons_incremental_merge")
+
+
+def test_a_stopped_delivery_is_finished_as_it_began(spark, sources, target):
+    lines = [line(hits=1, loaded_at=datetime(2023, 6, 1)), line(hits=10), line(hits=100, loaded_at=LATER)]
+    folder = sources(raw_game_stats=lines)
+    with stopped_at("player_season_totals", 2):
+        player_seasons_incremental_merge(spark, folder, target=target)
+    deliver(folder, "raw_game_stats", lines)
+    totals = player_seasons_incremental_merge(spark, folder, cutoffs=[LATER], target=target)
+    assert rows_of(totals, "total_hits") == [(222,)]
+
+
+def test_a_merged_file_that_is_rewritten_is_refused(spark, sources, target):
+    folder = sources(raw_game_stats=[line(hits=1)])
+    player_seasons_incremental_merge(spark, folder, cutoffs=[], target=target)
+    write_table(Path(folder, "raw_game_stats.parquet", "part-0.parquet"), "raw_game_stats", [line(hits=2)])
+    with pytest.raises(SourceChangedError, match="part-0.parquet was rewritten"):
+        player_seasons_incremental_merge(spark, folder, target=target)
+
+
+def test_late_files_of_either_source_reach_the_contracts_and_the_quarantine(spark, sources, target):
+    changes = [salary_change(1, LOADED, amount=5), salary_change(2, LOADED, player_id=None)]
+    folder = sources(raw_salaries=[salary(), salary("P2", 1)], salary_changes=changes)
+    salaries_upsert(spark, folder, loads=1, target=target)
+    early = {"loaded_at": datetime(2020, 1, 1)}
+    deliver(folder, "salary_changes", [salary_change(3, LOADED, is_deleted=True), changes[1] | early])
+    deliver(folder, "raw_salaries", [salary("P2", 9, **early), salary("P3", 3, **early), salary(None)])
     for _ in range(2):
-        totals = player_seasons_incremental_merge(spark, folder, target=target)
-    assert rows_of(totals, "player_id", "total_hits", "last_load") == [("P1", 3, 4), ("P2", 5, 2)]
-    assert list(open_totals(Warehouse(spark, target)).applied) == [1, 2, 3, 4]
+        contracts = salaries_upsert(spark, folder, loads=1, target=target)
+    assert rows_of(contracts, "player_id", "salary") == [("P2", 1), ("P3", 3)]
+    assert [spark.table(f"audit.keyless_{name}").count() for name in ("salaries", "salary_changes")] == [1, 2]
 
 
 @pytest.mark.parametrize(("table", "number"), [("contract_state", 2), ("keyless_salary_changes", 0)])
