@@ -6,6 +6,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
+from scorebook.incremental.loads import DeliveryLog
 from scorebook.session import UNSORTED_WRITES, configured
 from scorebook.sinks.folders import TableFolder, is_folder, short_lived_scratch
 from scorebook.sinks.warehouse import INTERMEDIATE, Warehouse
@@ -13,6 +14,8 @@ from scorebook.sources.tables import read_source, source_path
 
 MAX_FILES_PER_BATCH = 2000
 MAX_ROWS_PER_PIECE = 100_000
+# Suits a few million players. Choose it so that a task rewrites one bucket in a few seconds.
+BUCKETS_PER_SEASON = 4
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,7 @@ class StreamJob:
 
     def __init__(self, warehouse: Warehouse, name: str, pace: Pace = CATCH_UP):
         self.warehouse = warehouse
+        self._name = name
         self._pace = pace
         self._home = warehouse.folder(INTERMEDIATE, f"{name}_stream").root
 
@@ -57,9 +61,13 @@ class StreamJob:
 
         A folder is streamed in place, and files that are added to it are picked up. A single file is a closed archive.
         It is cut into smaller ones, once, because a file stream cannot take less than a file at a time.
+
+        Raises:
+            SourceChangedError: If a file that an earlier run began with has changed, which a stream would not notice.
         """
         spark = self.warehouse.spark
         source = read_source(spark, source_dir, table).select(*columns)
+        DeliveryLog(self.warehouse, self._name, source_dir, table).log_new_files()
         folder = source_path(source_dir, table)
         if not is_folder(spark, folder):
             folder = self._cut_up(source)

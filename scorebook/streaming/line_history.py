@@ -5,40 +5,48 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.frames import materialize
 from scorebook.operators.joins import balanced_join
-from scorebook.sinks.batch_tables import AppendTable, Seasons
+from scorebook.sinks.batch_tables import BatchLog
 from scorebook.sinks.warehouse import INTERMEDIATE, Warehouse
 from scorebook.sources.schemas import COLUMNS, ddl
 
 
 class LineHistory:
-    """The table ``lines_seen``, and its index ``games_seen``: the batches and seasons in which each game has lines.
+    """The stored lines, and an index of the batches and seasons in which each game has lines.
 
-    A batch is matched against the index alone, which has one narrow row for a game's two dozen lines. Stored lines are
-    read only from the folders in which a game of the batch has been before.
+    The index has one narrow row for a game's two dozen lines. It is compacted like a binary counter: the n-th batch
+    writes a run that takes in the runs of the last 2**k batches, for the greatest such number that divides n. A batch
+    therefore reads at most log2(n) runs, and a row is rewritten at most that often. Runs are sorted by game, so Parquet
+    skips what lies outside a batch's range of games. Lines are read only from the folders that the index names.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._lines = AppendTable(warehouse, INTERMEDIATE, "lines_seen", f"{ddl(COLUMNS['raw_game_stats'])}, year int")
-        self._games = AppendTable(warehouse, INTERMEDIATE, "games_seen", "game_id string, seen_in bigint, year int")
+        self._lines = BatchLog(warehouse, INTERMEDIATE, "lines_seen", f"{ddl(COLUMNS['raw_game_stats'])}, year int")
+        self._index = BatchLog(warehouse, INTERMEDIATE, "game_index", "game_id string, seen_in bigint, year int")
 
     def record(self, number: int, lines: DataFrame) -> None:
-        """Store and index a batch, as far as that is not done already."""
+        """Store and index a batch, as far as that is not done already. Batches count from 0."""
         self._lines.append(number, lines.withColumn("year", F.year("game_date")))
         games = self._lines.read_batches([number]).select("game_id", "year").distinct()
-        self._games.append(number, games.withColumn("seen_in", F.lit(number)))
+        absorbed = self._index.read_batches(set(index_runs(number)) - set(index_runs(number + 1)))
+        run = absorbed.unionByName(games.withColumn("seen_in", F.lit(number)))
+        self._index.append(number, run.hint("rebalance", "year").sortWithinPartitions("year", "game_id"))
 
-    def games_of(self, number: int) -> tuple[DataFrame, Seasons]:
-        """All lines so far of a recorded batch's games, and their seasons. ``was_known`` marks the earlier lines."""
+    def games_of(self, number: int) -> DataFrame:
+        """All lines so far of a recorded batch's games. ``was_known`` marks the earlier lines."""
         arrived = self._lines.read_batches([number]).withColumn("was_known", F.lit(False))
-        seasons = set(self._lines.seasons_in(number))
         if number == 0:
-            return arrived, seasons
-        own_games = self._games.read_batches([number]).select("game_id")
-        recurring = materialize(self._games.read_batches(range(number)).join(own_games, "game_id", "left_semi"))
-        # At most one row for each folder of the table.
+            return arrived
+        in_range = F.col("game_id").between(*arrived.select(F.min("game_id"), F.max("game_id")).first())
+        index = self._index.read_batches(index_runs(number)).where(in_range)
+        recurring = materialize(index.join(arrived.select("game_id").distinct(), "game_id", "left_semi"))
+        # One row for each folder that has to be read.
         places = recurring.select("seen_in", "year").distinct().collect()
         if not places:
-            return arrived, seasons
+            return arrived
         earlier = balanced_join(self._lines.read_parts(places), recurring.select("game_id").distinct(), ["game_id"])
-        involved = arrived.unionByName(materialize(earlier).withColumn("was_known", F.lit(True)))
-        return involved, seasons.union(place.year for place in places)
+        return arrived.unionByName(materialize(earlier).withColumn("was_known", F.lit(True)))
+
+
+def index_runs(batches: int) -> list[int]:
+    """The runs that together cover the first so many batches: one for each bit of that number."""
+    return [(batches >> bit << bit) - 1 for bit in range(batches.bit_length()) if batches >> bit & 1]

@@ -8,43 +8,49 @@ from scorebook.models.totals import total_type
 from scorebook.operators.frames import union_all
 from scorebook.operators.joins import balanced_join
 from scorebook.operators.sizes import measured
-from scorebook.sinks.batch_tables import SeasonTable
+from scorebook.sinks.batch_tables import BucketTable
 from scorebook.sinks.warehouse import MART, Warehouse
 from scorebook.sources.schemas import COLUMNS, LACKS_LINE_KEY, ddl
-from scorebook.streaming.feed import CATCH_UP, Pace, StreamJob
+from scorebook.streaming.feed import BUCKETS_PER_SEASON, CATCH_UP, Pace, StreamJob
 from scorebook.streaming.line_history import LineHistory
 
 _FIGURES = ("at_bats", "hits", "home_runs", "earned_runs", "innings_pitched")
 _TOTALS = {name: total_type(name) for name in ("game_lines", *_FIGURES)}
 
 
-def keep_season_totals(job: StreamJob, lines: DataFrame) -> DataFrame:
+def keep_season_totals(job: StreamJob, lines: DataFrame, buckets: int = BUCKETS_PER_SEASON) -> DataFrame:
     """Keep the mart table ``live_season_totals``, in which the distinct lines of a key's latest load count.
 
     A correction may come a year late, so no watermark could ever release a line. The lines seen are therefore kept in
-    a table instead of in executor state. Each batch looks up its own games there, and upserts the difference it makes.
+    a table instead of in executor state. Each batch looks up its own games there, and upserts the difference that it
+    makes into the buckets of its own players.
     """
     history = LineHistory(job.warehouse)
-    totals = SeasonTable(job.warehouse, MART, "live_season_totals", f"player_id string, year int, {ddl(_TOTALS)}")
+    columns = f"player_id string, year int, {ddl(_TOTALS)}"
+    totals = BucketTable(job.warehouse, MART, "live_season_totals", columns, "player_id", buckets)
 
     def update(batch: DataFrame, number: int) -> None:
         if number in totals.applied:
             return
         history.record(number, batch)
-        involved, seasons = history.games_of(number)
-        updated = _add_up(totals.read(seasons).unionByName(_add_up(_differences(involved))))
-        totals.replace_seasons(number, updated.where("game_lines > 0"), seasons)
+        differences = _add_up(_differences(history.games_of(number)))
+        totals.merge(number, differences, lambda rows: _add_up(rows).where("game_lines > 0"))
 
     job.run(lines.where(f"NOT {LACKS_LINE_KEY}"), update)
     return totals.read()
 
 
 def stream_player_season_totals(
-    spark: SparkSession, source_dir: str, *, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    target: str | None = None,
+    pace: Pace = CATCH_UP,
+    buckets: int = BUCKETS_PER_SEASON,
 ) -> DataFrame:
     """Follow the box-score feed, and return the totals of every player and year that has a counted line."""
     job = StreamJob(Warehouse(spark, target), "season_totals", pace)
-    return keep_season_totals(job, job.read(source_dir, "raw_game_stats"))
+    return keep_season_totals(job, job.read(source_dir, "raw_game_stats"), buckets)
 
 
 def _differences(involved: DataFrame) -> DataFrame:

@@ -5,56 +5,107 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.aggregates import sum_or_zero
 from scorebook.incremental.contracts import CHANGE_COLUMNS, CONTRACT_KEY, deciding_changes
+from scorebook.incremental.loads import DeliveryLog, SourceChangedError
+from scorebook.operators.frames import materialize, union_all
 from scorebook.operators.joins import balanced_join
-from scorebook.sinks.batch_tables import SeasonTable
+from scorebook.sinks.batch_tables import BucketTable, SeasonTable
 from scorebook.sinks.warehouse import INTERMEDIATE, MART, Warehouse
-from scorebook.sources.schemas import DELIVERED_COLUMNS, ddl
 from scorebook.sources.tables import read_source
-from scorebook.streaming.feed import CATCH_UP, Pace, StreamJob
+from scorebook.streaming.feed import BUCKETS_PER_SEASON, CATCH_UP, Pace, StreamJob
 
-_CONTRACT_COLUMNS = DELIVERED_COLUMNS["raw_salaries"]
+_TEAM_SEASON = ["team_id", "year"]
+_PAY = [*_TEAM_SEASON, "salary"]
+_PAY_COLUMNS = "team_id string, year int, salary bigint, contracts bigint"
 _PAYROLL_COLUMNS = "team_id string, year int, contracts bigint, total_salary bigint, max_salary bigint"
 
 
-def keep_team_payroll(job: StreamJob, changes: DataFrame, salaries: DataFrame) -> DataFrame:
-    """Keep the mart table ``team_payroll``. A contract's deciding change replaces all its rows in ``salaries``.
+class TeamPayroll:
+    """The mart table ``team_payroll``. A contract's deciding change replaces all of its opening salary rows.
 
-    A team's top salary cannot be corrected by a difference, so each batch adds up the seasons that it touches anew.
-    That also settles the team that a contract left. The salaries are stored by season on the first run, so that other
-    seasons are never read again.
+    A team's top salary cannot be corrected by a difference, so the contracts are also kept counted by team and salary.
+    A batch reads only the buckets of its own players, moves their contracts in the buckets of their old and new teams,
+    and adds up just those teams again.
     """
-    opening = SeasonTable(job.warehouse, INTERMEDIATE, "payroll_opening", ddl(_CONTRACT_COLUMNS))
-    decided = SeasonTable(job.warehouse, INTERMEDIATE, "payroll_changes", CHANGE_COLUMNS)
-    payroll = SeasonTable(job.warehouse, MART, "team_payroll", _PAYROLL_COLUMNS)
-    opening.replace_seasons(0, salaries)
-    payroll.replace_seasons(0, _per_team(opening.read()))
 
-    def update(batch: DataFrame, number: int) -> None:
-        decided.merge(number, batch.dropna(subset=CONTRACT_KEY), deciding_changes)
-        seasons = decided.seasons_in(number)
-        contracts = _with_changes(opening.read(seasons), decided.read(seasons))
-        payroll.replace_seasons(number + 1, _per_team(contracts), seasons)
+    def __init__(self, warehouse: Warehouse, buckets: int = BUCKETS_PER_SEASON):
+        def state(name: str, columns: str, key: str) -> BucketTable:
+            return BucketTable(warehouse, INTERMEDIATE, name, columns, key, buckets, in_catalog=False)
 
-    job.run(changes, update)
-    return payroll.read()
+        self._opening = state("opening_by_player", f"player_id string, {_PAY_COLUMNS}", "player_id")
+        self._decided = state("changes_by_player", CHANGE_COLUMNS, "player_id")
+        self._pay = state("salaries_by_team", _PAY_COLUMNS, "team_id")
+        self.table = SeasonTable(warehouse, MART, "team_payroll", _PAYROLL_COLUMNS)
+
+    def open(self, salaries: DataFrame) -> None:
+        """Start from the given salary rows, unless that is done already."""
+        if self.table.applied:
+            return
+        self._opening.replace(0, salaries.groupBy("player_id", *_PAY).agg(F.count("*").alias("contracts")))
+        self._pay.replace(0, _counted(self._opening.read()))
+        self.table.replace(0, _per_team(self._pay.read()))
+
+    def update(self, batch: DataFrame, number: int) -> None:
+        """Apply a batch of changes. They are stored last, so that after a stop the same differences are found again."""
+        if number in self._decided.applied:
+            return
+        changes = materialize(deciding_changes(batch))
+        differences = materialize(self._differences(changes))
+        self._pay.merge(number + 1, differences, _counted)
+
+        affected = differences.select(F.struct(*_TEAM_SEASON).alias("team_season")).distinct()
+        is_affected = F.struct(*_TEAM_SEASON) == F.col("team_season")
+        seasons = self.table.partitions_of(differences)
+        unchanged = self.table.read(seasons).join(affected, is_affected, "left_anti")
+        pay = self._pay.read(self._pay.partitions_of(differences)).join(affected, is_affected, "left_semi")
+        self.table.replace(number + 1, unchanged.unionByName(_per_team(pay)).hint("rebalance", "year"), seasons)
+        self._decided.merge(number, changes, deciding_changes)
+
+    def _differences(self, changes: DataFrame) -> DataFrame:
+        """By team, year and salary, how many contracts the changes add or take away."""
+        buckets, keys = self._decided.partitions_of(changes), changes.select(*CONTRACT_KEY)
+        earlier = self._decided.read(buckets).join(keys, CONTRACT_KEY, "left_semi")
+        first_changed = keys.join(earlier, CONTRACT_KEY, "left_anti")
+        opening = balanced_join(self._opening.read(self._opening.partitions_of(changes)), first_changed, CONTRACT_KEY)
+        deciding = deciding_changes(earlier.unionByName(changes))
+        signed = [
+            opening.withColumn("contracts", -F.col("contracts")),
+            earlier.where("NOT is_deleted").withColumn("contracts", F.lit(-1)),
+            deciding.where("NOT is_deleted").withColumn("contracts", F.lit(1)),
+        ]
+        return _counted(union_all(rows.select(*_PAY, "contracts") for rows in signed))
 
 
 def stream_team_payroll(
-    spark: SparkSession, source_dir: str, *, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    target: str | None = None,
+    pace: Pace = CATCH_UP,
+    buckets: int = BUCKETS_PER_SEASON,
 ) -> DataFrame:
-    """Follow ``salary_changes``, and return the contracts, total and top salary of every team and year."""
+    """Follow ``salary_changes``, and return the contracts, total and top salary of every team and year.
+
+    ``raw_salaries`` is read once, when the target is empty. If it differs in a later run, that run is refused.
+    """
     job = StreamJob(Warehouse(spark, target), "team_payroll", pace)
-    salaries = read_source(spark, source_dir, "raw_salaries")
-    return keep_team_payroll(job, job.read(source_dir, "salary_changes"), salaries)
+    opening = DeliveryLog(job.warehouse, "team_payroll", source_dir, "raw_salaries")
+    if opening.is_empty:
+        opening.log_new_files()
+    elif opening.has_new_files():
+        raise SourceChangedError("raw_salaries has grown since the payroll began. Start again with an empty target.")
+    payroll = TeamPayroll(job.warehouse, buckets)
+    payroll.open(read_source(spark, source_dir, "raw_salaries"))
+    job.run(job.read(source_dir, "salary_changes"), payroll.update)
+    return payroll.table.read()
 
 
-def _with_changes(opening: DataFrame, decided: DataFrame) -> DataFrame:
-    marked = balanced_join(opening, decided.select(*CONTRACT_KEY, "change_id"), CONTRACT_KEY, "left")
-    untouched = marked.where("change_id IS NULL").select(*_CONTRACT_COLUMNS)
-    return untouched.unionByName(decided.where("NOT is_deleted").select(*_CONTRACT_COLUMNS))
+def _counted(pay: DataFrame) -> DataFrame:
+    return pay.groupBy(*_PAY).agg(F.sum("contracts").alias("contracts")).where("contracts != 0")
 
 
-def _per_team(contracts: DataFrame) -> DataFrame:
-    return contracts.groupBy("team_id", "year").agg(
-        F.count("*").alias("contracts"), sum_or_zero("salary", "total_salary"), F.max("salary").alias("max_salary")
+def _per_team(pay: DataFrame) -> DataFrame:
+    return pay.groupBy(*_TEAM_SEASON).agg(
+        F.sum("contracts").alias("contracts"),
+        sum_or_zero("contracts * salary", "total_salary"),
+        F.max("salary").alias("max_salary"),
     )

@@ -1,19 +1,35 @@
 """Streams that are stopped and started again, and that receive late files."""
 
+import re
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from math import ceil
 from pathlib import Path
 from time import monotonic, sleep
+from unittest.mock import patch
 
 import pytest
 
+from scorebook.incremental.loads import SourceChangedError
 from scorebook.jobs import JOBS
+from scorebook.sinks.folders import TableFolder
 from scorebook.sinks.warehouse import Warehouse
 from scorebook.sources.tables import read_source
 from scorebook.streaming.feed import Pace
-from scorebook.streaming.line_history import LineHistory
-from tests.support import LOADED, assert_matches_sql, deliver, line, player, rows_of, salary, salary_change, stopped_at
+from scorebook.streaming.line_history import LineHistory, index_runs
+from tests.support import (
+    LOADED,
+    assert_matches_sql,
+    deliver,
+    line,
+    player,
+    rows_of,
+    salary,
+    salary_change,
+    stopped_at,
+    write_table,
+)
 
 A_YEAR_LATER = datetime(2025, 5, 2)
 
@@ -97,9 +113,51 @@ def test_a_batch_reads_only_the_stored_lines_of_its_own_games(spark, sources, ta
     (unrelated,) = Path(target).glob("*/lines_seen/batch=000001-*/*/*.parquet")
     unrelated.write_bytes(b"not a Parquet file")
 
-    involved, seasons = history.games_of(2)
-    assert rows_of(involved, "game_id", "was_known") == [("G1", False), ("G1", True), ("G4", False)]
-    assert seasons == {2023, 2024}
+    assert rows_of(history.games_of(2), "game_id", "was_known") == [("G1", False), ("G1", True), ("G4", False)]
+
+
+def test_after_twenty_batches_a_small_one_reads_few_folders_and_rewrites_one_bucket(spark, sources, target):
+    folder = sources()
+    for number in range(20):
+        deliver(folder, "raw_game_stats", [line(f"P{number}", game_id=f"G{number}", hits=1)])
+    JOBS["stream_player_season_totals"](spark, folder, target=target, pace=Pace(batches=21))
+    deliver(folder, "raw_game_stats", [line("P3", game_id="G3", hits=5, loaded_at=A_YEAR_LATER)])
+    with patch.object(TableFolder, "read", autospec=True, side_effect=TableFolder.read) as read:
+        totals = JOBS["stream_player_season_totals"](spark, folder, target=target)
+
+    folders = {folder for call in read.call_args_list[:-1] for folder in call.args[2]}
+    tables = Counter(re.search(r"/(\w+)/(batch|revision)=", folder)[1] for folder in folders)
+    assert tables == {"game_index": 3, "lines_seen": 2, "live_season_totals": 1}
+    assert len(list(Path(target).glob("mart/live_season_totals/revision=000021-*/bucket=*"))) == 1
+    assert_matches_sql(totals, folder, "stream_player_season_totals")
+
+
+def test_the_runs_of_the_index_stay_few():
+    assert [index_runs(batches) for batches in (0, 1, 6, 8)] == [[], [0], [5, 3], [7]]
+    assert max(len(index_runs(batches)) for batches in range(100_000)) == 16
+
+
+def test_one_changed_contract_touches_only_its_player_and_its_two_teams(spark, sources, target):
+    folder = sources(raw_salaries=[salary(f"P{number}", number, team_id=f"TEAM{number % 20}") for number in range(200)])
+    JOBS["stream_team_payroll"](spark, folder, target=target, buckets=16)
+    deliver(folder, "salary_changes", [salary_change(1, LOADED, player_id="P199", amount=7, team_id="TEAM0")])
+    with patch.object(TableFolder, "read", autospec=True, side_effect=TableFolder.read) as read:
+        payroll = JOBS["stream_team_payroll"](spark, folder, target=target)
+    buckets = {folder for call in read.call_args_list for folder in call.args[2] if "/revision=000000-" in folder}
+    assert len([bucket for bucket in buckets if "/bucket=" in bucket]) <= 3
+    assert_matches_sql(payroll, folder, "stream_team_payroll")
+
+    deliver(folder, "raw_salaries", [salary()])
+    with pytest.raises(SourceChangedError, match="raw_salaries has grown"):
+        JOBS["stream_team_payroll"](spark, folder, target=target)
+
+
+def test_a_single_file_that_was_replaced_is_refused(spark, tmp_path, target):
+    write_table(tmp_path / "raw_game_stats.parquet", "raw_game_stats", [line()])
+    JOBS["stream_load_monitor"](spark, str(tmp_path), target=target)
+    write_table(tmp_path / "raw_game_stats.parquet", "raw_game_stats", [line()] * 5)
+    with pytest.raises(SourceChangedError, match="was rewritten"):
+        JOBS["stream_load_monitor"](spark, str(tmp_path), target=target)
 
 
 def test_a_start_is_announced_once_and_never_withdrawn(spark, sources, target):
