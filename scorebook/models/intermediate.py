@@ -2,17 +2,20 @@
 
 Both views reduce the box scores to player-seasons before they meet the player register. A player who is entered
 several times counts that many times, so totals are multiplied by the number of entries.
+
+They are plain aggregates and equi-joins, so a reader's filter on a join key reaches every scan. A hot key is split by
+adaptive execution, which it can do only where both sides of a join are shuffled for that join alone. That is what the
+rebalance hints are for.
 """
 
 from scorebook.functions import rates
 from scorebook.functions.text import IS_PITCHER
 from scorebook.models.totals import INNINGS_TOTAL_TYPE, as_total, total_name
-from scorebook.operators.frames import EVERY_COLUMN_FENCED
-from scorebook.operators.joins import salting_sql
 from scorebook.sources.schemas import BOX_SCORE_FIGURES
 
 # A window per pitcher and season would put all of the stand-in's outings of a year in one task. The totals are
-# therefore aggregated apart, joined to the register and then attached to the outings. Both joins are salted.
+# therefore aggregated apart, joined to the register and then attached to the outings. The published id is that of
+# the totals, from where Spark carries a filter across all three joins.
 PITCHER_TRENDS = f"""
     WITH outings AS (
         SELECT *, year(game_date) AS season FROM {{stg_game_stats}} WHERE innings_pitched > 0
@@ -21,21 +24,17 @@ PITCHER_TRENDS = f"""
         SELECT player_id, full_name FROM {{stg_players}} WHERE {IS_PITCHER} AND player_id IS NOT NULL
     ),
     season_sums AS (
-        SELECT {EVERY_COLUMN_FENCED} FROM (
-            SELECT player_id, season, count(*) AS row_count, sum(innings_pitched) AS innings,
-                   sum(earned_runs) AS earned, sum(strikeouts_pitched) AS struck_out,
-                   count_if({rates.QUALITY_START}) AS quality_starts
-            FROM outings GROUP BY player_id, season
-        )
+        SELECT player_id, season, sum(innings_pitched) AS innings, sum(earned_runs) AS earned,
+               sum(strikeouts_pitched) AS struck_out, count_if({rates.QUALITY_START}) AS quality_starts
+        FROM outings GROUP BY player_id, season
     ),
     entries AS (
         SELECT player_id, count(*) AS row_count FROM pitchers GROUP BY player_id
     ),
     weighted_sums AS (
-        SELECT season_sums.*, if(season IS NULL, NULL, entries.row_count) AS weight
+        SELECT /*+ REBALANCE */ season_sums.*, if(season IS NULL, NULL, entries.row_count) AS weight
         FROM season_sums JOIN entries ON season_sums.player_id = entries.player_id
     ),
-    {salting_sql("pitchers", "weighted_sums", "entries", ["player_id"], ["full_name"])},
     pitcher_seasons AS (
         SELECT player_id, season, full_name,
                CAST(weight * innings AS {INNINGS_TOTAL_TYPE}) AS season_innings,
@@ -43,10 +42,9 @@ PITCHER_TRENDS = f"""
                weight * struck_out AS season_strikeouts,
                weight * quality_starts AS season_quality_starts,
                {rates.over_nine_innings("weight * earned", "weight * innings")} AS season_era
-        FROM weighted_sums_salted JOIN pitchers_salted USING (salt, player_id)
-    ),
-    {salting_sql("outings", "pitcher_seasons", "season_sums", ["player_id", "season"], ["game_id"])}
-    SELECT o.player_id, full_name, game_date, innings_pitched, earned_runs, hits_allowed, walks_allowed,
+        FROM weighted_sums JOIN pitchers USING (player_id)
+    )
+    SELECT s.player_id, full_name, game_date, innings_pitched, earned_runs, hits_allowed, walks_allowed,
            strikeouts_pitched, win, loss, save,
            {rates.per_inning_times_nine("strikeouts_pitched", "innings_pitched")} AS k_per_9,
            {rates.per_inning_times_nine("walks_allowed", "innings_pitched")} AS bb_per_9,
@@ -54,11 +52,15 @@ PITCHER_TRENDS = f"""
            if({rates.QUALITY_START}, 1, 0) AS quality_start,
            {rates.GAME_SCORE} AS game_score,
            season_innings, season_earned_runs, season_strikeouts, season_quality_starts, season_era
-    FROM outings_salted AS o
-    JOIN pitcher_seasons_salted AS s ON o.salt = s.salt AND o.player_id = s.player_id AND o.season <=> s.season
+    FROM outings AS o JOIN pitcher_seasons AS s ON o.player_id = s.player_id AND o.season <=> s.season
 """
 
 _VALUED_FIGURES = [name for name in BOX_SCORE_FIGURES if name not in ("runs", "hits_allowed", "walks_allowed")]
+_COUNTS = [name for name in _VALUED_FIGURES if name != "innings_pitched"]
+_SUMS = {name: f"counts[{place}]" for place, name in enumerate(_COUNTS)} | {"innings_pitched": "innings"}
+
+# The season of lines without a date. No integer year equals it.
+_NO_SEASON = f"{2**40}L"
 
 _PEER_AVERAGES = {
     "league_avg_batting": "batting_average",
@@ -83,36 +85,41 @@ def _against_peers(lead: str, peer_average: str) -> str:
 
 
 # Peer groups are few and large, so their averages are aggregated and joined back rather than taken over a window.
-# Should they be too many to broadcast, the rebalance gives that join shuffles of its own, which Spark can split.
+# Paid and unpaid seasons are found apart, because the right side of a left join cannot be split. All three readers of
+# the sums share one scan and shuffle only if their plans are equal. The counts are therefore one column, of which none
+# can prune a part, and the season is never null, so no join adds a filter for that.
 PLAYER_VALUE = f"""
     WITH sums AS (
-        SELECT player_id, year(game_date) AS year, {", ".join(f"sum({name}) AS {name}" for name in _VALUED_FIGURES)}
+        SELECT player_id, coalesce(year(game_date), {_NO_SEASON}) AS season, sum(innings_pitched) AS innings,
+               array({", ".join(f"sum({name})" for name in _COUNTS)}) AS counts
         FROM {{stg_game_stats}} GROUP BY ALL
     ),
     register AS (
         SELECT player_id, full_name, position, count(*) AS entries FROM {{stg_players}} GROUP BY ALL
     ),
     seasons AS (
-        SELECT {EVERY_COLUMN_FENCED} FROM (
-            SELECT player_id, full_name, position, year,
-                   {", ".join(as_total(name, f"entries * {name}") for name in _VALUED_FIGURES)},
-                   {rates.batting_average("total_hits", "total_at_bats")} AS batting_average,
-                   {rates.over_nine_innings("total_earned_runs", "total_innings_pitched")} AS era
-            FROM sums JOIN register USING (player_id)
-        )
+        SELECT player_id, full_name, position, season, try_cast(season AS int) AS year,
+               {", ".join(as_total(name, f"entries * {_SUMS[name]}") for name in _VALUED_FIGURES)},
+               {rates.batting_average("total_hits", "total_at_bats")} AS batting_average,
+               {rates.over_nine_innings("total_earned_runs", "total_innings_pitched")} AS era
+        FROM sums JOIN register USING (player_id)
     ),
     peers AS (
-        SELECT year, position, {", ".join(f"avg({column}) AS {name}" for name, column in _PEER_AVERAGES.items())}
+        SELECT /*+ REBALANCE */ season, position,
+               {", ".join(f"avg(nvl2(year, {column}, NULL)) AS {name}" for name, column in _PEER_AVERAGES.items())}
         FROM seasons GROUP BY ALL
     ),
     pay AS (
-        SELECT player_id, year, salary, salary_millions FROM {{stg_salaries}}
-        WHERE player_id IS NOT NULL AND year IS NOT NULL
-    ),
-    pay_sizes AS (
-        SELECT player_id, year, count(*) AS row_count FROM pay GROUP BY ALL
+        SELECT player_id, bigint(year) AS season, salary, salary_millions FROM {{stg_salaries}}
     ),
-    {salting_sql("pay", "seasons", "pay_sizes", ["player_id", "year"], ["salary"])}
+    seasons_with_pay AS (
+        SELECT seasons.*, salary, salary_millions
+        FROM seasons JOIN pay ON seasons.player_id = pay.player_id AND seasons.season = pay.season
+        UNION ALL
+        SELECT seasons.*, NULL, NULL
+        FROM seasons ANTI JOIN (SELECT DISTINCT player_id, season FROM pay) AS paid
+            ON seasons.player_id = paid.player_id AND seasons.season = paid.season
+    )
     SELECT player_id, full_name, position, year, {", ".join(map(total_name, _VALUED_FIGURES))}, batting_average, era,
            salary, salary_millions, {", ".join(_PEER_AVERAGES)},
            {_against_peers("batting_average - league_avg_batting", "league_avg_batting")} AS batting_avg_vs_league_pct,
@@ -120,8 +127,5 @@ PLAYER_VALUE = f"""
            if({_PRIMARY_STAT} > 0, {rates.whole(f"salary / ({_PRIMARY_STAT} + 1D)")}, NULL) AS cost_per_primary_stat,
            if({IS_PITCHER}, bigint(round({_PITCHER_SCORE})), {_BATTER_SCORE}) AS value_score,
            {rates.whole(rates.ratio("value_score", "salary_millions"))} AS value_efficiency
-    FROM seasons_salted
-    LEFT JOIN (SELECT *, true AS is_paid FROM pay_salted) USING (salt, player_id, year)
-    LEFT JOIN (SELECT /*+ REBALANCE */ * FROM peers) USING (year, position)
-    WHERE is_paid OR NOT is_copy
+    FROM seasons_with_pay LEFT JOIN peers USING (season, position)
 """

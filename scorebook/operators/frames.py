@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from scorebook.session import run_concurrently
 from scorebook.sinks.folders import scratch_folder
 
-# A select list that returns each row unchanged but that no filter or column pruning is pushed through.
-EVERY_COLUMN_FENCED = "inline(array(struct(*)))"
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -33,9 +30,9 @@ def shared(aggregate: DataFrame) -> DataFrame:
     """Let all readers of an aggregate within one query share its scan and shuffle.
 
     Spark reuses a shuffle only between identical subplans. Left alone, it prunes each reader's copy differently and
-    then scans the large input once per reader.
+    then scans the large input once per reader. Nothing is pushed through this select, which changes no row.
     """
-    return aggregate.selectExpr(EVERY_COLUMN_FENCED)
+    return aggregate.selectExpr("inline(array(struct(*)))")
 
 
 def materialize(frame: DataFrame, lasting: bool = False) -> DataFrame:

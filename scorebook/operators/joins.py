@@ -25,8 +25,6 @@ MIN_SAMPLED_ROWS = 20
 # A key is hot if it holds at least 1 / MAX_HOT_KEYS of the rows. Milder skew is left to adaptive execution.
 MAX_HOT_KEYS = 200
 
-ROWS_PER_SALT = 10_000
-MAX_SALTS = 8192
 # Shards are hashed to tasks. With only as many shards as tasks, a third of the tasks would get none.
 SHARDS_PER_TASK = 4
 
@@ -138,36 +136,6 @@ def flag_unknown(rows: DataFrame, register: DataFrame, key: str, flag: str) -> D
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def salting_sql(many: str, few: str, sizes: str, keys: Sequence[str], spread_by: Sequence[str]) -> str:
-    """Salting for a view, which cannot sample ahead of time: the CTEs ``<many>_salted`` and ``<few>_salted``.
-
-    ``sizes`` is a relation with the keys and their ``row_count`` in ``many``. A hot key's rows are spread by their
-    ``spread_by`` columns and, since even those may all be equal, by input partition. ``<few>_salted.is_copy`` marks
-    the rows of hot keys. The broadcast list holds at most MAX_HOT_KEYS keys; any further key is joined unsalted.
-
-    Join the two on ``salt`` and then the keys. The salt is hashed with the keys, so the join sorts by one number.
-    """
-    key_list = ", ".join(keys)
-    own_keys = ", ".join(f"side.{key}" for key in keys)
-    same_key = " AND ".join(f"side.{key} <=> hot.{key}" for key in keys)
-    spread = f"hash({', '.join(spread_by)}, spark_partition_id())"
-    return f"""
-        hot_{many} AS (
-            SELECT {key_list}, least(row_count DIV {ROWS_PER_SALT} + 1, {MAX_SALTS}) AS salts
-            FROM {sizes} WHERE row_count > {ROWS_PER_SALT}
-            ORDER BY row_count DESC, {key_list} LIMIT {MAX_HOT_KEYS}
-        ),
-        {many}_salted AS (
-            SELECT /*+ BROADCAST(hot) */ side.*, xxhash64({own_keys}, pmod({spread}, coalesce(salts, 1))) AS salt
-            FROM {many} AS side LEFT JOIN hot_{many} AS hot ON {same_key}
-        ),
-        {few}_salted AS (
-            SELECT /*+ BROADCAST(hot) */ side.*, xxhash64({own_keys}, copy) AS salt, salts IS NOT NULL AS is_copy
-            FROM {few} AS side LEFT JOIN hot_{many} AS hot ON {same_key}
-            LATERAL VIEW explode(sequence(0, coalesce(salts, 1) - 1)) copies AS copy
-        )"""
-
-
 def _with_salt(side: DataFrame, keys: Sequence[str], spread: Sequence[Row], copied: Sequence[Row]) -> DataFrame:
     salts = shuffle_partitions(side.sparkSession)
     salt = F.lit(0)

@@ -8,11 +8,10 @@ import pytest
 from scorebook.functions import rates
 from scorebook.models.registry import MODELS, ModelFrames, downstream_of, upstream_of
 from scorebook.models.spine import Spine
-from scorebook.operators.joins import ROWS_PER_SALT
 from scorebook.plans import single_models
 from scorebook.session import configured
 from scorebook.settings import Settings
-from tests.support import NO_BROADCAST, assert_matches_sql, line, player, rows_of, salary
+from tests.support import SPLIT_SKEW, assert_matches_sql, line, player, rows_of, salary
 
 
 def outing(day, innings, earned, hits, walks, struck_out, **others):
@@ -89,27 +88,27 @@ def test_listings_put_nulls_first(spark, sources):
 
 
 @pytest.mark.parametrize("name", ["int_pitcher_performance_trends", "int_player_value_analysis"])
-def test_views_stay_exact_when_they_salt_a_key(spark, sources, name):
-    many = range(3 * ROWS_PER_SALT)
+def test_views_stay_exact_when_a_hot_key_is_split(spark, sources, name):
+    many = range(30_000)
     folder = sources(
         raw_game_stats=[
             *(line(game_id=f"G{number}", innings_pitched=1 + number % 7, win=1) for number in many),
-            *(line(game_date=None, innings_pitched=2) for _ in range(ROWS_PER_SALT + 1)),
+            *(line(game_date=None, innings_pitched=2) for _ in range(10_001)),
             line("P2", innings_pitched=3),
         ],
         raw_players=[player("P1", "Pitcher"), player("P2", "Pitcher")],
         raw_salaries=[salary(amount=number) for number in many],
     )
-    with configured(spark, NO_BROADCAST):
+    with configured(spark, SPLIT_SKEW):
         assert_matches_sql(ModelFrames(spark, folder)[name], folder, name)
 
 
 def test_pitcher_trends_stay_exact_when_one_id_fills_the_register(spark, sources):
-    entries = [player("P1", "Pitcher", last_name=str(number % 50)) for number in range(2 * ROWS_PER_SALT)]
+    entries = [player("P1", "Pitcher", last_name=str(number % 50)) for number in range(20_000)]
     outings = [line(innings_pitched=7), line(game_date=None, innings_pitched=2), line("P2", innings_pitched=3)]
     folder = sources(raw_game_stats=outings, raw_players=[*entries, player("P2", "Pitcher")])
     name = "int_pitcher_performance_trends"
-    with configured(spark, NO_BROADCAST):
+    with configured(spark, SPLIT_SKEW):
         assert_matches_sql(ModelFrames(spark, folder)[name], folder, name)
 
 

@@ -50,6 +50,12 @@ def test_even_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, skewed, l
         assert len({row.task for row in joined.collect() if row.key == 0}) >= 4
 
 
+def test_a_hot_key_in_a_single_input_partition_is_spread_over_tasks(spark, skewed, lookup):
+    with configured(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = balanced_join(skewed.coalesce(1), lookup, ["key"]).withColumn("task", F.spark_partition_id())
+        assert len({row.task for row in joined.collect() if row.key == 0}) >= 4
+
+
 def test_a_side_is_broadcast_only_within_the_threshold(spark, skewed, lookup):
     assert "BroadcastHashJoin" in physical_plan(balanced_join(skewed, lookup, ["key"]))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):

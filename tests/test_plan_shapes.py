@@ -9,7 +9,7 @@ from scorebook.jobs import JOBS
 from scorebook.models.registry import MODELS, ModelFrames, listing
 from scorebook.operators.frames import materialize
 from scorebook.session import configured
-from tests.support import NO_BROADCAST, line, physical_plan, player, salary
+from tests.support import NO_BROADCAST, SPLIT_SKEW, line, physical_plan, player, salary
 
 
 @pytest.fixture(autouse=True)
@@ -53,6 +53,21 @@ def test_the_filter_on_innings_reaches_the_files(spark, small_league):
     assert scans and all("GreaterThan(innings_pitched,0.0)" in scan for scan in scans)
 
 
+@pytest.mark.parametrize(
+    ("name", "condition", "pushed", "tables"),
+    [
+        ("int_pitcher_performance_trends", "player_id = 'P7'", "EqualTo(player_id,P7)", ["game_stats", "players"]),
+        ("int_player_value_analysis", "year = 2024", "2024", ["game_stats", "salaries"]),
+    ],
+)
+def test_a_readers_filter_reaches_the_scans_of_a_view(spark, small_league, name, condition, pushed, tables):
+    JOBS[name](spark, small_league)
+    plan = physical_plan(spark.table(f"intermediate.{name}").where(condition))
+    for table in tables:
+        scans = [row for row in plan.splitlines() if "FileScan" in row and f"raw_{table}" in row]
+        assert scans and all(pushed in re.sub(r"#\d+", "", scan) for scan in scans)
+
+
 def test_rows_that_tie_in_a_listing_are_sorted_by_several_tasks(spark):
     tied = spark.range(4000, numPartitions=8).selectExpr("2024 AS year", "if(id = 1, NULL, 90000) AS salary")
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
@@ -62,14 +77,16 @@ def test_rows_that_tie_in_a_listing_are_sorted_by_several_tasks(spark):
 
 
 @pytest.mark.parametrize(
-    ("name", "repeated"),
+    ("name", "repeated", "adaptive"),
     [
-        ("int_pitcher_performance_trends", "raw_game_stats"),
-        ("dim_roster", "raw_players"),
-        ("fct_player_salaries", "raw_salaries"),
+        ("int_pitcher_performance_trends", "raw_game_stats", "true"),
+        ("int_pitcher_performance_trends", "raw_players", "true"),
+        ("int_player_value_analysis", "raw_salaries", "true"),
+        ("dim_roster", "raw_players", "false"),
+        ("fct_player_salaries", "raw_salaries", "false"),
     ],
 )
-def test_copies_of_one_source_row_are_spread_over_tasks(spark, sources, name, repeated):
+def test_copies_of_one_source_row_are_spread_over_tasks(spark, sources, name, repeated, adaptive):
     folder = sources(
         raw_game_stats=[line(innings_pitched=7)], raw_players=[player("P1", "Pitcher")], raw_salaries=[salary()]
     )
@@ -77,7 +94,7 @@ def test_copies_of_one_source_row_are_spread_over_tasks(spark, sources, name, re
     row = frames[repeated].first()
     values = (F.lit(row[column]).cast(kind).alias(column) for column, kind in frames[repeated].dtypes)
     frames[repeated] = materialize(spark.range(160_000, numPartitions=16).select(*values))
-    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.files.minPartitionNum": "32"}):
+    with configured(spark, SPLIT_SKEW | {"spark.sql.adaptive.enabled": adaptive}):
         tasks = frames[name].withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
     assert sum(task["count"] for task in tasks) == 160_000
     assert len(tasks) >= 4
