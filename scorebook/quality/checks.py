@@ -1,4 +1,4 @@
-"""The four kinds of data test, and finding the rows that fail them."""
+"""The five kinds of data test, and finding the rows that fail them."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.frames import union_all
+from scorebook.operators.frames import materialize, union_all
 from scorebook.operators.joins import flag_unknown
 from scorebook.sinks.warehouse import DESTINATION
 
@@ -16,6 +16,7 @@ NOT_NULL = "not_null"
 UNIQUE = "unique"
 ACCEPTED_VALUES = "accepted_values"
 RELATIONSHIPS = "relationships"
+EXPRESSION = "expression"
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,7 @@ class DataTest:
     Attributes:
         accepted: The allowed values, for ``accepted_values``.
         parent: The model whose column of the same name must hold every value, for ``relationships``.
+        expression: A SQL condition that no row may break, for ``expression``. ``column`` is then the rule's name.
     """
 
     model: str
@@ -32,6 +34,7 @@ class DataTest:
     column: str
     accepted: tuple = ()
     parent: str | None = None
+    expression: str | None = None
 
     @property
     def name(self) -> str:
@@ -42,6 +45,41 @@ class DataTest:
         """Whether a row's value is outside the accepted list; null for a null."""
         return ~F.col(self.column).isin(*self.accepted)
 
+    def is_broken(self) -> Column:
+        """Whether a row fails a test that looks at no other row."""
+        if self.kind == ACCEPTED_VALUES:
+            return self.is_unaccepted()
+        if self.kind == NOT_NULL:
+            return F.col(self.column).isNull()
+        if self.kind == EXPRESSION:
+            return ~F.expr(self.expression)
+        raise ValueError(f"Unknown kind of test: {self.kind!r}")
+
+
+@dataclass(frozen=True)
+class Screening:
+    """What one pass over a model leaves: the rows that fail a test other than ``unique``, and counts of all rows."""
+
+    failing_rows: DataFrame
+    rows_per_player: DataFrame
+
+
+def screen(rows: DataFrame, tests: Sequence[DataTest], parents: Mapping[str, DataFrame]) -> Screening:
+    """Compute a costly model with a ``player_id`` once, and store only its failing rows and the counts."""
+    flagged, failed = rows, [F.lit(False)]
+    for test in tests:
+        if test.kind == RELATIONSHIPS:
+            known = parents[test.parent].select(test.column, F.lit(True).alias(test.name)).distinct()
+            # The rebalance gives the join shuffles of its own, in which Spark can split a hot key.
+            flagged = flagged.join(known.hint("rebalance"), test.column, "left")
+            failed.append(F.col(test.column).isNotNull() & F.col(test.name).isNull())
+        elif test.kind != UNIQUE:
+            failed.append(test.is_broken())
+    failure = F.when(reduce(or_, failed), F.struct(*rows.columns, F.spark_partition_id())).alias("failure")
+    counts = materialize(flagged.groupBy("player_id", failure).agg(F.count("*").alias("row_count")))
+    copies = counts.dropna(subset="failure").select("failure.*", F.explode(F.sequence(F.lit(1), "row_count")))
+    return Screening(copies.select(*rows.columns), counts.select("player_id", "row_count"))
+
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values that occur more than once, with their ``n_records``."""
@@ -55,25 +93,23 @@ def route_failures(rows: DataFrame, failed: Mapping[str, Column]) -> DataFrame:
     return rows.where(reduce(or_, failed.values())).withColumn(DESTINATION, F.explode(names))
 
 
-def failures(rows: DataFrame, tests: Sequence[DataTest], parents: Mapping[str, DataFrame]) -> DataFrame:
+def failures(
+    rows: DataFrame, tests: Sequence[DataTest], parents: Mapping[str, DataFrame], screening: Screening | None = None
+) -> DataFrame:
     """What fails a model's tests, with the test's name as DESTINATION.
 
     A uniqueness test yields each repeated value once, with ``n_records``. All other tests share one pass over the
-    model and yield whole rows.
+    model, or over what its ``screening`` left, and yield whole rows.
     """
-    flagged, failed, found = rows, {}, []
+    flagged, failed, found = screening.failing_rows if screening else rows, {}, []
     for test in tests:
         if test.kind == UNIQUE:
             found.append(repeated_values(rows, test.column).withColumn(DESTINATION, F.lit(test.name)))
         elif test.kind == RELATIONSHIPS:
             flagged = flag_unknown(flagged, parents[test.parent], test.column, test.name)
             failed[test.name] = F.col(test.name)
-        elif test.kind == ACCEPTED_VALUES:
-            failed[test.name] = test.is_unaccepted()
-        elif test.kind == NOT_NULL:
-            failed[test.name] = F.col(test.column).isNull()
         else:
-            raise ValueError(f"Unknown kind of test: {test.kind!r}")
+            failed[test.name] = test.is_broken()
     if failed:
         found.insert(0, route_failures(flagged, failed).select(*rows.columns, DESTINATION))
     return union_all(found)

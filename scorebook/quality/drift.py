@@ -1,7 +1,6 @@
 """Noticing when a column that used to be filled no longer is.
 
-A delivery that lacks a column is read as nulls. The schema check looks at one file of each source and the data tests
-cover few columns, so neither is sure to notice.
+A scorer may stop filling a column that the files still have. The data tests cover few columns and would not notice.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,26 +11,36 @@ from scorebook.sources.schemas import DELIVERED_COLUMNS, RAW_TABLES
 from scorebook.sources.tables import read_sources
 
 WARN_ABOVE_DEVIATIONS = 5.0
+MIN_RISE = 0.02
 
 
-def dq_null_rate_drift(spark: SparkSession, source_dir: str, *, warn_above: float = WARN_ABOVE_DEVIATIONS) -> DataFrame:
+def dq_null_rate_drift(
+    spark: SparkSession, source_dir: str, *, warn_above: float = WARN_ABOVE_DEVIATIONS, min_rise: float = MIN_RISE
+) -> DataFrame:
     """Each source column's nulls per load month, against the number that all earlier months lead one to expect.
 
     ``deviations`` is the excess in standard deviations, taking rows to be independent, and ``status`` is 'warn' if it
-    is above the limit. A source's first month has nothing to be compared with, and passes.
+    is above the limit and the share of nulls has also risen by ``min_rise``. The one excuses chance in a small month,
+    the other a trifle in a large one. A source's first month has nothing to be compared with, and passes.
     """
     sources = read_sources(spark, source_dir, *RAW_TABLES)
     months = union_all(_monthly_nulls(table, source) for table, source in zip(RAW_TABLES, sources, strict=True))
+    return judge_drift(months, warn_above, min_rise)
+
+
+def judge_drift(months: DataFrame, warn_above: float = WARN_ABOVE_DEVIATIONS, min_rise: float = MIN_RISE) -> DataFrame:
+    """Add ``expected_nulls``, ``deviations`` and ``status`` to the monthly counts of rows and nulls of some columns."""
     column = Window.partitionBy("source_table", "column_name").orderBy("load_month")
     earlier = column.rowsBetween(Window.unboundedPreceding, -1)
     rows, earlier_rows = F.col("row_count"), F.sum("row_count").over(earlier)
     share = F.sum("null_count").over(earlier) / earlier_rows
     # The earlier share is itself uncertain if it rests on few rows. The added 1 keeps a first null from being an alarm.
     spread = F.sqrt(rows * share * (1 - share) * (1 + rows / earlier_rows) + 1)
+    drifts = (F.col("deviations") > warn_above) & (F.col("null_count") / rows - share >= min_rise)
     return (
         months.withColumn("expected_nulls", rows * share)
         .withColumn("deviations", (F.col("null_count") - F.col("expected_nulls")) / spread)
-        .withColumn("status", F.when(F.col("deviations") > warn_above, "warn").otherwise("pass"))
+        .withColumn("status", F.when(drifts, "warn").otherwise("pass"))
     )
 
 

@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 from scorebook.functions.rates import INNINGS_IN_THIRDS
 from scorebook.models.registry import MODELS, ModelFrames
 from scorebook.operators.frames import materialize_each, union_all
-from scorebook.quality.checks import ACCEPTED_VALUES, UNIQUE, DataTest, failures, repeated_values, route_failures
-from scorebook.quality.suites import DATA_TESTS
+from scorebook.quality.checks import (
+    ACCEPTED_VALUES,
+    UNIQUE,
+    DataTest,
+    Screening,
+    failures,
+    repeated_values,
+    route_failures,
+    screen,
+)
+from scorebook.quality.suites import DATA_TESTS, models_read_by
 from scorebook.session import literal_rows, run_concurrently
 from scorebook.sinks.warehouse import AUDIT, DESTINATION, INTERMEDIATE, MART, STAGING, Warehouse
 from scorebook.sources.tables import read_source
@@ -23,19 +32,39 @@ BOX_SCORE_RULES = {
 }
 
 
-def run_data_tests(warehouse: Warehouse, frames: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+def screen_models(
+    spark: SparkSession, frames: Mapping[str, DataFrame], tests: Sequence[DataTest], names: Sequence[str]
+) -> dict[str, Screening]:
+    """``screen`` the named models side by side, so that their tests and counts do not each repeat their joins."""
+    read = {name: frames[name] for name in {*names, *models_read_by(tests)}}
+
+    def screen_one(name: str) -> Screening:
+        return screen(read[name], [test for test in tests if test.model == name], read)
+
+    return dict(zip(names, run_concurrently(spark, screen_one, names), strict=True))
+
+
+def run_data_tests(
+    warehouse: Warehouse,
+    frames: Mapping[str, DataFrame],
+    tests: Sequence[DataTest],
+    screened: Mapping[str, Screening] | None = None,
+) -> DataFrame:
     """Replace each test's audit table, and return one row per test with its ``failures`` and ``status``.
 
-    ``failures`` counts rows for ``not_null`` and ``relationships``, and distinct values for the other two kinds.
+    ``failures`` counts distinct values for ``unique`` and ``accepted_values``, and rows for the other kinds.
 
     Args:
         frames: The tested models and their parents, by name.
+        screened: The result of ``screen_models`` for some of them, with the same tests.
     """
     models = {test.model: frames[test.model] for test in tests}
     parents = {test.parent: frames[test.parent] for test in tests if test.parent}
 
     def store(model: str) -> DataFrame:
-        return _store_failures(warehouse, models[model], [test for test in tests if test.model == model], parents)
+        own = [test for test in tests if test.model == model]
+        found = failures(models[model], own, parents, (screened or {}).get(model))
+        return _store_failures(warehouse, found, models[model].columns, own)
 
     described = literal_rows(
         warehouse.spark,
@@ -132,19 +161,20 @@ def dq_box_score_rules(
 def _test_layer(spark: SparkSession, source_dir: str, target: str | None, layer: str) -> DataFrame:
     tests = [test for test in DATA_TESTS if MODELS[test.model].layer == layer]
     frames = ModelFrames(spark, source_dir)
-    if layer != STAGING:
-        # The tests may read a model several times, and these models are joins over all box scores.
-        frames.update(materialize_each(spark, {test.model: frames[test.model] for test in tests}))
-    return run_data_tests(Warehouse(spark, target), frames, tests)
+    names = list(dict.fromkeys(test.model for test in tests))
+    if layer == MART:
+        # Uniqueness and relationship tests read a mart again, and the marts are joins over all sources.
+        frames.update(materialize_each(spark, {name: frames[name] for name in names}))
+    screened = screen_models(spark, frames, tests, names if layer == INTERMEDIATE else [])
+    return run_data_tests(Warehouse(spark, target), frames, tests, screened)
 
 
 def _store_failures(
-    warehouse: Warehouse, rows: DataFrame, tests: Sequence[DataTest], parents: Mapping[str, DataFrame]
+    warehouse: Warehouse, found: DataFrame, columns: Sequence[str], tests: Sequence[DataTest]
 ) -> DataFrame:
     """Store one model's failures. Returns the test of each stored row, and its value where that is not accepted."""
-    tables = {test.name: [test.column, "n_records"] if test.kind == UNIQUE else rows.columns for test in tests}
-    found = _compacted(failures(rows, tests, parents))
-    stored = warehouse.replace_tables(AUDIT, f"{tests[0].model}_failures", found, tables)
+    tables = {test.name: [test.column, "n_records"] if test.kind == UNIQUE else columns for test in tests}
+    stored = warehouse.replace_tables(AUDIT, f"{tests[0].model}_failures", _compacted(found), tables)
     bad_values = [
         F.when(F.col(DESTINATION) == test.name, F.col(test.column).cast("string"))
         for test in tests

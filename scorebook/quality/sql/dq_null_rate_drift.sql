@@ -24,5 +24,5 @@ compared AS (
 SELECT * EXCLUDE (earlier_rows, share), row_count * share AS expected_nulls,
        (null_count - expected_nulls) / sqrt(expected_nulls * (1 - share) * (1 + row_count / earlier_rows) + 1)
            AS deviations,
-       if(deviations > 5, 'warn', 'pass') AS status
+       if(deviations > 5 AND null_count / row_count - share >= 0.02, 'warn', 'pass') AS status
 FROM compared

@@ -1,9 +1,9 @@
 """The 51 data tests of the warehouse."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from scorebook.functions.text import LEAGUE_CODES, POSITION_CODES
-from scorebook.quality.checks import ACCEPTED_VALUES, NOT_NULL, RELATIONSHIPS, UNIQUE, DataTest
+from scorebook.quality.checks import ACCEPTED_VALUES, EXPRESSION, NOT_NULL, RELATIONSHIPS, UNIQUE, DataTest
 
 
 def _suite(
@@ -13,8 +13,12 @@ def _suite(
     players_in: str | None = None,
     filled: Sequence[str] = (),
     accepted: Mapping[str, Iterable] | None = None,
+    rules: Mapping[str, str] | None = None,
 ) -> list[DataTest]:
-    """A model's tests. Its ``key`` must be filled and unique; its player must be filled and in ``players_in``."""
+    """A model's tests. Its ``key`` must be filled and unique; its player must be filled and in ``players_in``.
+
+    ``rules`` are SQL conditions by name.
+    """
     tests = []
     if key:
         tests += [DataTest(model, NOT_NULL, key), DataTest(model, UNIQUE, key)]
@@ -23,6 +27,7 @@ def _suite(
         tests.append(DataTest(model, RELATIONSHIPS, "player_id", parent=players_in))
     tests += [DataTest(model, NOT_NULL, column) for column in filled]
     tests += [DataTest(model, ACCEPTED_VALUES, column, tuple(values)) for column, values in (accepted or {}).items()]
+    tests += [DataTest(model, EXPRESSION, name, expression=rule) for name, rule in (rules or {}).items()]
     return tests
 
 
@@ -55,11 +60,6 @@ DATA_TESTS = (
 )
 
 
-def declared_tests(models: Collection[str]) -> list[DataTest]:
-    """The data tests of the named models."""
-    return [test for test in DATA_TESTS if test.model in models]
-
-
 def models_read_by(tests: Iterable[DataTest]) -> set[str]:
     """The tested models, and the parents that their keys are looked up in."""
     return {name for test in tests for name in (test.model, test.parent) if name}

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.quality.audits import dq_orphan_players
-from scorebook.quality.drift import dq_null_rate_drift
+from scorebook.quality.drift import dq_null_rate_drift, judge_drift
 from scorebook.quality.runs import dq_box_score_rules, dq_staging_tests
+from scorebook.session import literal_rows
 from scorebook.sources.freshness import source_freshness
 from tests.support import line, player, rows_of, salary
 
@@ -71,3 +72,16 @@ def test_a_column_that_empties_is_a_warning_and_a_stray_null_is_not(spark, sourc
     drift = dq_null_rate_drift(spark, sources(raw_game_stats=[line()] * 50 + [june] * 20 + [june | {"hits": None}]))
     warned = rows_of(drift.where("status = 'warn'"), "column_name", "load_month", "null_count", "expected_nulls")
     assert warned == [("rbi", date(2024, 6, 1), 21, 0.0)]
+
+
+@pytest.mark.parametrize("rows", [20_000, 20_000_000, 20_000_000_000])
+def test_the_verdict_on_a_rise_does_not_depend_on_the_size_of_the_table(spark, rows):
+    per_thousand = {"slight": (100, 101), "steep": (100, 150)}
+    counts = [
+        ("source", name, date(2024, month, 1), rows, rows * nulls // 1000)
+        for name, months in per_thousand.items()
+        for month, nulls in enumerate(months, 1)
+    ]
+    columns = "source_table string, column_name string, load_month date, row_count bigint, null_count bigint"
+    warned = judge_drift(literal_rows(spark, counts, columns)).where("status = 'warn'")
+    assert rows_of(warned, "column_name", "load_month") == [("steep", date(2024, 2, 1))]
