@@ -1,5 +1,6 @@
 """The seven saved reports. Each is a metric request that is exported as a mart table of its name.
 
+A report reads the marts that are built in its target, and derives from the sources only those that the target lacks.
 Reports by ``player__full_name`` merge namesakes; ``dq_namesake_collisions`` lists where that happens.
 """
 
@@ -79,4 +80,8 @@ def salary_efficiency_by_season(spark: SparkSession, source_dir: str, *, target:
 
 
 def _export(spark: SparkSession, source_dir: str, target: str | None, name: str) -> DataFrame:
-    return export_report(Warehouse(spark, target), ModelFrames(spark, source_dir), name)
+    warehouse, marts = Warehouse(spark, target), ModelFrames(spark, source_dir)
+    for model in SAVED_REPORTS[name].models:
+        if warehouse.has_table(MART, model):
+            marts[model] = warehouse.reopen(MART, model)
+    return export_report(warehouse, marts, name)

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scorebook.metrics.definitions import DIMENSIONS, METRICS, Dimension
+from scorebook.metrics.definitions import DIMENSIONS, METRICS, ROSTER, Cumulative, Dimension
 
 _COMPARISONS: dict[str, Callable[..., Column]] = {
     "=": operator.eq,
@@ -116,7 +116,8 @@ class MetricRequest:
         careers: Count only the players who pass all of these.
 
     Raises:
-        InvalidRequest: If a name is unknown or repeated, or a dimension cannot be reached from one of the metrics.
+        InvalidRequest: If a name is unknown or repeated, a dimension cannot be reached from one of the metrics, or a
+            cumulative metric is filtered by time without being grouped by it.
     """
 
     metrics: Sequence[str]
@@ -138,6 +139,19 @@ class MetricRequest:
             for metric in self.metrics:
                 if METRICS[metric].fact not in DIMENSIONS[dimension].facts:
                     raise InvalidRequest(f"Dimension {dimension!r} cannot be reached from metric {metric!r}.")
+        times = [name for name in self.dimensions if DIMENSIONS[name].is_time]
+        running = [name for name in self.metrics if isinstance(METRICS[name], Cumulative)]
+        if running and times and not set(times) & set(self.group_by):
+            raise InvalidRequest(
+                f"{running[0]!r} runs from the start of the data, so a filter on time only picks the seasons to show. "
+                f"Group by {times[0]!r} as well."
+            )
+
+    @property
+    def models(self) -> set[str]:
+        """The marts that the answer is read from."""
+        facts = {METRICS[name].fact.model for name in (*self.metrics, *(career.metric for career in self.careers))}
+        return facts | {ROSTER for name in self.dimensions if DIMENSIONS[name].on_roster}
 
     @property
     def dimensions(self) -> list[str]:

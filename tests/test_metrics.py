@@ -131,6 +131,7 @@ def test_the_definitions_are_complete():
         (lambda: MetricRequest(["total_hits"], where=[Filter("player_salary__league", "is_null")]), "be reached"),
         (lambda: MetricRequest(["total_hits"], order_by=["total_runs"]), "Unknown sort key"),
         (lambda: MetricRequest(["total_hits"], limit=3), "needs an order"),
+        (lambda: MetricRequest(["cumulative_salary"], where=[Filter("metric_time", "=", season(2022))]), "Group by"),
         (lambda: Filter("player", "~", "P1"), "Unknown test"),
         (lambda: Filter("player", "=", "P1", "P2"), "cannot take 2"),
         (lambda: Filter("player__is_pitcher", "=", "yes"), "type bool"),
