@@ -30,13 +30,15 @@ from scorebook.plans.exports import export_reports
 from scorebook.plans.full_build import build_everything, build_some, check_models
 from scorebook.plans.refresh import refresh_marts
 from scorebook.quality.changes import GRAINS, compare_warehouses
+from scorebook.quality.checks import EXPRESSION, DataTest
+from scorebook.quality.suites import DATA_TESTS
 from scorebook.session import create_session
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 from scorebook.sinks.folders import superseded_folders
 from scorebook.sinks.warehouse import MART, PRODUCTION, Warehouse
 from scorebook.sources import freshness
 from scorebook.sources.csv_deliveries import load_deliveries, read_csv_files, write_as_sources
-from scorebook.streaming.feed import CATCH_UP, Pace
+from scorebook.streaming.feed import BUCKETS_PER_SEASON, CATCH_UP, Pace
 
 EXIT_CHECK_FAILED = 1
 EXIT_BAD_INPUT = 2
@@ -67,7 +69,7 @@ def build(options: Options) -> None:
 
 
 def refresh(options: Options) -> None:
-    """Rebuild only the mart tables whose sources or settings have changed."""
+    """Rebuild and test only the mart tables whose sources or settings have changed, and renew their reports."""
     _deliver(refresh_marts(_build(options), options.now), options)
 
 
@@ -86,8 +88,8 @@ def run_tests(options: Options) -> int:
 
 
 def export(options: Options) -> None:
-    """Build the marts once and export the saved reports as tables."""
-    _deliver(export_reports(_build(options), options.reports), options)
+    """Export the saved reports as tables, from the built marts."""
+    _deliver(export_reports(_build(options), options.reports, rebuild=options.rebuild), options)
 
 
 def query(options: Options) -> None:
@@ -132,6 +134,8 @@ def run(options: Options) -> None:
         "settings": _settings(options),
         "run_date": options.run_date,
         "pace": Pace(options.batches, options.poll_seconds),
+        "buckets": options.buckets,
+        "seasons": options.seasons,
     }
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     _deliver(job(create_session(), options.source, **taken), options)
@@ -157,7 +161,9 @@ def superseded(options: Options) -> None:
 
 
 def _build(options: Options) -> Build:
-    return Build(_warehouse(options), options.source, _settings(options))
+    rules = [DataTest(model, EXPRESSION, name, expression=rule) for model, name, rule in getattr(options, "rule", [])]
+    check_names("model", list({rule.model for rule in rules}), MODELS)
+    return Build(_warehouse(options), options.source, _settings(options), tests=[*DATA_TESTS, *rules])
 
 
 def _warehouse(options: Options) -> Warehouse:
@@ -192,13 +198,15 @@ def _deliver(result: DataFrame, options: Options) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     now = datetime.now(UTC)
-    source, target, environment, settings, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    source, target, environment, settings, rules, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     source.add_argument("--source", required=True, help="folder with the source tables")
     target.add_argument("--target", required=True, help="folder of the warehouse")
     environment.add_argument("--environment", default=PRODUCTION)
     environment.add_argument("--personal-schema", help="the schema for everything outside prod")
     settings.add_argument("--run-date", type=date.fromisoformat, default=now.date(), help="default: today")
     settings.add_argument("--featured-team", default=DEFAULT_SETTINGS.featured_team)
+    rule = "MODEL NAME CONDITION: a further data test that no row may break, in SQL; may be repeated"
+    rules.add_argument("--rule", nargs=3, action="append", default=[], metavar="WORD", help=rule)
     result.add_argument("--output", help="write the whole result to this new folder as Parquet")
     result.add_argument("--show", type=int, default=60, help="rows to print when there is no --output")
 
@@ -210,24 +218,25 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    part = add("build", build, source, target, environment, settings, result).add_mutually_exclusive_group()
+    part = add("build", build, source, target, environment, settings, rules, result).add_mutually_exclusive_group()
     part.add_argument("--select", nargs="+", metavar="MODEL", help="only these models and what they read")
     part.add_argument("--changed", nargs="+", metavar="NAME", help="only what depends on these sources or models")
     part.add_argument("--resume", action="store_true", help="keep the tables that a stopped build finished")
 
-    sub = add("refresh", refresh, source, target, environment, settings, result)
+    sub = add("refresh", refresh, source, target, environment, settings, rules, result)
     sub.add_argument("--now", type=datetime.fromisoformat, default=now, help="UTC; default: now")
 
     sub = add("compare", compare, target, result)
     sub.add_argument("--personal-schema", required=True)
     sub.add_argument("--select", nargs="+", choices=GRAINS, default=list(GRAINS), metavar="MODEL")
 
-    sub = add("test", run_tests, source, target, environment, settings, result)
+    sub = add("test", run_tests, source, target, environment, settings, rules, result)
     sub.add_argument("--select", nargs="+", choices=MODELS, default=list(MODELS), metavar="MODEL")
     sub.add_argument("--strict", action="store_true", help="exit with status 1 if a test has failures")
 
     sub = add("export", export, source, target, environment, settings, result)
     sub.add_argument("reports", nargs="*", help="default: all")
+    sub.add_argument("--rebuild", action="store_true", help="replace the marts first, even if they are built")
 
     sub = add("query", query, environment, settings, result)
     sub.add_argument("metrics", nargs="+")
@@ -260,6 +269,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--target", help="folder for the job's tables; a job that keeps state resumes from it")
     sub.add_argument("--batches", type=int, default=CATCH_UP.batches, help="for a stream: batches to catch up in")
     sub.add_argument("--poll-seconds", type=int, help="for a stream: keep running and look for files this often")
+    sub.add_argument("--buckets", type=int, default=BUCKETS_PER_SEASON, help="for a new stream: buckets per season")
+    sub.add_argument("--seasons", type=int, nargs="+", help="for the latest box scores: replace only these years")
 
     sub = add("list", describe)
     sub.add_argument("kind", choices=["jobs", "models", "metrics", "dimensions", "reports"])

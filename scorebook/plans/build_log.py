@@ -2,31 +2,42 @@
 
 from threading import Lock
 
-from scorebook.models.registry import Table
+from scorebook.models.registry import MART_TABLES, Table, sources_of, upstream_of
+from scorebook.plans.build import Build
 from scorebook.session import literal_rows
-from scorebook.settings import Settings
-from scorebook.sinks.warehouse import AUDIT, Warehouse
+from scorebook.sinks.warehouse import AUDIT
+from scorebook.sources.schemas import RAW_TABLES
+from scorebook.sources.tables import source_states
 
 LOG_TABLE = "build_log"
-_COLUMNS = "run_date date, featured_team string, attempt int, model_name string"
+_COLUMNS = "run_date date, featured_team string, attempt int, model_name string, sources array<string>"
 
 
 class BuildLog:
     """One attempt at a build.
 
     The audit table ``build_log`` describes the target's latest build: a row without a model for each attempt that
-    began, and a row for each table that it published. With ``resume``, this attempt carries that build on, provided
-    its settings are the same. Otherwise it begins a new one.
+    began, and a row for each table that it published, with the state of the table's sources. With ``resume``, this
+    attempt carries that build on, provided its settings are the same. Otherwise it begins a new one. A table whose
+    sources have changed since counts as unfinished, so a resumed build equals an unbroken one.
     """
 
-    def __init__(self, warehouse: Warehouse, settings: Settings, *, resume: bool):
-        self._warehouse = warehouse
-        self._build = (settings.run_date, settings.featured_team)
+    def __init__(self, build: Build, *, resume: bool):
+        self._warehouse = warehouse = build.warehouse
+        self._build = (build.settings.run_date, build.settings.featured_team)
+        states = source_states(warehouse.spark, build.source_dir, RAW_TABLES)
+        self._sources = {
+            table.stored_name: [states[source] for source in sources_of(upstream_of([table.name]))]
+            for table in MART_TABLES
+        }
         self._lock = Lock()
         self._entries: list[tuple[int, str | None]] = []
-        if resume and warehouse.folder(AUDIT, LOG_TABLE).latest():
-            rows = warehouse.reopen(AUDIT, LOG_TABLE).collect()
-            self._entries = [(row.attempt, row.model_name) for row in rows if row[:2] == self._build]
+        if resume and warehouse.has_table(AUDIT, LOG_TABLE):
+            self._entries = [
+                (row.attempt, row.model_name)
+                for row in warehouse.reopen(AUDIT, LOG_TABLE).collect()
+                if row[:2] == self._build and row.sources == self._sources.get(row.model_name)
+            ]
         self.attempt = 1 + max((attempt for attempt, _ in self._entries), default=0)
 
     @property
@@ -45,5 +56,6 @@ class BuildLog:
     def _add(self, model_name: str | None) -> None:
         with self._lock:
             self._entries.append((self.attempt, model_name))
-            rows = literal_rows(self._warehouse.spark, [(*self._build, *entry) for entry in self._entries], _COLUMNS)
+            entries = [(*self._build, attempt, name, self._sources.get(name)) for attempt, name in self._entries]
+            rows = literal_rows(self._warehouse.spark, entries, _COLUMNS)
             self._warehouse.replace_table(AUDIT, LOG_TABLE, rows.coalesce(1))

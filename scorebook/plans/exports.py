@@ -1,6 +1,6 @@
 """Exporting the saved reports from one build of the marts."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +16,20 @@ from scorebook.session import run_concurrently
 from scorebook.sinks.warehouse import MART, Warehouse
 
 
-def export_reports(build: Build, reports: Sequence[str] = ()) -> DataFrame:
-    """Build the roster and both facts once, and replace the tables of the named reports, by default of all seven.
+def export_reports(build: Build, reports: Sequence[str] = (), *, rebuild: bool = True) -> DataFrame:
+    """Replace the tables of the named reports, by default of all seven, from one build of the roster and both facts.
+
+    Without ``rebuild``, the marts that the target has are read as they are. With it, the other exported reports are
+    renewed as well, so that none is older than its marts.
 
     Returns one row per report, read back from its table: its rows and its first and last season.
     """
     check_names("report", reports, SAVED_REPORTS)
     names = list(reports or SAVED_REPORTS)
     warehouse = build.warehouse
-    marts = build.run(upstream_of(MART_MODELS))
+    marts = build.run(upstream_of(MART_MODELS) if rebuild else [], also_needed=MART_MODELS)
+    if rebuild:
+        renew_reports(build, MART_MODELS, among=[name for name in SAVED_REPORTS if name not in names])
     exported = run_concurrently(warehouse.spark, partial(export_report, warehouse, marts), names)
     return union_all(
         table.select(
@@ -38,6 +43,15 @@ def export_reports(build: Build, reports: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def renew_reports(build: Build, rebuilt: Collection[str], among: Sequence[str] = tuple(SAVED_REPORTS)) -> None:
+    """Export again those reports that the target has and that read one of the rebuilt models."""
+    warehouse = build.warehouse
+    stale = [name for name in among if SAVED_REPORTS[name].models & set(rebuilt) and warehouse.has_table(MART, name)]
+    if stale:
+        marts = build.run([], also_needed={model for name in stale for model in SAVED_REPORTS[name].models})
+        run_concurrently(warehouse.spark, partial(export_report, warehouse, marts), stale)
+
+
 def saved_reports_export(
     spark: SparkSession, source_dir: str, *, reports: Sequence[str] = (), target: str | None = None
 ) -> DataFrame:

@@ -5,12 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.functions.aggregates import sum_or_zero
 from scorebook.models.registry import MART_TABLES, MODELS, Model, Table
-from scorebook.operators.frames import materialize_each, union_all
+from scorebook.operators.frames import union_all
 from scorebook.plans.build import Build
 from scorebook.plans.build_log import LOG_TABLE, BuildLog
-from scorebook.quality.runs import run_data_tests
-from scorebook.quality.suites import declared_tests, models_read_by
+from scorebook.plans.exports import renew_reports
+from scorebook.quality.checks import Screening
+from scorebook.quality.runs import run_data_tests, screen_models
+from scorebook.quality.suites import models_read_by
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 from scorebook.sinks.warehouse import AUDIT, INTERMEDIATE, PRODUCTION, Warehouse
 
@@ -29,23 +32,29 @@ def warehouse_build(
 
 
 def build_everything(build: Build, *, resume: bool = False) -> DataFrame:
-    """Replace and test every model. With ``resume``, the tables that the target's latest build finished are kept."""
-    log = BuildLog(build.warehouse, build.settings, resume=resume)
+    """Replace and test every model, and renew the reports that the target has exported.
+
+    With ``resume``, the tables that the target's latest build finished from the same sources are kept.
+    """
+    log = BuildLog(build, resume=resume)
     models = [model for model in MODELS.values() if model.stored_name not in log.finished]
     log.begin()
     published = build.run(models, also_needed=MODELS, on_table_published=log.record)
-    return _check_and_summarize(build.warehouse, published, list(MODELS.values()))
+    renew_reports(build, MODELS)
+    return _check_and_summarize(build, published, list(MODELS.values()))
 
 
 def build_some(build: Build, models: Sequence[Model]) -> DataFrame:
-    """Replace, test and summarize only the given models."""
-    tested = models_read_by(declared_tests([model.name for model in models]))
-    return _check_and_summarize(build.warehouse, build.run(models, also_needed=tested), models)
+    """Replace, test and summarize only the given models, and renew the exported reports that read them."""
+    names = [model.name for model in models]
+    published = build.run(models, also_needed=models_read_by(build.tests_of(names)))
+    renew_reports(build, names)
+    return _check_and_summarize(build, published, models)
 
 
 def check_models(build: Build, names: Sequence[str]) -> DataFrame:
     """Run the named models' data tests on what is published, building only what is missing. One row per test."""
-    tests = declared_tests(names)
+    tests = build.tests_of(names)
     return run_data_tests(build.warehouse, build.run([], also_needed=models_read_by(tests)), tests)
 
 
@@ -55,7 +64,7 @@ def continue_marts(build: Build, max_tables: int | None = None) -> None:
     Args:
         max_tables: Stop after this many tables, for instance to fit a maintenance window.
     """
-    log = BuildLog(build.warehouse, build.settings, resume=True)
+    log = BuildLog(build, resume=True)
     if tables := [table for table in MART_TABLES if table.stored_name not in log.finished][:max_tables]:
         log.begin()
         build.run(tables, on_table_published=log.record)
@@ -80,28 +89,26 @@ def warehouse_build_resume(
     return attempts.join(union_all(_contents(build.warehouse, table) for table in MART_TABLES), "model_name")
 
 
-def _check_and_summarize(
-    warehouse: Warehouse, published: Mapping[str, DataFrame], models: Sequence[Model]
-) -> DataFrame:
+def _check_and_summarize(build: Build, published: Mapping[str, DataFrame], models: Sequence[Model]) -> DataFrame:
     """Run the models' data tests. Returns one row per model: where it is, its rows and players, and its test counts."""
-    # The tests and the counts read each model several times, which for these views would repeat their joins.
-    costly = {model.name: published[model.name] for model in models if model.layer == INTERMEDIATE}
-    frames = {**published, **materialize_each(warehouse.spark, costly)}
-    results = run_data_tests(warehouse, frames, declared_tests([model.name for model in models]))
-    sizes = union_all(_size(warehouse, model, frames[model.name]) for model in models)
+    warehouse, tests = build.warehouse, build.tests_of([model.name for model in models])
+    screened = screen_models(warehouse.spark, published, tests, [m.name for m in models if m.layer == INTERMEDIATE])
+    results = run_data_tests(warehouse, published, tests, screened)
+    sizes = union_all(_size(warehouse, model, published[model.name], screened.get(model.name)) for model in models)
     tested = results.groupBy("model_name").agg(
         F.count("*").alias("tests_run"), F.count_if(F.col("status") == "warn").alias("tests_warned")
     )
     return sizes.join(tested, "model_name", "left").fillna(0, ["tests_run", "tests_warned"])
 
 
-def _size(warehouse: Warehouse, model: Model, rows: DataFrame) -> DataFrame:
+def _size(warehouse: Warehouse, model: Model, rows: DataFrame, screening: Screening | None) -> DataFrame:
+    rows = screening.rows_per_player if screening else rows.withColumn("row_count", F.lit(1))
     players = F.countDistinct("player_id") if "player_id" in rows.columns else F.lit(None).cast("bigint")
     return rows.select(
         F.lit(model.stored_name).alias("model_name"),
         F.lit(warehouse.schema(model.layer)).alias("schema_name"),
         F.lit(model.materialization).alias("materialization"),
-        F.count("*").alias("row_count"),
+        sum_or_zero("row_count"),
         players.alias("player_count"),
     )
 

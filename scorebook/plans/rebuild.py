@@ -11,15 +11,17 @@ from scorebook.functions.dates import moment
 from scorebook.models.registry import MODELS, downstream_of
 from scorebook.operators.frames import materialize, union_all
 from scorebook.plans.build import Build
+from scorebook.plans.exports import renew_reports
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 from scorebook.sinks.warehouse import Warehouse
 from scorebook.sources.schemas import RAW_TABLES
 
 
 def rebuild_dependents(build: Build, changed: Sequence[str]) -> dict[str, DataFrame]:
-    """Replace the models downstream of changed sources or models, and no others. Returns them by name."""
+    """Replace the models downstream of changed sources or models, and their reports. Returns the models by name."""
     dependents = downstream_of(changed)
     published = build.run(dependents)
+    renew_reports(build, [model.name for model in dependents])
     return {model.name: published[model.name] for model in dependents}
 
 
@@ -33,13 +35,10 @@ def load_impact(build: Build, changed_source: str, loaded_from: datetime) -> Dat
     earlier = replace(build, source_filters={changed_source: f"loaded_at < {moment(loaded_from)}"})
     first = earlier.run(list(MODELS.values()))
     before = materialize(_row_counts(build.warehouse, first, "rows_before"))
-    after = _row_counts(build.warehouse, rebuild_dependents(build, [changed_source]), "rows_rebuilt")
-    return before.join(after, ["model_name", "schema_name"], "left").selectExpr(
-        "model_name",
-        "schema_name",
-        "rows_rebuilt IS NOT NULL AS rebuilt",
-        "rows_before",
-        "coalesce(rows_rebuilt, rows_before) AS rows_after",
+    rebuilt = [MODELS[name].stored_name for name in rebuild_dependents(build, [changed_source])]
+    published = {name: build.warehouse.read(model.layer, model.stored_name) for name, model in MODELS.items()}
+    return before.join(_row_counts(build.warehouse, published, "rows_after"), ["model_name", "schema_name"]).select(
+        "model_name", "schema_name", F.col("model_name").isin(rebuilt).alias("rebuilt"), "rows_before", "rows_after"
     )
 
 

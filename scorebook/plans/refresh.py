@@ -15,11 +15,13 @@ from scorebook.functions.dates import in_utc
 from scorebook.models.registry import MART_TABLES, Table, sources_of, upstream_of
 from scorebook.operators.frames import union_all
 from scorebook.plans.build import Build
+from scorebook.plans.exports import renew_reports
+from scorebook.quality.runs import run_data_tests
 from scorebook.session import literal_rows
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 from scorebook.sinks.warehouse import AUDIT, Warehouse
 from scorebook.sources.schemas import RAW_TABLES
-from scorebook.sources.tables import read_sources
+from scorebook.sources.tables import source_states
 
 LOG_TABLE = "refresh_log"
 _LOG_COLUMNS = "model_name string, built_at timestamp_ntz, location string, settings string, sources array<string>"
@@ -42,7 +44,7 @@ class Provenance:
 
     Attributes:
         location: The table's folder. If it is no longer the recorded one, another job has replaced the table.
-        sources: The number of rows and the newest load of each source that the table is derived from.
+        sources: The state of the files of each source that the table is derived from.
     """
 
     model_name: str
@@ -69,9 +71,12 @@ def refresh_reason(table: Table, recorded: Provenance | None, current: Provenanc
 
 
 def refresh_marts(build: Build, now: datetime) -> DataFrame:
-    """Replace the mart tables that are due. Returns one row per table: whether it was rebuilt, why, and its rows."""
+    """Replace and test the mart tables that are due, and renew the exported reports that read them.
+
+    Returns one row per table: whether it was rebuilt, why, its rows, and how many of the tests that ran on it warned.
+    """
     warehouse = build.warehouse
-    states = _source_states(warehouse.spark, build.source_dir)
+    states = source_states(warehouse.spark, build.source_dir, RAW_TABLES)
     log = _read_log(warehouse)
 
     def provenance(table: Table) -> Provenance:
@@ -86,9 +91,14 @@ def refresh_marts(build: Build, now: datetime) -> DataFrame:
     reasons = {table: refresh_reason(table, log.get(table.stored_name), provenance(table)) for table in MART_TABLES}
     due = [table for table, reason in reasons.items() if reason in _REBUILT]
     published = build.run(due, also_needed=[table.name for table in MART_TABLES])
+    rebuilt = {table.name for table in due}
+    # A new roster may also orphan rows of a fact table that is kept.
+    results = run_data_tests(warehouse, published, [test for test in build.tests if rebuilt & {test.model, test.parent}])
+    renew_reports(build, rebuilt)
     if due:
         _write_log(warehouse, log | {table.stored_name: provenance(table) for table in due})
-    return union_all(
+    warned = results.groupBy("model_name").agg(F.count_if(F.col("status") == "warn").alias("tests_warned"))
+    tables = union_all(
         published[table.name].select(
             F.lit(table.stored_name).alias("model_name"),
             F.lit(table in due).alias("rebuilt"),
@@ -97,6 +107,7 @@ def refresh_marts(build: Build, now: datetime) -> DataFrame:
         )
         for table, reason in reasons.items()
     )
+    return tables.join(warned, "model_name", "left").fillna(0, ["tests_warned"])
 
 
 def warehouse_refresh(
@@ -112,17 +123,8 @@ def warehouse_refresh(
     return refresh_marts(build, now or datetime.combine(settings.run_date, time.min))
 
 
-def _source_states(spark: SparkSession, source_dir: str) -> dict[str, str]:
-    """Each source's state in words. The count shows deleted rows, and late files whose loads are not the newest."""
-    states = union_all(
-        source.select(F.lit(name).alias("name"), F.count("*").alias("rows"), F.max("loaded_at").alias("newest"))
-        for name, source in zip(RAW_TABLES, read_sources(spark, source_dir, *RAW_TABLES), strict=True)
-    )
-    return {name: f"{name}: {rows} rows up to {newest}" for name, rows, newest in states.collect()}
-
-
 def _read_log(warehouse: Warehouse) -> dict[str, Provenance]:
-    if warehouse.folder(AUDIT, LOG_TABLE).latest() is None:
+    if not warehouse.has_table(AUDIT, LOG_TABLE):
         return {}
     return {row.model_name: Provenance(*row) for row in warehouse.reopen(AUDIT, LOG_TABLE).collect()}
 

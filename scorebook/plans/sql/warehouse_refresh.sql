@@ -1,3 +1,3 @@
 -- The first refresh of an empty target.
-SELECT model_name, true AS rebuilt, 'not_recorded' AS reason, row_count FROM {model_row_counts}
-WHERE model_name NOT LIKE 'stg%' AND model_name NOT LIKE 'int%'
+SELECT model_name, true AS rebuilt, 'not_recorded' AS reason, row_count, tests_warned FROM {warehouse_build}
+WHERE materialization = 'table'

@@ -1,5 +1,6 @@
 """What builds publish, what they leave alone, and how they recover."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -8,19 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from scorebook.metrics.reports import salary_by_league_and_season
 from scorebook.metrics.request import InvalidRequest
 from scorebook.models import marts
 from scorebook.models.registry import MART_TABLES, MODELS
+from scorebook.plans import single_models
 from scorebook.plans.build import Build
 from scorebook.plans.build_log import BuildLog
 from scorebook.plans.exports import saved_reports_export
 from scorebook.plans.full_build import continue_marts, warehouse_build
 from scorebook.plans.rebuild import rebuild_dependents
 from scorebook.quality.suites import DATA_TESTS
-from scorebook.settings import DEFAULT_SETTINGS, Settings
+from scorebook.settings import Settings
 from scorebook.sinks.warehouse import MART, Warehouse
 from scorebook.sources.tables import SourceSchemaError, read_source
-from tests.support import assert_matches_sql, deliver, line, player, rows_of, salary
+from tests.support import assert_published, deliver, line, physical_plan, player, rows_of, salary
 
 
 @pytest.fixture
@@ -37,7 +40,7 @@ def test_a_build_publishes_views_tables_and_a_failure_table_for_each_test(spark,
     for model in MODELS.values():
         name = f"{model.layer}.{model.stored_name}"
         assert spark.catalog.getTable(name).tableType == {"view": "VIEW", "table": "EXTERNAL"}[model.materialization]
-        assert_matches_sql(spark.table(name), small_league, model.stored_name)
+        assert_published(spark.table(name), small_league, model.stored_name)
     assert len({test.name for test in DATA_TESTS}) == 51
     assert all(spark.catalog.tableExists(f"audit.{test.name}") for test in DATA_TESTS)
 
@@ -58,6 +61,50 @@ def test_a_bad_source_stops_the_build_before_any_model_is_published(spark, leagu
     assert not any(spark.catalog.tableExists(f"dev_bad_source.{model.stored_name}") for model in MODELS.values())
 
 
+@pytest.mark.parametrize("file", ["a-first.parquet", "z-last.parquet"])
+def test_one_bad_file_among_good_ones_stops_the_build(spark, league, target, file):
+    folder = f"{league}/raw_salaries.parquet"
+    pq.write_table(pq.read_table(folder).drop_columns("salary"), f"{folder}/{file}")
+    with pytest.raises(SourceSchemaError, match=f"salary is missing .*{file}"):
+        warehouse_build(spark, league, target=target, environment="dev", personal_schema="dev_bad_file")
+    assert not any(spark.catalog.tableExists(f"dev_bad_file.{model.stored_name}") for model in MODELS.values())
+
+
+def test_a_resume_after_a_new_delivery_equals_an_unbroken_build(spark, league, target):
+    build = Build(Warehouse(spark, target), league)
+    continue_marts(build, max_tables=2)
+    roster = versions(build.warehouse)["dim_roster"]
+    deliver(league, "raw_salaries", [salary(year=2023)])
+    continue_marts(build)
+    assert versions(build.warehouse)["dim_roster"] == roster
+    for name in ("fct_player_salaries", "player_performance_analysis", "pitcher_salary_analysis"):
+        assert_published(spark.table(f"mart.{name}"), league, name)
+
+
+def test_a_job_without_a_target_cannot_move_what_a_build_published(spark, league, sources, target):
+    Build(Warehouse(spark, target), league).run([MODELS["stg_players"], MODELS["dim_roster"]])
+    other = sources(raw_players=[player("P9")])
+    for name, job in (("mart.dim_roster", single_models.dim_roster), ("staging.stg_players", single_models.stg_players)):
+        assert rows_of(job(spark, other), "player_id") == [("P9",)]
+        assert rows_of(spark.table(name), "player_id") == [("P1",)]
+
+
+def test_a_filter_on_the_year_prunes_the_partitions_of_a_fact(spark, sources, target):
+    single_models.fct_player_salaries(spark, sources(raw_salaries=[salary(), salary(year=2023)]), target=target)
+    season = spark.table("mart.fct_player_salaries").where("year = 2023")
+    assert re.search(r"PartitionFilters: \[[^]]*= 2023", physical_plan(season)) and season.count() == 1
+
+
+def test_a_report_on_a_built_target_needs_no_source(spark, league, target, tmp_path):
+    single_models.fct_player_salaries(spark, league, target=target)
+    report = salary_by_league_and_season(spark, str(tmp_path / "nowhere"), target=target)
+    assert rows_of(report, "total_salary_millions") == [(1.0,)]
+
+    deliver(league, "raw_salaries", [salary("P2")])
+    rebuild_dependents(Build(Warehouse(spark, target), league), ["raw_salaries"])
+    assert rows_of(spark.table("mart.salary_by_league_and_season"), "total_salary_millions") == [(2.0,)]
+
+
 def test_source_columns_may_be_in_upper_case(spark, league):
     path = f"{league}/raw_salaries.parquet/part-0.parquet"
     salaries = pq.read_table(path)
@@ -78,8 +125,8 @@ def test_a_build_that_fails_while_writing_is_resumed(spark, league, target, monk
     continue_marts(build)
     resumed = versions(build.warehouse)
     assert all(resumed.values()) and finished.items() <= resumed.items()
-    assert_matches_sql(spark.table("dev_resume.player_performance_analysis"), league, "player_performance_analysis")
-    attempts = BuildLog(build.warehouse, DEFAULT_SETTINGS, resume=True).finished
+    assert_published(spark.table("dev_resume.player_performance_analysis"), league, "player_performance_analysis")
+    attempts = BuildLog(build, resume=True).finished
     assert attempts == {name: 1 if name in finished else 2 for name in resumed}
 
     files = sorted(Path(target).rglob("*"))
@@ -90,8 +137,8 @@ def test_a_build_that_fails_while_writing_is_resumed(spark, league, target, monk
 def test_tables_of_another_run_date_do_not_count_as_finished(spark, league, target):
     warehouse = Warehouse(spark, target)
     continue_marts(Build(warehouse, league), max_tables=1)
-    assert BuildLog(warehouse, DEFAULT_SETTINGS, resume=True).finished == {"dim_roster": 1}
-    assert BuildLog(warehouse, Settings(date(2024, 10, 2)), resume=True).finished == {}
+    assert BuildLog(Build(warehouse, league), resume=True).finished == {"dim_roster": 1}
+    assert BuildLog(Build(warehouse, league, Settings(date(2024, 10, 2))), resume=True).finished == {}
 
 
 def test_a_rebuild_in_development_replaces_only_dependents_and_spares_production(spark, league, sources, target):

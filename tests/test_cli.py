@@ -97,6 +97,13 @@ def test_failed_tests_change_the_exit_status_only_on_request(spark, sources, tar
     assert main([*check, "--strict"]) == 1
 
 
+def test_an_expression_can_be_tested_on_any_model(spark, league, target):
+    check = ["test", "--source", league, "--target", target, "--select", "pitcher_salary_analysis", "--strict"]
+    assert main([*check, "--rule", "pitcher_salary_analysis", "modest", "salary < 1000"]) == 0
+    assert main([*check, "--rule", "pitcher_salary_analysis", "modest", "salary < 200"]) == 1
+    assert rows_of(spark.table("audit.expression_pitcher_salary_analysis_modest"), "salary") == [(444,)]
+
+
 def test_jobs_run_by_name(league, capsys):
     assert main(["run", "roster_current_team", "--source", league, "--run-date", "2023-12-31"]) == 0
     assert "444" in capsys.readouterr().out

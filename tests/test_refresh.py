@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from scorebook.metrics.reports import batting_trends_by_season, salary_by_league_and_season
 from scorebook.models.registry import MODELS
 from scorebook.plans.refresh import Provenance, refresh_reason, warehouse_refresh
 from scorebook.settings import Settings
-from tests.support import assert_matches_sql, deliver, line, player, salary
+from tests.support import assert_published, deliver, line, player, rows_of, salary, write_table
 
 MORNING = datetime(2024, 10, 1, 6)
 RECORDED = Provenance("dim_roster", MORNING, "first folder", "settings", ["players", "teams"])
@@ -49,4 +50,19 @@ def test_only_tables_with_changed_sources_or_settings_are_rebuilt(spark, sources
         "player_performance_analysis": "sources_changed",
         "time_spine_daily": "settings_changed",
     }
-    assert_matches_sql(spark.table("mart.player_performance_analysis"), league, "player_performance_analysis")
+    assert_published(spark.table("mart.player_performance_analysis"), league, "player_performance_analysis")
+
+
+def test_a_correction_in_place_is_rebuilt_retested_and_reported(spark, sources, target):
+    league = sources(raw_players=[player()], raw_salaries=[salary(amount=1_000_000)])
+    warehouse_refresh(spark, league, target=target)
+    salary_by_league_and_season(spark, league, target=target)
+    assert spark.table("audit.not_null_fct_player_salaries_salary").isEmpty()
+
+    corrected = [salary(amount=9_000_000), salary("P1", None, 2023)]
+    write_table(Path(league, "raw_salaries.parquet", "part-0.parquet"), "raw_salaries", corrected)
+    summary = warehouse_refresh(spark, league, target=target).where("model_name = 'fct_player_salaries'")
+    assert rows_of(summary, "reason", "tests_warned") == [("sources_changed", 2)]
+    assert rows_of(spark.table("audit.not_null_fct_player_salaries_salary"), "year") == [(2023,)]
+    assert rows_of(spark.table("mart.salary_by_league_and_season"), "total_salary_millions") == [(0.0,), (9.0,)]
+    assert not Path(target, "mart", batting_trends_by_season.__name__).exists()
