@@ -29,13 +29,14 @@ def opponent_adjusted_batting(spark: SparkSession, source_dir: str, *, sweeps: i
         "opponent_team_id IS NOT NULL AND at_bats > 0 AND hits BETWEEN 0 AND at_bats"
     )
     counts = [sum_or_zero("at_bats"), sum_or_zero("hits")]
-    batters = numbered(lines.groupBy(*PLAYER_SEASON).agg(*counts), "batter")
-    opponents = numbered(lines.groupBy(*OPPONENT_SEASON).agg(*counts), "opponent")
-    labelled = lines
+    meetings = materialize(lines.groupBy(*PLAYER_SEASON, "opponent_team_id").agg(*counts))
+    batters = numbered(meetings.groupBy(*PLAYER_SEASON).agg(*counts), "batter")
+    opponents = numbered(meetings.groupBy(*OPPONENT_SEASON).agg(*counts), "opponent")
+    labelled = meetings
     for numbers, keys in ((batters, PLAYER_SEASON), (opponents, OPPONENT_SEASON)):
-        labelled = balanced_join(labelled, numbers.drop("at_bats", "hits"), keys, left_keys_from=lines)
+        labelled = balanced_join(labelled, numbers.drop("at_bats", "hits"), keys, left_keys_from=meetings)
     # Stored in order, a batter's matchups lie together, so every sweep adds them up before its shuffle.
-    matchups = materialize(labelled.groupBy("batter", "opponent").agg(*counts).orderBy("batter", "opponent"))
+    matchups = materialize(labelled.select("batter", "opponent", "at_bats", "hits").orderBy("batter", "opponent"))
 
     with_skills = repeated_join(matchups, "batter", like=batters)
     with_eases = repeated_join(matchups, "opponent", like=opponents)

@@ -17,7 +17,8 @@ logger = logging.getLogger(__name__)
 
 # A light penalty keeps the fit well defined when a feature is constant or repeats another.
 RIDGE_PENALTY = 1e-3
-MAX_PASSES = 25
+# A fit ends when it has converged. This limit only stops one that does not, and reaching it is reported.
+MAX_ITERATIONS = 1000
 
 # Features from the register, centred on a typical player. A missing or implausible value counts as typical.
 AGE = "if(year - year(birth_date) BETWEEN 15 AND 50, (year - year(birth_date) - 28) / 10, 0)"
@@ -45,8 +46,16 @@ def fit_amount(training: DataFrame, features: Sequence[str], label: str) -> Colu
 
 def fit_chance(training: DataFrame, features: Sequence[str], label: str) -> Column:
     """Fit a logistic regression to a label that takes both 0 and 1, and return the predicted chance of a 1."""
-    learner = LogisticRegression(family="binomial", regParam=RIDGE_PENALTY, maxIter=MAX_PASSES)
-    return 1 / (1 + F.exp(-_linear_score(learner.fit(_examples(training, features, label)), features)))
+    learner = LogisticRegression(family="binomial", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS)
+    model = learner.fit(_examples(training, features, label))
+    report_if_unconverged(f"The logistic regression of {label}", model.summary.totalIterations)
+    return 1 / (1 + F.exp(-_linear_score(model, features)))
+
+
+def report_if_unconverged(fit: str, iterations: int) -> None:
+    """Warn if a fit was stopped by MAX_ITERATIONS rather than by its tolerance."""
+    if iterations >= MAX_ITERATIONS:
+        logger.warning("%s has not converged after %d iterations.", fit, iterations)
 
 
 def report_errors(

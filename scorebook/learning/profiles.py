@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.analysis.common import PLAYER_SEASON, season_sums, without_stand_in
+from scorebook.learning import backtest
 from scorebook.operators.frames import materialize
 from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.sinks.warehouse import MART, Warehouse
@@ -51,8 +52,10 @@ def batter_archetypes(spark: SparkSession, source_dir: str, *, target: str | Non
     if any(deviation for _, deviation in moments):
         points = scaled.withColumn("features", array_to_vector(F.array(*_SCALED)))
         # The default solver, which works on blocks, fails when there are fewer distinct profiles than groups.
-        clustering = KMeans(k=ARCHETYPES, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="archetype")
-        grouped = clustering.fit(points).transform(points)
+        clustering = KMeans(k=ARCHETYPES, seed=seed, tol=0.01, solver="row", predictionCol="archetype")
+        model = clustering.setMaxIter(backtest.MAX_ITERATIONS).fit(points)
+        backtest.report_if_unconverged("The clustering of batters", model.summary.numIter)
+        grouped = model.transform(points)
     else:
         grouped = scaled.withColumn("archetype", F.lit(0))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.frames import materialize, union_all
 from scorebook.operators.joins import repeated_join
-from scorebook.sinks.folders import shared_folder
+from scorebook.sinks.folders import short_lived_scratch
 
 MAX_ITERATIONS = 500
 # A value closer to zero than this is held to an absolute rather than a relative error.
@@ -31,7 +31,11 @@ def solve_linked_values(
     Returns:
         ``node`` and ``value``.
     """
-    shared_folder(nodes.sparkSession)
+    with short_lived_scratch(nodes.sparkSession):
+        return materialize(_iterate(nodes, links, anchor, start, tolerance), lasting=True)
+
+
+def _iterate(nodes: DataFrame, links: DataFrame, anchor: float, start: float, tolerance: float) -> DataFrame:
     along_links = repeated_join(materialize(links.select("node", "other", "weight")), "other", like=nodes)
     residual = F.col("residual")
     correction = residual / (F.col("degree") + anchor)
@@ -50,7 +54,7 @@ def solve_linked_values(
         # ``effect`` is the left-hand side applied to the corrections. Each node has exactly one state row.
         effect = F.max("residual") - F.coalesce(F.sum("pull"), F.lit(0.0))
         kept = (F.max(name).alias(name) for name in state.columns if name != "node")
-        state = union_all([state, pulls]).groupBy("node").agg(*kept, effect.alias("effect")).checkpoint()
+        state = materialize(union_all([state, pulls]).groupBy("node").agg(*kept, effect.alias("effect")))
         energy, curvature, worst_residual, smallest_value = state.select(
             F.sum(correction * residual),
             F.sum(correction * F.col("effect")),

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from scorebook.jobs import JOBS
+from scorebook.learning import backtest
 from scorebook.learning.profiles import PROFILE_FIGURES
 from scorebook.plain_sql import plain_sql
 from scorebook.sources.schemas import RAW_TABLES
@@ -170,3 +171,12 @@ def test_two_players_are_enough_to_learn_from(spark, sources, name, seasons):
     )
     rows = JOBS[name](spark, folder).collect()
     assert {row.player_id for row in rows} == {"P1", "P2"} and np.isfinite([row[-1] for row in rows]).all()
+
+
+@pytest.mark.parametrize("name", ["quality_start_forecast", "batter_archetypes"])
+def test_fits_converge_and_reaching_the_limit_is_reported(spark, small_league, monkeypatch, caplog, name):
+    JOBS[name](spark, small_league)
+    assert "not converged" not in caplog.text
+    monkeypatch.setattr(backtest, "MAX_ITERATIONS", 1)
+    JOBS[name](spark, small_league)
+    assert "not converged" in caplog.text
