@@ -19,7 +19,7 @@ from scorebook.sources.tables import read_source, source_path
 
 
 class SourceChangedError(ValueError):
-    """A file whose rows a job has taken in was rewritten or removed, so the job's state no longer matches its source."""
+    """A file whose rows a job has taken in was rewritten or removed, so its state no longer fits the source."""
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ class DeliveryLog:
         return not self._new_files().isEmpty()
 
     def log_new_files(self, choose_cutoffs: Callable[[DataFrame], Sequence[datetime]] | None = None) -> bool:
-        """Log the source's new files as the next delivery, and say whether there were any. Raises as ``has_new_files``."""
+        """Log the source's new files as the next delivery, and say whether it ``has_new_files``."""
         new = self._new_files()
         if new.isEmpty():
             return False

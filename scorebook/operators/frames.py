@@ -39,7 +39,7 @@ def materialize(frame: DataFrame, lasting: bool = False) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
     The result survives the loss of any executor and has a measured size, on which joins can decide to broadcast.
-    A ``lasting`` result outlives the enclosing ``short_lived_scratch`` block.
+    A ``lasting`` result outlives the innermost ``short_lived_scratch`` block.
     """
     folder = scratch_folder(frame.sparkSession, lasting)
     frame.write.parquet(folder)

@@ -93,7 +93,8 @@ def refresh_marts(build: Build, now: datetime) -> DataFrame:
     published = build.run(due, also_needed=[table.name for table in MART_TABLES])
     rebuilt = {table.name for table in due}
     # A new roster may also orphan rows of a fact table that is kept.
-    results = run_data_tests(warehouse, published, [test for test in build.tests if rebuilt & {test.model, test.parent}])
+    tests = [test for test in build.tests if rebuilt & {test.model, test.parent}]
+    results = run_data_tests(warehouse, published, tests)
     renew_reports(build, rebuilt)
     if due:
         _write_log(warehouse, log | {table.stored_name: provenance(table) for table in due})

@@ -72,15 +72,18 @@ class AppendTable(BatchLog):
         self._partitions = self._by_name(self._folder.finished_partitions())
         with_batch = StructType.fromDDL(f"{columns}, {BATCH} string")
         self._entry = warehouse.register(layer, name, with_batch, self._folder.root, [BATCH, SEASON])
-        self._entry.keep_partitions(self._partitions)
-        self._entry.add_partitions(self._partitions)
+        if self._entry.is_new:
+            self._entry.add_partitions(self._partitions)
+        elif self.applied:
+            # Only the last batch can have been written without being listed.
+            self._list(max(self.applied))
+        else:
+            self._entry.keep_partitions([])
 
     def append(self, number: int, rows: DataFrame) -> None:
         """Add a batch, unless the table has it already."""
         super().append(number, rows)
-        written = self._by_name(partitions_in(self.spark, self._finished[number], SEASON).values())
-        self._partitions |= written
-        self._entry.add_partitions(written)
+        self._list(number)
 
     def read(self, seasons: Seasons | None = None) -> DataFrame:
         """The rows of some seasons, by default of all."""
@@ -89,6 +92,11 @@ class AppendTable(BatchLog):
         endings = tuple(f"/{partition_name(SEASON, season)}" for season in seasons)
         return self._folder.read(self.schema, [path for path in self._partitions.values() if path.endswith(endings)])
 
+    def _list(self, number: int) -> None:
+        written = self._by_name(partitions_in(self.spark, self._finished[number], SEASON).values())
+        self._partitions |= written
+        self._entry.add_partitions(written)
+
     @staticmethod
     def _by_name(folders: Collection[str]) -> dict[str, str]:
         return {"/".join(folder.split("/")[-2:]): folder for folder in folders}

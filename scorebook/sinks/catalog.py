@@ -17,27 +17,36 @@ _creation = Lock()
 
 
 class CatalogTable:
-    """A name in the catalog. Partitions are named like their folders, such as ``year=2024``."""
+    """A name in the catalog. Partitions are named like their folders, such as ``year=2024``.
+
+    Attributes:
+        is_new: Whether ``point_at`` had to create the entry, which then lists no partition yet.
+    """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
+        self.is_new = False
 
     def point_at(
         self, location: str, schema: StructType, partition_by: Sequence[str] = (), list_partitions: bool = True
     ) -> None:
         """Create the entry or move it to ``location``. Unless the columns change, it is never missing in between.
 
-        Without ``list_partitions``, readers find the partitions in the folder, so all of them move in one step.
+        Without ``list_partitions``, readers find the partitions in the folder, so all of them move in one step. An
+        entry that lists them is created anew for another location, since none of its partitions lies there.
         """
         types = {field.name: field.dataType.simpleString() for field in schema}
         order = [*(column for column in types if column not in partition_by), *partition_by]
         columns = [(column, types[column]) for column in order]
         if self.spark.catalog.tableExists(self.name):
-            table_type, listed_columns = self._describe()
-            if table_type != "EXTERNAL":
+            facts, listed_columns = self._describe()
+            if facts.get("Type") != "EXTERNAL":
                 raise ValueError(f"{self.name} exists and is not an external table, so it is left as it is.")
-            if listed_columns == columns:
+            if listed_columns == columns and _same_place(facts["Location"], location):
+                self.spark.catalog.refreshTable(self.name)
+                return
+            if listed_columns == columns and not (partition_by and list_partitions):
                 self._alter(f"SET LOCATION {quoted(location)}")
                 return
             self.spark.sql(f"DROP TABLE {self.name}")
@@ -46,6 +55,7 @@ class CatalogTable:
         create = f"CREATE TABLE {self.name} ({definition}) USING parquet {layout} LOCATION {quoted(location)}"
         with _creation, configured(self.spark, {} if list_partitions else {_LISTS_PARTITIONS: "false"}):
             self.spark.sql(create)
+        self.is_new = True
 
     def partitions(self) -> set[str]:
         """The partitions that the catalog lists."""
@@ -68,15 +78,20 @@ class CatalogTable:
         if stale := self.partitions().difference(names):
             self._alter(f"DROP {', '.join(map(_partition_clause, stale))}")
 
-    def _describe(self) -> tuple[str | None, list[tuple[str, str]]]:
-        """The entry's type and columns. Reading them from the table instead would list all of its files."""
+    def _describe(self) -> tuple[dict[str, str], list[tuple[str, str]]]:
+        """The entry's facts and columns. Reading them from the table instead would list all of its files."""
         facts = [row[:2] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()]
-        return dict(facts).get("Type"), list(takewhile(lambda fact: fact[0] and not fact[0].startswith("#"), facts))
+        return dict(facts), list(takewhile(lambda fact: fact[0] and not fact[0].startswith("#"), facts))
 
     def _alter(self, action: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {action}")
 
 
+def _same_place(listed: str, location: str) -> bool:
+    """The catalog writes a path without an authority with three slashes, and the file system with one."""
+    return listed.replace(":///", ":/", 1) == location.replace(":///", ":/", 1)
+
+
 def _partition_clause(name: str) -> str:
     pairs = (part.split("=") for part in name.split("/"))
     terms = (f"{column} = {'NULL' if value == NULL_PARTITION else quoted(value)}" for column, value in pairs)

@@ -30,7 +30,8 @@ KINDS = (VERSION, REVISION, BATCH)
 # Parquet files tell neither the place of a partition column nor, if there are none, any column at all.
 _SCHEMA_FILE = "_schema.json"
 
-_scratch_of_block: ContextVar[list[str]] = ContextVar("scratch_of_block")
+# The scratch folders of each ``short_lived_scratch`` block that is open, innermost last.
+_scratch_of_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("scratch_of_blocks", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,18 +52,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/scorebook-{purpose}-{uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
-    """An unused path for an intermediate result, inside a folder that is made here.
-
-    That folder is removed at the end of the enclosing ``short_lived_scratch`` block. Outside such a block, or if it is
-    ``lasting``, it is removed at the end of the application.
-    """
+def application_folder(spark: SparkSession) -> str:
+    """A new folder in the shared folder, which is removed at the end of the application."""
     folder = new_folder(spark, "scratch")
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    if not lasting:
-        _scratch_of_block.get([]).append(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
+    """An unused path for an intermediate result, inside an ``application_folder`` that is made here.
+
+    That folder is removed sooner, at the end of the enclosing ``short_lived_scratch`` block. If it is ``lasting``, it
+    outlives that block and goes with the one around it.
+    """
+    folder, blocks = application_folder(spark), _scratch_of_blocks.get()
+    if len(blocks) > lasting:
+        blocks[-1 - lasting].append(folder)
     return f"{folder}/rows"
 
 
@@ -70,11 +77,11 @@ def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders that a block made when it ends, so that a long-running job does not pile them up."""
     made: list[str] = []
-    token = _scratch_of_block.set(made)
+    token = _scratch_of_blocks.set((*_scratch_of_blocks.get(), made))
     try:
         yield
     finally:
-        _scratch_of_block.reset(token)
+        _scratch_of_blocks.reset(token)
         for folder in made:
             file_system, path = _resolve(spark, folder)
             file_system.delete(path, True)

@@ -84,9 +84,9 @@ def test_a_resume_after_a_new_delivery_equals_an_unbroken_build(spark, league, t
 def test_a_job_without_a_target_cannot_move_what_a_build_published(spark, league, sources, target):
     Build(Warehouse(spark, target), league).run([MODELS["stg_players"], MODELS["dim_roster"]])
     other = sources(raw_players=[player("P9")])
-    for name, job in (("mart.dim_roster", single_models.dim_roster), ("staging.stg_players", single_models.stg_players)):
+    for schema, job in (("mart", single_models.dim_roster), ("staging", single_models.stg_players)):
         assert rows_of(job(spark, other), "player_id") == [("P9",)]
-        assert rows_of(spark.table(name), "player_id") == [("P1",)]
+        assert rows_of(spark.table(f"{schema}.{job.__name__}"), "player_id") == [("P1",)]
 
 
 def test_a_filter_on_the_year_prunes_the_partitions_of_a_fact(spark, sources, target):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scorebook.operators.frames import materialize
 from scorebook.session import literal_rows
 from scorebook.sinks.batch_tables import AppendTable, BucketTable, SeasonTable
+from scorebook.sinks.catalog import CatalogTable
 from scorebook.sinks.folders import shared_folder, short_lived_scratch, superseded_folders
 from scorebook.sinks.warehouse import MART, Warehouse
 from tests.support import rows_of
@@ -42,6 +43,14 @@ def test_a_batch_is_appended_once(spark, warehouse, amounts):
     assert rows_of(reopened.read([2023, 23])) == [(2023, 1), (2023, 3)]
 
 
+def test_an_append_table_is_reopened_without_listing_the_catalogs_partitions(spark, tmp_path, amounts, monkeypatch):
+    monkeypatch.delattr(CatalogTable, "partitions")
+    first, second = (Warehouse(spark, str(tmp_path / name)) for name in ("first", "second"))
+    for warehouse, number, amount in ((first, 0, 1), (second, 0, 20), (first, 1, 2), (first, 2, 3)):
+        AppendTable(warehouse, MART, "relisted", COLUMNS).append(number, amounts((2024, amount)))
+    assert rows_of(spark.table("mart.relisted"), "amount") == [(1,), (2,), (3,)]
+
+
 def test_a_merge_rewrites_only_the_seasons_that_it_touches(spark, warehouse, amounts):
     table = SeasonTable(warehouse, MART, "merged", COLUMNS)
     table.merge(1, amounts((2023, 1), (2024, 2), (None, 3)), add_up)
@@ -159,6 +168,14 @@ def test_a_block_removes_its_own_scratch_and_no_other(spark, amounts):
     assert rows_of(kept) == [(2024, 1)]
 
 
+def test_a_lasting_result_goes_with_the_block_around_its_own(spark, amounts):
+    with short_lived_scratch(spark):
+        with short_lived_scratch(spark):
+            result = materialize(amounts((2024, 1)), lasting=True)
+        assert rows_of(result) == [(2024, 1)]
+    assert not any(Path(urlparse(file).path).exists() for file in result.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
