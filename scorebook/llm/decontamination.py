@@ -55,7 +55,7 @@ def decontaminate(
     window_words: int = WINDOW_WORDS,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """Drop the rows that ``mark_contamination`` marks, or cut the marked words from their texts. Columns stay as given."""
+    """Drop the rows that ``mark_contamination`` marks, or cut the marked words from them. No column is added."""
     if remove not in ("documents", "spans"):
         raise ValueError(f"Either documents or spans are removed, not {remove!r}.")
     found = unused_name()

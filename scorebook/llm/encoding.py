@@ -131,8 +131,8 @@ class Encoder:
 
     def _look_up(self, pieces: list[bytes]) -> list[bytes]:
         texts = [piece.decode(errors="replace") for piece in pieces]
-        spelling = self._spelling
-        packed = [self._by_model(text, spelling) if spelling and _PLAIN_WORD.fullmatch(text) else None for text in texts]
+        spelling, is_plain = self._spelling, _PLAIN_WORD.fullmatch
+        packed = [self._by_model(text, spelling) if spelling and is_plain(text) else None for text in texts]
         others = iter(self._by_tokenizer([text for text, tokens in zip(texts, packed, strict=True) if tokens is None]))
         return [next(others) if tokens is None else tokens for tokens in packed]
 

@@ -86,7 +86,7 @@ def simhash_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document repeat fifty-word runs of an earlier one, and a digest of those that stay."""
     cut = remove_repeated_spans(read_table(spark, source_dir, "documents").select("doc_id", "text"))
-    kept_words = F.trim(F.regexp_replace("text", r"[\t-\r]\s*| \s+", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r]\s*| \s+", " "))
     return cut.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 

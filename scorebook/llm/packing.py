@@ -113,8 +113,9 @@ def pack_pieces(pieces: DataFrame, documents: int, rules: PackingRules = DEFAULT
                 places[:, row] = sequences.place(length)
             yield *batch.drop_columns(group).columns, *places
 
+    groups = max(ceil(documents / GROUP_DOCUMENTS), 1)
     ordered = (
-        pieces.withColumn(group, F.pmod(F.xxhash64("doc_id", "piece", "length"), ceil(documents / GROUP_DOCUMENTS) or 1))
+        pieces.withColumn(group, F.pmod(F.xxhash64("doc_id", "piece", "length"), groups))
         .repartition(shuffle_partitions(pieces.sparkSession), group)
         .sortWithinPartitions(group, F.desc("length"), "doc_id", "piece")
     )

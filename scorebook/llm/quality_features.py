@@ -50,7 +50,8 @@ def quality_features(texts: pa.Array) -> np.ndarray:
         words.ends - words.starts > _LONG_WORD_BYTES,
         stutters,
     )
-    byte_counts = [sums(translated(words.data, table), words.text_offsets, np.int32) for table in _BYTE_CLASSES.values()]
+    byte_marks = (translated(words.data, table) for table in _BYTE_CLASSES.values())
+    byte_counts = [sums(marks, words.text_offsets, np.int32) for marks in byte_marks]
     word_counts = [sums(marks, words.offsets, np.int32) for marks in word_marks]
     byte_shares = np.array(byte_counts) / (np.diff(words.text_offsets) + _ADDED_BYTES)
     word_shares = np.array([*word_counts, _repeats(words, 2), _repeats(words, 8)]) / (words.counts + _ADDED_WORDS)

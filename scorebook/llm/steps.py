@@ -11,7 +11,7 @@ from scorebook.session import configured
 
 _LAST_RANK = 2**63 - 1
 
-# Once a result is stored, nothing reads the shuffles behind it. Spark would keep them until its next garbage collection.
+# Once a result is stored, nothing reads the shuffles behind it. Spark would keep them until a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 TILE = ("bucket", "low_block", "high_block")

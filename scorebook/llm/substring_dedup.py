@@ -161,7 +161,7 @@ def _stream(rows: pa.RecordBatch, offsets: np.ndarray, min_words: int) -> Iterat
 
 
 def _matches_by_window(passages: DataFrame, min_words: int) -> DataFrame:
-    """The same matches for anchors too crowded for one automaton: their single windows are grouped across the cluster."""
+    """The same matches for anchors too crowded for one automaton: their windows are grouped across the cluster."""
     split = passages.withColumn("words", F.split(F.decode("words", "ISO-8859-1"), " "))
     starts = split.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - min_words)))
     window = F.xxhash64(F.slice("words", F.col("start") + 1, min_words))

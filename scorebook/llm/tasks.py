@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from scorebook.llm.ragged import portions, run_starts
 from scorebook.session import shuffle_partitions
-from scorebook.sinks.folders import scratch_folder, write_bytes
+from scorebook.sinks.folders import application_folder, write_bytes
 
 # The working arrays of a slice take some thirty times its size. A longer text is a slice of its own and is never cut.
 SLICE_BYTES = 1 << 20
@@ -133,7 +133,7 @@ def _supply_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = f"{scratch_folder(spark, lasting=True)}/{package.name}-{uuid4().hex}.zip"
+    location = f"{application_folder(spark)}/{package.name}-{uuid4().hex}.zip"
     write_bytes(spark, location, content.getvalue())
     spark.sparkContext.addPyFile(location)
     _supplied_contexts.add(spark.sparkContext)

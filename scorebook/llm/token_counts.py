@@ -22,7 +22,9 @@ from scorebook.llm.tasks import Columns, unused_name, with_text_columns
 # most of its characters (the earliest of those, in a tie).
 Rule = Literal["first", "last", "majority"]
 
-_SECTION = "section int, start bigint, end bigint, n_tokens bigint, n_crossing bigint, prorated double, doc_tokens bigint"
+_SECTION = """
+    section int, start bigint, end bigint, n_tokens bigint, n_crossing bigint, prorated double, doc_tokens bigint
+"""
 
 
 def count_by_section(
@@ -94,7 +96,9 @@ def _attribute(tokens: Tokens, text_lengths: np.ndarray, section_lengths: pa.Arr
     )
 
 
-def _join_intervals(starts: np.ndarray, ends: np.ndarray, section_ends: np.ndarray, rule: Rule) -> dict[str, np.ndarray]:
+def _join_intervals(
+    starts: np.ndarray, ends: np.ndarray, section_ends: np.ndarray, rule: Rule
+) -> dict[str, np.ndarray]:
     """Count non-empty token intervals by the gapless sections that they overlap."""
     size = len(section_ends)
     homes = np.searchsorted(section_ends, starts, side="right")

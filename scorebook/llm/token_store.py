@@ -21,7 +21,7 @@ from scorebook.llm.ragged import byte_strings, run_starts
 from scorebook.llm.tasks import Columns, map_batches, text_slices
 from scorebook.llm.token_file import TokenFileReader, TokenFileWriter
 from scorebook.session import shuffle_partitions
-from scorebook.sinks.folders import absolute, make_folder
+from scorebook.sinks.folders import absolute, find, make_folder
 
 DOCUMENTS_PER_FILE = 200_000
 _TOKENS_PER_READ = 1 << 20
@@ -62,11 +62,14 @@ def write_token_store(
     ordered = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
     # This window has one row per file. The names sort in the order of the documents.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
-    map_batches(ordered, write, _FILE).withColumn("start", start).write.parquet(f"{folder}/manifest")
+    manifest = map_batches(ordered, write, _FILE).withColumn("start", start)
+    manifest.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """A store's files: their names, sizes and ranges of ids, and in ``start`` the tokens of all files before each."""
+    if not find(spark, folder, "manifest/_SUCCESS"):
+        raise FileNotFoundError(f"{folder} holds no finished token store.")
     return spark.read.parquet(f"{folder}/manifest")
 
 
@@ -91,7 +94,9 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: Collection[int]
     return map_batches(files, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
+def _encoded(
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int
+) -> Iterator[tuple[int | None, np.ndarray]]:
     for rows in text_slices(batches):
         tokens = encoder.encode_with_end(rows["text"], end_id)
         yield from zip(rows["doc_id"].to_pylist(), np.split(tokens.ids, tokens.offsets[1:-1]), strict=True)

@@ -28,7 +28,9 @@ from scorebook.llm.tasks import Columns, map_texts, with_text_columns
 from scorebook.llm.words import ALPHANUMERIC, Words, character_offsets
 from scorebook.sinks.folders import short_lived_scratch
 
+# The model is fitted on at most so many labelled documents.
 MAX_EXAMPLES = 200_000
+# It keeps at most so many terms, the most significant ones, which bounds its broadcast to 10 MB.
 MAX_TERMS = 200_000
 # The weight of the Dirichlet prior, in documents per term. It draws the log-odds of a rare term towards 0.
 PRIOR_DOCUMENTS = 2.0
@@ -60,7 +62,7 @@ class Lexicon:
     toxic_share: float
 
     def log_odds(self, terms: np.ndarray | slice = slice(None), left_out: np.ndarray | None = None) -> np.ndarray:
-        """The posterior log-odds of some terms, each without one document of the class ``left_out`` if that is given."""
+        """The posterior log-odds of some terms, each without one document of the class ``left_out``, if given."""
         toxic, clean = self.toxic[terms], self.clean[terms]
         if left_out is not None:
             toxic, clean = np.maximum(toxic - left_out, 0), np.maximum(clean - (1 - left_out), 0)

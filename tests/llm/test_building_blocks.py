@@ -65,7 +65,8 @@ def test_a_tokenizer_that_cannot_work_piecewise_is_given_whole_texts(byte_tokeni
     tokenizer.normalizer = normalizers.Prepend("_")
     encoder, text = Encoder(tokenizer.to_str()), prose(chance, 40)
     assert not encoder.works_piecewise
-    assert encoder.encode(pa.array([text, "word"])).ids.tolist() == tokenizer.encode(text).ids + tokenizer.encode("word").ids
+    expected = tokenizer.encode(text).ids + tokenizer.encode("word").ids
+    assert encoder.encode(pa.array([text, "word"])).ids.tolist() == expected
 
 
 @repeatable
@@ -85,7 +86,7 @@ def test_the_automaton_knows_the_first_document_of_every_window(passages, text,
     found = SuffixAutomaton(reversed(list(enumerate(passages)))).matches(text, size)
     firsts = {place: document for start, end, document in found for place in range(start, end - size + 1)}
     windows = {place: text[place : place + size] for place in range(len(text) - size + 1)}
-    holders = {place: [n for n, passage in enumerate(passages) if window in passage] for place, window in windows.items()}
+    holders = {place: [n for n, own in enumerate(passages) if window in own] for place, window in windows.items()}
     assert firsts == {place: documents[0] for place, documents in holders.items() if documents}
 
 

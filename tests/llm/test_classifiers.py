@@ -49,6 +49,11 @@ def test_every_toxic_passage_is_found_however_long_the_text(spark, toxicity_mode
     assert scored[0].passages[0].e_value > 100 * scored[1].passages[0].e_value
 
 
+def test_an_unseen_inflection_of_a_toxic_word_counts(spark, toxicity_model, chance):
+    docs = documents(spark, [(1, f"{prose(chance, 50)} grubniks wazzockish")])
+    assert score_toxicity(docs, toxicity_model).first().score > 0.5
+
+
 def test_odd_rows_are_not_toxic(spark, toxicity_model):
     rows = with_odd_rows([])
     scored = score_toxicity(documents(spark, rows, "score", "passages"), toxicity_model).collect()

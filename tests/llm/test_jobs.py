@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from scorebook.llm import jobs
+from scorebook.llm.__main__ import JOBS, main
 from scorebook.llm.steps import stored
 from scorebook.plain_sql import plain_sql
 from scorebook.session import literal_rows
-from tests.llm.corpus import documents, encode, prose, with_odd_rows
+from tests.llm.corpus import ODD_TEXTS, documents, encode, prose, with_odd_rows
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 
@@ -21,11 +22,15 @@ def checksum(ids) -> int:
 
 
 @pytest.mark.parametrize("job", [jobs.benchmark_overlap, jobs.repeated_spans])
-def test_jobs_return_what_their_sql_does(spark, small_league, job):
+@pytest.mark.parametrize("rows", ["sample", "odd"])
+def test_jobs_return_what_their_sql_does(spark, small_league, tmp_path, job, rows):
+    folder, files = small_league, ""
+    if rows == "odd":
+        folder, files = write_corpus(spark, tmp_path, enumerate(ODD_TEXTS * 2), [], ODD_TEXTS[::2]), "/*.parquet"
     connection = duckdb.connect()
     for table in ("documents", "benchmark"):
-        connection.read_parquet(f"{small_league}/{table}.parquet").create_view(table)
-    expected, result = connection.sql(plain_sql(job.__name__)), job(spark, small_league)
+        connection.read_parquet(f"{folder}/{table}.parquet{files}").create_view(table)
+    expected, result = connection.sql(plain_sql(job.__name__)), job(spark, folder)
     assert result.columns == expected.columns
     assert_same_rows(result.collect(), expected.fetchall())
 
@@ -58,7 +63,8 @@ def test_accuracy_on_held_out_documents(spark, medium_league, job, table, is_rig
 def write_corpus(spark, folder, rows, trusted, items) -> str:
     docs = documents(spark, rows, "score", "repeats").withColumn("n_chars", F.length("text").cast("bigint"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    literal_rows(spark, [(n, 1) for n in trusted], "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+    labels = literal_rows(spark, [(n, 1, 0) for n in trusted], "doc_id bigint, quality int, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     literal_rows(spark, enumerate(items), "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -93,5 +99,13 @@ def test_later_stages_leave_odd_rows_as_they_are(spark, tmp_path, stage):
     assert rows_of(stage(spark, docs, folder)) == rows_of(docs)
 
 
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"embedding_duplicates"}))
+def test_a_table_without_any_word_gets_a_full_answer(spark, tmp_path, name):
+    folder = write_corpus(spark, tmp_path, [(1, None), (2, "")], [1, 2], [None, "an item"])
+    assert main([name, "--source", folder, "--output", f"{folder}/result"]) == 0
+    answers = rows_of(spark.read.parquet(f"{folder}/result"))
+    assert [answer[0] for answer in answers] == [1, 2] and not any(None in answer for answer in answers)
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
