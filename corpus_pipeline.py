@@ -15,6 +15,7 @@ from scorebook.llm.simhash import drop_near_duplicates
 from scorebook.llm.steps import stored
 from scorebook.llm.substring_dedup import remove_repeated_spans
 from scorebook.llm.tasks import unused_name
+from scorebook.sinks.folders import short_lived_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +63,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Each result is written as Parquet and read again by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return _after_stages(len(STAGES), spark, sf_dir)
+
+
+def _after_stages(count: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the first stages leave. Once a stage is stored, its scratch and that of the stage before are removed."""
+    if count == 0:
+        return read_table(spark, sf_dir, "documents")
+    _, stage = STAGES[count - 1]
+    with short_lived_scratch(spark):
+        return stored(stage(spark, _after_stages(count - 1, spark, sf_dir), sf_dir), lasting=True)
