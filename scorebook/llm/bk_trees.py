@@ -5,44 +5,60 @@ node can have matches within a radius r only below the edges d - r to d + r, so
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from scorebook.llm.ragged import ranges, run_starts
+from scorebook.llm.ragged import ranges
 
-# An edge is kept as parent * _DISTANCES + distance, so sorting edges puts a node's children in order of distance.
 _DISTANCES = 65
 
 
-class BKForest:
-    """One tree for each run of equal ``trees`` numbers. A node is the place of its fingerprint in ``fingerprints``."""
+class BKForest(NamedTuple):
+    """Several trees in flat arrays of 64-bit integers. A node is a place in the first two; a tree's first is its root.
 
-    def __init__(self, fingerprints: np.ndarray, trees: np.ndarray):
-        self._fingerprints = fingerprints
-        self._roots = run_starts(trees)
-        self._trees = trees[self._roots]
+    Attributes:
+        trees: The key of each node's tree, ascending.
+        fingerprints: Each node's fingerprint.
+        edges: ``parent * 65 + distance``, ascending, which puts a node's children in order of their distance.
+        children: The node that each edge leads to.
+    """
+
+    trees: np.ndarray
+    fingerprints: np.ndarray
+    edges: np.ndarray
+    children: np.ndarray
+
+    @classmethod
+    def build(cls, trees: np.ndarray, fingerprints: np.ndarray) -> "BKForest":
+        """Put each fingerprint into the tree with its key."""
+        order = np.lexsort((fingerprints, trees))
+        trees, fingerprints = trees[order], fingerprints[order]
         # All fingerprints sink together, a level at a time. The first to reach a free edge becomes its child.
-        parents = np.repeat(self._roots, np.diff(self._roots, append=len(trees)))
-        sinking = np.arange(len(trees))
+        sinking, parents = np.arange(len(trees)), np.searchsorted(trees, trees)
         edges, children = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         while (unplaced := sinking != parents).any():
             sinking, parents = sinking[unplaced], parents[unplaced]
-            wanted = parents * _DISTANCES + np.bitwise_count(fingerprints[sinking] ^ fingerprints[parents])
+            wanted = parents * _DISTANCES + _distances(fingerprints[sinking], fingerprints[parents])
             new_edges, first, taken = np.unique(wanted, return_index=True, return_inverse=True)
             edges.append(new_edges)
             children.append(sinking[first])
             parents = sinking[first][taken]
         order = np.argsort(np.concatenate(edges))
-        self._edges, self._children = np.concatenate(edges)[order], np.concatenate(children)[order]
+        return cls(trees, fingerprints, np.concatenate(edges)[order], np.concatenate(children)[order])
 
-    def search(self, probes: np.ndarray, trees: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Level by level, the places of probes and of the nodes within ``radius`` of them in each probe's tree."""
-        asking = np.flatnonzero(np.isin(trees, self._trees))
-        nodes = self._roots[np.searchsorted(self._trees, trees[asking])]
+    def search(self, trees: np.ndarray, probes: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Level by level, the places of probes and the nodes within ``radius`` of them in the tree that each names."""
+        asking = np.flatnonzero(np.isin(trees, self.trees))
+        nodes = np.searchsorted(self.trees, trees[asking])
         while len(asking):
-            distances = np.bitwise_count(probes[asking] ^ self._fingerprints[nodes]).astype(np.int64)
+            distances = _distances(probes[asking], self.fingerprints[nodes])
             near = distances <= radius
             yield asking[near], nodes[near]
-            lowest = np.searchsorted(self._edges, nodes * _DISTANCES + np.maximum(distances - radius, 0))
-            beyond = np.searchsorted(self._edges, nodes * _DISTANCES + np.minimum(distances + radius + 1, _DISTANCES))
-            asking, nodes = np.repeat(asking, beyond - lowest), self._children[ranges(lowest, beyond - lowest)]
+            lowest = np.searchsorted(self.edges, nodes * _DISTANCES + np.maximum(distances - radius, 0))
+            beyond = np.searchsorted(self.edges, nodes * _DISTANCES + np.minimum(distances + radius + 1, _DISTANCES))
+            asking, nodes = np.repeat(asking, beyond - lowest), self.children[ranges(lowest, beyond - lowest)]
+
+
+def _distances(fingerprints: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((fingerprints ^ others).view(np.uint64)).astype(np.int64)

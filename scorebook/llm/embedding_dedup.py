@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from scorebook.llm.cap_filters import CapFilters, unit
 from scorebook.llm.components import merge_roots, with_components
 from scorebook.llm.ragged import owners_of
-from scorebook.llm.steps import TILE, in_tiles, stored
+from scorebook.llm.steps import in_blocks, stored
 from scorebook.llm.tasks import Columns, map_batches, map_groups
 from scorebook.operators.joins import balanced_join
 from scorebook.sinks.folders import short_lived_scratch
@@ -30,6 +30,7 @@ BLOCK_VECTORS = 1024
 _VECTORS_PER_FILTER = 8
 
 _CONTENT = ["hash", "second_hash"]
+_TILE = ["bucket", "low_block", "high_block"]
 
 
 def embedding_components(
@@ -90,8 +91,15 @@ def _links(nodes: DataFrame, min_cosine: float, recall: float, block_vectors: in
         F.slice("filters", 1, F.col("place")).alias("earlier_filters"),
     )
     verify = partial(_verify, min_cosine=min_cosine)
-    tiles = in_tiles(members, block_vectors)
-    return map_groups(tiles, [*TILE, "dimension"], verify, "node bigint, other bigint, n_links bigint")
+    tiles = _in_tiles(members, block_vectors)
+    return map_groups(tiles, [*_TILE, "dimension"], verify, "node bigint, other bigint, n_links bigint")
+
+
+def _in_tiles(members: DataFrame, block_vectors: int) -> DataFrame:
+    """Let all members of a filter meet in groups of bounded size: each block with itself, and with each other block."""
+    copies = in_blocks(members, "bucket", block_vectors).selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
+    tile = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
+    return copies.withColumns(tile).drop("blocks", "partner")
 
 
 def _decode(codes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -1,15 +1,16 @@
 """Near-duplicate documents by SimHash fingerprints and BK-trees.
 
-Equal fingerprints are merged first. The distinct ones are dealt into shards by blocks of their bits, such that any two
-within the distance share a shard (Manku and others, 2007), and each shard is searched as a BK-tree. A shard too large
-for one tree becomes several, and each of them is sent to every task that probes the shard. The trees travel through
-the shuffle, so the fingerprints never meet on one machine. No link is missed, and a task passes on only a spanning
-forest of those it finds.
+Equal fingerprints are merged first. Each distinct one then goes into a few trees, keyed by blocks of its bits, such
+that any two within the distance share a tree (Manku and others, 2007). The executors build the trees in shards of
+bounded size, and each fingerprint searches its own. The shards are broadcast if they are measured to be small enough;
+otherwise each is sent only to the tasks that search it. No link is missed, and a task passes on only a spanning forest
+of those that it finds.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.bk_trees import BKForest
 from scorebook.llm.components import merge_roots, with_components
-from scorebook.llm.ragged import offsets_of, owners_of, portions, ranges, sums
-from scorebook.llm.steps import TILE, document_key, in_tiles, stored
-from scorebook.llm.tasks import Columns, map_groups, unused_name, with_text_columns
+from scorebook.llm.ragged import offsets_of, ranges, sums
+from scorebook.llm.steps import document_key, in_blocks, stored
+from scorebook.llm.tasks import Columns, map_batches, map_groups, unused_name, with_text_columns
 from scorebook.llm.words import Words, hash_strings
 from scorebook.operators.joins import balanced_join
 from scorebook.sinks.folders import short_lived_scratch
@@ -29,11 +30,13 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 
-TREE_NODES = 2048
-# As the corpus grows, shards are keyed by more bits, so that an ordinary shard stays below this size.
-_USUAL_SHARD = 64
+# A shard is meant to be half full. One that very similar fingerprints overfill is cut into blocks of this size.
+SHARD_NODES = 1024
+# As the corpus grows, trees are keyed by more bits, so that an ordinary tree stays below this size.
+_USUAL_TREE = 64
 _MAX_KEY_BLOCKS = 3
-_VISITS_PER_SEARCH = 1 << 20
+
+_FOREST = ", ".join(f"{name} array<bigint>" for name in BKForest._fields)
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -46,7 +49,10 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 
 
 def simhash_components(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, tree_nodes: int = TREE_NODES
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    shard_nodes: int = SHARD_NODES,
 ) -> DataFrame:
     """Group the documents whose fingerprints are connected by steps of at most ``max_distance`` bits.
 
@@ -56,48 +62,48 @@ def simhash_components(
     Returns:
         ``doc_id``, ``fingerprint`` and ``component_id``: the least id in the group, or null if it has none.
     """
-    grouped = _grouped(docs, shingle_words, max_distance, tree_nodes)
+    grouped = _grouped(docs, shingle_words, max_distance, shard_nodes)
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, tree_nodes: int = TREE_NODES
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    shard_nodes: int = SHARD_NODES,
 ) -> DataFrame:
     """Keep exactly one row of each group of ``simhash_components``, with all its columns.
 
     The least id wins, and a null id comes last. Among equal ids a hash of the text decides, and then any row may stay.
     """
     key = dict(zip((unused_name(), unused_name()), document_key(), strict=True))
-    grouped = _grouped(docs, shingle_words, max_distance, tree_nodes)
+    grouped = _grouped(docs, shingle_words, max_distance, shard_nodes)
     winners = grouped.groupBy("root").agg(F.min("key").alias("key")).select("key.*").toDF(*key)
-    kept = docs.withColumns(key).dropDuplicates(list(key)).join(winners.hint("shuffle_hash"), list(key), "left_semi")
+    kept = docs.withColumns(key).dropDuplicates(list(key)).join(winners, list(key), "left_semi")
     return kept.drop(*key)
 
 
-def shard_masks(max_distance: int, fingerprints: int) -> list[int]:
+def tree_masks(max_distance: int, fingerprints: int) -> list[int]:
     """Signed bit masks, under at least one of which any two fingerprints within the distance are equal.
 
-    Of ``max_distance + k`` blocks of bits, some k hold no difference. A greater k makes more but smaller shards.
+    Of ``max_distance + k`` blocks of bits, some k hold no difference. A greater k makes more but smaller trees.
     """
     for key_blocks in range(1, _MAX_KEY_BLOCKS + 1):
         blocks = max_distance + key_blocks
-        if fingerprints <= _USUAL_SHARD << (64 * key_blocks // blocks):
+        if fingerprints <= _USUAL_TREE << (64 * key_blocks // blocks):
             break
     masks = [(1 << end) - (1 << start) for start, end in pairwise(64 * step // blocks for step in range(blocks + 1))]
     return np.array([sum(chosen) for chosen in combinations(masks, key_blocks)], np.uint64).view(np.int64).tolist()
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tree_nodes: int) -> DataFrame:
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, shard_nodes: int) -> DataFrame:
     if shingle_words < 1 or not 0 <= max_distance < 64:
         raise ValueError("A shingle has at least one word, and the distance is from 0 to 63.")
     keyed = docs.select("doc_id", F.struct(*document_key()).alias("key"), "text")
     prints = stored(with_fingerprints(keyed, shingle_words).drop("text"))
     with short_lived_scratch(docs.sparkSession):
         nodes = stored(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id")))
-        masks = [F.lit(mask) for mask in shard_masks(max_distance, nodes.count())]
-        shards = F.array(*(F.xxhash64(mask, F.col("node").bitwiseAND(mask)) for mask in masks))
-        tiles = in_tiles(nodes.select("node", F.explode(shards).alias("bucket")), tree_nodes)
-        links = map_groups(tiles, TILE, partial(_spanning_links, radius=max_distance), "node bigint, other bigint")
+        links = _links(nodes, max_distance, shard_nodes)
         named = with_components(nodes, links).select(F.col("node").alias("fingerprint"), "root", "component_id")
         named = stored(named, lasting=True)
     return balanced_join(prints, named, ["fingerprint"])
@@ -117,17 +123,37 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
     return [fingerprints.view(np.int64)]
 
 
-def _spanning_links(rows: pa.RecordBatch, offsets: np.ndarray, radius: int) -> Iterator[Columns]:
-    """In each tile, the low block is the tree and the high block probes it."""
-    nodes = rows["node"].to_numpy()
-    fingerprints, sizes = nodes.view(np.uint64), np.diff(offsets)
-    tiles, blocks = owners_of(sizes), rows["block"].to_numpy()
-    members, probes = (np.flatnonzero(blocks == rows[side].to_numpy()) for side in ("low_block", "high_block"))
-    forest = BKForest(fingerprints[members], tiles[members])
-    roots = np.arange(len(rows))
-    for part in portions(sizes[tiles[probes]], _VISITS_PER_SEARCH):
-        asking = probes[part]
-        for probe, member in forest.search(fingerprints[asking], tiles[asking], radius):
-            merge_roots(roots, asking[probe], members[member])
-    linked = roots != np.arange(len(rows))
-    yield nodes[linked], nodes[roots[linked]]
+def _links(nodes: DataFrame, max_distance: int, shard_nodes: int) -> DataFrame:
+    count = nodes.count()
+    masks = [F.lit(mask) for mask in tree_masks(max_distance, count)]
+    trees = F.array(*(F.xxhash64(mask, F.col("node").bitwiseAND(mask)) for mask in masks))
+    shards = max(ceil(2 * count * len(masks) / shard_nodes), 1)
+    entries = nodes.select("node", F.explode(trees).alias("tree")).withColumn("shard", F.pmod("tree", shards))
+    blocks = in_blocks(entries, "shard", shard_nodes)
+    forests = stored(map_groups(blocks, ["shard", "block"], _build, f"shard bigint, block int, {_FOREST}"))
+    # A block's fingerprints search its own trees and those of its shard's earlier blocks.
+    probes = forests.selectExpr(
+        "shard", "explode(sequence(0, block)) AS block", "trees AS probe_trees", "fingerprints AS probes"
+    )
+    search = partial(_search, radius=max_distance)
+    return map_batches(balanced_join(probes, forests, ["shard", "block"]), search, "node bigint, other bigint")
+
+
+def _build(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
+    trees, nodes = (np.split(rows[name].to_numpy(), offsets[1:-1]) for name in ("tree", "node"))
+    arrays = zip(*map(BKForest.build, trees, nodes), strict=True)
+    yield rows["shard"].take(offsets[:-1]), rows["block"].take(offsets[:-1]), *map(list, arrays)
+
+
+def _search(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[Columns]:
+    for batch in batches:
+        links = []
+        for row in zip(*batch.select(["probe_trees", "probes", *BKForest._fields]).columns, strict=True):
+            trees, probes, *arrays = (cell.values.to_numpy() for cell in row)
+            forest = BKForest(*arrays)
+            fingerprints, places = np.unique(np.concatenate([probes, forest.fingerprints]), return_inverse=True)
+            roots = np.arange(len(fingerprints))
+            for asking, nodes in forest.search(trees, probes, radius):
+                merge_roots(roots, places[asking], places[len(probes) + nodes])
+            links.append(np.stack([fingerprints, fingerprints[roots]])[:, fingerprints != fingerprints[roots]])
+        yield np.hstack(links)

@@ -14,8 +14,6 @@ _LAST_RANK = 2**63 - 1
 # Once a result is stored, nothing reads the shuffles behind it. Spark would keep them until a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-TILE = ("bucket", "low_block", "high_block")
-
 
 def stored(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """``materialize`` a frame in the shared folder, and free the shuffle files that computing it left."""
@@ -37,18 +35,11 @@ def bounded_sample(rows: DataFrame, drawn_by: Sequence[str], max_rows: int) -> D
     return rows.where(lot < max_rows).orderBy(lot, *drawn_by).limit(max_rows)
 
 
-def in_tiles(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Arrange for all rows of a ``bucket`` to meet in groups of bounded size, however large the bucket is.
+def in_blocks(rows: DataFrame, key: str, block_rows: int) -> DataFrame:
+    """Cut each key's rows into ``blocks`` of about ``block_rows`` at most, however many they are.
 
-    A bucket is cut into blocks of about ``block_rows`` by a hash of the unique column ``node``. Each two blocks meet
-    in one group with the key TILE, and each block meets itself in one. A row's own block is in ``block``.
+    A row's own ``block``, from 0, follows from a hash of its ``node``.
     """
-    sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    sized = balanced_join(rows, stored(sizes.where("blocks > 1")), ["bucket"], "left").fillna({"blocks": 1})
-    copies = sized.select(
-        *rows.columns,
-        F.pmod(F.hash("node"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"),
-    )
-    tile = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
-    return copies.withColumns(tile).drop("partner")
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    sized = balanced_join(rows, stored(sizes.where("blocks > 1")), [key], "left").fillna({"blocks": 1})
+    return sized.withColumn("block", F.pmod(F.hash("node"), "blocks"))

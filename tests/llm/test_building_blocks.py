@@ -16,7 +16,7 @@ from scorebook.llm.cap_filters import CapFilters, unit
 from scorebook.llm.components import merge_roots
 from scorebook.llm.encoding import Encoder
 from scorebook.llm.segments import maximal_segments
-from scorebook.llm.simhash import shard_masks
+from scorebook.llm.simhash import tree_masks
 from scorebook.llm.suffix_automaton import SuffixAutomaton
 from scorebook.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, encode, groups, prose, split_words
@@ -94,15 +94,17 @@ def test_the_automaton_knows_the_first_document_of_every_window(passages, text,
 def test_a_search_of_bk_trees_finds_exactly_what_lies_within_the_radius(radius):
     random = np.random.default_rng(0)
     prints, probes = random.integers(0, 2**64, (2, 400), np.uint64) & np.uint64(0xF0F0_0000_0000_FF0F)
-    trees, asked = np.sort(random.integers(0, 3, 400)), random.integers(0, 4, 400)
-    found = [pair for level in BKForest(prints, trees).search(probes, asked, radius) for pair in zip(*level)]
-    near = (np.bitwise_count(probes[:, None] ^ prints) <= radius) & (asked[:, None] == trees)
+    trees, asked = random.integers(0, 3, 400), random.integers(0, 4, 400)
+    forest = BKForest.build(trees, prints)
+    found = [pair for level in forest.search(asked, probes, radius) for pair in zip(*level)]
+    near = (np.bitwise_count(probes[:, None] ^ forest.fingerprints) <= radius) & (asked[:, None] == forest.trees)
+    assert sorted(zip(trees, prints)) == list(zip(forest.trees, forest.fingerprints))
     assert sorted(found) == list(zip(*np.nonzero(near)))
 
 
 @pytest.mark.parametrize(("fingerprints", "tables"), [(10, 4), (10**8, 10), (10**11, 20)])
-def test_any_three_differing_bits_leave_one_shard_key_equal(fingerprints, tables):
-    masks = shard_masks(3, fingerprints)
+def test_any_three_differing_bits_leave_one_tree_key_equal(fingerprints, tables):
+    masks = tree_masks(3, fingerprints)
     assert len(masks) == tables
     assert all(any(not mask & sum(1 << bit for bit in bits) for mask in masks) for bits in combinations(range(64), 3))
 

@@ -59,7 +59,7 @@ def near_copies(chance):
 def test_simhash_groups_are_exact_with_split_shards_and_shuffled_joins(spark, near_copies):
     rows, found = near_copies
     with configured(spark, NO_BROADCAST):
-        result = simhash_components(documents(spark, rows, "fingerprint", "key"), tree_nodes=4).collect()
+        result = simhash_components(documents(spark, rows, "fingerprint", "key"), shard_nodes=4).collect()
     expected = [(row[0], fingerprint(row[1]), least_id(rows[n][0] for n in own)) for row, own in zip(rows, found)]
     assert_same_rows([(doc_id, signed % 2**64, component) for doc_id, signed, component in result], expected)
 
