@@ -61,7 +61,7 @@ def test_accuracy_on_held_out_documents(spark, medium_league, job, table, is_rig
 
 
 def write_corpus(spark, folder, rows, trusted, items) -> str:
-    docs = documents(spark, rows, "score", "repeats").withColumn("n_chars", F.length("text").cast("bigint"))
+    docs = documents(spark, rows, "lang", "score", "repeats").withColumn("n_chars", F.length("text").cast("bigint"))
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = literal_rows(spark, [(n, 1, 0) for n in trusted], "doc_id bigint, quality int, toxic int")
     labels.write.parquet(f"{folder}/labels.parquet")
