@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scorebook.models import intermediate, marts, staging
 from scorebook.models.spine import Spine
+from scorebook.operators.sizes import row_position
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 from scorebook.sinks.warehouse import INTERMEDIATE, MART, STAGING, Warehouse
 from scorebook.sources.schemas import RAW_TABLES
@@ -76,9 +77,7 @@ class Table:
 
     def store(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         """Replace the table. One with a year is stored by season, so that a reader of some seasons skips the others."""
-        if "year" not in rows.columns:
-            return warehouse.replace_table(self.layer, self.stored_name, rows)
-        return warehouse.replace_table(self.layer, self.stored_name, rows.hint("rebalance", "year"), ["year"])
+        return warehouse.replace_table(self.layer, self.stored_name, rows, ["year"] if "year" in rows.columns else [])
 
 
 Model = View | Table
@@ -135,12 +134,12 @@ MART_TABLES = [model for model in MODELS.values() if isinstance(model, Table)]
 def listing(model: Model, rows: DataFrame) -> DataFrame:
     """A model's rows in the order in which they are presented: descending, nulls first.
 
-    The order is not part of the stored model, so no model or test that reads it pays for a sort. Ties go by input
-    partition, or else all rows with one value would be sorted in one task.
+    The order is not part of the stored model, so no model or test that reads it pays for a sort. Ties go by
+    position, or else all rows with one value would be sorted in one task.
     """
     if not model.listed_by:
         return rows
-    return rows.orderBy(*map(F.desc_nulls_first, model.listed_by), F.spark_partition_id())
+    return rows.orderBy(*map(F.desc_nulls_first, model.listed_by), row_position(rows))
 
 
 def downstream_of(changed: Iterable[str]) -> list[Model]:

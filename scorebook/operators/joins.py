@@ -2,8 +2,8 @@
 
 A side is broadcast only if its estimated size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that, hot
 keys are salted: their rows are spread over many tasks, and their partners are copied to each of those tasks. The salt
-comes from a row's content and its input partition. The one spreads a key that lies in a single partition, the other
-spreads identical rows, and both are the same when a task is run again.
+is a hash of a row's content and its position, so it spreads both a key that lies in a single partition and identical
+rows, and it is the same when a task is run again.
 """
 
 import logging
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorebook.operators.frames import materialize
-from scorebook.operators.sizes import fits_broadcast, measured, reads_little
+from scorebook.operators.sizes import fits_broadcast, measured, reads_little, row_position
 from scorebook.session import shuffle_partitions
 
 logger = logging.getLogger(__name__)
@@ -137,10 +137,10 @@ def flag_unknown(rows: DataFrame, register: DataFrame, key: str, flag: str) -> D
 
 
 def _with_salt(side: DataFrame, keys: Sequence[str], spread: Sequence[Row], copied: Sequence[Row]) -> DataFrame:
-    salts = shuffle_partitions(side.sparkSession)
+    salts = SHARDS_PER_TASK * shuffle_partitions(side.sparkSession)
     salt = F.lit(0)
     if spread:
-        salt = F.when(_is_among(side, keys, spread), F.pmod(_row_spread(side), salts).cast("int")).otherwise(0)
+        salt = F.when(_is_among(side, keys, spread), F.pmod(_row_spread(side), salts)).otherwise(0)
     salted = side.withColumn(_SALT, salt)
     if not copied:
         return salted
@@ -152,7 +152,7 @@ def _with_salt(side: DataFrame, keys: Sequence[str], spread: Sequence[Row], copi
 
 def _row_spread(side: DataFrame) -> Column:
     hashable = (side[index] for index, (_, kind) in enumerate(side.dtypes) if "map<" not in kind)
-    return F.hash(*hashable).cast("bigint") + F.spark_partition_id()
+    return F.hash(*hashable, row_position(side))
 
 
 def _is_among(side: DataFrame, keys: Sequence[str], listed: Sequence[Row]) -> Column:

@@ -1,12 +1,17 @@
-"""Checking a frame's size before it is broadcast.
+"""What a frame's plan tells: its size before it is broadcast, and whether its rows always come in one order.
 
-PySpark has no public accessor for Spark's size estimates, so this module alone reads them from the JVM.
+PySpark has no public accessor for plans and their estimates, so this module alone reads them from the JVM.
 """
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from scorebook.operators.frames import materialize
 
+_KEEP_ORDER = {"Relation", "Range", "Filter", "Project", "Generate", "Union"}
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for the frame is within the session's broadcast threshold."""
@@ -34,6 +39,15 @@ def measured(frame: DataFrame) -> DataFrame:
     return frame if fits_broadcast(frame) else materialize(frame)
 
 
+def row_position(frame: DataFrame) -> Column:
+    """A number that spreads identical rows and is the same when a task is run again.
+
+    That is the row's own place if the frame comes straight from files. After a shuffle only its partition is certain.
+    """
+    operators = set(re.findall(r"^\W*(\w+)", _plan(frame).treeString(), re.MULTILINE))
+    return F.monotonically_increasing_id() if operators <= _KEEP_ORDER else F.spark_partition_id()
+
+
 def _plan(frame: DataFrame):
     return frame._jdf.queryExecution().optimizedPlan()
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from scorebook.operators import ordered
 from scorebook.operators.differences import changed_keys
+from scorebook.operators.frames import materialize
 from scorebook.operators.joins import attach_to_all, balanced_join, flag_unknown, hot_keys
 from scorebook.operators.linked_values import solve_linked_values
 from scorebook.operators.neighbours import nearest_neighbours
+from scorebook.operators.sizes import row_position
 from scorebook.session import configured, literal_rows
 from tests.support import NO_BROADCAST, assert_same_rows, physical_plan, rows_of
 
@@ -50,9 +52,12 @@ def test_even_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, skewed, l
         assert len({row.task for row in joined.collect() if row.key == 0}) >= 4
 
 
-def test_a_hot_key_in_a_single_input_partition_is_spread_over_tasks(spark, skewed, lookup):
+@pytest.mark.parametrize("rows", ["different, after a shuffle", "identical, in a file"])
+def test_a_hot_key_in_a_single_input_partition_is_spread_over_tasks(spark, skewed, lookup, rows):
+    left = skewed.repartition(1) if "shuffle" in rows else materialize(skewed.drop("id").coalesce(1))
+    assert ("monotonically_increasing_id" in repr(row_position(left))) == ("file" in rows)
     with configured(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
-        joined = balanced_join(skewed.coalesce(1), lookup, ["key"]).withColumn("task", F.spark_partition_id())
+        joined = balanced_join(left, lookup, ["key"]).withColumn("task", F.spark_partition_id())
         assert len({row.task for row in joined.collect() if row.key == 0}) >= 4
 
 
