@@ -10,7 +10,7 @@ which reaches the same recall with a quarter of the filters or fewer.
 """
 
 from dataclasses import dataclass
-from math import ceil, log, sqrt
+from math import acos, ceil, log, pi, sqrt
 
 import numpy as np
 
@@ -21,6 +21,8 @@ _LEAST_DEPTH = 1e-4
 _BISECTIONS = 4
 _VECTORS_PER_DECODING = 128
 
+SKETCH_BITS = 256
+
 
 @dataclass(frozen=True)
 class CapFilters:
@@ -78,6 +80,18 @@ class CapFilters:
         return places, filters
 
 
+def sign_sketches(vectors: np.ndarray) -> np.ndarray:
+    """For each vector, packed into bytes, on which side of each of SKETCH_BITS fixed random planes it lies."""
+    normals = np.random.default_rng(vectors.shape[1]).standard_normal((vectors.shape[1], SKETCH_BITS))
+    return np.packbits(vectors @ normals > 0, axis=1)
+
+
+def sketch_radius(min_cosine: float) -> int:
+    """The distance of sketches that about one in a million of the pairs just at a cosine exceed."""
+    split = acos(min_cosine) / pi
+    return ceil(SKETCH_BITS * split + 5 * sqrt(SKETCH_BITS * split * (1 - split))) + 2
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     """Non-zero rows, scaled to length 1."""
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -3,6 +3,9 @@
 Equal vectors are merged first. Each distinct vector is list-decoded to all filters that it passes, vectors are joined
 on their filters, and those that meet are verified by their exact cosine. A pair that shares several filters counts
 only in the first. Tasks pass on counts and a spanning forest, never the pairs themselves.
+
+A vector passes dozens of filters, so it first meets the others as a sketch of 32 bytes. The vector itself follows only
+to the filters in which some other sketch is close enough for a link.
 """
 
 from collections.abc import Iterator
@@ -15,9 +18,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.cap_filters import CapFilters, unit
+from scorebook.llm.cap_filters import SKETCH_BITS, CapFilters, sign_sketches, sketch_radius, unit
 from scorebook.llm.components import merge_roots, with_components
-from scorebook.llm.ragged import owners_of
+from scorebook.llm.ragged import byte_strings, flat_bytes, owners_of
 from scorebook.llm.steps import in_blocks, stored
 from scorebook.llm.tasks import Columns, map_batches, map_groups
 from scorebook.operators.joins import balanced_join
@@ -80,19 +83,18 @@ def _links(nodes: DataFrame, min_cosine: float, recall: float, block_vectors: in
         for dimension, count in nodes.groupBy(F.size("vector")).count().collect()
     }
     decode = partial(_decode, nodes.sparkSession.sparkContext.broadcast(codes))
-    columns = "node bigint, copies bigint, vector array<double>, filters array<bigint>"
-    decoded = stored(map_batches(nodes.select("node", "copies", "vector"), decode, columns))
-    members = decoded.select("*", F.posexplode("filters").alias("place", "filter")).select(
-        "node",
-        "copies",
-        "vector",
-        F.size("vector").alias("dimension"),
-        F.col("filter").alias("bucket"),
-        F.slice("filters", 1, F.col("place")).alias("earlier_filters"),
+    columns = "node bigint, filters array<bigint>, sketch binary"
+    decoded = stored(map_batches(nodes.select("node", "vector"), decode, columns))
+
+    sketches = _in_tiles(decoded.select("node", "sketch", F.explode("filters").alias("bucket")), block_vectors)
+    promising = map_groups(sketches, _TILE, partial(_screen, min_cosine=min_cosine), "node bigint, bucket bigint")
+    buckets = promising.groupBy("node").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
+    members = stored(nodes.join(buckets, "node")).select("*", F.posexplode("buckets").alias("place", "bucket"))
+    members = members.selectExpr(
+        "node", "copies", "vector", "size(vector) AS dimension", "bucket", "slice(buckets, 1, place) AS earlier_filters"
     )
-    verify = partial(_verify, min_cosine=min_cosine)
-    tiles = _in_tiles(members, block_vectors)
-    return map_groups(tiles, [*_TILE, "dimension"], verify, "node bigint, other bigint, n_links bigint")
+    verify, columns = partial(_verify, min_cosine=min_cosine), "node bigint, other bigint, n_links bigint"
+    return map_groups(_in_tiles(members, block_vectors), [*_TILE, "dimension"], verify, columns)
 
 
 def _in_tiles(members: DataFrame, block_vectors: int) -> DataFrame:
@@ -107,24 +109,40 @@ def _decode(codes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
         dimensions = batch["vector"].value_lengths().to_numpy()
         for dimension in np.unique(dimensions).tolist():
             rows = batch.filter(dimensions == dimension)
-            places, filters = codes.value[dimension].decode(unit(_matrix(rows["vector"])))
-            yield *rows.columns, pa.ListArray.from_arrays(np.searchsorted(places, np.arange(len(rows) + 1)), filters)
+            vectors = unit(_matrix(rows["vector"]))
+            places, filters = codes.value[dimension].decode(vectors)
+            borders = np.arange(len(rows) + 1)
+            sketches = byte_strings(sign_sketches(vectors).ravel(), borders * (SKETCH_BITS // 8))
+            yield rows["node"], pa.ListArray.from_arrays(np.searchsorted(places, borders), filters), sketches
+
+
+def _sides(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | bool]]:
+    """For each tile, the rows of its low and its high block, and a mask that has each pair of two rows once."""
+    blocks, low_blocks, high_blocks = (rows[name].to_numpy() for name in ("block", "low_block", "high_block"))
+    for first, beyond in pairwise(offsets.tolist()):
+        low, high = (first + np.flatnonzero(blocks[first:beyond] == side[first]) for side in (low_blocks, high_blocks))
+        if len(low) and len(high):
+            yield low, high, low_blocks[first] != high_blocks[first] or low[:, None] < high
+
+
+def _screen(rows: pa.RecordBatch, offsets: np.ndarray, min_cosine: float) -> Iterator[Columns]:
+    sketches = flat_bytes(rows["sketch"])[0].view(np.uint64).reshape(len(rows), -1).T
+    radius, promising = sketch_radius(min_cosine), np.zeros(len(rows), bool)
+    for low, high, once in _sides(rows, offsets):
+        distances = sum(np.bitwise_count(part[low, None] ^ part[high]).astype(np.int16) for part in sketches)
+        close = (distances <= radius) & once
+        promising[low[close.any(axis=1)]] = promising[high[close.any(axis=0)]] = True
+    yield rows.select(["node", "bucket"]).filter(promising).columns
 
 
 def _verify(rows: pa.RecordBatch, offsets: np.ndarray, min_cosine: float) -> Iterator[Columns]:
-    nodes, copies, blocks, low_blocks, high_blocks = (
-        rows[name].to_numpy() for name in ("node", "copies", "block", "low_block", "high_block")
-    )
+    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
     roots, n_links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-    for first, beyond in pairwise(offsets.tolist()):
-        vectors = _matrix(rows["vector"][first:beyond])
-        low, high = (np.flatnonzero(blocks[first:beyond] == side[first]) for side in (low_blocks, high_blocks))
-        squares = (vectors * vectors).sum(axis=1)
-        linked = vectors[low] @ vectors[high].T / np.sqrt(np.outer(squares[low], squares[high])) >= min_cosine
-        left, right = np.nonzero(linked)
-        left, right = first + low[left], first + high[right]
-        if low_blocks[first] == high_blocks[first]:
-            left, right = left[left < right], right[left < right]
+    for low, high, once in _sides(rows, offsets):
+        lows, highs = (_matrix(rows["vector"].take(side)) for side in (low, high))
+        cosines = lows @ highs.T / np.sqrt(np.outer((lows * lows).sum(axis=1), (highs * highs).sum(axis=1)))
+        left, right = np.nonzero((cosines >= min_cosine) & once)
+        left, right = low[left], high[right]
         if len(left):
             new = ~_met_before(rows["earlier_filters"], left, right)
             left, right = left[new], right[new]
