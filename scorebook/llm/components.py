@@ -40,8 +40,8 @@ def merge_roots(roots: np.ndarray, nodes: np.ndarray, others: np.ndarray) -> Non
 def _stars(links: DataFrame) -> DataFrame:
     """One row for each linked node but the least of its component: the node as ``child``, and that one as ``parent``.
 
-    In each round a node's least link jumps to its grandparent, and every other link moves to the least parents of its
-    two ends (Liu and Tarjan, 2019). Links never multiply, and paths halve, so the rounds are few.
+    In each step a node's least link jumps to its grandparent, and every other link moves to the least parents of its
+    two ends (Liu and Tarjan, 2019). Links never multiply, and paths halve, so the steps are few.
     """
     edges = stored(_directed(links.withColumn("moved", F.lit(True))))
     while not edges.where("moved").isEmpty():

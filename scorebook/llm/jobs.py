@@ -41,7 +41,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents")
     labels = read_table(spark, source_dir, "labels").where(~_in_fold(0, of=5))
     scored = score_toxicity(docs, fit_toxicity(docs, labels))
-    return scored.select(*_verdict(MIN_TOXICITY), F.size("passages").alias("n_passages"))
+    return scored.select(*_prediction(MIN_TOXICITY), F.size("passages").alias("n_passages"))
 
 
 def embedding_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def token_store_contents(
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's quality. A fifth of the labels is held out."""
     docs = read_table(spark, source_dir, "documents")
-    return score_quality(docs, quality_model(docs, source_dir)).select(*_verdict(MIN_QUALITY))
+    return score_quality(docs, quality_model(docs, source_dir)).select(*_prediction(MIN_QUALITY))
 
 
 def quality_model(docs: DataFrame, source_dir: str) -> QualityModel:
@@ -124,6 +124,6 @@ def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
-def _verdict(threshold: float) -> list[Column]:
+def _prediction(threshold: float) -> list[Column]:
     predicted = (F.col("score") >= threshold).cast("int")
     return [F.col("doc_id"), _in_fold(0, of=5).alias("held_out"), F.col("score"), predicted.alias("predicted")]
