@@ -33,13 +33,21 @@ def file_digests(spark: SparkSession, locations: Mapping[str, str]) -> dict[str,
 
 
 def one_file_per_layout(spark: SparkSession, folder: str) -> list[str]:
-    """One path for each distinct Parquet schema in a folder. The executors read the footers, with PyArrow."""
+    """One path for each distinct Parquet schema in a folder. The executors read the footers, with PyArrow.
+
+    A file that PyArrow cannot read or reach counts as a layout of its own, and is thereby left to Spark.
+    """
+
+    def layout_of(uri: str) -> str:
+        try:
+            schema = pq.read_schema(uri.replace("s3a://", "s3://", 1))
+        except (OSError, pa.ArrowException):
+            return uri
+        return repr([(field.name, str(field.type)) for field in schema])
 
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            schemas = (pq.read_schema(uri.replace("s3a://", "s3://", 1)) for uri in batch["uri"].to_pylist())
-            layouts = [repr([(field.name, str(field.type)) for field in schema]) for schema in schemas]
-            yield pa.record_batch({"path": batch["path"], "layout": layouts})
+            yield pa.record_batch({"path": batch["path"], "layout": list(map(layout_of, batch["uri"].to_pylist()))})
 
     footers = list_files(spark, folder).mapInArrow(read_footers, "path string, layout string")
     return sorted(path for _, path in footers.groupBy("layout").agg(F.min("path")).collect())

@@ -22,6 +22,7 @@ from scorebook.plans.rebuild import rebuild_dependents
 from scorebook.quality.suites import DATA_TESTS
 from scorebook.settings import Settings
 from scorebook.sinks.warehouse import MART, Warehouse
+from scorebook.sources.files import one_file_per_layout
 from scorebook.sources.tables import SourceSchemaError, read_source
 from tests.support import assert_published, deliver, line, physical_plan, player, rows_of, salary
 
@@ -70,6 +71,12 @@ def test_one_bad_file_among_good_ones_stops_the_build(spark, league, target, fil
     assert not any(spark.catalog.tableExists(f"dev_bad_file.{model.stored_name}") for model in MODELS.values())
 
 
+def test_files_of_one_layout_are_checked_only_once(spark, tmp_path):
+    for _ in range(3):
+        deliver(tmp_path / "with a blank", "raw_salaries", [salary()])
+    assert len(one_file_per_layout(spark, f"{tmp_path}/with a blank/raw_salaries.parquet")) == 1
+
+
 def test_a_resume_after_a_new_delivery_equals_an_unbroken_build(spark, league, target):
     build = Build(Warehouse(spark, target), league)
     continue_marts(build, max_tables=2)

@@ -20,6 +20,7 @@ from tests.support import (
     salary,
     salary_change,
     stopped_at,
+    write_sources,
     write_table,
 )
 
@@ -58,9 +59,9 @@ def test_season_totals_resume_after_a_stop(spark, messy_league, target):
     assert_matches_sql(result, messy_league, "player_seasons_incremental_merge")
 
 
-def test_late_files_count_once_whatever_their_load_times(spark, sources, target):
+def test_late_files_count_once_whatever_their_load_times(spark, tmp_path, target):
     last_year = datetime(2023, 6, 1)
-    folder = sources(raw_game_stats=[line(hits=1, loaded_at=last_year)])
+    folder = write_sources(tmp_path / "the scorers' 100%", raw_game_stats=[line(hits=1, loaded_at=last_year)])
     player_seasons_incremental_merge(spark, folder, target=target)
     deliver(folder, "raw_game_stats", [line(hits=10, loaded_at=last_year), line("P2", hits=2)])
     deliver(folder, "raw_game_stats", [line("P3", hits=3, loaded_at=datetime(2020, 1, 1)), line("P4", loaded_at=LATER)])

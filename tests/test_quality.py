@@ -75,7 +75,7 @@ def test_a_column_that_empties_is_a_warning_and_a_stray_null_is_not(spark, sourc
 
 
 @pytest.mark.parametrize("rows", [20_000, 20_000_000, 20_000_000_000])
-def test_the_verdict_on_a_rise_does_not_depend_on_the_size_of_the_table(spark, rows):
+def test_the_status_of_a_rise_does_not_depend_on_the_size_of_the_table(spark, rows):
     per_thousand = {"slight": (100, 101), "steep": (100, 150)}
     counts = [
         ("source", name, date(2024, month, 1), rows, rows * nulls // 1000)
