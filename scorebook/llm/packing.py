@@ -22,7 +22,7 @@ from scorebook.llm.tasks import Columns, map_batches, map_texts, unused_name
 from scorebook.session import shuffle_partitions
 
 # Pieces are packed in random groups of about this many documents. A group wastes less than one sequence at its end.
-GROUP_DOCUMENTS = 16_384
+GROUP_DOCUMENTS = 8192
 _MAX_OPEN_SEQUENCES = 2 * GROUP_DOCUMENTS
 
 # The best sequence is the one with the least weighted room left after the piece, or the one whose room before the
@@ -115,8 +115,8 @@ def pack_pieces(pieces: DataFrame, documents: int, rules: PackingRules = DEFAULT
 
     groups = max(ceil(documents / GROUP_DOCUMENTS), 1)
     ordered = (
-        pieces.withColumn(group, F.pmod(F.xxhash64("doc_id", "piece", "length"), groups))
-        .repartition(shuffle_partitions(pieces.sparkSession), group)
+        pieces.withColumn(group, F.pmod(F.xxhash64("doc_id", "piece", "length"), groups).cast("int"))
+        .repartitionById(min(groups, shuffle_partitions(pieces.sparkSession)), group)
         .sortWithinPartitions(group, F.desc("length"), "doc_id", "piece")
     )
     return map_batches(ordered, place, StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long"))

@@ -11,7 +11,14 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from scorebook.llm.packing import OpenSequences, PackingRules, assemble_sequences, pack_documents, pack_pieces
+from scorebook.llm.packing import (
+    GROUP_DOCUMENTS,
+    OpenSequences,
+    PackingRules,
+    assemble_sequences,
+    pack_documents,
+    pack_pieces,
+)
 from scorebook.llm.token_counts import count_by_field, count_by_line, count_by_section
 from scorebook.llm.token_file import CorruptTokenFile, TokenFileReader, TokenFileWriter
 from scorebook.llm.token_store import read_manifest, read_token_store, write_token_store
@@ -102,7 +109,7 @@ def test_packing_in_several_groups_is_tight_and_ignores_partitioning(spark):
     lengths = np.random.default_rng(0).lognormal(6, 1, 6000).astype(int) % 2048 + 1
     rows = [(n, 0, length) for n, length in enumerate(lengths.tolist())]
     pieces = literal_rows(spark, rows, "doc_id bigint, piece int, length bigint")
-    one, other = (rows_of(pack_pieces(pieces.repartition(count), documents=40_000)) for count in (1, 5))
+    one, other = (rows_of(pack_pieces(pieces.repartition(count), 3 * GROUP_DOCUMENTS)) for count in (1, 5))
     assert one == other
     assert len({row[3] for row in one}) <= 1.005 * ceil(lengths.sum() / 2048)
 
