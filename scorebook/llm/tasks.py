@@ -21,6 +21,8 @@ from scorebook.sinks.folders import application_folder, write_bytes
 
 # The working arrays of a slice take some thirty times its size. A longer text is a slice of its own and is never cut.
 SLICE_BYTES = 1 << 20
+# A batch is held several times over, in the JVM and in Python. Spark's default of 64 MB costs memory and gains nothing.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
 
 # A task's answer: one NumPy or Arrow array for each column of the declared schema.
 Columns = Sequence[np.ndarray | pa.Array]
@@ -41,7 +43,7 @@ def with_text_columns(
     ``compute`` gets one Arrow array for the texts and one for each of ``others``. No further column travels to Python,
     and nothing is shuffled. The new columns replace input columns of the same names.
     """
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -60,7 +62,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], columns: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     arrow_schema = to_arrow_schema(schema)
     return rows.mapInArrow(lambda batches: (_as_batch(answer, arrow_schema) for answer in compute(batches)), schema)
@@ -124,6 +126,13 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Make Arrow batches small, unless the session has chosen their size, and supply the library."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+    _supply_package(spark)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send this library to the executors once, so that it need not be installed there."""
     if spark.sparkContext in _supplied_contexts:
