@@ -46,7 +46,7 @@ class CatalogTable:
             if listed_columns == columns and _same_place(facts["Location"], location):
                 self.spark.catalog.refreshTable(self.name)
                 return
-            if listed_columns == columns and not (partition_by and list_partitions):
+            if listed_columns == columns and not (partition_by and (list_partitions or _lists_partitions(facts))):
                 self._alter(f"SET LOCATION {quoted(location)}")
                 return
             self.spark.sql(f"DROP TABLE {self.name}")
@@ -57,6 +57,11 @@ class CatalogTable:
             self.spark.sql(create)
         self.is_new = True
 
+    def start_listing_partitions(self) -> None:
+        """List the partitions in the entry's folder, unless it has a list, so that each can be moved on its own."""
+        if not _lists_partitions(self._describe()[0]):
+            self._alter("RECOVER PARTITIONS")
+
     def partitions(self) -> set[str]:
         """The partitions that the catalog lists."""
         return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
@@ -87,6 +92,10 @@ class CatalogTable:
         self.spark.sql(f"ALTER TABLE {self.name} {action}")
 
 
+def _lists_partitions(facts: Mapping[str, str]) -> bool:
+    return facts.get("Partition Provider") == "Catalog"
+
+
 def _same_place(listed: str, location: str) -> bool:
     """The catalog writes a path without an authority with three slashes, and the file system with one."""
     return listed.replace(":///", ":/", 1) == location.replace(":///", ":/", 1)

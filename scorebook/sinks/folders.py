@@ -7,7 +7,7 @@ marker there. A stopped job therefore leaves at most a folder that nobody reads.
 import json
 import logging
 import tempfile
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -29,6 +29,10 @@ KINDS = (VERSION, REVISION, BATCH)
 
 # Parquet files tell neither the place of a partition column nor, if there are none, any column at all.
 _SCHEMA_FILE = "_schema.json"
+# The versions of other tables that a write was computed from.
+_INPUTS_FILE = "_made_from.json"
+# Marks a version that replaces only the partitions that it holds.
+_PARTIAL_FILE = "_PARTIAL"
 
 # The scratch folders of each ``short_lived_scratch`` block that is open, innermost last.
 _scratch_of_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("scratch_of_blocks", default=())
@@ -154,9 +158,18 @@ class TableFolder:
         """The sub-folder of the finished write with the greatest number."""
         return next(reversed(self.finished().values()), None)
 
+    def in_force(self) -> dict[int, str]:
+        """The ``finished`` writes, less those before the newest version that replaced the whole table."""
+        finished = self.finished()
+        if self.kind != VERSION:
+            return finished
+        partial = {path.rpartition("/")[0] for path in find(self.spark, self.root, f"{VERSION}=*/{_PARTIAL_FILE}")}
+        first = max((number for number, folder in finished.items() if folder not in partial), default=0)
+        return {number: folder for number, folder in finished.items() if number >= first}
+
     def finished_partitions(self) -> list[str]:
-        """The partitions of all finished writes, oldest write first."""
-        numbers = {folder: number for number, folder in self.finished().items()}
+        """The partitions of all writes in force, oldest write first."""
+        numbers = {folder: number for number, folder in self.in_force().items()}
         found = ((path.rpartition("/")[0], path) for path in find(self.spark, self.root, f"{self.kind}=*/*=*"))
         return [path for _, path in sorted((numbers[folder], path) for folder, path in found if folder in numbers)]
 
@@ -170,10 +183,10 @@ class TableFolder:
         complete, newest = set(finished.values()), max(finished, default=-1)
         attempts = find(self.spark, self.root, f"{self.kind}=*")
         unread = {folder for folder in attempts if folder not in complete and _write_number(folder) <= newest}
-        if self.kind == REVISION:
+        in_force = self.in_force()
+        unread.update(folder for number, folder in finished.items() if number not in in_force)
+        if self.kind != BATCH:
             unread.update(set(self.finished_partitions()).difference(self.current_partitions().values()))
-        elif self.kind == VERSION:
-            unread.update(folder for number, folder in finished.items() if number < newest)
         return sorted(unread)
 
     def write(
@@ -183,15 +196,23 @@ class TableFolder:
         partition_by: Sequence[str] = (),
         partitions: Iterable[str] = (),
         rows_per_file: int | None = None,
+        *,
+        partial: bool = False,
+        made_from: Mapping[str, str | None] | None = None,
     ) -> str:
         """Store rows under a number, by default the next one, and return their sub-folder.
 
-        The named ``partitions`` exist afterwards even if no row falls into them.
+        The named ``partitions`` exist afterwards even if no row falls into them. A ``partial`` version leaves the
+        table's other partitions in force. ``made_from`` is kept with the rows, so both count or neither does.
         """
         if number is None:
             number = max(self.finished(), default=0) + 1
         folder = f"{self.root}/{self.kind}={number:06d}-{uuid4().hex[:12]}"
         write_bytes(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.json().encode())
+        if partial:
+            write_bytes(self.spark, f"{folder}/{_PARTIAL_FILE}", b"")
+        if made_from:
+            write_bytes(self.spark, f"{folder}/{_INPUTS_FILE}", json.dumps(made_from, sort_keys=True).encode())
         for partition in partitions:
             make_folder(self.spark, f"{folder}/{partition}")
         writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -207,6 +228,11 @@ class TableFolder:
             return self.spark.read.parquet(folder).schema
         return StructType.fromJson(json.loads(read_bytes(self.spark, f"{folder}/{_SCHEMA_FILE}")))
 
+    def made_from(self, folder: str) -> dict[str, str | None]:
+        """The versions of its inputs that a write recorded, by table; empty if it recorded none."""
+        recorded = find(self.spark, folder, _INPUTS_FILE)
+        return json.loads(read_bytes(self.spark, recorded[0])) if recorded else {}
+
     def read(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         """The rows in some writes' sub-folders, or in single partitions of them."""
         if not folders:

@@ -1,7 +1,7 @@
 """The warehouse: a target folder whose tables and views are published in schemas of the Spark catalog."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +76,21 @@ class Warehouse:
         """Whether ``replace_table`` has stored the table in the target."""
         return self.folder(layer, table).latest() is not None
 
+    def version(self, layer: str, table: str) -> str | None:
+        """A name that changes whenever any part of a table is replaced; None if the target lacks the table."""
+        location = self.folder(layer, table).latest()
+        return location and location.rpartition("=")[2]
+
+    def made_from(self, layer: str, table: str) -> dict[str, str | None]:
+        """The versions of its inputs that a stored table was last replaced with."""
+        folder = self.folder(layer, table)
+        return folder.made_from(folder.latest())
+
+    def require(self, layer: str, tables: Iterable[str]) -> None:
+        """Raise ``FileNotFoundError`` unless the target has all of the tables."""
+        if missing := sorted(self.name(layer, table) for table in tables if not self.has_table(layer, table)):
+            raise FileNotFoundError(f"Not published in {self.target}: {', '.join(missing)}. Run a build first.")
+
     def read(self, layer: str, table: str) -> DataFrame:
         """A published table or view."""
         return self.spark.table(self.name(layer, table))
@@ -85,11 +100,37 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._prepared_name(layer, view)} AS {select}")
         return self.read(layer, view)
 
-    def replace_table(self, layer: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table in full and return what was stored. The catalog lists a partition column last."""
-        location = self.folder(layer, table).write(rows, None, partition_by)
+    def replace_table(
+        self,
+        layer: str,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        made_from: Mapping[str, str | None] | None = None,
+    ) -> DataFrame:
+        """Replace a table in full and return what was stored. The catalog lists a partition column last.
+
+        ``made_from`` records the ``version`` of each table that the rows were computed from.
+        """
+        location = self.folder(layer, table).write(rows, None, partition_by, made_from=made_from)
         return self._publish(layer, table, rows.schema, location, partition_by)
 
+    def replace_seasons(self, layer: str, table: str, rows: DataFrame, first: int, last: int) -> DataFrame:
+        """Replace a range of years in a table that ``replace_table`` stored by year, and return the whole table.
+
+        A year of the range for which there are no rows is emptied, and rows outside it are ignored. The files of the
+        other years stay where they are. The catalog moves one whole season at a time, once all are written.
+        """
+        self.require(layer, [table])
+        folder = self.folder(layer, table)
+        if find(self.spark, folder.latest(), "*.parquet"):
+            raise ValueError(f"{self.name(layer, table)} is not stored by season. Replace it in full.")
+        if rows.schema.simpleString() != folder.schema_of(folder.latest()).simpleString():
+            raise ValueError(f"The columns of {self.name(layer, table)} have changed. Replace it in full.")
+        stored = folder.current_partitions().keys() & {partition_name("year", year) for year in range(first, last + 1)}
+        folder.write(rows.where(rows.year.between(first, last)), None, ["year"], stored, partial=True)
+        return self.reopen(layer, table)
+
     def replace_tables(self, layer: str, group: str, rows: DataFrame, tables: Mapping[str, Sequence[str]]) -> DataFrame:
         """Replace several tables in one pass over ``rows``, and return all that was stored.
 
@@ -104,11 +145,14 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(location).select(*schema.names)
 
     def reopen(self, layer: str, table: str) -> DataFrame:
-        """Publish and return the table that ``replace_table`` last stored in the target, perhaps in another session."""
+        """Publish and return a table as it was last replaced in the target, perhaps in another session."""
         folder = self.folder(layer, table)
-        location = folder.latest()
-        if location is None:
+        versions = folder.in_force()
+        if not versions:
             raise FileNotFoundError(f"{self.name(layer, table)} has not been built in {self.target}.")
+        location, *partial = versions.values()
+        if partial:
+            return self._publish_seasons(layer, table, location)
         partition_by = {path.rpartition("/")[2].partition("=")[0] for path in find(self.spark, location, "*=*")}
         return self._publish(layer, table, folder.schema_of(location), location, list(partition_by))
 
@@ -127,6 +171,16 @@ class Warehouse:
         entry.point_at(location, schema, partition_by, list_partitions=not partition_by)
         return self.spark.read.schema(schema).parquet(location).select(*schema.names)
 
+    def _publish_seasons(self, layer: str, table: str, whole_version: str) -> DataFrame:
+        """Publish a table of which some seasons were replaced after ``whole_version``."""
+        folder = self.folder(layer, table)
+        schema, seasons = folder.schema_of(whole_version), folder.current_partitions()
+        entry = self.register(layer, table, schema, whole_version, ["year"])
+        entry.start_listing_partitions()
+        entry.add_partitions(seasons)
+        entry.move_partitions({name: path for name, path in seasons.items() if not path.startswith(whole_version)})
+        return folder.read(schema, seasons.values())
+
     def _prepared_name(self, layer: str, table: str) -> str:
         """The catalog name, in a schema that exists. A named target first claims its environment."""
         with self._claiming:

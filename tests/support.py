@@ -132,11 +132,11 @@ def stopped_at(table: str, number: int, *, after_writing: bool = False):
     """Make the job in the block fail just before, or just after, one numbered write to a table."""
     write = TableFolder.write
 
-    def interrupted(folder, rows, own_number=None, *layout):
+    def interrupted(folder, rows, own_number=None, *layout, **options):
         if not folder.root.endswith(f"/{table}") or own_number != number:
-            return write(folder, rows, own_number, *layout)
+            return write(folder, rows, own_number, *layout, **options)
         if after_writing:
-            write(folder, rows, own_number, *layout)
+            write(folder, rows, own_number, *layout, **options)
         raise RuntimeError("stopped by the test")
 
     with patch.object(TableFolder, "write", interrupted), pytest.raises(Exception, match="stopped by the test"):
