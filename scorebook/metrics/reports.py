@@ -4,13 +4,14 @@ A report reads the marts that are built in its target, and derives from the sour
 Reports by ``player__full_name`` merge namesakes; ``dq_namesake_collisions`` lists where that happens.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.metrics.query import query_metrics
 from scorebook.metrics.request import MetricRequest
 from scorebook.models.registry import ModelFrames
+from scorebook.session import run_concurrently
 from scorebook.sinks.warehouse import MART, Warehouse
 
 _PAYROLL = ["total_salary_millions", "average_salary_millions", "contract_count"]
@@ -39,9 +40,34 @@ SAVED_REPORTS = {
 }
 
 
-def export_report(warehouse: Warehouse, marts: Mapping[str, DataFrame], name: str) -> DataFrame:
-    """Run a saved report over the given marts, replace its table and return what was stored."""
-    return warehouse.replace_table(MART, name, query_metrics(marts, SAVED_REPORTS[name]))
+def marts_read_by(reports: Iterable[str]) -> set[str]:
+    """The marts from which the metrics and dimensions of some saved reports are taken."""
+    return {model for name in reports for model in SAVED_REPORTS[name].models}
+
+
+def store_reports(
+    warehouse: Warehouse, reports: Sequence[str], derived: Mapping[str, DataFrame] | None = None
+) -> list[DataFrame]:
+    """Run saved reports over the published marts, replace their tables side by side, and return what was stored.
+
+    Each table records the versions of its marts. They are noted before the marts are opened, so a mart that is
+    replaced meanwhile leaves the report stale rather than wrongly current.
+
+    Args:
+        derived: Stands in for the marts that the target lacks.
+    """
+    versions = {model: warehouse.version(MART, model) for model in marts_read_by(reports)}
+    marts = {
+        model: warehouse.reopen(MART, model) if version or derived is None else derived[model]
+        for model, version in versions.items()
+    }
+
+    def store(name: str) -> DataFrame:
+        request = SAVED_REPORTS[name]
+        made_from = {model: versions[model] for model in request.models}
+        return warehouse.replace_table(MART, name, query_metrics(marts, request), made_from=made_from)
+
+    return run_concurrently(warehouse.spark, store, reports)
 
 
 def salary_by_position_and_season(spark: SparkSession, source_dir: str, *, target: str | None = None) -> DataFrame:
@@ -80,8 +106,4 @@ def salary_efficiency_by_season(spark: SparkSession, source_dir: str, *, target:
 
 
 def _export(spark: SparkSession, source_dir: str, target: str | None, name: str) -> DataFrame:
-    warehouse, marts = Warehouse(spark, target), ModelFrames(spark, source_dir)
-    for model in SAVED_REPORTS[name].models:
-        if warehouse.has_table(MART, model):
-            marts[model] = warehouse.reopen(MART, model)
-    return export_report(warehouse, marts, name)
+    return store_reports(Warehouse(spark, target), [name], ModelFrames(spark, source_dir))[0]

@@ -1,20 +1,26 @@
-"""Exporting the saved reports from one build of the marts."""
+"""Exporting the saved reports from one build of the marts, and renewing them when a mart is replaced."""
 
 from collections.abc import Collection, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.metrics.definitions import MART_MODELS
-from scorebook.metrics.reports import SAVED_REPORTS, export_report
+from scorebook.metrics.reports import SAVED_REPORTS, marts_read_by, store_reports
 from scorebook.metrics.request import check_names
 from scorebook.models.registry import upstream_of
 from scorebook.operators.frames import union_all
 from scorebook.plans.build import Build
-from scorebook.session import run_concurrently
+from scorebook.session import literal_rows
 from scorebook.sinks.warehouse import MART, Warehouse
 
+# The figures by which a renewal can be checked at a glance.
+_CONTROL_TOTALS = ("total_salary_millions", "total_home_runs", "total_wins")
+_RENEWAL_COLUMNS = (
+    "report_name string, season_date date, renewed boolean, row_count bigint, "
+    "total_salary_millions double, total_home_runs bigint, total_wins bigint"
+)
+
 
 def export_reports(build: Build, reports: Sequence[str] = (), *, rebuild: bool = True) -> DataFrame:
     """Replace the tables of the named reports, by default of all seven, from one build of the roster and both facts.
@@ -27,10 +33,10 @@ def export_reports(build: Build, reports: Sequence[str] = (), *, rebuild: bool =
     check_names("report", reports, SAVED_REPORTS)
     names = list(reports or SAVED_REPORTS)
     warehouse = build.warehouse
-    marts = build.run(upstream_of(MART_MODELS) if rebuild else [], also_needed=MART_MODELS)
+    build.run(upstream_of(MART_MODELS) if rebuild else [], also_needed=MART_MODELS)
     if rebuild:
         renew_reports(build, MART_MODELS, among=[name for name in SAVED_REPORTS if name not in names])
-    exported = run_concurrently(warehouse.spark, partial(export_report, warehouse, marts), names)
+    exported = store_reports(warehouse, names)
     return union_all(
         table.select(
             F.lit(name).alias("report_name"),
@@ -48,8 +54,28 @@ def renew_reports(build: Build, rebuilt: Collection[str], among: Sequence[str] =
     warehouse = build.warehouse
     stale = [name for name in among if SAVED_REPORTS[name].models & set(rebuilt) and warehouse.has_table(MART, name)]
     if stale:
-        marts = build.run([], also_needed={model for name in stale for model in SAVED_REPORTS[name].models})
-        run_concurrently(warehouse.spark, partial(export_report, warehouse, marts), stale)
+        build.run([], also_needed=marts_read_by(stale))
+        store_reports(warehouse, stale)
+
+
+def renew_stale_reports(warehouse: Warehouse) -> DataFrame:
+    """Export again the reports that read a mart which was replaced, in whole or in part, since their export.
+
+    Only the target is read: no source is needed and no mart is rebuilt. Current reports keep their files, and one
+    that was never exported stays absent, so a second call changes nothing.
+
+    Returns one row per exported report and season, read back from its table: whether it was ``renewed``, its rows, and
+    the sums of its pay, home runs and wins, each null if the report has no such column.
+
+    Raises:
+        FileNotFoundError: If a mart that the reports read is not published. Nothing is replaced then.
+    """
+    exported = [name for name in SAVED_REPORTS if warehouse.has_table(MART, name)]
+    warehouse.require(MART, marts_read_by(exported or SAVED_REPORTS))
+    stale = [name for name in exported if _is_stale(warehouse, name)]
+    store_reports(warehouse, stale)
+    summaries = (_season_totals(name, warehouse.reopen(MART, name), renewed=name in stale) for name in exported)
+    return union_all([literal_rows(warehouse.spark, [], _RENEWAL_COLUMNS), *summaries])
 
 
 def saved_reports_export(
@@ -57,3 +83,14 @@ def saved_reports_export(
 ) -> DataFrame:
     """Export all saved reports, or the named ones, to the production mart."""
     return export_reports(Build(Warehouse(spark, target), source_dir), reports)
+
+
+def _is_stale(warehouse: Warehouse, report: str) -> bool:
+    current = {model: warehouse.version(MART, model) for model in SAVED_REPORTS[report].models}
+    return warehouse.made_from(MART, report) != current
+
+
+def _season_totals(report: str, rows: DataFrame, *, renewed: bool) -> DataFrame:
+    totals = (F.sum(column).alias(column) for column in _CONTROL_TOTALS if column in rows.columns)
+    seasons = rows.groupBy("season_date").agg(F.count("*").alias("row_count"), *totals)
+    return seasons.withColumns({"report_name": F.lit(report), "renewed": F.lit(renewed)})
