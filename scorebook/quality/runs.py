@@ -49,6 +49,7 @@ def run_data_tests(
     frames: Mapping[str, DataFrame],
     tests: Sequence[DataTest],
     screened: Mapping[str, Screening] | None = None,
+    folder_suffix: str = "failures",
 ) -> DataFrame:
     """Replace each test's audit table, and return one row per test with its ``failures`` and ``status``.
 
@@ -57,6 +58,8 @@ def run_data_tests(
     Args:
         frames: The tested models and their parents, by name.
         screened: The result of ``screen_models`` for some of them, with the same tests.
+        folder_suffix: A model's audit tables share the folder ``<model>_<suffix>``. A run of only some of its tests
+            needs a suffix of its own, or the files of the other tests would count as superseded.
     """
     models = {test.model: frames[test.model] for test in tests}
     parents = {test.parent: frames[test.parent] for test in tests if test.parent}
@@ -64,7 +67,7 @@ def run_data_tests(
     def store(model: str) -> DataFrame:
         own = [test for test in tests if test.model == model]
         found = failures(models[model], own, parents, (screened or {}).get(model))
-        return _store_failures(warehouse, found, models[model].columns, own)
+        return _store_failures(warehouse, f"{model}_{folder_suffix}", found, models[model].columns, own)
 
     described = literal_rows(
         warehouse.spark,
@@ -170,11 +173,11 @@ def _test_layer(spark: SparkSession, source_dir: str, target: str | None, layer:
 
 
 def _store_failures(
-    warehouse: Warehouse, found: DataFrame, columns: Sequence[str], tests: Sequence[DataTest]
+    warehouse: Warehouse, group: str, found: DataFrame, columns: Sequence[str], tests: Sequence[DataTest]
 ) -> DataFrame:
     """Store one model's failures. Returns the test of each stored row, and its value where that is not accepted."""
     tables = {test.name: [test.column, "n_records"] if test.kind == UNIQUE else columns for test in tests}
-    stored = warehouse.replace_tables(AUDIT, f"{tests[0].model}_failures", _compacted(found), tables)
+    stored = warehouse.replace_tables(AUDIT, group, _compacted(found), tables)
     bad_values = [
         F.when(F.col(DESTINATION) == test.name, F.col(test.column).cast("string"))
         for test in tests
