@@ -25,12 +25,13 @@ from scorebook.metrics.request import (
 )
 from scorebook.models.registry import MODELS, ModelFrames, downstream_of, upstream_of
 from scorebook.operators.frames import cached
+from scorebook.plans.backfill import backfill_seasons
 from scorebook.plans.build import Build
-from scorebook.plans.exports import export_reports
+from scorebook.plans.exports import export_reports, renew_stale_reports
 from scorebook.plans.full_build import build_everything, build_some, check_models
 from scorebook.plans.refresh import refresh_marts
 from scorebook.quality.changes import GRAINS, compare_warehouses
-from scorebook.quality.checks import EXPRESSION, DataTest
+from scorebook.quality.expressions import expression_test
 from scorebook.quality.suites import DATA_TESTS
 from scorebook.session import create_session
 from scorebook.settings import DEFAULT_SETTINGS, Settings
@@ -73,6 +74,11 @@ def refresh(options: Options) -> None:
     _deliver(refresh_marts(_build(options), options.now), options)
 
 
+def backfill(options: Options) -> None:
+    """Rebuild a range of seasons in the built marts, leave the other seasons as they are, and renew the reports."""
+    _deliver(backfill_seasons(_build(options), options.first_season, options.last_season), options)
+
+
 def compare(options: Options) -> None:
     """List the rows in which the marts of a personal schema differ from production."""
     production = Warehouse(create_session(), options.target)
@@ -92,6 +98,11 @@ def export(options: Options) -> None:
     _deliver(export_reports(_build(options), options.reports, rebuild=options.rebuild), options)
 
 
+def renew(options: Options) -> None:
+    """Export again the reports whose marts were replaced since their export. No source is read."""
+    _deliver(renew_stale_reports(_warehouse(options)), options)
+
+
 def query(options: Options) -> None:
     """Answer a request for metrics, from the sources or from built marts."""
     request = _request(options)
@@ -161,8 +172,7 @@ def superseded(options: Options) -> None:
 
 
 def _build(options: Options) -> Build:
-    rules = [DataTest(model, EXPRESSION, name, expression=rule) for model, name, rule in getattr(options, "rule", [])]
-    check_names("model", list({rule.model for rule in rules}), MODELS)
+    rules = [expression_test(*words) for words in getattr(options, "rule", [])]
     return Build(_warehouse(options), options.source, _settings(options), tests=[*DATA_TESTS, *rules])
 
 
@@ -226,6 +236,10 @@ def _parser() -> argparse.ArgumentParser:
     sub = add("refresh", refresh, source, target, environment, settings, rules, result)
     sub.add_argument("--now", type=datetime.fromisoformat, default=now, help="UTC; default: now")
 
+    sub = add("backfill", backfill, source, target, environment, settings, result)
+    sub.add_argument("first_season", type=int)
+    sub.add_argument("last_season", type=int)
+
     sub = add("compare", compare, target, result)
     sub.add_argument("--personal-schema", required=True)
     sub.add_argument("--select", nargs="+", choices=GRAINS, default=list(GRAINS), metavar="MODEL")
@@ -238,6 +252,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("reports", nargs="*", help="default: all")
     sub.add_argument("--rebuild", action="store_true", help="replace the marts first, even if they are built")
 
+    add("renew", renew, target, environment, result)
+
     sub = add("query", query, environment, settings, result)
     sub.add_argument("metrics", nargs="+")
     origin = sub.add_mutually_exclusive_group(required=True)

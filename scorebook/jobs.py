@@ -4,12 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from scorebook.analysis import batting, careers, estimates, opponents, payroll, pitching, teams
+from scorebook.analysis import batting, careers, estimates, opponents, payroll, pitching, splits, teams
 from scorebook.incremental import contracts, history, latest_delivery, player_seasons
 from scorebook.learning import fair_salary, home_runs, profiles, quality_starts
 from scorebook.metrics import questions, reports
 from scorebook.plans import exports, full_build, rebuild, refresh, single_models
-from scorebook.quality import audits, changes, drift, repairs, runs
+from scorebook.quality import audits, changes, drift, expressions, repairs, runs
 from scorebook.sources import csv_deliveries, freshness
 from scorebook.streaming import announcements, ingest, load_monitor, season_totals, team_payroll
 
@@ -50,6 +50,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         runs.dq_duplicate_keys,
         runs.dq_unaccepted_values,
         runs.dq_box_score_rules,
+        expressions.dq_model_expression_tests,
         audits.dq_orphan_players,
         audits.dq_source_profile,
         audits.dq_mart_reconciliation,
@@ -94,6 +95,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         payroll.contract_coverage_gaps,
         careers.debut_cohort_retention,
         careers.team_roster_turnover,
+        splits.player_team_splits,
         teams.team_standings,
         teams.team_strength_ratings,
         estimates.approx_active_players,
