@@ -13,4 +13,9 @@ def plain_sql(name: str) -> str:
     path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
     if path is None:
         raise KeyError(f"There is no plain SQL for {name!r}.")
+    return read_statement(path)
+
+
+def read_statement(path: Path) -> str:
+    """The statement in a file, with the named statements that it uses filled in."""
     return re.sub(r"\{([a-z_]+)\}", lambda use: f"(\n{plain_sql(use[1])})", path.read_text(encoding="utf-8"))
