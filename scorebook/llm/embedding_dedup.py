@@ -5,7 +5,8 @@ on their filters, and those that meet are verified by their exact cosine. A pair
 only in the first. Tasks pass on counts and a spanning forest, never the pairs themselves.
 
 A vector passes dozens of filters, so it first meets the others as a sketch of 32 bytes. The vector itself follows only
-to the filters in which some other sketch is close enough for a link.
+to the filters in which some other sketch is close enough for a link. Where near copies crowd a filter, those that are
+certain to link with each other form a clique, and are compared only with the vectors outside it.
 """
 
 from collections.abc import Iterator
@@ -14,14 +15,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.cap_filters import SKETCH_BITS, CapFilters, sign_sketches, sketch_radius, unit
+from scorebook.llm.cliques import find_cliques
 from scorebook.llm.components import merge_roots, with_components
 from scorebook.llm.ragged import byte_strings, flat_bytes, owners_of
-from scorebook.llm.steps import in_blocks, stored
+from scorebook.llm.steps import stored
 from scorebook.llm.tasks import Columns, map_batches, map_groups
 from scorebook.operators.joins import balanced_join
 from scorebook.sinks.folders import short_lived_scratch
@@ -76,8 +79,34 @@ def embedding_components(
     )
 
 
+def in_tiles(members: DataFrame, block_vectors: int) -> DataFrame:
+    """Let the members of each ``bucket`` meet in tiles of two blocks, named by ``low_block`` and ``high_block``.
+
+    Each block meets itself and each other block. The largest ``clique`` of a crowded bucket is the exception: it has
+    blocks of its own, with negative numbers, and those meet only the blocks of the other members.
+    """
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique")))
+    counts = members.groupBy("bucket", "clique").count()
+    sizes = counts.groupBy("bucket").agg(F.sum("count").alias("total"), largest.alias("core"))
+    in_core = F.coalesce("core.count", F.lit(0))
+    layout = sizes.where(F.col("total") > block_vectors).select(
+        "bucket",
+        F.col("core.clique").alias("core"),
+        F.ceil(in_core / block_vectors).cast("int").alias("core_blocks"),
+        F.greatest(F.ceil((F.col("total") - in_core) / block_vectors), F.lit(1)).cast("int").alias("blocks"),
+    )
+    placed = balanced_join(members, stored(layout), ["bucket"], "left").fillna({"core_blocks": 0, "blocks": 1})
+    copies = placed.selectExpr(
+        *members.columns,
+        "if(clique = core, -1 - pmod(hash(node), core_blocks), pmod(hash(node), blocks)) AS block",
+        "explode(sequence(if(clique = core, 0, -core_blocks), blocks - 1)) AS partner",
+    )
+    tile = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
+    return copies.withColumns(tile).drop("partner")
+
+
 def _links(nodes: DataFrame, min_cosine: float, recall: float, block_vectors: int) -> DataFrame:
-    """Per tile, each linked ``node``, an ``other`` of its component, and the ``n_links`` that were counted there."""
+    """Per tile or clique, each linked ``node``, an ``other`` of its component, and the ``n_links`` counted there."""
     codes = {
         dimension: CapFilters.design(dimension, count // _VECTORS_PER_FILTER, min_cosine, recall)
         for dimension, count in nodes.groupBy(F.size("vector")).count().collect()
@@ -86,22 +115,23 @@ def _links(nodes: DataFrame, min_cosine: float, recall: float, block_vectors: in
     columns = "node bigint, filters array<bigint>, sketch binary"
     decoded = stored(map_batches(nodes.select("node", "vector"), decode, columns))
 
-    sketches = _in_tiles(decoded.select("node", "sketch", F.explode("filters").alias("bucket")), block_vectors)
-    promising = map_groups(sketches, _TILE, partial(_screen, min_cosine=min_cosine), "node bigint, bucket bigint")
+    bucket = F.explode("filters").alias("bucket")
+    cliques = stored(find_cliques(nodes, decoded.select("node", bucket), min_cosine, block_vectors))
+    clique_of = cliques.select("node", "clique")
+
+    sketches = decoded.join(clique_of, "node", "left").select("node", "clique", "sketch", bucket)
+    screen = partial(_screen, min_cosine=min_cosine)
+    promising = map_groups(in_tiles(sketches, block_vectors), _TILE, screen, "node bigint, bucket bigint")
     buckets = promising.groupBy("node").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
-    members = stored(nodes.join(buckets, "node")).select("*", F.posexplode("buckets").alias("place", "bucket"))
-    members = members.selectExpr(
-        "node", "copies", "vector", "size(vector) AS dimension", "bucket", "slice(buckets, 1, place) AS earlier_filters"
+    members = (
+        stored(nodes.join(buckets, "node").join(clique_of, "node", "left"))
+        .select("*", F.posexplode("buckets").alias("place", "bucket"), F.size("vector").alias("dimension"))
+        .withColumn("earlier_filters", F.slice("buckets", 1, F.col("place")))
+        .select("node", "clique", "copies", "vector", "dimension", "bucket", "earlier_filters")
     )
     verify, columns = partial(_verify, min_cosine=min_cosine), "node bigint, other bigint, n_links bigint"
-    return map_groups(_in_tiles(members, block_vectors), [*_TILE, "dimension"], verify, columns)
-
-
-def _in_tiles(members: DataFrame, block_vectors: int) -> DataFrame:
-    """Let all members of a filter meet in groups of bounded size: each block with itself, and with each other block."""
-    copies = in_blocks(members, "bucket", block_vectors).selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
-    tile = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
-    return copies.withColumns(tile).drop("blocks", "partner")
+    verified = map_groups(in_tiles(members, block_vectors), [*_TILE, "dimension"], verify, columns)
+    return verified.unionByName(cliques.withColumnRenamed("clique", "other"))
 
 
 def _decode(codes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -116,13 +146,15 @@ def _decode(codes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
             yield rows["node"], pa.ListArray.from_arrays(np.searchsorted(places, borders), filters), sketches
 
 
-def _sides(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | bool]]:
-    """For each tile, the rows of its low and its high block, and a mask that has each pair of two rows once."""
+def _sides(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each tile, the rows of its low and its high block, and a mask that has each pair outside a clique once."""
     blocks, low_blocks, high_blocks = (rows[name].to_numpy() for name in ("block", "low_block", "high_block"))
+    cliques = pc.coalesce(rows["clique"], rows["node"]).to_numpy()
     for first, beyond in pairwise(offsets.tolist()):
         low, high = (first + np.flatnonzero(blocks[first:beyond] == side[first]) for side in (low_blocks, high_blocks))
         if len(low) and len(high):
-            yield low, high, low_blocks[first] != high_blocks[first] or low[:, None] < high
+            is_pair = np.less if low_blocks[first] == high_blocks[first] else np.not_equal
+            yield low, high, is_pair(cliques[low, None], cliques[high])
 
 
 def _screen(rows: pa.RecordBatch, offsets: np.ndarray, min_cosine: float) -> Iterator[Columns]:
