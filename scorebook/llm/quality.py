@@ -3,24 +3,34 @@
 Treating the unlabelled crawl as bad would be wrong, as most of it may be good. Its share of good documents, the class
 prior, is therefore estimated first (Garg and others, 2021). The risk on bad documents is then that on the crawl less
 the good documents' part of it, and is kept from going negative, which would be overfitting (Kiryo and others, 2017).
+
+Every document takes part in the fit. The crawl is dealt into random shares of bounded size, the executors minimise the
+risk on each share from one common start, and their weights are averaged (McDonald and others, 2009).
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import log, sqrt
+from functools import partial
+from itertools import pairwise
+from math import ceil, fsum, log, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.logistic import fit_logistic, sigmoid, with_intercept
 from scorebook.llm.quality_features import FEATURES, quality_features
 from scorebook.llm.steps import bounded_sample, stored
-from scorebook.llm.tasks import Columns, with_text_columns
+from scorebook.llm.tasks import Columns, map_groups, with_text_columns
 from scorebook.sinks.folders import short_lived_scratch
 
-# The weights are fitted on at most so many trusted and so many unlabelled documents.
+# At most so many trusted documents are learned from, which bounds their broadcast to 6 MB.
 MAX_EXAMPLES = 50_000
+# A share of the unlabelled documents holds about so many at most.
+SHARE_DOCUMENTS = 50_000
 
 _RIDGE = 2e-5
 _STEPS = 400
@@ -37,24 +47,43 @@ class QualityModel:
     prior: float
 
 
-def fit_quality(docs: DataFrame, trusted: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
+class Examples(NamedTuple):
+    """Rows of FEATURES with an intercept, and the part of all documents that each row stands for."""
+
+    features: np.ndarray
+    parts: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> "Examples":
+        """From rows with the FEATURES and their ``copies``. They are sorted, so that sums over them are repeatable."""
+        table = np.array([rows[name].to_numpy() for name in (*FEATURES, "copies")], float)
+        *features, copies = table[:, np.lexsort(table)]
+        return cls(with_intercept(np.column_stack(features)), copies / copies.sum())
+
+
+def fit_quality(
+    docs: DataFrame, trusted: DataFrame, max_examples: int = MAX_EXAMPLES, share_documents: int = SHARE_DOCUMENTS
+) -> QualityModel:
     """Learn from all ``docs`` as unlabelled text, and from those whose ``doc_id`` is in ``trusted`` as good.
 
-    The prior is estimated over all documents. Null and repeated ids in ``trusted`` are ignored. Without any trusted
-    document nothing speaks against a text, and the model accepts all.
+    Of the trusted documents ``max_examples`` at most are drawn; the prior and the risk cover all unlabelled ones. Null
+    and repeated ids in ``trusted`` are ignored. Without any trusted document nothing speaks against a text, and the
+    model accepts all. The model does not depend on how the input is partitioned.
     """
     drawn = bounded_sample(trusted.select("doc_id").dropna().distinct(), ["doc_id"], max_examples)
     columns = ", ".join(f"{name} float" for name in FEATURES)
     with short_lived_scratch(docs.sparkSession):
         measured = with_text_columns(docs.select("doc_id", "text"), _feature_columns, columns)
         measured = stored(measured.drop("text"))
-        positives = _examples(measured.join(F.broadcast(drawn), "doc_id"), max_examples)
-        if not len(positives):
+        good = bounded_sample(measured.join(F.broadcast(drawn), "doc_id"), measured.columns, max_examples)
+        good = good.select(*FEATURES, F.lit(1).alias("copies")).toArrow()
+        if not len(good):
             return QualityModel(np.append(np.zeros(len(FEATURES)), np.inf), prior=1.0)
-        unlabelled = _examples(measured, max_examples)
-        ranking = _rank_trusted_first(positives, unlabelled)
-        prior = _estimate_prior(measured, ranking, positives @ ranking)
-    return QualityModel(minimise_risk(positives, unlabelled, prior, start=ranking), prior)
+        positives = Examples.of(good)
+        broadcast, shares = docs.sparkSession.sparkContext.broadcast(positives), _in_shares(measured, share_documents)
+        ranking = _mean_fit(shares, broadcast, _rank_trusted_first)
+        prior = _estimate_prior(measured, ranking, positives.features @ ranking)
+        return QualityModel(_mean_fit(shares, broadcast, partial(minimise_risk, prior=prior, start=ranking)), prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
@@ -70,7 +99,7 @@ def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -
     return scored.withColumn(column, F.when(F.col("text").rlike(r"\S"), F.col(column)).otherwise(0.0))
 
 
-def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float, start: np.ndarray) -> np.ndarray:
+def minimise_risk(positives: Examples, unlabelled: Examples, prior: float, start: np.ndarray) -> np.ndarray:
     """The linear weights with the least non-negative risk under the sigmoid loss, by Adam with a falling step size.
 
     Whenever the estimated risk on bad documents is below 0, a step raises it instead of lowering the whole risk.
@@ -87,27 +116,46 @@ def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float, s
     return weights
 
 
-def _acceptance(examples: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+def _acceptance(examples: Examples, weights: np.ndarray) -> tuple[float, np.ndarray]:
     """The mean score of some examples, which is their loss if they are bad, and its gradient."""
-    scores = sigmoid(examples @ weights)
-    return scores.mean(), (scores * (1 - scores)) @ examples / len(examples)
+    scores = sigmoid(examples.features @ weights)
+    return examples.parts @ scores, (examples.parts * scores * (1 - scores)) @ examples.features
 
 
 def _feature_columns(texts: pa.Array) -> Columns:
     return list(quality_features(texts).T.astype(np.float32))
 
 
-def _examples(measured: DataFrame, max_examples: int) -> np.ndarray:
-    drawn = bounded_sample(measured, measured.columns, max_examples).select(*FEATURES).toArrow()
-    features = np.array([column.to_numpy() for column in drawn.columns], float)
-    return with_intercept(features.T[np.lexsort(features)])
+def _in_shares(measured: DataFrame, share_documents: int) -> DataFrame:
+    """Give all documents a ``share``. Equal ones are dealt out evenly, as one row of several ``copies`` per share."""
+    shares = ceil(measured.count() / share_documents)
+    reach = F.least("count", F.lit(shares))
+    dealt = measured.groupBy(*FEATURES).count().withColumn("turn", F.explode(F.sequence(F.lit(1), reach)))
+    share = F.pmod(F.hash(*FEATURES) + F.col("turn"), shares)
+    return stored(dealt.select(share.alias("share"), *FEATURES, (F.col("count") / reach).alias("copies")))
+
+
+def _mean_fit(shares: DataFrame, positives: Broadcast, fit: Callable[[Examples, Examples], np.ndarray]) -> np.ndarray:
+    """Fit the trusted examples against each share, and average the weights by the shares' numbers of documents."""
+
+    def fit_each(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
+        for first, beyond in pairwise(offsets.tolist()):
+            share = rows[first:beyond]
+            weights = fit(positives.value, Examples.of(share))
+            yield np.arange(len(weights)), weights, np.full(len(weights), fsum(share["copies"].to_pylist()))
+
+    fitted = map_groups(shares, ["share"], fit_each, "place int, weight double, documents double")
+    # Decimals add up alike in any order.
+    totals = (F.sum(F.expr(term).cast("decimal(38, 12)")) for term in ("weight * documents", "documents"))
+    _, weighted, documents = np.array(sorted(fitted.groupBy("place").agg(*totals).collect()), float).T
+    return weighted / documents
 
 
-def _rank_trusted_first(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+def _rank_trusted_first(positives: Examples, unlabelled: Examples) -> np.ndarray:
     """Weights that tell trusted from unlabelled documents. They order texts by quality, but set no threshold."""
-    sizes = [len(positives), len(unlabelled)]
-    weights = np.repeat(1 / np.maximum(sizes, 1), sizes)
-    return fit_logistic(np.vstack([positives, unlabelled]), np.repeat([1.0, 0.0], sizes), weights, 0.05 / sizes[0])
+    features, parts = (np.concatenate(both) for both in zip(positives, unlabelled, strict=True))
+    is_trusted = np.arange(len(parts)) < len(positives.parts)
+    return fit_logistic(features, is_trusted.astype(float), parts, 0.05 / len(positives.parts))
 
 
 def _estimate_prior(measured: DataFrame, ranking: np.ndarray, trusted_scores: np.ndarray) -> float:

@@ -130,6 +130,22 @@ def test_quality_is_learned_without_a_single_bad_label(spark, chance, good_share
     assert all(0 <= row.score <= bool((row.text or "").strip()) for row in odd)
 
 
+def test_every_unlabelled_document_shapes_the_quality_model_in_any_partitioning(spark, chance):
+    rows = list(enumerate([prose(chance, 80) for _ in range(500)] + [junk(chance) for _ in range(300)]))
+    rows += [(None, rows[-1][1])] * 400
+    trusted = literal_rows(spark, [(n,) for n in range(200)], "doc_id bigint")
+
+    def fit(rows, partitions):
+        return fit_quality(documents(spark, rows).repartition(partitions), trusted, share_documents=300)
+
+    model = fit(rows, 1)
+    assert model.prior == pytest.approx(500 / 1200, abs=0.05)
+    assert model.weights == pytest.approx(fit(rows[::-1], 5).weights, rel=1e-9)
+    assert model.weights != pytest.approx(fit([*rows[:-1], (None, "1 22 333 " * 9)], 1).weights, rel=1e-9)
+    unseen = documents(spark, enumerate([prose(chance, 80) for _ in range(50)] + [junk(chance) for _ in range(50)]))
+    assert sum((row.score >= 0.3) == (row.doc_id < 50) for row in score_quality(unseen, model).collect()) >= 97
+
+
 def test_without_trusted_documents_every_text_is_accepted(spark):
     model = fit_quality(documents(spark, []), documents(spark, []))
     assert rows_of(score_quality(documents(spark, [(1, "text"), (2, None)]), model), "score") == [(0.0,), (1.0,)]
