@@ -101,17 +101,17 @@ def pack_pieces(pieces: DataFrame, documents: int, rules: PackingRules = DEFAULT
     the oldest wins, so the result does not depend on how the input is partitioned.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    group = unused_name()
+    group, length_place = unused_name(), pieces.columns.index("length")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         current_group = sequences = None
         for batch in batches:
             places = np.empty((2, len(batch)), np.int64)
-            for row, (own_group, length) in enumerate(zip(*batch.select([group, "length"]).to_pydict().values())):
+            for row, (own_group, length) in enumerate(zip(batch[-1].to_pylist(), batch[length_place].to_pylist())):
                 if own_group != current_group:
                     current_group, sequences = own_group, OpenSequences(rules, first_id=own_group << 32)
                 places[:, row] = sequences.place(length)
-            yield *batch.drop_columns(group).columns, *places
+            yield *batch.columns[:-1], *places
 
     groups = max(ceil(documents / GROUP_DOCUMENTS), 1)
     ordered = (
@@ -119,7 +119,9 @@ def pack_pieces(pieces: DataFrame, documents: int, rules: PackingRules = DEFAULT
         .repartitionById(min(groups, shuffle_partitions(pieces.sparkSession)), group)
         .sortWithinPartitions(group, F.desc("length"), "doc_id", "piece")
     )
-    return map_batches(ordered, place, StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long"))
+    # Spark cannot hand Python a column with a dot or a backtick in its name.
+    numbered = ordered.toDF(*map(str, range(len(ordered.columns))))
+    return map_batches(numbered, place, StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -65,9 +65,11 @@ def count_by_field(
 ) -> DataFrame:
     """``count_by_section`` for columns that are joined into one text, with each column's name in ``field``.
 
-    A separator belongs to the field before it, and a null field is empty.
+    A field is a column's name, or else a path into a struct. A separator belongs to the field before it, and a null
+    field is empty.
     """
-    values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in fields]
+    paths = [f"`{name.replace('`', '``')}`" if name in rows.columns else name for name in fields]
+    values = [F.coalesce(F.col(path).cast("string"), F.lit("")) for path in paths]
     lengths = F.array(*(F.length(value) + len(separator) for value in values))
     counted = count_by_section(rows, F.concat_ws(separator, *values), lengths, tokenizer_file, rule)
     return counted.withColumn("field", F.lit(list(fields))[F.col("section")])
