@@ -1,12 +1,14 @@
 """Box scores without the lines that scorers sent twice or have since corrected."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import balanced_join
-from scorebook.operators.sizes import measured
+from scorebook.operators.frames import materialize
+from scorebook.operators.key_filters import sparse_join, split_off_repeats
+from scorebook.operators.sizes import tasks_sized_for
 from scorebook.session import UNSORTED_WRITES, configured, run_concurrently
 from scorebook.sinks.batch_tables import Seasons, SeasonTable
+from scorebook.sinks.folders import short_lived_scratch
 from scorebook.sinks.warehouse import AUDIT, MART, Warehouse
 from scorebook.sources.schemas import COLUMNS, ddl
 from scorebook.sources.tables import read_source
@@ -23,19 +25,25 @@ def mark_superseded(lines: DataFrame) -> DataFrame:
 
     A later load for the same game and player supersedes a line. One that lacks either id is never superseded.
     """
-    contested = (
+    # Nearly every line is the only one of its key. Only the others are shuffled and compared column by column.
+    alone, others = split_off_repeats(lines, LINE_KEY)
+    distinct = materialize(others.groupBy(*lines.columns).agg(F.count("*").alias("copies")))
+    compared = with_newest_load(distinct).withColumn("superseded", F.expr("(loaded_at < newest) IS TRUE"))
+    return alone.selectExpr("*", "false AS superseded", "1L AS copies").unionByName(compared.drop("newest"))
+
+
+def with_newest_load(lines: DataFrame, *others: Column) -> DataFrame:
+    """Add the ``newest`` load of each line's game and player, and ``others``, which are further aggregates of those.
+
+    The added columns are null if all lines of the key came in one load, or if the line lacks either id.
+    """
+    reloaded = (
         lines.dropna(subset=LINE_KEY)
         .groupBy(*LINE_KEY)
-        .agg(F.count("*").alias("lines"), F.max("loaded_at").alias("newest"))
-        .where("lines > 1")
-        .drop("lines")
+        .agg(F.min("loaded_at").alias("oldest"), F.max("loaded_at").alias("newest"), *others)
+        .where("oldest < newest")
     )
-    newest = F.expr("if(game_id IS NULL OR player_id IS NULL, loaded_at, newest)")
-    marked = balanced_join(lines, measured(contested), LINE_KEY, "left").withColumn("newest", newest)
-    # Nearly every line is the only one of its key. Only the others are compared column by column.
-    alone = marked.where("newest IS NULL").selectExpr(*lines.columns, "false AS superseded", "1L AS copies")
-    others = marked.where("newest IS NOT NULL").groupBy(*lines.columns, F.expr("loaded_at < newest AS superseded"))
-    return alone.unionByName(others.agg(F.count("*").alias("copies")))
+    return sparse_join(lines, reloaded.drop("oldest"), LINE_KEY, "left")
 
 
 def publish_latest_lines(warehouse: Warehouse, lines: DataFrame, seasons: Seasons | None = None) -> DataFrame:
@@ -71,4 +79,6 @@ def game_stats_latest_delivery(
 
     With ``seasons``, only those are replaced, and the target keeps its others.
     """
-    return publish_latest_lines(Warehouse(spark, target), read_source(spark, source_dir, "raw_game_stats"), seasons)
+    lines = read_source(spark, source_dir, "raw_game_stats")
+    with tasks_sized_for(lines), short_lived_scratch(spark):
+        return publish_latest_lines(Warehouse(spark, target), lines, seasons)

@@ -4,11 +4,18 @@ PySpark has no public accessor for plans and their estimates, so this module alo
 """
 
 import re
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.frames import materialize
+from scorebook.session import configured, shuffle_partitions
+
+# Spark sizes tasks by compressed bytes, and box scores take thirty times as much in memory as in a file. These limits
+# come to about a million rows a task, which it can aggregate or sort without spilling.
+FILE_BYTES_PER_TASK = 8 * 2**20
+SHUFFLE_BYTES_PER_TASK = 16 * 2**20
 
 _KEEP_ORDER = {"Relation", "Range", "Filter", "Project", "Generate", "Union"}
 
@@ -20,9 +27,25 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 def reads_little(frame: DataFrame) -> bool:
     """Whether all that the frame reads is within that threshold, so that no task can be overloaded by it."""
-    inputs = _plan(frame).collectLeaves()
-    total = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return total <= _broadcast_threshold(frame)
+    return _bytes_read(frame) <= _broadcast_threshold(frame)
+
+
+def tasks_sized_for(stored: DataFrame) -> AbstractContextManager[None]:
+    """Within this block, more input makes more tasks instead of larger ones. Finer session settings are kept.
+
+    ``stored`` is the largest input of the block, and must come from files.
+    """
+    spark, settings = stored.sparkSession, _settings(stored)
+    first_width = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    width = int(spark.conf.get(first_width, None) or shuffle_partitions(spark))
+    advised = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    advised_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(advised, "64m"))
+    limits = {
+        "spark.sql.files.maxPartitionBytes": min(settings.filesMaxPartitionBytes(), FILE_BYTES_PER_TASK),
+        advised: min(advised_bytes, SHUFFLE_BYTES_PER_TASK),
+        first_width: max(width, _bytes_read(stored) // FILE_BYTES_PER_TASK),
+    }
+    return configured(spark, {key: str(value) for key, value in limits.items()})
 
 
 def file_count(frame: DataFrame) -> int:
@@ -52,5 +75,14 @@ def _plan(frame: DataFrame):
     return frame._jdf.queryExecution().optimizedPlan()
 
 
+def _bytes_read(frame: DataFrame) -> int:
+    inputs = _plan(frame).collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
+def _settings(frame: DataFrame):
+    return frame.sparkSession._jsparkSession.sessionState().conf()
+
+
 def _broadcast_threshold(frame: DataFrame) -> int:
-    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _settings(frame).autoBroadcastJoinThreshold()
