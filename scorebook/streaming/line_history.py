@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.frames import materialize
-from scorebook.operators.joins import balanced_join
+from scorebook.operators.key_filters import sparse_join
+from scorebook.operators.sizes import tasks_sized_for
 from scorebook.sinks.batch_tables import BatchLog
 from scorebook.sinks.warehouse import INTERMEDIATE, Warehouse
 from scorebook.sources.schemas import COLUMNS, ddl
@@ -43,8 +44,10 @@ class LineHistory:
         places = recurring.select("seen_in", "year").distinct().collect()
         if not places:
             return arrived
-        earlier = balanced_join(self._lines.read_parts(places), recurring.select("game_id").distinct(), ["game_id"])
-        return arrived.unionByName(materialize(earlier).withColumn("was_known", F.lit(True)))
+        stored = self._lines.read_parts(places)
+        with tasks_sized_for(stored):
+            earlier = materialize(sparse_join(stored, recurring.select("game_id").distinct(), ["game_id"]))
+        return arrived.unionByName(earlier.withColumn("was_known", F.lit(True)))
 
 
 def index_runs(batches: int) -> list[int]:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.incremental.latest_delivery import LINE_KEY
+from scorebook.incremental.latest_delivery import LINE_KEY, with_newest_load
 from scorebook.models.totals import total_type
-from scorebook.operators.frames import union_all
-from scorebook.operators.joins import balanced_join
-from scorebook.operators.sizes import measured
+from scorebook.operators.frames import materialize, union_all
+from scorebook.operators.key_filters import split_off_repeats
+from scorebook.operators.sizes import tasks_sized_for
 from scorebook.sinks.batch_tables import BucketTable
 from scorebook.sinks.warehouse import MART, Warehouse
 from scorebook.sources.schemas import COLUMNS, LACKS_LINE_KEY, ddl
@@ -33,8 +33,10 @@ def keep_season_totals(job: StreamJob, lines: DataFrame, buckets: int = BUCKETS_
         if number in totals.applied:
             return
         history.record(number, batch)
-        differences = _add_up(_differences(history.games_of(number)))
-        totals.merge(number, differences, lambda rows: _add_up(rows).where("game_lines > 0"))
+        involved = history.games_of(number)
+        with tasks_sized_for(involved):
+            differences = _add_up(_differences(involved))
+            totals.merge(number, differences, lambda rows: _add_up(rows).where("game_lines > 0"))
 
     job.run(lines.where(f"NOT {LACKS_LINE_KEY}"), update)
     return totals.read()
@@ -55,25 +57,16 @@ def stream_player_season_totals(
 
 def _differences(involved: DataFrame) -> DataFrame:
     """The figures of the lines that begin to count, and the negated figures of those that cease to."""
-    contested = (
-        involved.groupBy(*LINE_KEY)
-        .agg(
-            F.count("*").alias("lines"),
-            F.max("loaded_at").alias("newest"),
-            F.expr("max(loaded_at) FILTER (WHERE was_known) AS newest_known"),
-        )
-        .where("lines > 1")
-    )
-    marked = balanced_join(involved, measured(contested), LINE_KEY, "left")
-    # Nearly every line is alone with its key and counts if it is new. Only the others are compared column by column.
-    alone = marked.where("newest IS NULL").withColumn("change", F.expr("int(NOT was_known)"))
-    compared = (
-        marked.where("newest IS NOT NULL")
-        .groupBy(*COLUMNS["raw_game_stats"], "year")
-        .agg(F.expr("int(any(loaded_at = newest)) - int(any(was_known AND loaded_at <=> newest_known)) AS change"))
-    )
+    # Nearly every line is alone with its key. Only the others are shuffled and compared column by column.
+    alone, others = split_off_repeats(involved, LINE_KEY)
+    distinct = others.groupBy(*COLUMNS["raw_game_stats"], "year").agg(F.expr("any(was_known) AS was_known"))
+    newest_known = F.expr("max(loaded_at) FILTER (WHERE was_known) AS newest_known")
+    compared = with_newest_load(materialize(distinct), newest_known)
+    counts_now = "newest IS NULL OR loaded_at = newest"
+    counted_before = "was_known AND (newest IS NULL OR loaded_at <=> newest_known)"
+    change = F.expr(f"int({counts_now}) - int({counted_before})")
     signed = (f"if(change > 0, {name}, -{name}) AS {name}" for name in _FIGURES)
-    changed = union_all([alone, compared]).where("change != 0")
+    changed = union_all([alone, compared]).withColumn("change", change).where("change != 0")
     return changed.selectExpr("player_id", "year", "change AS game_lines", *signed)
 
 

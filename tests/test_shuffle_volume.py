@@ -56,3 +56,7 @@ def assert_shuffles_less_than_the_lines(spark, feed, name):
 
 def test_the_latest_lines_are_published_without_shuffling_the_uncontested_ones(spark, feed):
     assert_shuffles_less_than_the_lines(spark, feed, "game_stats_latest_delivery")
+
+
+def test_live_totals_shuffle_neither_a_whole_batch_nor_the_stored_lines(spark, feed):
+    assert_shuffles_less_than_the_lines(spark, feed, "stream_player_season_totals")
