@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from scorebook.analysis.common import PLAYER_SEASON, dated_lines
 from scorebook.functions.aggregates import sum_or_zero
-from scorebook.operators.frames import materialize, numbered
+from scorebook.operators.frames import cached, materialize, numbered
 from scorebook.operators.joins import balanced_join, repeated_join
+from scorebook.operators.sizes import tasks_sized_for
+from scorebook.session import configured, shuffle_partitions
+from scorebook.sinks.folders import short_lived_scratch
 from scorebook.sources.tables import read_source
 
 OPPONENT_SEASON = ["opponent_team_id", "year"]
@@ -18,6 +21,11 @@ EASE_PRIOR = (50, 50)
 # Lineage is cut this often, which bounds both the plan and the work that a lost executor can cost.
 _SWEEPS_PER_STORED_STEP = 3
 
+# A task holds the skills of one block's batters and the eases of their opponents. Its matchups only stream through.
+BATTERS_PER_BLOCK = 250_000
+# Lets frames that are partitioned by block be joined on the block and a further key where they are.
+_JOIN_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def opponent_adjusted_batting(spark: SparkSession, source_dir: str, *, sweeps: int = 10) -> DataFrame:
     """Each player-season's batting average net of how easy its opponents were to hit against.
@@ -28,28 +36,53 @@ def opponent_adjusted_batting(spark: SparkSession, source_dir: str, *, sweeps: i
     lines = dated_lines(read_source(spark, source_dir, "raw_game_stats")).where(
         "opponent_team_id IS NOT NULL AND at_bats > 0 AND hits BETWEEN 0 AND at_bats"
     )
-    counts = [sum_or_zero("at_bats"), sum_or_zero("hits")]
-    meetings = materialize(lines.groupBy(*PLAYER_SEASON, "opponent_team_id").agg(*counts))
-    batters = numbered(meetings.groupBy(*PLAYER_SEASON).agg(*counts), "batter")
-    opponents = numbered(meetings.groupBy(*OPPONENT_SEASON).agg(*counts), "opponent")
-    labelled = meetings
-    for numbers, keys in ((batters, PLAYER_SEASON), (opponents, OPPONENT_SEASON)):
-        labelled = balanced_join(labelled, numbers.drop("at_bats", "hits"), keys, left_keys_from=meetings)
-    # Stored in order, a batter's matchups lie together, so every sweep adds them up before its shuffle.
-    matchups = materialize(labelled.select("batter", "opponent", "at_bats", "hits").orderBy("batter", "opponent"))
-
-    with_skills = repeated_join(matchups, "batter", like=batters)
-    with_eases = repeated_join(matchups, "opponent", like=opponents)
-    skills = _fit(batters.withColumn("factor", F.lit(1.0)), "batter", SKILL_PRIOR)
+    with tasks_sized_for(lines), short_lived_scratch(spark):
+        counts = [sum_or_zero("at_bats"), sum_or_zero("hits")]
+        meetings = materialize(lines.groupBy(*PLAYER_SEASON, "opponent_team_id").agg(*counts))
+        batters = numbered(meetings.groupBy(*PLAYER_SEASON).agg(*counts), "batter")
+        opponents = numbered(meetings.select(*OPPONENT_SEASON).distinct(), "opponent")
+        labelled = balanced_join(meetings, opponents, OPPONENT_SEASON).drop("opponent_team_id")
+
+        # A block is a share of one season's batters, so it meets only that season's opponents.
+        seasons, most_batters = batters.groupBy("year").count().select(F.count("*"), F.max("count")).first()
+        shares = (most_batters or 0) // BATTERS_PER_BLOCK + 1
+        # Blocks are hashed to tasks, so spare tasks keep most of them apart.
+        tasks = max(shuffle_partitions(spark), 2 * seasons * shares)
+
+        def in_blocks(rows: DataFrame) -> DataFrame:
+            block = F.expr(f"year * {shares} + pmod(hash(player_id), {shares})")
+            return rows.withColumn("block", block).drop("year").repartition(tasks, "block")
+
+        with configured(spark, _JOIN_WITHIN_BLOCKS):
+            numbers = in_blocks(batters.drop("at_bats", "hits"))
+            with cached(_join_in_place(in_blocks(labelled), numbers, "player_id").drop("player_id")) as matchups:
+                skills = materialize(_skills(matchups, opponents, tasks, sweeps))
+        rated = batters.join(skills, "batter").withColumnRenamed("factor", "adjusted_average")
+        return materialize(rated.select(*PLAYER_SEASON, "at_bats", "hits", "adjusted_average"), lasting=True)
+
+
+def _skills(matchups: DataFrame, opponents: DataFrame, tasks: int, sweeps: int) -> DataFrame:
+    """Each batter's ``factor`` after the sweeps. ``matchups`` are cached in so many partitions by block.
+
+    Matchups and skills never move. A sweep sends each block the eases that it needs, and takes back a sum for each.
+    """
+    to_blocks = repeated_join(materialize(matchups.select("block", "opponent").distinct()), "opponent", like=opponents)
+    skills = _fit(matchups.withColumn("factor", F.lit(1.0)), ["block", "batter"], SKILL_PRIOR)
     for sweep in range(1, sweeps):
-        eases = _fit(with_skills(skills), "opponent", EASE_PRIOR)
+        eases = _fit(_join_in_place(matchups, skills, "batter"), ["opponent"], EASE_PRIOR)
         if sweep % _SWEEPS_PER_STORED_STEP == 0:
             eases = materialize(eases)
-        skills = _fit(with_eases(eases), "batter", SKILL_PRIOR)
-    return batters.join(skills, "batter").selectExpr(*PLAYER_SEASON, "at_bats", "hits", "factor AS adjusted_average")
+        sent = to_blocks(eases).repartition(tasks, "block")
+        skills = _fit(_join_in_place(matchups, sent, "opponent"), ["block", "batter"], SKILL_PRIOR)
+    return skills.drop("block")
+
+
+def _join_in_place(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Join two frames that are partitioned alike by block, without shuffling or sorting either."""
+    return rows.join(lookup.hint("shuffle_hash"), ["block", key])
 
 
-def _fit(matchups: DataFrame, side: str, prior: tuple[int, int]) -> DataFrame:
+def _fit(matchups: DataFrame, side: list[str], prior: tuple[int, int]) -> DataFrame:
     """One side's ``factor``: its hits over the hits that the other side's ``factor`` lets one expect."""
     hits, expected = prior
     return matchups.groupBy(side).agg(F.expr(f"(sum(hits) + {hits}) / (sum(at_bats * factor) + {expected}) AS factor"))

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from scorebook.analysis.opponents import opponent_adjusted_batting
 from scorebook.analysis.teams import team_strength_ratings
 from scorebook.plain_sql import plain_sql
 from scorebook.session import configured
-from tests.support import NO_BROADCAST, assert_same_rows, duck
+from tests.support import NO_BROADCAST, assert_same_rows, duck, line
 
 
 @pytest.fixture(params=["medium_league", "messy_league"])
@@ -50,6 +51,14 @@ def test_adjusted_batting_equals_ten_plain_sweeps(spark, league):
     assert_same_rows(opponent_adjusted_batting(spark, league).collect(), expected)
 
 
+def test_adjusted_batting_is_the_same_when_a_season_takes_several_blocks(spark, sources):
+    lines = [line(f"P{n % 11}", opponent_team_id=f"TEAM{n % 7}", at_bats=4, hits=n % 5) for n in range(60)]
+    folder = sources(raw_game_stats=lines)
+    whole = opponent_adjusted_batting(spark, folder, sweeps=3).collect()
+    with patch("scorebook.analysis.opponents.BATTERS_PER_BLOCK", 3):
+        assert_same_rows(opponent_adjusted_batting(spark, folder, sweeps=3).collect(), whole)
+
+
 def test_active_players_are_within_five_percent(spark, league):
     starts = {"month": "date_trunc('month', game_date)", "year": "date_trunc('year', game_date)", "all": "NULL"}
     periods = " UNION ALL ".join(

@@ -60,3 +60,9 @@ def test_the_latest_lines_are_published_without_shuffling_the_uncontested_ones(s
 
 def test_live_totals_shuffle_neither_a_whole_batch_nor_the_stored_lines(spark, feed):
     assert_shuffles_less_than_the_lines(spark, feed, "stream_player_season_totals")
+
+
+def test_further_sweeps_do_not_shuffle_the_matchups_again(spark, feed):
+    one, _ = shuffled_by(spark, lambda: JOBS["opponent_adjusted_batting"](spark, feed, sweeps=1))
+    ten, _ = shuffled_by(spark, lambda: JOBS["opponent_adjusted_batting"](spark, feed))
+    assert one < ten < 1.5 * one
