@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.aggregates import sum_or_zero
 from scorebook.incremental.latest_delivery import mark_superseded
 from scorebook.operators.frames import greatest_per_key, shared
+from scorebook.operators.sizes import tasks_sized_for
 from scorebook.sources.tables import read_source, read_sources
 
 _COMPARED = ("first_name", "last_name", "position", "birth_date", "height", "weight", "throws", "bats")
@@ -43,7 +44,9 @@ def dq_redelivery_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The marts count every delivered line. The ``excess_*`` figures are what ``game_stats_latest_delivery`` leaves out.
     """
-    lines = mark_superseded(read_source(spark, source_dir, "raw_game_stats"))
+    delivered = read_source(spark, source_dir, "raw_game_stats")
+    with tasks_sized_for(delivered):
+        lines = mark_superseded(delivered)
     surplus = lines.withColumn("excess", F.expr("if(superseded, copies, copies - 1)")).where("excess > 0")
     return surplus.groupBy("player_id", F.year("game_date").alias("year")).agg(
         F.sum("excess").alias("excess_lines"),

@@ -66,3 +66,7 @@ def test_further_sweeps_do_not_shuffle_the_matchups_again(spark, feed):
     one, _ = shuffled_by(spark, lambda: JOBS["opponent_adjusted_batting"](spark, feed, sweeps=1))
     ten, _ = shuffled_by(spark, lambda: JOBS["opponent_adjusted_batting"](spark, feed))
     assert one < ten < 1.5 * one
+
+
+def test_the_impact_of_redeliveries_is_found_without_shuffling_the_uncontested_lines(spark, feed):
+    assert_shuffles_less_than_the_lines(spark, feed, "dq_redelivery_impact")
