@@ -14,6 +14,7 @@ from scorebook.plans.exports import renew_reports
 from scorebook.quality.checks import Screening
 from scorebook.quality.runs import run_data_tests, screen_models
 from scorebook.quality.suites import models_read_by
+from scorebook.session import COMPILABLE_STAGES, configured
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 from scorebook.sinks.warehouse import AUDIT, INTERMEDIATE, PRODUCTION, Warehouse
 
@@ -39,9 +40,10 @@ def build_everything(build: Build, *, resume: bool = False) -> DataFrame:
     log = BuildLog(build, resume=resume)
     models = [model for model in MODELS.values() if model.stored_name not in log.finished]
     log.begin()
-    published = build.run(models, also_needed=MODELS, on_table_published=log.record)
-    renew_reports(build, MODELS)
-    return _check_and_summarize(build, published, list(MODELS.values()))
+    with configured(build.warehouse.spark, COMPILABLE_STAGES):
+        published = build.run(models, also_needed=MODELS, on_table_published=log.record)
+        renew_reports(build, MODELS)
+        return _check_and_summarize(build, published, list(MODELS.values()))
 
 
 def build_some(build: Build, models: Sequence[Model]) -> DataFrame:

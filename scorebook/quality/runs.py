@@ -19,7 +19,7 @@ from scorebook.quality.checks import (
     screen,
 )
 from scorebook.quality.suites import DATA_TESTS, models_read_by
-from scorebook.session import literal_rows, run_concurrently
+from scorebook.session import COMPILABLE_STAGES, configured, literal_rows, run_concurrently
 from scorebook.sinks.warehouse import AUDIT, DESTINATION, INTERMEDIATE, MART, STAGING, Warehouse
 from scorebook.sources.tables import read_source
 
@@ -75,8 +75,10 @@ def run_data_tests(
         f"{DESTINATION} string, model_name string, test_type string, column_name string",
     )
     nothing = literal_rows(warehouse.spark, [], f"{DESTINATION} string, bad_value string")
+    with configured(warehouse.spark, COMPILABLE_STAGES):
+        stored = run_concurrently(warehouse.spark, store, models)
     counts = (
-        union_all([nothing, *run_concurrently(warehouse.spark, store, models)])
+        union_all([nothing, *stored])
         .groupBy(DESTINATION)
         .agg(F.count("*").alias("bad_rows"), F.countDistinct("bad_value").alias("bad_values"))
     )

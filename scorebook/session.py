@@ -19,6 +19,9 @@ CONCURRENT_JOBS = 8
 # Keep a file open for each season instead of sorting the rows by season first. Beyond this many, Spark sorts the rest.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "20"}
 
+# The JVM only interprets a method of more bytes than this. A stage that needs one then runs operator by operator.
+COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -1,6 +1,7 @@
 """What the data tests and rules store, and how freshness is judged."""
 
 from datetime import date, datetime, timedelta, timezone
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from scorebook.quality.audits import dq_orphan_players
 from scorebook.quality.drift import dq_null_rate_drift, judge_drift
 from scorebook.quality.runs import dq_box_score_rules, dq_staging_tests
 from scorebook.session import literal_rows
+from scorebook.sinks.folders import TableFolder
 from scorebook.sources.freshness import source_freshness
 from tests.support import line, player, rows_of, salary
 
@@ -85,3 +87,17 @@ def test_the_status_of_a_rise_does_not_depend_on_the_size_of_the_table(spark, ro
     columns = "source_table string, column_name string, load_month date, row_count bigint, null_count bigint"
     warned = judge_drift(literal_rows(spark, counts, columns)).where("status = 'warn'")
     assert rows_of(warned, "column_name", "load_month") == [("steep", date(2024, 2, 1))]
+
+
+def test_failures_are_sought_without_methods_too_long_for_the_jvm_to_compile(spark, sources, target):
+    setting, write, limits = "spark.sql.codegen.hugeMethodLimit", TableFolder.write, []
+
+    def noting_the_limit(folder, *arguments, **options):
+        limits.append(int(spark.conf.get(setting)))
+        return write(folder, *arguments, **options)
+
+    before = spark.conf.get(setting)
+    with patch.object(TableFolder, "write", noting_the_limit):
+        dq_staging_tests(spark, sources(raw_game_stats=[line()]), target=target)
+    assert max(limits) <= 8000
+    assert spark.conf.get(setting) == before
