salary_models_rebuild_dev: do the work both builds share once

Symptom: A change to the salaries made the job read the box scores ten times, although they are the same in both builds.
Evidence: At ten times sf0.1 it read 87,619,421 rows in 71 scans and 128 stages and shuffled 331 MB. The season totals and the view counts each ran twice over the same lines.
Fix: The season totals are stored for the run and used by both builds, unless the box scores are what changed. Rows before and after are counted in one query, where Spark reuses the common shuffles. Every model is still read back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1729 -> 1590 s, shuffle 3.30 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.03 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 6759 -> 5304 s, shuffle 22.69 -> 17.34 GB, spill 0.00 -> 0.00 GB, read 18.27 -> 12.08 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 822 -> 822 MB; with hot keys, at 1 GB of input CPU 1831 -> 1498 s, shuffle 3.47 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 1.94 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 508 -> 508 MB.

@@ -53,11 +53,15 @@ def contracts(salaries: DataFrame, players: DataFrame, teams: DataFrame) -> Data
     )
 
 
-def player_seasons(game_stats: DataFrame, players: DataFrame, salaries: DataFrame) -> DataFrame:
-    """Batting and pitching totals per player and calendar year, with the salary and what each result cost."""
-    totals = game_stats.groupBy("player_id", F.year("game_date").alias("year")).agg(
+def season_totals(game_stats: DataFrame) -> DataFrame:
+    """Batting and pitching totals per player and calendar year."""
+    return game_stats.groupBy("player_id", F.year("game_date").alias("year")).agg(
         *(F.expr(as_total(figure, f"sum({figure})")) for figure in BOX_SCORE_FIGURES)
     )
+
+
+def player_seasons(totals: DataFrame, players: DataFrame, salaries: DataFrame) -> DataFrame:
+    """The ``season_totals`` with the player's name and salary, and what each result cost."""
     names = players.select("player_id", "full_name", "position")
     pay = salaries.select("player_id", "year", "salary", "salary_millions")
     # Salaries come first because the totals are already partitioned by their key.

@@ -1,6 +1,6 @@
 """What each model is built from, and where and how it is published."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from string import Formatter
@@ -58,7 +58,7 @@ class Table:
     """A model whose rows are stored in the mart.
 
     ``transform`` takes the session, the settings and one DataFrame per input. ``alias`` sets the stored name apart
-    from the model's name.
+    from the model's name. A ``summary`` reduces the first input, and ``transform`` takes its result in that place.
     """
 
     materialization: ClassVar[str] = "table"
@@ -70,11 +70,21 @@ class Table:
     alias: str | None = None
     listed_by: tuple[str, ...] = ()
     refresh: RefreshRule = RefreshRule()
+    summary: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def stored_name(self) -> str:
         return self.alias or self.name
 
+    def rows(
+        self, spark: SparkSession, settings: Settings, frames: Mapping[str, DataFrame], summary: DataFrame | None = None
+    ) -> DataFrame:
+        """The table's rows, from its inputs by name. Pass the ``summary`` of the first if it is computed already."""
+        inputs = [frames[name] for name in self.inputs]
+        if self.summary:
+            inputs[0] = summary or self.summary(inputs[0])
+        return self.transform(spark, settings, *inputs)
+
     def store(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         """Replace the table. One with a year is stored by season, so that a reader of some seasons skips the others."""
         return warehouse.replace_table(self.layer, self.stored_name, rows, ["year"] if "year" in rows.columns else [])
@@ -111,6 +121,7 @@ MODELS: dict[str, Model] = {
             "player_performance_analysis",
             ("stg_game_stats", "stg_players", "stg_salaries"),
             lambda spark, settings, *inputs: marts.player_seasons(*inputs),
+            summary=marts.season_totals,
         ),
         Table(
             "pitcher_salary_analysis",
@@ -188,7 +199,7 @@ class ModelFrames(dict[str, DataFrame]):
         inputs = {parent: self[parent] for parent in model.inputs}
         if isinstance(model, View):
             return self._spark.sql(model.select, **inputs)
-        return model.transform(self._spark, self._settings, *inputs.values())
+        return model.rows(self._spark, self._settings, inputs)
 
 
 def _known(names: Iterable[str]) -> set[str]:

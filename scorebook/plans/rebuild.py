@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.dates import moment
 from scorebook.models.registry import MODELS, downstream_of
 from scorebook.operators.frames import materialize, union_all
-from scorebook.plans.build import Build
+from scorebook.plans.build import Build, SharedSummaries
 from scorebook.plans.exports import renew_reports
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 from scorebook.sinks.warehouse import Warehouse
@@ -28,16 +28,22 @@ def rebuild_dependents(build: Build, changed: Sequence[str]) -> dict[str, DataFr
 def load_impact(build: Build, changed_source: str, loaded_from: datetime) -> DataFrame:
     """Show what a source's loads from a given moment on do to the size of each model.
 
-    All models are built without those loads; then the source's dependents are rebuilt with them.
+    All models are built without those loads; then the source's dependents are rebuilt with them. Totals and counts
+    that the source has no part in are computed once for both builds.
     """
     if changed_source not in RAW_TABLES:
         raise ValueError(f"Unknown source: {changed_source}")
+    differing = {model.name for model in downstream_of([changed_source, *build.source_filters])}
+    build = replace(build, summaries=SharedSummaries(MODELS.keys() - differing))
     earlier = replace(build, source_filters={changed_source: f"loaded_at < {moment(loaded_from)}"})
     first = earlier.run(list(MODELS.values()))
-    before = materialize(_row_counts(build.warehouse, first, "rows_before"))
+    # These frames keep the first build's files and view definitions, so they can be counted after the second.
+    before = _row_counts(build.warehouse, first, "rows_before")
     rebuilt = [MODELS[name].stored_name for name in rebuild_dependents(build, [changed_source])]
     published = {name: build.warehouse.read(model.layer, model.stored_name) for name, model in MODELS.items()}
-    return before.join(_row_counts(build.warehouse, published, "rows_after"), ["model_name", "schema_name"]).select(
+    after = _row_counts(build.warehouse, published, "rows_after")
+    # Within one query, Spark runs the scans and shuffles that both sides have in common only once.
+    return materialize(before.join(after, ["model_name", "schema_name"])).select(
         "model_name", "schema_name", F.col("model_name").isin(rebuilt).alias("rebuilt"), "rows_before", "rows_after"
     )
 
