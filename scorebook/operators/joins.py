@@ -121,17 +121,24 @@ def attach_to_all(rows: DataFrame, few: DataFrame, spread_by: str) -> DataFrame:
     return sharded.join(F.broadcast(copies) if small else copies, _SALT, "left").drop(_SALT)
 
 
-def flag_unknown(rows: DataFrame, register: DataFrame, key: str, flag: str) -> DataFrame:
+def unknown_keys(rows: DataFrame, register: DataFrame, key: str) -> DataFrame:
+    """Store the distinct non-null keys of ``rows`` that ``register`` lacks."""
+    return materialize(rows.select(key).dropna().distinct().join(register.select(key).distinct(), key, "left_anti"))
+
+
+def flag_unknown(
+    rows: DataFrame, register: DataFrame, key: str, flag: str, unknown: DataFrame | None = None
+) -> DataFrame:
     """Add the boolean column ``flag``: whether the row has a non-null key that ``register`` lacks.
 
     If the register is too large to broadcast, only keys are shuffled to find the unknown ones. Those are normally
-    few, so the full rows need not move.
+    few, so the full rows need not move. A caller that has the ``unknown_keys`` already passes them as ``unknown``.
     """
     known = register.select(key).distinct()
-    if fits_broadcast(known):
+    if (unknown is None or not fits_broadcast(unknown)) and fits_broadcast(known):
         marked = rows.join(F.broadcast(known.withColumn(flag, F.lit(False))), key, "left")
         return marked.select(*rows.columns, F.coalesce(flag, F.col(key).isNotNull()).alias(flag))
-    unknown = materialize(rows.select(key).dropna().distinct().join(known, key, "left_anti"))
+    unknown = unknown or unknown_keys(rows, register, key)
     marked = balanced_join(rows, unknown.withColumn(flag, F.lit(True)), [key], "left")
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 

@@ -5,16 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.aggregates import sum_or_zero
 from scorebook.models.registry import MART_TABLES, MODELS, Model, Table
 from scorebook.operators.frames import union_all
 from scorebook.plans.build import Build
 from scorebook.plans.build_log import LOG_TABLE, BuildLog
 from scorebook.plans.exports import renew_reports
-from scorebook.quality.checks import Screening
+from scorebook.quality.census import Census, take_census
 from scorebook.quality.runs import run_data_tests, screen_models
 from scorebook.quality.suites import models_read_by
-from scorebook.session import COMPILABLE_STAGES, configured
+from scorebook.session import COMPILABLE_STAGES, configured, literal_rows
 from scorebook.settings import DEFAULT_SETTINGS, Settings
 from scorebook.sinks.warehouse import AUDIT, INTERMEDIATE, PRODUCTION, Warehouse
 
@@ -95,24 +94,27 @@ def _check_and_summarize(build: Build, published: Mapping[str, DataFrame], model
     """Run the models' data tests. Returns one row per model: where it is, its rows and players, and its test counts."""
     warehouse, tests = build.warehouse, build.tests_of([model.name for model in models])
     screened = screen_models(warehouse.spark, published, tests, [m.name for m in models if m.layer == INTERMEDIATE])
-    results = run_data_tests(warehouse, published, tests, screened)
-    sizes = union_all(_size(warehouse, model, published[model.name], screened.get(model.name)) for model in models)
+    counted = models_read_by(tests).union(model.name for model in models)
+    census = take_census({name: published[name] for name in sorted(counted)}, tests, screened)
+    results = run_data_tests(warehouse, published, tests, screened, census=census)
+    sizes = _sizes(warehouse, models, published, census)
     tested = results.groupBy("model_name").agg(
         F.count("*").alias("tests_run"), F.count_if(F.col("status") == "warn").alias("tests_warned")
     )
     return sizes.join(tested, "model_name", "left").fillna(0, ["tests_run", "tests_warned"])
 
 
-def _size(warehouse: Warehouse, model: Model, rows: DataFrame, screening: Screening | None) -> DataFrame:
-    rows = screening.rows_per_player if screening else rows.withColumn("row_count", F.lit(1))
-    players = F.countDistinct("player_id") if "player_id" in rows.columns else F.lit(None).cast("bigint")
-    return rows.select(
-        F.lit(model.stored_name).alias("model_name"),
-        F.lit(warehouse.schema(model.layer)).alias("schema_name"),
-        F.lit(model.materialization).alias("materialization"),
-        sum_or_zero("row_count"),
-        players.alias("player_count"),
+def _sizes(
+    warehouse: Warehouse, models: Sequence[Model], published: Mapping[str, DataFrame], census: Census
+) -> DataFrame:
+    described = literal_rows(
+        warehouse.spark,
+        [(model.name, model.stored_name, warehouse.schema(model.layer), model.materialization) for model in models],
+        "model string, model_name string, schema_name string, materialization string",
     )
+    has_players = F.col("model").isin([name for name, rows in published.items() if "player_id" in rows.columns])
+    sizes = described.join(census.sizes(), "model", "left").fillna(0, ["row_count", "player_count"])
+    return sizes.withColumn("player_count", F.when(has_players, F.col("player_count"))).drop("model")
 
 
 def _contents(warehouse: Warehouse, table: Table) -> DataFrame:

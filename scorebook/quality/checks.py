@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.frames import materialize, union_all
-from scorebook.operators.joins import flag_unknown
+from scorebook.operators.joins import flag_unknown, unknown_keys
 from scorebook.sinks.warehouse import DESTINATION
 
 NOT_NULL = "not_null"
@@ -41,6 +41,11 @@ class DataTest:
         """The test's name, which is also that of the audit table with its failures."""
         return f"{self.kind}_{self.model}_{self.column}"
 
+    @property
+    def looks_up_players(self) -> bool:
+        """Whether this is a relationship test that counts of the rows per player can decide."""
+        return self.kind == RELATIONSHIPS and self.column == "player_id"
+
     def is_unaccepted(self) -> Column:
         """Whether a row's value is outside the accepted list; null for a null."""
         return ~F.col(self.column).isin(*self.accepted)
@@ -58,7 +63,10 @@ class DataTest:
 
 @dataclass(frozen=True)
 class Screening:
-    """What one pass over a model leaves: the rows that fail a test other than ``unique``, and counts of all rows."""
+    """What one pass over a model leaves: the rows that fail a test other than ``unique``, and counts of all rows.
+
+    Players are looked up from the counts, so a row whose only fault is an unknown player is not among the rows.
+    """
 
     failing_rows: DataFrame
     rows_per_player: DataFrame
@@ -68,12 +76,14 @@ def screen(rows: DataFrame, tests: Sequence[DataTest], parents: Mapping[str, Dat
     """Compute a costly model with a ``player_id`` once, and store only its failing rows and the counts."""
     flagged, failed = rows, [F.lit(False)]
     for test in tests:
+        if test.kind == UNIQUE or test.looks_up_players:
+            continue
         if test.kind == RELATIONSHIPS:
             known = parents[test.parent].select(test.column, F.lit(True).alias(test.name)).distinct()
             # The rebalance gives the join shuffles of its own, in which Spark can split a hot key.
             flagged = flagged.join(known.hint("rebalance"), test.column, "left")
             failed.append(F.col(test.column).isNotNull() & F.col(test.name).isNull())
-        elif test.kind != UNIQUE:
+        else:
             failed.append(test.is_broken())
     failure = F.when(reduce(or_, failed), F.struct(*rows.columns, F.spark_partition_id())).alias("failure")
     counts = materialize(flagged.groupBy("player_id", failure).agg(F.count("*").alias("row_count")))
@@ -94,19 +104,31 @@ def route_failures(rows: DataFrame, failed: Mapping[str, Column]) -> DataFrame:
 
 
 def failures(
-    rows: DataFrame, tests: Sequence[DataTest], parents: Mapping[str, DataFrame], screening: Screening | None = None
+    rows: DataFrame,
+    tests: Sequence[DataTest],
+    parents: Mapping[str, DataFrame],
+    screening: Screening | None = None,
+    unknown_players: DataFrame | None = None,
 ) -> DataFrame:
     """What fails a model's tests, with the test's name as DESTINATION.
 
     A uniqueness test yields each repeated value once, with ``n_records``. All other tests share one pass over the
-    model, or over what its ``screening`` left, and yield whole rows.
+    model, or over what its ``screening`` left, and yield whole rows. A screened model is computed again only if it
+    has unknown players. Pass those as ``unknown_players`` if they are found already.
     """
+    lookup = next((test for test in tests if test.looks_up_players), None)
+    if screening and lookup:
+        register = parents[lookup.parent]
+        unknown_players = unknown_players or unknown_keys(screening.rows_per_player, register, lookup.column)
+        if not unknown_players.isEmpty():
+            screening = None
     flagged, failed, found = screening.failing_rows if screening else rows, {}, []
     for test in tests:
         if test.kind == UNIQUE:
             found.append(repeated_values(rows, test.column).withColumn(DESTINATION, F.lit(test.name)))
         elif test.kind == RELATIONSHIPS:
-            flagged = flag_unknown(flagged, parents[test.parent], test.column, test.name)
+            unknown = unknown_players if test is lookup else None
+            flagged = flag_unknown(flagged, parents[test.parent], test.column, test.name, unknown)
             failed[test.name] = F.col(test.name)
         else:
             failed[test.name] = test.is_broken()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.rates import INNINGS_IN_THIRDS
 from scorebook.models.registry import MODELS, ModelFrames
 from scorebook.operators.frames import materialize_each, union_all
+from scorebook.quality.census import Census
 from scorebook.quality.checks import (
     ACCEPTED_VALUES,
     UNIQUE,
@@ -50,6 +51,7 @@ def run_data_tests(
     tests: Sequence[DataTest],
     screened: Mapping[str, Screening] | None = None,
     folder_suffix: str = "failures",
+    census: Census | None = None,
 ) -> DataFrame:
     """Replace each test's audit table, and return one row per test with its ``failures`` and ``status``.
 
@@ -60,13 +62,15 @@ def run_data_tests(
         screened: The result of ``screen_models`` for some of them, with the same tests.
         folder_suffix: A model's audit tables share the folder ``<model>_<suffix>``. A run of only some of its tests
             needs a suffix of its own, or the files of the other tests would count as superseded.
+        census: The result of ``take_census`` for all of them, with the same tests.
     """
     models = {test.model: frames[test.model] for test in tests}
     parents = {test.parent: frames[test.parent] for test in tests if test.parent}
 
     def store(model: str) -> DataFrame:
         own = [test for test in tests if test.model == model]
-        found = failures(models[model], own, parents, (screened or {}).get(model))
+        unknown = census.unknown_players(model) if census and any(test.looks_up_players for test in own) else None
+        found = failures(models[model], own, parents, (screened or {}).get(model), unknown)
         return _store_failures(warehouse, f"{model}_{folder_suffix}", found, models[model].columns, own)
 
     described = literal_rows(

@@ -74,3 +74,14 @@ def test_a_rebuild_for_new_box_scores_adds_them_up_again(spark, league):
     result = JOBS["salary_models_rebuild_dev"](spark, league, changed_source="raw_game_stats")
     assert rows_of(result.where(result.model_name == name), "rebuilt", "rows_before", "rows_after") == [(True, 2, 30)]
     assert_published(spark.table(f"dev_analyst.{name}"), league, name)
+
+
+def test_a_build_reads_the_player_ids_once_for_its_counts_and_its_tests(spark, league, target):
+    read, result = rows_read_by(spark, lambda: JOBS["warehouse_build"](spark, league, target=target))
+    # Four passes for the models, and one each for the player ids, a sample of hot keys and the failing rows.
+    assert LINES < read < 8 * LINES
+    assert_matches_sql(result, league, "warehouse_build")
+    assert rows_of(spark.table("audit.relationships_stg_game_stats_player_id"), "player_id") == [("P99",)] * 2
+    assert rows_of(spark.table("audit.relationships_fct_player_salaries_player_id"), "player_id") == [("P98",)]
+    assert spark.table("audit.not_null_stg_game_stats_player_id").count() == 4
+    assert spark.table("audit.not_null_int_pitcher_performance_trends_game_date").count() == 4
