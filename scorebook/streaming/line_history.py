@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.frames import materialize
 from scorebook.operators.key_filters import sparse_join
-from scorebook.operators.sizes import tasks_sized_for
+from scorebook.operators.sizes import fits_broadcast, tasks_sized_for
 from scorebook.sinks.batch_tables import BatchLog
 from scorebook.sinks.warehouse import INTERMEDIATE, Warehouse
 from scorebook.sources.schemas import COLUMNS, ddl
@@ -24,22 +24,33 @@ class LineHistory:
         self._lines = BatchLog(warehouse, INTERMEDIATE, "lines_seen", f"{ddl(COLUMNS['raw_game_stats'])}, year int")
         self._index = BatchLog(warehouse, INTERMEDIATE, "game_index", "game_id string, seen_in bigint, year int")
 
-    def record(self, number: int, lines: DataFrame) -> None:
-        """Store and index a batch, as far as that is not done already. Batches count from 0."""
+    def record(self, number: int, lines: DataFrame) -> DataFrame:
+        """Store and index a batch, as far as that is not done already, and return its games. Batches count from 0."""
         self._lines.append(number, lines.withColumn("year", F.year("game_date")))
         games = self._lines.read_batches([number]).select("game_id", "year").distinct()
-        absorbed = self._index.read_batches(set(index_runs(number)) - set(index_runs(number + 1)))
-        run = absorbed.unionByName(games.withColumn("seen_in", F.lit(number)))
+        absorbed = set(index_runs(number)) - set(index_runs(number + 1))
+        if absorbed:
+            # This run may hold the whole index, so the batch's own games are kept apart as well.
+            games = materialize(games)
+        run = self._index.read_batches(absorbed).unionByName(games.withColumn("seen_in", F.lit(number)))
         self._index.append(number, run.hint("rebalance", "year").sortWithinPartitions("year", "game_id"))
+        return (games if absorbed else self._index.read_batches([number])).select("game_id")
 
-    def games_of(self, number: int) -> DataFrame:
-        """All lines so far of a recorded batch's games. ``was_known`` marks the earlier lines."""
+    def games_of(self, number: int, games: DataFrame | None = None) -> DataFrame:
+        """All lines so far of a recorded batch's games. ``was_known`` marks the earlier lines.
+
+        With the ``games`` that ``record`` returned, the batch's lines are not read again to find them.
+        """
         arrived = self._lines.read_batches([number]).withColumn("was_known", F.lit(False))
         if number == 0:
             return arrived
-        in_range = F.col("game_id").between(*arrived.select(F.min("game_id"), F.max("game_id")).first())
+        games = games or arrived.select("game_id").distinct()
+        in_range = F.col("game_id").between(*games.select(F.min("game_id"), F.max("game_id")).first())
         index = self._index.read_batches(index_runs(number)).where(in_range)
-        recurring = materialize(index.join(arrived.select("game_id").distinct(), "game_id", "left_semi"))
+        if not fits_broadcast(arrived.select("game_id")):
+            # Stored ids compress so well that, going by their own size, Spark would broadcast far too many.
+            games = games.hint("merge")
+        recurring = materialize(index.join(games, "game_id", "left_semi"))
         # One row for each folder that has to be read.
         places = recurring.select("seen_in", "year").distinct().collect()
         if not places:

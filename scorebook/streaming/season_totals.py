@@ -32,8 +32,8 @@ def keep_season_totals(job: StreamJob, lines: DataFrame, buckets: int = BUCKETS_
     def update(batch: DataFrame, number: int) -> None:
         if number in totals.applied:
             return
-        history.record(number, batch)
-        involved = history.games_of(number)
+        games = history.record(number, batch)
+        involved = history.games_of(number, games)
         with tasks_sized_for(involved):
             differences = _add_up(_differences(involved))
             totals.merge(number, differences, lambda rows: _add_up(rows).where("game_lines > 0"))

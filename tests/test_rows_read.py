@@ -11,6 +11,7 @@ from tests.support import (
     NO_BROADCAST,
     assert_matches_sql,
     assert_published,
+    deliver,
     line,
     player,
     rows_of,
@@ -85,3 +86,24 @@ def test_a_build_reads_the_player_ids_once_for_its_counts_and_its_tests(spark, l
     assert rows_of(spark.table("audit.relationships_fct_player_salaries_player_id"), "player_id") == [("P98",)]
     assert spark.table("audit.not_null_stg_game_stats_player_id").count() == 4
     assert spark.table("audit.not_null_int_pitcher_performance_trends_game_date").count() == 4
+
+
+def test_live_totals_read_a_batch_once_for_its_games(spark, sources, target):
+    name = "stream_player_season_totals"
+    first = [line(player_id, game_id=game, hits=1, loaded_at=LAST_YEAR) for player_id in ("P1", "P2") for game in "AB"]
+    folder = sources(raw_game_stats=first)
+    JOBS[name](spark, folder, target=target)
+    keyless = [line(None), line(game_id=None), line(game_date=None), {}]
+    # The first of these batches takes in an earlier run of the index, and the second does not.
+    for game in "AB":
+        lines = [line(f"P{number % 40}", game_id=f"{game}{number // 40}") for number in range(LINES)]
+        resent = line(game_id=game, hits=1, loaded_at=LAST_YEAR)
+        moved = line("P2", date(2023, 5, 1), game_id=game, hits=None)
+        deliver(folder, "raw_game_stats", [*lines, resent, moved, moved, *keyless])
+        read, result = rows_read_by(spark, lambda: JOBS[name](spark, folder, target=target))
+        # One pass each to store the lines, list their games, count their keys, compare the repeats and add up the rest.
+        assert LINES < read < 6 * LINES
+        assert_matches_sql(result, folder, name)
+
+    deliver(folder, "raw_game_stats", keyless)
+    assert_matches_sql(JOBS[name](spark, folder, target=target), folder, name)

@@ -13,6 +13,8 @@ import pytest
 
 from scorebook.incremental.loads import SourceChangedError
 from scorebook.jobs import JOBS
+from scorebook.operators.frames import materialize
+from scorebook.session import configured, literal_rows
 from scorebook.sinks.folders import TableFolder
 from scorebook.sinks.warehouse import Warehouse
 from scorebook.sources.tables import read_source
@@ -23,6 +25,7 @@ from tests.support import (
     assert_matches_sql,
     deliver,
     line,
+    physical_plan,
     player,
     rows_of,
     salary,
@@ -116,6 +119,19 @@ def test_a_batch_reads_only_the_stored_lines_of_its_own_games(spark, sources, ta
     assert rows_of(history.games_of(2), "game_id", "was_known") == [("G1", False), ("G1", True), ("G4", False)]
 
 
+@pytest.mark.parametrize(("threshold", "join"), [("100", "SortMergeJoin"), ("1m", "BroadcastHashJoin")])
+def test_only_the_games_of_a_small_batch_are_broadcast(spark, sources, target, threshold, join):
+    history = LineHistory(Warehouse(spark, target))
+    for number in range(2):
+        history.record(number, read_source(spark, sources(raw_game_stats=[line()]), "raw_game_stats"))
+    with (
+        configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}),
+        patch("scorebook.streaming.line_history.materialize", wraps=materialize) as stored,
+    ):
+        history.games_of(1, literal_rows(spark, [("G1",)], "game_id string"))
+        assert join in physical_plan(stored.call_args_list[0].args[0])
+
+
 def test_after_twenty_batches_a_small_one_reads_few_folders_and_rewrites_one_bucket(spark, sources, target):
     folder = sources()
     for number in range(20):
